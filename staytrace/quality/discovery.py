@@ -1,0 +1,112 @@
+"""Finds out what the inputs hold beyond what the exports read: JSON paths and unparsed line formats."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staytrace.functions import json_text
+from staytrace.functions.markers import is_message
+from staytrace.scale.joins import stack
+from staytrace.sources.storage import materialize
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _shape(json: Column) -> Column:
+    """Valid JSON with its strings emptied and its numbers zeroed, so that like records become equal."""
+    emptied = F.regexp_replace(json, rf'({_JSON_STRING}\s*+:)|(?=(")){_JSON_STRING}', "$1$2$2")
+    return F.regexp_replace(emptied, rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+', r"$1\0")
+
+
+def _members(objects: DataFrame) -> DataFrame:
+    """One row per member of each object in ``json``, with the member's own ``path`` and ``json``."""
+    members = objects.withColumn("members", F.from_json("json", "map<string, string>"))
+    members = members.withColumn("keys_backwards", F.reverse(F.map_keys("members")))
+    entries = members.select("*", F.posexplode("members").alias("position", "key", "value"))
+    last_position = F.array_size("keys_backwards") - F.array_position("keys_backwards", F.col("key"))
+    return (
+        entries.where(F.col("position") == last_position)
+        .withColumns({"path": F.concat_ws(".", "path", "key"), "json": F.col("value")})
+        .select(*objects.columns)
+    )
+
+
+def blob_schema_census(blobs: DataFrame) -> DataFrame:
+    """Every JSON path and type in the dump, with its number of blobs and its first and last delivery.
+
+    Objects are followed to any depth, arrays are not entered, and of a repeated key the last counts.
+    Blobs are first grouped by their shape, so that each level is opened once per shape, not per blob.
+    """
+    repaired = blobs.select("delivered_at", json_text.repair_quotes(F.col("line")).alias("json"))
+    level = (
+        repaired.where(json_text.is_one_object(F.col("json")))
+        .groupBy(_shape(F.col("json")).alias("json"))
+        .agg(F.count("*").alias("blobs"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last"))
+        .withColumns({"shape_id": F.unhex(F.sha2("json", 256)), "path": F.lit(None).cast("string")})
+    )
+    json = F.col("json")
+    levels = [materialize(_members(level))]
+    while not (nested := levels[-1].where(json.startswith("{"))).isEmpty():
+        levels.append(materialize(_members(nested)))
+    json_type = (
+        F.when(json.isNull(), "null")
+        .when(json == "", "string")
+        .when(json == "0", "number")
+        .when(json.startswith("{"), "object")
+        .when(json.startswith("["), "array")
+        .otherwise("boolean")
+    )
+    return (
+        stack(*levels)
+        .select("path", json_type.alias("json_type"), "shape_id", "blobs", "first", "last")
+        .distinct()
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("blobs").alias("blobs"),
+            F.min("first").alias("first_delivered"),
+            F.max("last").alias("last_delivered"),
+        )
+    )
+
+
+# What varies between lines of one format, and what stands for it in a template, in the order applied.
+# Service names, service ids and echo tokens are kept, because they tell formats apart.
+_VARIABLES = (
+    (r"[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}[\sT][0-9:.]++", "{time}"),
+    (r"\[PFX:[^\]\[<]*+\]?", "{prefix}"),
+    (r'(?<! id)(?<!EchoToken)="[^"]*+"?', "=*"),
+    (r"(?<!<name)>[^<>]++(?=<|\z)", ">{text}"),
+    (r'(?<![\w"])(?<!<name>)(?=[A-Za-z_]*+[0-9])\w++', "{n}"),
+    (r"(?<![\w.])\w++(?:\.\w++){2,}+", "{name}"),
+    (r"[^\t\x20-\x7e]++", "{bytes}"),
+    (r"\s++", " "),
+)
+
+
+def line_template(line: Column) -> Column:
+    """The format of a line: its text with the values masked and each different XML tag kept once."""
+    for pattern, mask in _VARIABLES:
+        line = F.regexp_replace(line, pattern, mask)
+    uncut = F.regexp_replace(line, r"<[^<>]*+\z", "")
+    return F.trim(F.array_join(F.array_distinct(F.split(uncut, "(?=<)")), ""))
+
+
+def log_template_discovery(lines: DataFrame) -> DataFrame:
+    """Group the lines that are not messages by template, to find new formats that are worth parsing.
+
+    Each template comes with its number and share of those lines, their characters, the span of their
+    deliveries and the ``line_id`` of the first one to look at.
+    """
+    templates = materialize(
+        lines.where(~is_message(F.col("line")))
+        .groupBy(line_template(F.col("line")).alias("template"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.length("line")).alias("characters"),
+            F.min("delivered_at").alias("first_delivered"),
+            F.max("delivered_at").alias("last_delivered"),
+            F.min("line_id").alias("example_line_id"),
+        )
+    )
+    return templates.withColumn("share", F.col("lines") / templates.agg(F.sum("lines")).scalar())

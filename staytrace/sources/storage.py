@@ -1,0 +1,130 @@
+"""File operations on whatever file system a path names, and scratch space that all executors share."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on HDFS, an object store or a local disk."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def literal(self) -> str:
+        """The path with glob characters escaped, for Spark's readers."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
+    def exists(self) -> bool:
+        system, path = self._open()
+        return system.exists(path)
+
+    def children(self) -> list[Location]:
+        """The entries of this folder in name order; none if it does not exist."""
+        system, path = self._open()
+        entries = system.listStatus(path) if system.exists(path) else []
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+
+    def matching_files(self) -> dict[Location, int]:
+        """The files that match this path as a glob, with their sizes in bytes."""
+        system, path = self._open()
+        entries = system.globStatus(path) or []
+        return {Location(self.spark, e.getPath().toString()): e.getLen() for e in entries if e.isFile()}
+
+    def make_folder(self) -> Location:
+        system, path = self._open()
+        if not system.mkdirs(path):
+            raise OSError(f"cannot create {self.path}")
+        return self
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that does not exist yet, in a folder that does."""
+        system, path = self._open()
+        destination = target._open()[1]
+        if system.exists(destination):
+            raise FileExistsError(target.path)
+        if not system.rename(path, destination):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        system, path = self._open()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        system, path = draft._open()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def temporary_folder(self, label: str) -> Location:
+        """Make a new, uniquely named folder in this one. It is removed when the application ends."""
+        folder = (self / f"{label}-{uuid.uuid4().hex}").make_folder()
+        system, path = folder._open()
+        system.deleteOnExit(path)
+        return folder
+
+    def _open(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    A cluster must name a shared folder in that setting. Only a local session may leave it unset.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staytrace-"))
+        root = context.getCheckpointDir()
+    return Location(spark, root).temporary_folder(label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into a Parquet table in shared scratch space, and read them from there.
+
+    This cuts the lineage, survives the loss of executors, and gives later steps column pruning and
+    the table's true size to plan with.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "table") / "rows"
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.literal)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed from the source."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
