@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.fields import filled, known
-from staytrace.operators.blobs import RESERVATION_KEY, sales
+from staytrace.operators.blobs import RESERVATION_KEY, sales, sells
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.messages import request_lines, select_messages, single_request_lines
 from staytrace.operators.offers import hotel_answers, offered_hotels
@@ -20,14 +20,14 @@ from staytrace.sources.storage import materialize
 def office_look_to_book(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per office, its different single and multi searches against its sales."""
     searches = exports.request_rows(request_lines(logs)).where(known("office_id")).distinct()
-    sold = sales(blobs).where(known("office_id")).select("office_id", *RESERVATION_KEY).distinct()
+    sold = sells(blobs).where(known("office_id")).select("office_id", *RESERVATION_KEY).distinct()
     return (
         stack(searches.select("office_id", "request_kind"), sold)
         .groupBy("office_id")
         .agg(
             F.count_if(F.col("request_kind") == exports.SINGLE_KIND).alias("single_searches"),
             F.count_if(F.col("request_kind") == exports.MULTI_KIND).alias("multi_searches"),
-            F.count("confirmation_number").alias("sales"),
+            F.count_if(filled(*RESERVATION_KEY)).alias("sales"),
         )
         .withColumn("looks_per_sale", F.try_divide(F.col("single_searches") + F.col("multi_searches"), "sales"))
     )

@@ -1,4 +1,4 @@
-"""Exact percentiles and top-k lists per group."""
+"""Top-k lists, full rankings and exact percentiles per group."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.scale.joins import lookup
+from staytrace.sources.storage import materialize
 
 BANDS_PER_E_FOLD = 1024
 
@@ -23,6 +24,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank``: each row's number from 1 within its group, by an ``order`` that has no ties.
+
+    A range shuffle cuts large groups into stretches. Each is numbered on its own, starting after the
+    rows of the stretches before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_stretch", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_stretch")) - F.col("count")
+    offsets = ranged.groupBy(*keys, "_stretch").count().select(*keys, "_stretch", before.alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy(*order))
+    return lookup(ranged, offsets, [*keys, "_stretch"]).select(*rows.columns, rank.alias("rank"))
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], weight: Column | str | None = None
 ) -> DataFrame:
