@@ -11,10 +11,10 @@ from staytrace.operators.blobs import CANCEL, MODIFY, RESERVATION_KEY, SELL, sel
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import booking_lines
 from staytrace.operators.offers import offered_rooms
+from staytrace.runtime import materialize
 from staytrace.scale.graph import connected_components
 from staytrace.scale.joins import lookup, with_group_totals
 from staytrace.scale.timeline import as_of
-from staytrace.sources.storage import materialize
 
 
 def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -30,9 +30,8 @@ def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     room = ["dcx_id", "property_id", "booking_code"]
     booked = materialize(lookup(sells(blobs), first_bookings, RESERVATION_KEY).select("blob_id", *room, "second"))
     offers = offered_rooms(logs, "property_id", "second").dropna(subset="second")
-    sightings = (
-        lookup(offers, booked.select(*room).distinct(), room).groupBy(*room, "second").agg(F.min("seq_nb").alias("seq_nb"))
-    )
+    of_booked_rooms = lookup(offers, booked.select(*room).distinct(), room)
+    sightings = of_booked_rooms.groupBy(*room, "second").agg(F.min("seq_nb").alias("seq_nb"))
     return as_of(booked, sightings.withColumn("event", F.struct("second", "seq_nb")), room).select(
         "blob_id",
         "dcx_id",

@@ -6,14 +6,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.functions.aggregates import sum_if
 from staytrace.functions.fields import ROOM, known
 from staytrace.operators.blobs import sells
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.offers import offered_rooms, room_answers
 from staytrace.operators.reports import typed_reports
 from staytrace.plans.exports import room_offers
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, with_group_totals
-from staytrace.sources.storage import materialize
 
 
 def room_type_mapping(logs: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def booking_code_dictionary(logs: DataFrame, blobs: DataFrame) -> DataFrame:
         .groupBy(*dictionary.columns)
         .agg(
             F.sum(F.coalesce("count", F.lit(0))).alias("sold"),
-            F.sum(F.when(alike, F.col("count")).otherwise(0)).alias("sold_alike"),
+            sum_if(alike, "count").alias("sold_alike"),
         )
     )
 

@@ -11,10 +11,10 @@ from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.messages import request_lines, select_messages, single_request_lines
 from staytrace.operators.offers import hotel_answers, offered_hotels
 from staytrace.plans import exports
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, stack, with_group_totals
 from staytrace.scale.ranks import top_per_group
 from staytrace.scale.timeline import slice_of
-from staytrace.sources.storage import materialize
 
 
 def office_look_to_book(logs: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def property_conversion(logs: DataFrame, blobs: DataFrame) -> DataFrame:
 def chain_shelf_share(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each chain's share of a city's result lists beside its share of the city's sales."""
     listed = exports.hotel_offers(logs).select("city_code", "chain_code").where(known("city_code", "chain_code"))
-    sold = sales(blobs).where(filled("property_city")).select(F.col("property_city").alias("city_code"), *RESERVATION_KEY)
+    sold = sales(blobs).select(F.col("property_city").alias("city_code"), *RESERVATION_KEY).where(filled("city_code"))
     counts = (
         stack(listed, sold.distinct())
         .groupBy("city_code", "chain_code")

@@ -9,8 +9,8 @@ from staytrace.functions.fields import if_known, known
 from staytrace.functions.times import week_start
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.messages import distinct_lines, request_lines, single_request_lines
+from staytrace.runtime import materialize
 from staytrace.scale.ranks import exact_percentiles, top_per_group
-from staytrace.sources.storage import materialize
 
 FRIDAY, SATURDAY = 4, 5
 

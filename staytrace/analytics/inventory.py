@@ -51,7 +51,8 @@ def property_master(logs: DataFrame) -> DataFrame:
 
 def _single_room_lists(logs: DataFrame, flags: tuple[str, ...], *names: str) -> DataFrame:
     """Single responses with a room list, a known hotel and a valid stay, whether or not anything is for sale."""
-    lists = select_fields(messages_with(logs, "opens_rooms", "is_response", *flags), *KEY, "property_id", "nights", *names)
+    responses = messages_with(logs, "opens_rooms", "is_response", *flags)
+    lists = select_fields(responses, *KEY, "property_id", "nights", *names)
     usable = lists.where(known("property_id")).dropna(subset="nights")
     return single_responses(usable, single_request_lines(logs)).select("property_id", *names)
 

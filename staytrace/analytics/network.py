@@ -10,11 +10,11 @@ from staytrace.functions.times import DAY
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import single_request_lines
 from staytrace.operators.offers import listed_hotels, room_answers
+from staytrace.runtime import materialize
 from staytrace.scale.cooccurrence import top_companions
 from staytrace.scale.graph import pagerank
 from staytrace.scale.similarity import similar_sets
 from staytrace.scale.timeline import slice_of, with_previous
-from staytrace.sources.storage import materialize
 
 LINES_PER_SLICE = 2**20
 
@@ -26,7 +26,8 @@ def competitor_sets(logs: DataFrame, rivals: int = 5) -> DataFrame:
     members = views.select(
         F.concat_ws(":", *trip).alias("basket"), F.col("property_id").alias("item"), F.col("city_code").alias("area")
     )
-    return top_companions(members.distinct(), rivals).toDF("property_id", "place", "rival_id", "shared_trips", "overlap")
+    closest = top_companions(members.distinct(), rivals)
+    return closest.toDF("property_id", "place", "rival_id", "shared_trips", "overlap")
 
 
 def similar_offices(logs: DataFrame, threshold: float = 0.5, min_hotels: int = 10) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staytrace.analytics import bookings, codes, conversion, demand, inventory, network, summaries, traffic
+from staytrace.runtime import materialize, scratch_folder
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
-from staytrace.sources.storage import materialize, scratch_folder
 from staytrace.sources.text import write_log_files
 
 

@@ -10,7 +10,7 @@ from staytrace.functions.times import week_start
 from staytrace.operators.extract import select_fields, with_fields
 from staytrace.operators.messages import request_lines, select_messages
 from staytrace.operators.offers import listed_hotels
-from staytrace.sources.storage import materialize
+from staytrace.runtime import materialize
 
 # A theta sketch keeps at most 2**SKETCH_BITS hashes, 64 KiB. It is exact up to that many different
 # values, and has a standard error of about 1.1% beyond.

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.functions.aggregates import sum_if
 from staytrace.functions.fields import if_known, known
 from staytrace.functions.times import DAY, HOUR, from_seconds, to_seconds
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import distinct_lines, request_lines, select_messages, single_request_lines
 from staytrace.operators.reports import typed_reports
 from staytrace.quality.routing import search_exchanges
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, stack
 from staytrace.scale.ranks import exact_percentiles
 from staytrace.scale.timeline import slice_of, with_previous, with_session_start, with_trailing_sum
-from staytrace.sources.storage import materialize
 
 BASELINE_DAYS = 7
 
@@ -41,7 +42,9 @@ def agent_work_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.count_if("is_request").alias("requests"),
         )
     )
-    spans = activity.groupBy(*agent, "slice").agg(F.min("first").alias("first_second"), F.max("last").alias("last_second"))
+    spans = activity.groupBy(*agent, "slice").agg(
+        F.min("first").alias("first_second"), F.max("last").alias("last_second")
+    )
     return (
         lookup(activity, with_session_start(spans, agent, gap_seconds), [*agent, "slice"])
         .groupBy(*agent, from_seconds(F.col("session_start")).alias("started_at"))
@@ -79,11 +82,12 @@ def repeat_search_rate(logs: DataFrame, windows: Sequence[int] = (60, 900, HOUR,
     requests = distinct_lines(requests.where(known("property_id")).dropna(subset=["second", "nights"]))
     per_second = requests.groupBy(*search, "second").count()
     first_is_repeat = F.col("second") - F.col("previous") <= F.col("window_seconds")
+    repeats = F.sum(F.col("count") - 1) + F.count_if(first_is_repeat)
     return (
         with_previous(per_second, search, ["second"], "second", [slice_of("second", DAY)])
         .withColumn("window_seconds", F.explode(F.lit(list(windows))))
         .groupBy("chain_code", "window_seconds")
-        .agg(F.sum("count").alias("searches"), (F.sum(F.col("count") - 1) + F.count_if(first_is_repeat)).alias("repeats"))
+        .agg(F.sum("count").alias("searches"), repeats.alias("repeats"))
         .withColumn("repeat_share", F.col("repeats") / F.col("searches"))
     )
 
@@ -103,9 +107,9 @@ def traffic_anomalies(logs: DataFrame, factor: int = 3, floor: int = 10) -> Data
     )
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
     spread = spread.withColumn("request_day", F.date_add("day", "age"))
-    judged = spread.groupBy("request_day").agg(F.count_distinct("age").alias("days")).where(F.col("days") > BASELINE_DAYS)
+    coverage = spread.groupBy("request_day").agg(F.count_distinct("age").alias("days"))
     # One array of dates: its size is bounded by the calendar, not by the traffic.
-    calendar = judged.agg(F.collect_list("request_day")).scalar()
+    calendar = coverage.where(F.col("days") > BASELINE_DAYS).agg(F.collect_list("request_day")).scalar()
     grid = daily.select("organization").distinct().withColumn("calendar", calendar)
     grid = grid.select("organization", F.explode("calendar").alias("request_day"), F.lit(True).alias("is_judged"))
 
@@ -120,11 +124,12 @@ def traffic_anomalies(logs: DataFrame, factor: int = 3, floor: int = 10) -> Data
         .groupBy("organization", "request_day")
         .agg(
             F.max("is_judged").alias("is_judged"),
-            F.sum(F.when(F.col("age") == 0, F.col("count")).otherwise(0)).alias("requests"),
-            F.sum(F.when(F.col("age") > 0, F.col("count")).otherwise(0)).alias("week"),
+            sum_if(F.col("age") == 0, "count").alias("requests"),
+            sum_if(F.col("age") > 0, "count").alias("week"),
         )
         .where("is_judged")
-        .select("organization", "request_day", requests, (week / BASELINE_DAYS).alias("baseline"), verdict.alias("verdict"))
+        .withColumns({"baseline": week / BASELINE_DAYS, "verdict": verdict})
+        .drop("is_judged", "week")
     )
 
 
@@ -135,12 +140,9 @@ def peak_open_searches(logs: DataFrame, longest_wait: int = 300) -> DataFrame:
     Summed per second, that leaves each hour a running total over at most 3,601 rows.
     """
     opened, closed, hour = F.col("opened"), F.col("closed"), F.col("hour")
-    rise = F.struct(
-        F.greatest(opened, hour * HOUR).alias("second"), F.lit(1).alias("change"), (opened >= hour * HOUR).alias("starts")
-    )
-    fall = F.struct(
-        F.least(closed + 1, (hour + 1) * HOUR).alias("second"), F.lit(-1).alias("change"), F.lit(False).alias("starts")
-    )
+    first, after_last = F.greatest(opened, hour * HOUR), F.least(closed + 1, (hour + 1) * HOUR)
+    rise = F.struct(first.alias("second"), F.lit(1).alias("change"), (first == opened).alias("starts"))
+    fall = F.struct(after_last.alias("second"), F.lit(-1).alias("change"), F.lit(False).alias("starts"))
     return (
         search_exchanges(logs)
         .where(F.col("wait_seconds").between(0, longest_wait))

@@ -1,15 +1,12 @@
-"""File operations on whatever file system a path names, and scratch space that all executors share."""
+"""File operations on whatever file system a path names."""
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -91,40 +88,3 @@ class Location:
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
-
-    A cluster must name a shared folder in that setting. Only a local session may leave it unset.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="staytrace-"))
-        root = context.getCheckpointDir()
-    return Location(spark, root).temporary_folder(label)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, into a Parquet table in shared scratch space, and read them from there.
-
-    This cuts the lineage, survives the loss of executors, and gives later steps column pruning and
-    the table's true size to plan with.
-    """
-    spark = rows.sparkSession
-    table = scratch_folder(spark, "table") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.literal)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -23,8 +23,16 @@ class Field(NamedTuple):
 
     def find(self, text: Column) -> Column:
         """The first match in ``text``. An empty match stays empty; no match gives the placeholder."""
-        value = F.nullif(F.regexp_extract(text, self.pattern, 1), F.lit(""))
-        return F.coalesce(value, F.when(text.rlike(self.pattern), "").otherwise(self.placeholder))
+        matches = F.regexp_extract_all(text, F.lit(self.pattern), 1)
+        return F.coalesce(F.get(matches, 0), F.lit(self.placeholder))
+
+    def find_in_line(self, front: Column, line: Column) -> Column:
+        """The same value as ``find(line)``, found sooner by trying the ``front`` of the line first.
+
+        Spark decodes a text anew for every pattern, which costs more than the search. ``front`` must
+        end just before a ``<``, where no match can be cut in two.
+        """
+        return F.coalesce(F.nullif(F.regexp_extract(front, self.pattern, 1), F.lit("")), self.find(line))
 
 
 # The patterns and placeholders of the log format. Readers of the exports rely on these exact texts.
@@ -108,18 +116,22 @@ def filled(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in names))
 
 
-def simple_info(prefix_items: Column) -> Column:
+def simple_info(prefix: Column) -> Column:
     """The gateway label of a prefix of one or three items."""
-    well_formed = F.array_size(prefix_items).isin(1, 3)
-    return F.when(prefix_items.isNull(), NO_INFO).when(well_formed, prefix_items[0]).otherwise(MALFORMED_PREFIX)
+    label = F.substring_index(prefix, ":", 1)
+    return F.when(prefix.isNull(), NO_INFO).when(_item_count(prefix).isin(1, 3), label).otherwise(MALFORMED_PREFIX)
 
 
-def conversation_id(prefix_items: Column) -> Column:
+def conversation_id(prefix: Column) -> Column:
     """The middle item of a three-item prefix."""
-    items = F.array_size(prefix_items)
-    return F.when(items == 3, prefix_items[1]).when(items > 1, MALFORMED_PREFIX).otherwise(NO_CONVERSATION)
+    items, middle = _item_count(prefix), F.substring_index(F.substring_index(prefix, ":", 2), ":", -1)
+    return F.when(items == 3, middle).when(items > 1, MALFORMED_PREFIX).otherwise(NO_CONVERSATION)
 
 
-def sequence_number(prefix_items: Column) -> Column:
+def sequence_number(prefix: Column) -> Column:
     """The last item of a three-item prefix."""
-    return F.when(F.array_size(prefix_items) == 3, prefix_items[2]).otherwise(NO_SEQUENCE)
+    return F.when(_item_count(prefix) == 3, F.substring_index(prefix, ":", -1)).otherwise(NO_SEQUENCE)
+
+
+def _item_count(prefix: Column) -> Column:
+    return F.octet_length(prefix) - F.octet_length(F.replace(prefix, F.lit(":"))) + 1

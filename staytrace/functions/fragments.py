@@ -31,7 +31,8 @@ def hotel_pieces(hotels: Column) -> Column:
 
 def room_list(line: Column) -> Column:
     """The text after the room list opens, up to a second list. Empty without a list."""
-    return F.split_part(line, F.lit(markers.ROOM_LIST_START), F.lit(2))
+    start = markers.ROOM_LIST_START
+    return F.when(line.contains(start), F.split_part(line, F.lit(start), F.lit(2))).otherwise("")
 
 
 def room_pieces(rooms: Column) -> Column:

@@ -11,9 +11,12 @@ RESPONSE = "<name>OTA_HotelAvailRS</name>"
 SERVICE_ID = 'id="OTA2011B_APD"'
 ECHO_TOKEN = 'EchoToken="MultiSingle"'
 BOOKING = "HBTLCR"
+BODY_START = "<Service"
+CONFIRMATION_START = "RCI+"
 HOTEL_REF = "<HotelRef"
 HOTEL_CODE = "HotelCode="
 TIME_SPAN = "TimeSpan"
+TIME_SPAN_END = "</TimeSpan>"
 HOTEL_START = "<HotelStay"
 HOTEL_END = "</HotelStay>"
 HOTEL_LIST_END = "</HotelStays>"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.analytics.conversion import listings
-from staytrace.sources.storage import materialize
+from staytrace.runtime import materialize
 
 STEPS_PER_CHECKPOINT = 5
 

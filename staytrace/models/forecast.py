@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.functions.aggregates import sum_if
 from staytrace.functions.fields import known
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import request_lines
-from staytrace.sources.storage import materialize
+from staytrace.runtime import materialize
 
 WEEK = 7
 
@@ -33,22 +34,19 @@ def city_demand_forecast(logs: DataFrame, test_from: date, history_weeks: int =
     volumes = daily.where(is_recent).groupBy(offset).agg(F.sum("count").alias("volume"))
     weekdays = volumes.groupBy(F.pmod(offset, WEEK).alias("offset")).agg(F.median("volume").alias("usual"))
 
-    def searches(chosen: Column) -> Column:
-        return F.sum(F.when(chosen, F.col("count")).otherwise(0))
-
     days = [
         F.struct(
             F.lit(day).alias("offset"),
-            searches(offset == day).alias("actual"),
-            searches(offset == day - WEEK).alias("last_week"),
+            sum_if(offset == day, "count").alias("actual"),
+            sum_if(offset == day - WEEK, "count").alias("last_week"),
         )
         for day in range(WEEK)
     ]
     share = F.col("recent") / volumes.agg(F.sum("volume")).scalar()
     return (
         daily.groupBy("city_code")
-        .agg(F.min(offset).alias("first_offset"), searches(is_recent).alias("recent"), F.array(*days).alias("days"))
-        .where(F.col("first_offset") < 0)
+        .agg(F.min(offset).alias("earliest"), sum_if(is_recent, "count").alias("recent"), F.array(*days).alias("days"))
+        .where(F.col("earliest") < 0)
         .select("city_code", share.alias("share"), F.inline("days"))
         .join(F.broadcast(weekdays), "offset", "left")
         .select(

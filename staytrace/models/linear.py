@@ -15,8 +15,8 @@ from staytrace.functions.fields import known
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import booking_lines, request_lines
 from staytrace.operators.reports import typed_reports
+from staytrace.runtime import materialize
 from staytrace.scale.ranks import top_per_group
-from staytrace.sources.storage import materialize
 
 # Tasks finish in any order, which moves the last bits of a fitted sum. Rounding makes reruns agree.
 DIGITS = 6

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from staytrace.functions.fields import known
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import single_request_lines
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, stack
 from staytrace.scale.ranks import top_per_group, with_rank
-from staytrace.sources.storage import materialize
 
 ANYWHERE = "*"
 
@@ -47,8 +47,8 @@ def property_recommendations(logs: DataFrame, test_from: date, places: int = 10)
 
     seen = lookup(asked, hotels, ["property_id"]).groupBy("office_id", "market").agg(F.count("*").alias("seen"))
     interests = materialize(lookup(seen, markets, ["market"]))
-    ranks = F.sequence(F.lit(1), F.col("seen") + places)
-    shortlist = lookup(interests.select("office_id", "market", F.explode(ranks).alias("rank")), charts, ["market", "rank"])
+    rank = F.explode(F.sequence(F.lit(1), F.col("seen") + places)).alias("rank")
+    shortlist = lookup(interests.select("office_id", "market", rank), charts, ["market", "rank"])
     fresh = (
         stack(shortlist, asked)
         .groupBy("office_id", "property_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from staytrace.functions.fields import if_known, known
 from staytrace.operators.offers import offered_rooms
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup
-from staytrace.sources.storage import materialize
 
 INPUTS = ("chain_code", "property_id", "booking_code", "room_type")
 GRAM = 3

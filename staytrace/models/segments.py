@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from staytrace.functions.fields import known
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import distinct_lines, request_lines
+from staytrace.runtime import cached, materialize
 from staytrace.scale.ranks import exact_percentiles
-from staytrace.sources.storage import cached, materialize
 
 MEDIANS = {"median_lead": "lead_days", "median_nights": "nights", "median_guests": "guests"}
 # The first centres are drawn per partition, so the points get a fixed layout to make reruns agree.
@@ -55,6 +55,7 @@ def office_segments(logs: DataFrame, segments: int = 4, restarts: int = 5) -> Da
 def _point(habits: DataFrame) -> Column:
     """The logarithms of the medians, each scaled to mean 0 and variance 1 over all offices."""
     axes = [F.log1p(F.greatest(name, F.lit(0))) for name in MEDIANS]
-    moments = habits.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
+    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    moments = habits.agg(*summaries).first()
     scaled = [(axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, moments)]
     return F.array(*(F.round(axis, 9) for axis in scaled))

@@ -58,8 +58,9 @@ def flatten_blobs(blobs: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> Da
 
 def _leaf(path: list[str]) -> Column:
     # A misfit value does not displace an earlier object under the same key, so such blobs are read again.
-    misfit = F.col("record")[_MISFIT]
-    return F.when(misfit.isNull() | json_text.value_at(misfit, path).isNotNull(), reduce(getitem, path, F.col("record")))
+    record = F.col("record")
+    is_current = record[_MISFIT].isNull() | json_text.value_at(record[_MISFIT], path).isNotNull()
+    return F.when(is_current, reduce(getitem, path, record))
 
 
 def transactions(lines: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:

@@ -1,9 +1,9 @@
 """Ties responses to requests by their key, ``dcx_id`` and ``seq_nb``.
 
 A response does not say whether it answers a single-hotel search; only its request does. There is no
-time bound, and placeholders match like other text, so all keyless messages share one very hot key.
-The request side is reduced to one row per key before it is shuffled, and the response side is split
-where it is hot. Extract the fields that you need and drop ``line`` first, to keep the shuffle small.
+time bound, and placeholders match like other text, so all keyless messages share two very hot keys.
+Those two are always salted, and any other hot key is split when Spark measures it. The request side is
+reduced to one row per key first. Drop ``line`` from the responses beforehand to keep the shuffle small.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.functions.fields import NO_SEQUENCE, PLACEHOLDERS
 from staytrace.operators.extract import KEY, select_fields, with_fields
-from staytrace.scale.joins import lookup
+from staytrace.scale.joins import salted_lookup
 
 
 def distinct_keys(messages: DataFrame) -> DataFrame:
@@ -20,20 +21,25 @@ def distinct_keys(messages: DataFrame) -> DataFrame:
     return select_fields(messages, *KEY).distinct()
 
 
+def _join_on_key(responses: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+    keyless = F.col("dcx_id").isin(*PLACEHOLDERS["dcx_id"]) & (F.col("seq_nb") == NO_SEQUENCE)
+    return salted_lookup(with_fields(responses, *KEY), per_key, KEY, keyless, how)
+
+
 def single_responses(responses: DataFrame, single_requests: DataFrame) -> DataFrame:
     """The responses that have the key of some single request. Repeated requests do not repeat them."""
-    return lookup(with_fields(responses, *KEY), distinct_keys(single_requests), KEY, "left_semi")
+    return _join_on_key(responses, distinct_keys(single_requests), "left_semi")
 
 
 def multi_responses(responses: DataFrame, single_requests: DataFrame) -> DataFrame:
     """All other responses, including those whose request was never logged."""
-    return lookup(with_fields(responses, *KEY), distinct_keys(single_requests), KEY, "left_anti")
+    return _join_on_key(responses, distinct_keys(single_requests), "left_anti")
 
 
 def route_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``has_request`` and ``answers_single``: whether any request, or any single one, has the key."""
     asked = select_fields(requests, *KEY, "is_single").groupBy(*KEY).agg(F.max("is_single").alias("answers_single"))
-    return lookup(with_fields(responses, *KEY), asked, KEY, "left").withColumns(
+    return _join_on_key(responses, asked, "left").withColumns(
         {
             "has_request": F.col("answers_single").isNotNull(),
             "answers_single": F.coalesce("answers_single", F.lit(False)),

@@ -31,8 +31,20 @@ def _contains(marker: str) -> _Recipe:
     return _Recipe(lambda line: line.contains(marker))
 
 
-def _searches(group: Mapping[str, fields.Field], scope: str = "line") -> dict[str, _Recipe]:
-    return {name: _Recipe(field.find, (scope,)) for name, field in group.items()}
+def _text_before(marker: str) -> _Recipe:
+    return _Recipe(lambda line: F.substring_index(line, marker, 1))
+
+
+def _text_having(marker: str) -> _Recipe:
+    return _Recipe(lambda line: F.when(line.contains(marker), line).otherwise(""))
+
+
+def _search(field: fields.Field, front: str) -> _Recipe:
+    return _Recipe(field.find_in_line, (front, "line"))
+
+
+def _searches_within(group: Mapping[str, fields.Field], text: str) -> dict[str, _Recipe]:
+    return {name: _Recipe(field.find, (text,)) for name, field in group.items()}
 
 
 def _found_in(piece: Column, group: Mapping[str, fields.Field]) -> list[Column]:
@@ -71,23 +83,27 @@ _FLAGS = {
 
 _RECIPES = {
     **_FLAGS,
+    # Where to look first for a field, and lines that cannot hold one at all.
+    "envelope": _text_before(markers.BODY_START),
+    "heading": _text_before(markers.TIME_SPAN_END),
+    "confirmation_text": _text_having(markers.CONFIRMATION_START),
     # Text fields, with placeholders where the line lacks them.
-    "prefix_items": _Recipe(lambda line: F.split(fields.PREFIX.find(line), ":")),
-    "simple_info": _Recipe(fields.simple_info, ("prefix_items",)),
-    "dcx_id": _Recipe(fields.conversation_id, ("prefix_items",)),
-    "seq_nb": _Recipe(fields.sequence_number, ("prefix_items",)),
-    "generate_time": _Recipe(lambda line: F.replace(fields.LOG_TIME.find(line), F.lit("/"), F.lit("-"))),
-    "message_length": _Recipe(lambda line: fields.DECLARED_LENGTH.find(line).try_cast("int")),
-    "sap_element": _Recipe(fields.SAP_ELEMENT.find),
-    **_searches(fields.SAP, "sap_element"),
-    **_searches(fields.POINT_OF_SALE),
-    **_searches(fields.SERVICE),
-    **_searches(fields.GUESTS),
-    **_searches(fields.STAY),
-    **_searches(fields.PROPERTY),
-    **_searches(fields.CONFIRMATION),
-    # The hotels and rooms of a response.
-    "hotel_list": _Recipe(fragments.hotel_list),
+    "prefix": _search(fields.PREFIX, "envelope"),
+    "simple_info": _Recipe(fields.simple_info, ("prefix",)),
+    "dcx_id": _Recipe(fields.conversation_id, ("prefix",)),
+    "seq_nb": _Recipe(fields.sequence_number, ("prefix",)),
+    "logged_time": _search(fields.LOG_TIME, "envelope"),
+    "generate_time": _Recipe(lambda text: F.replace(text, F.lit("/"), F.lit("-")), ("logged_time",)),
+    "declared_length": _search(fields.DECLARED_LENGTH, "envelope"),
+    "message_length": _Recipe(lambda digits: digits.try_cast("int"), ("declared_length",)),
+    "sap_element": _search(fields.SAP_ELEMENT, "envelope"),
+    **{name: _search(field, "envelope") for name, field in fields.POINT_OF_SALE.items()},
+    **{name: _search(field, "heading") for name, field in (fields.SERVICE | fields.STAY | fields.PROPERTY).items()},
+    **_searches_within(fields.SAP, "sap_element"),
+    **_searches_within(fields.GUESTS, "line"),
+    **_searches_within(fields.CONFIRMATION, "confirmation_text"),
+    # The hotels of a hotel list that has its end, and the rooms of any room list.
+    "hotel_list": _Recipe(lambda line, closed: F.when(closed, fragments.hotel_list(line)), ("line", "closes_hotels")),
     "hotel_pieces": _Recipe(fragments.hotel_pieces, ("hotel_list",)),
     "hotels": _Recipe(lambda pieces: F.transform(pieces, _hotel), ("hotel_pieces",)),
     "room_list": _Recipe(fragments.room_list),
@@ -149,6 +165,14 @@ def with_fields(rows: DataFrame, *names: str) -> DataFrame:
     return select_fields(rows, *rows.columns, *names)
 
 
+def with_fields_where(rows: DataFrame, condition: Column, *names: str) -> DataFrame:
+    """Like :func:`with_fields`, but lines that fail ``condition`` are not searched and count as blank."""
+    if set(names) <= set(rows.columns):
+        return rows
+    blanked = rows.withColumns({"_line": F.col("line"), "line": F.when(condition, F.col("line")).otherwise("")})
+    return with_fields(blanked, *names).drop("line").withColumnRenamed("_line", "line")
+
+
 def flag(rows: DataFrame, name: str) -> Column:
     """A flag as a condition on ``rows``: its column if there is one, else the test of the text."""
     return F.col(name) if name in rows.columns else _expression(name)
@@ -206,15 +230,15 @@ def extract_room_codes(rooms: DataFrame, source_col: str = "room") -> DataFrame:
 
 def explode_hotels(responses: DataFrame) -> DataFrame:
     """One row per hotel piece, with its ``position`` from 1 and its text, ``hotel``, in place of the line."""
-    return _explode(responses, "hotel_pieces", "hotel")
+    return _explode(responses, fragments.hotel_list, fragments.hotel_pieces, "hotel")
 
 
 def explode_rooms(responses: DataFrame) -> DataFrame:
     """One row per whole room, with its ``position`` from 1 and its text, ``room``, in place of the line."""
-    return _explode(responses, "room_pieces", "room")
+    return _explode(responses, fragments.room_list, fragments.room_pieces, "room")
 
 
-def _explode(responses: DataFrame, pieces: str, name: str) -> DataFrame:
-    kept = [column for column in responses.columns if column != "line"]
-    numbered = with_fields(responses, pieces).select(*kept, F.posexplode(pieces).alias("position", name))
-    return numbered.withColumn("position", F.col("position") + 1)
+def _explode(responses: DataFrame, find_list: Callable, cut: Callable, name: str) -> DataFrame:
+    lists = compute_once(responses, {"_list": find_list(F.col("line"))})
+    numbered = lists.select("*", F.posexplode(cut(F.col("_list"))).alias("position", name))
+    return numbered.withColumn("position", F.col("position") + 1).drop("line", "_list")

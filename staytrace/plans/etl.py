@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.operators.blobs import BLOB_PATHS
 from staytrace.plans import exports
+from staytrace.runtime import cached, side_by_side
 from staytrace.scale.joins import stack
-from staytrace.sources.storage import Location
 from staytrace.sources.text import read_lines, scan_blobs, scan_logs, write_delimited
 
 # The output folders, under the names that their readers expect.
@@ -40,8 +43,8 @@ def run_etl(
 ) -> list[str]:
     """Write the export ``folders`` under ``output_dir`` and return the names of those written.
 
-    The logs are the files that match ``log_prefix + "*.gz"``. They are unpacked and searched once,
-    however many folders are written. ``dump_path`` is needed only for the reservations. Each folder
+    The logs are the files that match ``log_prefix + "*.gz"``. Several folders share one pass over
+    them. ``dump_path`` is needed only for the reservations. Each folder
     gets one text file; pass ``single_file=False`` to write large outputs in parallel.
 
     If one of the folders exists, the job fails before it writes anything. With ``resume`` it instead
@@ -66,17 +69,19 @@ def run_etl(
         HOTEL_OFFERS: exports.hotel_offers,
         RESERVATIONS: lambda messages: exports.reservations(messages, dump, blob_paths),
     }
-    if len(pending) > 1:
-        logs = exports.export_fields(logs).persist()
-    try:
-        for name in pending:
-            folder = output / name
-            if resume and folder.exists():
-                folder.move_to((output / UNFINISHED_FOLDER).make_folder() / f"{name}-{uuid.uuid4().hex}")
-            write_delimited(tables[name](logs), folder.path, single_file)
-            (folder / FINISHED_MARKER).write_text(json.dumps(inputs))
-    finally:
-        logs.unpersist()
+
+    def write(name: str, source: DataFrame) -> None:
+        folder = output / name
+        if resume and folder.exists():
+            folder.move_to((output / UNFINISHED_FOLDER).make_folder() / f"{name}-{uuid.uuid4().hex}")
+        write_delimited(tables[name](source), folder.path, single_file)
+        (folder / FINISHED_MARKER).write_text(json.dumps(inputs))
+
+    first, *others = pending
+    with cached(exports.export_fields(logs)) if others else nullcontext(logs) as messages:
+        # The first folder fills the cache that the others then share.
+        write(first, messages)
+        side_by_side(spark, [partial(write, name, messages) for name in others])
     return pending
 
 

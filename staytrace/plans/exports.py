@@ -11,7 +11,7 @@ from staytrace.functions.fields import CONFIRMATION, PROPERTY, ROOM, SAP, STAY
 from staytrace.operators import messages
 from staytrace.operators.blobs import BLOB_PATHS, match_bookings, sells
 from staytrace.operators.correlate import multi_responses, single_responses
-from staytrace.operators.extract import KEY, select_fields
+from staytrace.operators.extract import KEY, select_fields, with_fields, with_fields_where
 
 SINGLE_KIND = "isSingleRQ"
 MULTI_KIND = "isNotSingleRQ"
@@ -27,11 +27,20 @@ ROOM_OFFER_COLUMNS = (*KEY, *_MARKET, *PROPERTY, *STAY, *_CHANNEL, *ROOM, "gener
 BOOKING_EVENT_COLUMNS = ("dcx_id", *CONFIRMATION, *_CHANNEL, "generate_time")
 RESERVATION_COLUMNS = ("dcx_id", "booking_chain_code", *SOLD_COLUMNS, *_CHANNEL, "generate_time")
 
+_COMMON_FIELDS = (*messages.KINDS, *KEY, *_MARKET, *_CHANNEL, "generate_time")
+_FIELDS_OF_KIND = {
+    "is_request": ("is_single", "guest_count"),
+    "is_booking": tuple(CONFIRMATION),
+    "is_response": ("is_sellable", "is_complete", *STAY, *PROPERTY, "hotels", "rooms"),
+}
+
 
 def export_fields(logs: DataFrame) -> DataFrame:
     """The messages reduced to what the exports read. Keep this to derive them all from one scan."""
-    flags = (*messages.KINDS, "is_single", "is_sellable", "is_complete")
-    return select_fields(messages.select_messages(logs), *flags, *REQUEST_FIELDS, *messages.BODY)
+    parsed = with_fields(messages.select_messages(logs), *_COMMON_FIELDS)
+    for kind, names in _FIELDS_OF_KIND.items():
+        parsed = with_fields_where(parsed, F.col(kind), *names)
+    return parsed.select(*_COMMON_FIELDS, *(name for names in _FIELDS_OF_KIND.values() for name in names))
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -70,13 +79,13 @@ def hotel_lists(logs: DataFrame) -> DataFrame:
 
 
 def room_rows(lists: DataFrame, *extra: str) -> DataFrame:
-    """The distinct export rows of room lists, followed by the ``extra`` columns."""
-    return distinct_rows(lists.select("*", F.inline("rooms")).select(*ROOM_OFFER_COLUMNS, *extra))
+    """An export row for every room of the lists, repeats included, followed by the ``extra`` columns."""
+    return lists.select("*", F.inline("rooms")).select(*ROOM_OFFER_COLUMNS, *extra)
 
 
 def hotel_rows(lists: DataFrame) -> DataFrame:
-    """The distinct export rows of hotel lists."""
-    return distinct_rows(lists.select("*", F.inline("hotels")).select(*HOTEL_OFFER_COLUMNS))
+    """An export row for every hotel of the lists, repeats included."""
+    return lists.select("*", F.inline("hotels")).select(*HOTEL_OFFER_COLUMNS)
 
 
 def room_offers(logs: DataFrame) -> DataFrame:
@@ -84,12 +93,12 @@ def room_offers(logs: DataFrame) -> DataFrame:
 
     A response that was cut short still gives its whole rooms.
     """
-    return room_rows(single_responses(room_lists(logs), messages.single_request_lines(logs)))
+    return distinct_rows(room_rows(single_responses(room_lists(logs), messages.single_request_lines(logs))))
 
 
 def hotel_offers(logs: DataFrame) -> DataFrame:
     """One row per hotel listed in any other response. A list that was cut short gives nothing."""
-    return hotel_rows(multi_responses(hotel_lists(logs), messages.single_request_lines(logs)))
+    return distinct_rows(hotel_rows(multi_responses(hotel_lists(logs), messages.single_request_lines(logs))))
 
 
 def booking_events(logs: DataFrame) -> DataFrame:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.markers import is_message
 from staytrace.functions.times import day_label
 from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import STORED_FIELDS
-from staytrace.sources.storage import Location
+from staytrace.runtime import cached
 from staytrace.sources.tables import StoredTable, write_by_day
 from staytrace.sources.text import log_files, read_log_files
 
 LEDGER_SCHEMA = (
     "file_name string, lines bigint, messages bigint, requests bigint, responses bigint, booking_lines bigint, "
-    "first_time timestamp_ntz, last_time timestamp_ntz, load_id string"
+    "first_time timestamp_ntz, last_time timestamp_ntz, last_line_id bigint, load_id string"
 )
 
 
@@ -36,27 +38,29 @@ class MessageStore:
 
     def load(self, log_prefix: str) -> int:
         """Load the files matching ``log_prefix + "*.gz"`` whose names are new. Returns their number."""
-        loaded = {name for (name,) in self._ledger.read().select("file_name").toLocalIterator()}
-        files = {file: size for file, size in log_files(self.spark, log_prefix).items() if file.name not in loaded}
-        names = {file.name for file in files}
-        if len(names) < len(files):
+        found = log_files(self.spark, log_prefix)
+        by_name = {file.name: file for file in found}
+        if len(by_name) < len(found):
             raise ValueError(f"files under {log_prefix} share a name, so the ledger cannot tell them apart")
+        ledger = self._ledger.read()
+        listing = self.spark.createDataFrame(pa.table({"file_name": pa.array(list(by_name), pa.string())}))
+        new = listing.join(ledger, "file_name", "left_anti")
+        files = {by_name[name]: found[by_name[name]] for (name,) in new.collect()}
         if not files:
             return 0
+
         load_id = f"load-{uuid.uuid4().hex}"
-        lines = _parse(read_log_files(self.spark, files)).persist()
-        try:
+        (first_line_id,) = ledger.agg(F.coalesce(F.max("last_line_id") + 1, F.lit(0))).first()
+        numbered = read_log_files(self.spark, files).withColumn("line_id", F.col("line_id") + first_line_id)
+        with cached(_parse(numbered)) as lines:
             write_by_day(lines.where("is_message").drop("is_message"), self._folder(load_id).path, "message_day")
-            entries = self.spark.createDataFrame([(name,) for name in names], "file_name string")
-            entries = entries.join(_file_totals(lines), "file_name", "left").fillna(0)
+            entries = new.join(_file_totals(lines), "file_name", "left").fillna(0)
             self._ledger.write(self._ledger.next_batch_id(), entries.withColumn("load_id", F.lit(load_id)))
-        finally:
-            lines.unpersist()
         return len(files)
 
     def ledger(self) -> DataFrame:
         """Per loaded file, its numbers of lines and of each kind of message, and the span of its times."""
-        return self._ledger.read().drop("load_id")
+        return self._ledger.read().drop("last_line_id", "load_id")
 
     def messages(self) -> DataFrame:
         """The messages of all loaded files, with their text, every field and the partition ``message_day``."""
@@ -87,4 +91,5 @@ def _file_totals(lines: DataFrame) -> DataFrame:
         F.count_if("is_booking").alias("booking_lines"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
+        F.max("line_id").alias("last_line_id"),
     )

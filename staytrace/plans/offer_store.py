@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.fields import ROOM
-from staytrace.operators.correlate import distinct_keys, multi_responses, route_responses, single_responses
+from staytrace.operators.correlate import distinct_keys, multi_responses, single_responses
 from staytrace.operators.extract import KEY
-from staytrace.operators.messages import single_request_lines
+from staytrace.operators.messages import response_lines, single_request_lines
 from staytrace.plans import exports
 from staytrace.plans.exports import HOTEL_OFFER_COLUMNS, ROOM_OFFER_COLUMNS
+from staytrace.runtime import cached, side_by_side
 from staytrace.scale.joins import stack
-from staytrace.sources.storage import Location, cached
 from staytrace.sources.tables import StoredTable, text_schema
 
 # Equal export rows have equal times, so a repeat is always found within its own day.
-LOG_DAY = "substr(generate_time, 1, 10)"
+LOG_DAY = "coalesce(string(try_cast(substr(generate_time, 1, 10) AS date)), 'unknown')"
 
 _ROOM_LIST_SCHEMA = f"{text_schema(HOTEL_OFFER_COLUMNS)}, rooms array<struct<{text_schema(ROOM)}, is_open boolean>>"
 
 
+class _Batch(NamedTuple):
+    """A batch's messages, the keys of its single requests, and those of its single responses."""
+
+    id: int
+    messages: DataFrame
+    asked: DataFrame
+    answered: DataFrame
+
+
 class RoomOfferStore:
     """The room offers of all lines applied so far, each once.
 
@@ -37,16 +51,22 @@ class RoomOfferStore:
     def apply(self, logs: DataFrame, batch_id: int) -> None:
         """Merge one batch of log lines. After a failure, apply the same batch again."""
         with cached(exports.export_fields(logs)) as messages:
-            self._merge(messages, distinct_keys(single_request_lines(messages)), batch_id)
+            asked = distinct_keys(single_request_lines(messages))
+            self._single_keys.write(batch_id, asked)
+            with cached(self._single_keys.rows_with(response_lines(messages), KEY)) as answered:
+                batch = _Batch(batch_id, messages, asked, answered)
+                side_by_side(messages.sparkSession, [partial(merge, batch) for merge in self._merges()])
 
-    def _merge(self, messages: DataFrame, asked: DataFrame, batch_id: int) -> None:
-        self._single_keys.write(batch_id, asked)
-        ever_asked = self._single_keys.read().withColumn("is_single", F.lit(True))
-        with cached(route_responses(exports.room_lists(messages), ever_asked)) as lists:
-            ready = stack(lists.where("answers_single"), self._waiting.rows_with(asked, KEY))
-            with cached(exports.room_rows(ready)) as offers:
-                self.room_offers.write(batch_id, self.room_offers.unseen(offers))
-            self._waiting.write(batch_id, lists.where(~F.col("answers_single")))
+    def _merges(self) -> list[Callable[[_Batch], None]]:
+        return [self._merge_rooms, self._hold_responses]
+
+    def _merge_rooms(self, batch: _Batch) -> None:
+        ready = single_responses(exports.room_lists(batch.messages), batch.answered)
+        with cached(stack(ready, self._waiting.rows_with(batch.asked, KEY))) as lists:
+            self.room_offers.write(batch.id, self.room_offers.unseen(exports.room_rows(lists)))
+
+    def _hold_responses(self, batch: _Batch) -> None:
+        self._waiting.write(batch.id, multi_responses(exports.room_lists(batch.messages), batch.answered))
 
 
 class OfferStore(RoomOfferStore):
@@ -61,14 +81,16 @@ class OfferStore(RoomOfferStore):
         folder = Location(spark, path) / "hotel_offers"
         self.hotel_offers = StoredTable(folder, text_schema(HOTEL_OFFER_COLUMNS), LOG_DAY)
 
-    def _merge(self, messages: DataFrame, asked: DataFrame, batch_id: int) -> None:
-        super()._merge(messages, asked, batch_id)
+    def _merges(self) -> list[Callable[[_Batch], None]]:
+        return [*super()._merges(), self._merge_hotels]
+
+    def _merge_hotels(self, batch: _Batch) -> None:
         table = self.hotel_offers
-        mistaken_days = table.partitions_of(single_responses(table.read(), asked))
-        still_multi = multi_responses(table.read(mistaken_days), asked)
-        lists = multi_responses(exports.hotel_lists(messages), self._single_keys.read())
-        with cached(exports.hotel_rows(lists)) as offers:
-            table.write(batch_id, still_multi.unionByName(table.unseen(offers)), replacing=mistaken_days)
+        mistaken_days = table.partitions_of(table.rows_with(batch.asked, KEY))
+        still_multi = multi_responses(table.read(mistaken_days), batch.asked)
+        with cached(multi_responses(exports.hotel_lists(batch.messages), batch.answered)) as lists:
+            added = table.unseen(exports.hotel_rows(lists))
+            table.write(batch.id, still_multi.unionByName(added), replacing=mistaken_days)
 
     def offers(self) -> DataFrame:
         """Both tables as one, told apart by ``offer_kind``. Hotel rows have null room columns."""

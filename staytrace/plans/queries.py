@@ -14,9 +14,9 @@ from staytrace.plans import etl, exports, request_days
 from staytrace.plans.ingest import MessageStore
 from staytrace.plans.offer_store import OfferStore
 from staytrace.plans.reservation_state import ReservationState
+from staytrace.runtime import materialize, scratch_folder
 from staytrace.sources import replay
 from staytrace.sources.archive import frontend_logs, reservation_blobs
-from staytrace.sources.storage import materialize, scratch_folder
 from staytrace.sources.text import read_delimited, scan_blobs, scan_logs, write_delimited
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.times import day_label
 from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import request_lines
 from staytrace.plans.exports import REQUEST_COLUMNS, request_rows
-from staytrace.sources.storage import Location, cached
+from staytrace.runtime import cached
 from staytrace.sources.tables import text_schema, write_by_day
 
 SCHEMA = f"line_id bigint, {text_schema(REQUEST_COLUMNS)}, backfilled boolean, request_day string"

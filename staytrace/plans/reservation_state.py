@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.fields import filled
 from staytrace.operators.blobs import BLOB_PATHS, RESERVATION_KEY, transactions
+from staytrace.runtime import cached
 from staytrace.scale.ranks import top_per_group
-from staytrace.sources.storage import Location, cached
 from staytrace.sources.tables import StoredTable, text_schema
 
 
@@ -37,4 +38,5 @@ class ReservationState:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return top_per_group(versions, RESERVATION_KEY, [F.desc_nulls_last("changed_at"), F.desc("blob_id")], 1).drop("place")
+    newest_first = [F.desc_nulls_last("changed_at"), F.desc("blob_id")]
+    return top_per_group(versions, RESERVATION_KEY, newest_first, 1).drop("place")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from staytrace.functions import json_text
 from staytrace.functions.markers import is_message
+from staytrace.runtime import materialize
 from staytrace.scale.joins import stack
-from staytrace.sources.storage import materialize
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.functions.aggregates import sum_if
 from staytrace.functions.fields import PLACEHOLDERS, SERVICE
 from staytrace.functions.markers import is_message
 from staytrace.functions.times import to_seconds
 from staytrace.operators.extract import extract_service_metadata, select_fields
 from staytrace.operators.messages import select_messages
 from staytrace.plans import exports
+from staytrace.runtime import materialize
 from staytrace.scale.joins import stack
 from staytrace.scale.ranks import exact_percentiles, top_per_group
-from staytrace.sources.storage import materialize
 
 PROFILED_EXPORTS = {
     "single_requests": exports.single_requests,
@@ -54,8 +55,8 @@ def field_completeness(logs: DataFrame) -> DataFrame:
         .groupBy("output_name", "field_name")
         .agg(
             F.sum("rows").alias("total_rows"),
-            F.sum(F.when(is_placeholder, F.col("rows")).otherwise(0)).alias("placeholder_rows"),
-            F.sum(F.when(is_empty, F.col("rows")).otherwise(0)).alias("empty_rows"),
+            sum_if(is_placeholder, "rows").alias("placeholder_rows"),
+            sum_if(is_empty, "rows").alias("empty_rows"),
             F.count_if(~is_placeholder & ~is_empty).alias("known_values"),
         )
     )

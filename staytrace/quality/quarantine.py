@@ -9,12 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.fields import PLACEHOLDERS, filled, known
 from staytrace.operators.blobs import FLAT_COLUMNS, SELL, transactions
 from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import KINDS, select_messages
 from staytrace.plans.exports import RESERVATION_COLUMNS, ROOM_OFFER_COLUMNS, SOLD_COLUMNS
-from staytrace.sources.storage import Location, cached
+from staytrace.runtime import cached
 from staytrace.sources.tables import write_by_day
 from staytrace.sources.text import read_delimited
 

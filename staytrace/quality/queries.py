@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from staytrace.plans import etl, exports
 from staytrace.quality import discovery, profile, quarantine, reconcile, routing
+from staytrace.runtime import scratch_folder
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
-from staytrace.sources.storage import scratch_folder
 from staytrace.sources.text import write_delimited
 
 

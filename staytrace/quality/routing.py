@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.functions.aggregates import sum_if
 from staytrace.functions.fields import known
 from staytrace.functions.times import day_label, from_seconds
 from staytrace.operators.correlate import route_responses
 from staytrace.operators.extract import KEY, flag, select_fields, with_fields
-from staytrace.operators.messages import request_lines, response_lines, select_messages, single_request_lines
+from staytrace.operators.messages import request_lines, response_lines, select_messages
 from staytrace.plans import exports
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup
 from staytrace.scale.ranks import top_per_group
 from staytrace.scale.timeline import as_of, slice_of, with_previous
-from staytrace.sources.storage import materialize
 
 STEPS_PER_SLICE = 2**15
 
@@ -77,18 +78,19 @@ def search_exchanges(logs: DataFrame) -> DataFrame:
 
 def truncation_rates(logs: DataFrame) -> DataFrame:
     """Per day and branch, how many room lists or hotel lists reached the log without their end."""
-    responses = select_fields(
-        response_lines(logs), *KEY, "day", "opens_rooms", "closes_rooms", "opens_hotels", "closes_hotels"
-    )
+    searches = _searches(logs, "day", "opens_rooms", "closes_rooms", "opens_hotels", "closes_hotels")
+    # After this aggregate, even the hottest key has only a few rows per day.
+    alike = searches.groupBy(*searches.columns).count()
     opens = _by_branch(F.col("opens_rooms"), F.col("opens_hotels"))
     closes = _by_branch(F.col("closes_rooms"), F.col("closes_hotels"))
     return (
-        route_responses(responses, single_request_lines(logs))
+        alike.withColumn("answers_single", F.max("is_single").over(Window.partitionBy(*KEY)))
+        .where("is_response")
         .groupBy(day_label(F.col("day")).alias("response_day"), _by_branch("single", "multi").alias("branch"))
         .agg(
-            F.count("*").alias("responses"),
-            F.count_if(opens).alias("with_list"),
-            F.count_if(opens & ~closes).alias("truncated"),
+            F.sum("count").alias("responses"),
+            sum_if(opens, "count").alias("with_list"),
+            sum_if(opens & ~closes, "count").alias("truncated"),
         )
         .withColumn("truncated_share", F.try_divide("truncated", "with_list"))
     )
@@ -98,7 +100,7 @@ def orphan_room_recovery(logs: DataFrame) -> DataFrame:
     """The room offers that the export loses, with the ``cause``: no request, or one not seen as single."""
     lost = route_responses(exports.room_lists(logs), request_lines(logs)).where(~F.col("answers_single"))
     cause = F.when(F.col("has_request"), "multi_request").otherwise("no_request")
-    return exports.room_rows(lost.withColumn("cause", cause), "cause")
+    return exports.room_rows(lost.withColumn("cause", cause), "cause").distinct()
 
 
 def daily_run_drift(logs: DataFrame) -> DataFrame:
@@ -124,17 +126,17 @@ def daily_run_drift(logs: DataFrame) -> DataFrame:
         daily.withColumn("first_asked", first_asked)
         .where(F.col("answers") > 0)
         .groupBy("delivery_day")
-        .agg(*(F.sum(F.when(chosen, F.col("answers")).otherwise(0)).alias(name) for name, chosen in counts.items()))
+        .agg(*(sum_if(chosen, "answers").alias(name) for name, chosen in counts.items()))
     )
 
 
 def sequence_gaps(logs: DataFrame) -> DataFrame:
     """The ranges of steps missing from each conversation and lane, by its ``step-lane`` sequence numbers."""
-    parts = F.split("seq_nb", "-")
+    numbers = {"step": F.substring_index("seq_nb", "-", 1), "lane": F.substring_index("seq_nb", "-", -1)}
     steps = (
         select_fields(select_messages(logs), *KEY)
         .where(known("dcx_id") & F.col("seq_nb").rlike(r"\A[0-9]{1,9}-[0-9]{1,9}\z"))
-        .select("dcx_id", parts[1].cast("bigint").alias("lane"), parts[0].cast("bigint").alias("step"))
+        .select("dcx_id", *(digits.try_cast("bigint").alias(name) for name, digits in numbers.items()))
         .distinct()
     )
     step, previous = F.col("step"), F.col("previous")

@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staytrace.scale.joins import lookup, with_group_totals
+from staytrace.runtime import materialize
+from staytrace.scale.joins import lookup, stack, with_group_totals
 from staytrace.scale.ranks import top_per_group
-from staytrace.sources.storage import materialize
+from staytrace.scale.similarity import set_digest
 
 SMALL_BASKET = 48
 BLOCK_ITEMS = 1024
@@ -36,16 +37,23 @@ def top_companions(
     pairs = _small_basket_pairs(members.where(is_small & (F.col("basket_size") > 1)))
     if not (large := members.where(~is_small)).isEmpty():
         pairs = materialize(pairs)
-        # A pair that its tile leaves out keeps too low a count here, but the tile has ``count`` better ones.
-        best = _best_per_tile(large, pairs, materialize(_seats(large, totals, block_items)), count)
-        pairs = pairs.unionByName(best).groupBy("item", "companion").agg(F.max("shared").alias("shared"))
+        spares = materialize(_spare_items(large, pairs, totals, count))
+        needed = lookup(large, spares, ["item"], "left_anti")
+        seats = materialize(_seats(needed, totals, block_items))
+        best = materialize(_ranked(_best_per_tile(large, pairs, seats, count), totals, count))
+        copied = lookup(spares, best.withColumnRenamed("item", "stand_in"), ["stand_in"])
+        # A pair that the tiles leave out keeps too low a count here, but they gave ``count`` better ones.
+        pairs = stack(pairs, best, copied).groupBy("item", "companion").agg(F.max("shared").alias("shared"))
 
+    overlap = F.col("shared") / (F.col("baskets") + F.col("companion_baskets") - F.col("shared"))
+    ranked = _ranked(pairs, totals, count).join(totals, "item")
+    return ranked.select("item", "place", "companion", "shared", overlap.alias("overlap"))
+
+
+def _ranked(pairs: DataFrame, totals: DataFrame, count: int) -> DataFrame:
+    """Each item's best pairs. With equally many shared baskets, the rarer companion has the greater overlap."""
     pairs = lookup(pairs, totals.toDF("companion", "companion_baskets"), ["companion"])
-    ranked = top_per_group(pairs, ["item"], [F.desc("shared"), "companion_baskets", "companion"], count)
-    either = F.col("baskets") + F.col("companion_baskets") - F.col("shared")
-    return ranked.join(totals, "item").select(
-        "item", "place", "companion", "shared", (F.col("shared") / either).alias("overlap")
-    )
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "companion_baskets", "companion"], count)
 
 
 def _small_basket_pairs(members: DataFrame) -> DataFrame:
@@ -60,6 +68,21 @@ def _small_basket_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _spare_items(large: DataFrame, small_pairs: DataFrame, totals: DataFrame, count: int) -> DataFrame:
+    """The items that need no place in a tile, each with the ``stand_in`` whose companions it has too.
+
+    Items that lie in the same large baskets, and meet no item of a large basket elsewhere, differ only
+    in how they break ties. So ``count + 1`` of them do for all, however many one huge basket holds.
+    """
+    entangled = lookup(small_pairs, large.select(F.col("item").alias("companion")).distinct(), ["companion"])
+    kinds = large.groupBy("item").agg(set_digest("basket").alias("kind")).join(totals, "item")
+    kinds = materialize(kinds.join(entangled.select("item").distinct(), "item", "left_anti"))
+    last_needed = top_per_group(kinds, ["kind"], ["baskets", "item"], count + 1).where(F.col("place") > count)
+    stand_ins = last_needed.select("kind", F.struct("baskets", "item").alias("last"))
+    spares = lookup(kinds, stand_ins, ["kind"]).where(F.struct("baskets", "item") > F.col("last"))
+    return spares.select("item", F.col("last.item").alias("stand_in"))
+
+
 def _seats(large: DataFrame, totals: DataFrame, block_items: int) -> DataFrame:
     """Give each item a ``block`` of its main area and a ``slot`` in it. Lower slots win ties."""
     homes = (

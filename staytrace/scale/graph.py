@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, stack
-from staytrace.sources.storage import materialize
 
-STEPS_PER_CHECK = 8
+STEPS_PER_SWEEP = 6
+SWEEPS_MIXED = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,26 +57,40 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Scores sum to 1, and their errors to at most ``tolerance``. Jumps are uniform, also from nodes
     without edges. The scores are then proportional to the solution of ``x = 1 + damping * P'x``, which
-    needs no global sum between steps, so several steps run as one job.
+    needs no global sum between steps, so a sweep of several steps runs as one job. Each sweep starts
+    from the mix of earlier sweeps whose changes cancel best (Anderson acceleration).
     """
-    nodes, edges = materialize(nodes.select("node")), materialize(edges)
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    shares = materialize(lookup(edges, leaving, ["source"]).select(F.col("source").alias("node"), "target", share))
-    jumps = nodes.withColumn("mass", F.lit(1.0))
+    passes = lookup(edges, leaving, ["source"]).select("source", "target", damping * F.col("weight") / F.col("leaving"))
+    # An empty edge to itself keeps every node in the table.
+    shares = materialize(passes.toDF("node", "target", "share").union(nodes.select("node", "node", F.lit(0.0))))
+    received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    shrink = damping**STEPS_PER_SWEEP
 
-    def step(masses: DataFrame) -> DataFrame:
-        passed = shares.join(masses.hint("shuffle_hash"), "node")
-        passed = passed.select(F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("mass"))
-        return passed.union(jumps).groupBy("node").agg(F.sum("mass").alias("mass"))
-
-    shrink = damping**STEPS_PER_CHECK
-    masses = jumps
+    state, mixed, last_change = nodes.select("node", F.lit(1.0).alias("start")), 0, np.inf
     while True:
-        earlier = masses.select("node", F.col("mass").alias("earlier"))
-        for _ in range(STEPS_PER_CHECK):
-            masses = step(masses)
-        masses = materialize(masses.join(earlier, "node"))
-        total, change = masses.agg(F.sum("mass"), F.sum(F.abs(F.col("mass") - F.col("earlier")))).first()
+        masses = state.select("node", F.col("start").alias("mass"))
+        for _ in range(STEPS_PER_SWEEP):
+            masses = lookup(shares, masses, ["node"]).groupBy(F.col("target").alias("node")).agg(received)
+        mixed = min(mixed + 1, SWEEPS_MIXED)
+        newest = F.struct("mass", (F.col("mass") - F.col("start")).alias("change")).alias("sweep_0")
+        older = [F.col(f"sweep_{age - 1}").alias(f"sweep_{age}") for age in range(1, mixed)]
+        state = materialize(state.join(masses, "node").select("node", newest, *older))
+
+        sweeps = [F.col(f"sweep_{age}") for age in range(mixed)]
+        products = F.array(*(F.sum(a.change * b.change) for a in sweeps for b in sweeps))
+        total, change, gram = state.agg(F.sum(sweeps[0].mass), F.sum(F.abs(sweeps[0].change)), products).first()
         if total is None or 2 * change * shrink / (1 - shrink) <= tolerance * total:
-            return masses.select("node", (F.col("mass") / (total or 1.0)).alias("score"))
+            return state.select("node", (sweeps[0].mass / (total or 1.0)).alias("score"))
+        if change > shrink * last_change:
+            # The mix did worse than plain steps are sure to, so go on from the newest sweep alone.
+            mixed, gram = 1, gram[:1]
+        weights = _cancelling_weights(np.reshape(gram, (mixed, mixed)))
+        state, last_change = state.withColumn("start", sum(w * s.mass for w, s in zip(weights, sweeps))), change
+
+
+def _cancelling_weights(gram: np.ndarray) -> list[float]:
+    """Weights that sum to 1 and give the shortest mix of the vectors with these inner products."""
+    lengths = np.sqrt(np.diag(gram))
+    weights = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-12 * np.eye(len(gram)), 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.sources.storage import materialize
+from staytrace.runtime import materialize
+
+SALTS = 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +26,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), same, how).drop(*theirs)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str) -> DataFrame:
+    """A :func:`lookup` that spreads the few keys known to be hot, by a condition on the keys, over all tasks.
+
+    Their rows are salted by content, so a retried task deals them out the same way.
+    """
+    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    joined = lookup(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group that a window takes."""
     rows = materialize(rows)

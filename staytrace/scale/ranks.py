@@ -9,8 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup
-from staytrace.sources.storage import materialize
 
 BANDS_PER_E_FOLD = 1024
 

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, with_group_totals
-from staytrace.sources.storage import materialize
 
 HASHES_PER_BAND = 4
 TILE_MEMBERS = 256
 
 
+def set_digest(column: str) -> Column:
+    """An aggregate that names a group's set of distinct values by its size and 128 bits of hash."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2)]
+    return F.concat_ws(":", F.count("*"), *hashes)
+
+
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.002) -> DataFrame:
     """``owner_a`` < ``owner_b``, ``shared`` and ``similarity``, from distinct rows of ``owner`` and ``item``.
 
@@ -22,8 +28,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
     searched and checked once, through the smallest of them.
     """
     members = materialize(members.select("owner", "item"))
-    content = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))).cast("string")
-    owners = members.groupBy("owner").agg(F.count("*").alias("size"), content.alias("content"))
+    owners = members.groupBy("owner").agg(F.count("*").alias("size"), set_digest("item").alias("content"))
     owners = with_group_totals(owners.where(F.col("size") >= min_size), ["content"], leader=F.min("owner"))
     owners = materialize(owners.drop("content"))
     leaders = lookup(members, owners.where(F.col("owner") == F.col("leader")).drop("leader"), ["owner"])

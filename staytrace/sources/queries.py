@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staytrace.operators.blobs import FLAT_COLUMNS, transactions
+from staytrace.runtime import scratch_folder
 from staytrace.sources import replay, text
 from staytrace.sources.archive import frontend_logs, reservation_blobs
-from staytrace.sources.storage import scratch_folder
 
 
 def scan_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.times import to_seconds
-from staytrace.sources.storage import Location, scratch_folder
+from staytrace.runtime import scratch_folder
 from staytrace.sources.text import write_log_files
 
 DELIVERIES = 3

@@ -9,8 +9,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.scale.joins import lookup
-from staytrace.sources.storage import Location
+from staytrace.files import Location
+from staytrace.scale.joins import lookup, stack
 
 
 class StoredTable:
@@ -76,8 +76,10 @@ class StoredTable:
         self._record(batch_id).write_text(json.dumps(folders))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, which hold no nulls, that the table lacks. Reads only their partitions."""
-        return lookup(rows, self.read(self.partitions_of(rows)), rows.columns, "left_anti")
+        """Each different row of ``rows`` that the table lacks. Reads only their partitions."""
+        stored = self.read(self.partitions_of(rows)).withColumn("_stored", F.lit(True))
+        merged = stack(rows, stored).groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
+        return merged.where(F.col("_stored").isNull()).drop("_stored")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no batch runs."""

@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.functions.json_text import repair_quotes
-from staytrace.sources.storage import Location
+from staytrace.functions.times import from_seconds
 
 NULL_WORD = "null"
 GZIP_BYTES_PER_TASK = 128 * 2**20
@@ -32,7 +33,9 @@ def log_files(spark: SparkSession, prefix: str) -> dict[Location, int]:
 def read_log_files(
     spark: SparkSession, files: Mapping[Location, int], bytes_per_task: int = GZIP_BYTES_PER_TASK
 ) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the given gzip files.
+    """Every ``line`` of the given gzip files, with its ``file_name`` and a ``line_id`` that rises within a file.
+
+    ``delivered_at`` is when the file was last changed, in UTC.
 
     Gzip cannot be split, so one task must unpack each file. The lines of oversized files are dealt
     out to many tasks right away, which leaves only the unpacking to that one task.
@@ -41,7 +44,12 @@ def read_log_files(
     def read(chosen: list[Location]) -> DataFrame:
         encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         lines = read_lines(spark, [file.literal for file in chosen])
-        return lines.select(F.url_decode(encoded_name).alias("file_name"), "line")
+        return lines.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.url_decode(encoded_name).alias("file_name"),
+            from_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("delivered_at"),
+            "line",
+        )
 
     oversized = {file: size for file, size in files.items() if size > bytes_per_task}
     lines = read([file for file in files if file not in oversized])
@@ -56,7 +64,7 @@ def scan_logs(spark: SparkSession, prefix: str) -> DataFrame:
     files = log_files(spark, prefix)
     if not files:
         raise FileNotFoundError(f"no file matches {prefix}*.gz")
-    return read_log_files(spark, files)
+    return read_log_files(spark, files).select("line")
 
 
 def scan_blobs(spark: SparkSession, path: str) -> DataFrame:

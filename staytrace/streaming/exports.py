@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staytrace.files import Location
 from staytrace.operators.blobs import match_bookings, sells
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import booking_lines, request_lines
 from staytrace.plans import etl, exports
 from staytrace.plans.exports import BOOKING_EVENT_COLUMNS, REQUEST_COLUMNS, RESERVATION_COLUMNS, SOLD_COLUMNS
 from staytrace.plans.offer_store import LOG_DAY, RoomOfferStore
+from staytrace.runtime import cached
 from staytrace.scale.joins import stack
-from staytrace.sources.storage import Location, cached
 from staytrace.sources.tables import StoredTable, text_schema
 from staytrace.streaming.runner import start_batches
 
+_SELL_FIELDS = ("confirmation_number", *SOLD_COLUMNS)
+
 
 class RequestStream:
     """Appends each request, with its ``line_id``, to the output for single or for multi requests."""
@@ -61,20 +64,20 @@ class ReservationStream:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = root = Location(spark, path)
-        self._sells = StoredTable(root / "sells", f"blob_id bigint, confirmation_number string, {text_schema(SOLD_COLUMNS)}")
+        self._sells = StoredTable(root / "sells", f"blob_id bigint, {text_schema(_SELL_FIELDS)}")
         self._events = StoredTable(root / "booking_events", text_schema(BOOKING_EVENT_COLUMNS), LOG_DAY)
         self.reservations = StoredTable(root / "reservations", f"blob_id bigint, {text_schema(RESERVATION_COLUMNS)}")
 
     def start(self, logs: DataFrame, blobs: DataFrame, interval: str | None = None) -> StreamingQuery:
-        sold = sells(blobs).select("blob_id", "confirmation_number", *SOLD_COLUMNS).dropna(subset="confirmation_number")
+        sold = sells(blobs).select("blob_id", *_SELL_FIELDS).dropna(subset="confirmation_number")
         events = select_fields(booking_lines(logs), *BOOKING_EVENT_COLUMNS)
         return start_batches(stack(sold, events), self._apply, self._root, interval)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         is_sell = F.col("blob_id").isNotNull()
         with cached(arrivals):
-            new_sells = arrivals.where(is_sell).select("blob_id", "confirmation_number", *SOLD_COLUMNS)
-            events = arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS).distinct()
+            new_sells = arrivals.where(is_sell).select("blob_id", *_SELL_FIELDS)
+            events = arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS)
             with cached(self._events.unseen(events)) as new_events:
                 # The matches go first: if the batch is repeated, the two sides must not hold it yet.
                 matches = stack(

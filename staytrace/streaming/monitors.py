@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staytrace.files import Location
 from staytrace.functions.fields import known
 from staytrace.functions.times import DAY, HOUR, from_seconds
 from staytrace.operators.extract import KEY, select_fields, with_fields
 from staytrace.operators.messages import KINDS, messages_with, select_messages
+from staytrace.runtime import cached
 from staytrace.scale.joins import lookup, stack
 from staytrace.scale.ranks import top_per_group
 from staytrace.scale.timeline import slice_of, with_session_start
 from staytrace.sources.archive import LOG_SCHEMA
-from staytrace.sources.storage import Location, cached
 from staytrace.sources.tables import StoredTable, text_schema
 from staytrace.streaming.runner import start_batches
 
@@ -66,7 +67,8 @@ class ChannelWindowStream:
             self._windows.write(batch_id, merged, replacing=days)
 
     def result(self) -> DataFrame:
-        return self._windows.read().select(from_seconds(F.col("start")).alias("window_start"), "sap_type", *self._COUNTS)
+        start = from_seconds(F.col("start")).alias("window_start")
+        return self._windows.read().select(start, "sap_type", *self._COUNTS)
 
 
 class VisitStream:

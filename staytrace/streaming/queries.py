@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staytrace.runtime import scratch_folder
 from staytrace.sources.archive import frontend_logs, reservation_blobs
 from staytrace.sources.replay import deliver
-from staytrace.sources.storage import scratch_folder
 from staytrace.streaming.exports import RequestStream, ReservationStream, RoomOfferStream
 from staytrace.streaming.monitors import AvailabilityStream, ChannelWindowStream, UnansweredStream, VisitStream
 from staytrace.streaming.runner import blob_stream, log_stream

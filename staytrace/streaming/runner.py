@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staytrace.files import Location
 from staytrace.sources.archive import BLOB_SCHEMA, LOG_SCHEMA
-from staytrace.sources.storage import Location
 
 BYTES_PER_BATCH = 64 * 2**30
 

@@ -70,7 +70,11 @@ def write_gzip(path: Path, lines: Iterable[str]) -> None:
 def write_archive(folder: Path, logs: Sequence = (), blobs: Sequence = (), reports: Sequence = ()) -> str:
     """Write the three archive tables. An entry is a line, or a pair of a line and its delivery time."""
     folder.mkdir(parents=True, exist_ok=True)
-    tables = {"frontend_logs": ("line_id", logs), "reservation_blobs": ("blob_id", blobs), "report_logs": ("report_id", reports)}
+    tables = {
+        "frontend_logs": ("line_id", logs),
+        "reservation_blobs": ("blob_id", blobs),
+        "report_logs": ("report_id", reports),
+    }
     for table, (id_column, entries) in tables.items():
         pairs = [entry if isinstance(entry, tuple) else (entry, NOON + timedelta(hours=6)) for entry in entries]
         columns = {

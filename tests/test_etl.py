@@ -94,8 +94,10 @@ def arguments(tmp_path):
 
 
 def written(output_dir):
-    parts = {folder: Path(output_dir, folder).glob("part-*") for folder in etl.FOLDERS}
-    return {folder: sorted(line for part in parts[folder] for line in part.read_text().splitlines()) for folder in parts}
+    def lines(folder):
+        return [line for part in Path(output_dir, folder).glob("part-*") for line in part.read_text().splitlines()]
+
+    return {folder: sorted(lines(folder)) for folder in etl.FOLDERS}
 
 
 def stamps(folder):
@@ -123,7 +125,8 @@ def test_a_prefix_that_matches_nothing_is_an_error(spark, arguments):
 def test_resume_finishes_a_run_that_crashed(spark, arguments, monkeypatch):
     output = Path(arguments[1])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk on fire"):
-        patch.setattr(exports, "room_offers", lambda logs: logs.select(F.raise_error("disk on fire").alias("x")))
+        for export in ("room_offers", "hotel_offers", "reservations"):
+            patch.setattr(exports, export, lambda logs, *_: logs.select(F.raise_error("disk on fire").alias("x")))
         etl.run_etl(spark, *arguments)
     (output / etl.ROOM_OFFERS).mkdir(exist_ok=True)
     (output / etl.ROOM_OFFERS / "part-00000.txt").write_text("D1,1-1,PAR1")

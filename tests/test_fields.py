@@ -94,7 +94,7 @@ BLOB_CASES = [
 
 
 def test_blob_values(spark):
-    lines = spark.createDataFrame([(builders.doubled(text), text) for text, _, _ in BLOB_CASES], "line string, text string")
+    lines = spark.createDataFrame([(builders.doubled(text), text) for text, _, _ in BLOB_CASES], ["line", "text"])
     rows = blobs.transactions(lines).select("text", "parsed", "confirmation_number").collect()
     assert [tuple(row) for row in rows] == BLOB_CASES
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from staytrace.files import Location
 from staytrace.plans import exports, request_days
 from staytrace.plans.ingest import MessageStore
 from staytrace.plans.offer_store import OfferStore
 from staytrace.plans.reservation_state import ReservationState
 from staytrace.sources import replay
 from staytrace.sources.archive import frontend_logs, reservation_blobs
-from staytrace.sources.storage import Location
 from staytrace.sources.tables import StoredTable
 from staytrace.streaming.exports import RequestStream, ReservationStream, RoomOfferStream
 from staytrace.streaming.monitors import AvailabilityStream, ChannelWindowStream, UnansweredStream, VisitStream
@@ -65,7 +65,8 @@ def test_stored_table_takes_each_batch_once_and_wholly(spark, tmp_path, crash_at
 def test_ingest_loads_each_file_once(spark, tmp_path, crash_at_commit):
     store, prefix = MessageStore(spark, str(tmp_path / "store")), f"{tmp_path}/landing/"
     assert store.load(prefix) == 0 and store.messages().isEmpty()
-    builders.write_gzip(tmp_path / "landing/a.gz", [builders.response("HLPAR001", rooms=[builders.room()]), "", "noise"])
+    answer = builders.response("HLPAR001", rooms=[builders.room()])
+    builders.write_gzip(tmp_path / "landing/a.gz", [answer, "", "noise"])
     builders.write_gzip(tmp_path / "landing/empty.gz", [])
     assert store.load(prefix) == 2
 
@@ -154,7 +155,7 @@ def test_backfill_touches_only_the_days_of_late_requests(spark, tmp_path):
         (AvailabilityStream, "stream_latest_availability", 1),
     ],
 )
-def test_stream_survives_a_crash_inside_a_batch(spark, messy, tmp_path, crash_at_commit, job_class, name, failing_commit):
+def test_stream_survives_a_crash(spark, messy, tmp_path, crash_at_commit, job_class, name, failing_commit):
     """The rows arrive in two halves that interleave in time, and the second batch fails once."""
     feeds = [(frontend_logs(spark, messy), log_stream, str(tmp_path / "logs"))]
     if job_class is ReservationStream:

@@ -106,7 +106,8 @@ def test_property_recommendations(spark, request, archive):
     if archive == "large":
         later = {(office, hotel) for office, hotel, _, is_history in views if not is_history}
         chart = sorted(audience, key=lambda hotel: (-audience[hotel], hotel))
-        popular = {(office, hotel) for office, own in asked.items() for hotel in [h for h in chart if h not in own][:10]}
+        unasked = {office: [hotel for hotel in chart if hotel not in own] for office, own in asked.items()}
+        popular = {(office, hotel) for office, hotels in unasked.items() for hotel in hotels[:10]}
         recommended = {(office, hotel) for office, hotels in lists.items() for hotel in hotels}
         assert len(recommended & later) > 1.5 * len(popular & later)
 

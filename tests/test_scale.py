@@ -42,7 +42,7 @@ def test_with_previous(spark, rng):
     table = spark.createDataFrame(rows, "key string, second bigint")
     found = with_previous(table, ["key"], ["second"], "second", [slice_of("second", 1000), slice_of("second", 10)])
     assert set(tuples(found)) == {
-        (key, second, before[1] if before[0] == key else None) for before, (key, second) in zip([(None, 0), *rows], rows)
+        (key, at, before[1] if before[0] == key else None) for before, (key, at) in zip([(None, 0), *rows], rows)
     }
 
 
@@ -110,7 +110,7 @@ def test_connected_components_of_a_long_chain_a_hub_and_noise(spark, rng):
 
 def test_pagerank_of_a_cycle_a_feeder_and_a_loner(spark):
     nodes = spark.createDataFrame([(node,) for node in "abcd"], "node string")
-    edges = spark.createDataFrame([("a", "b", 3), ("b", "a", 1), ("c", "a", 2)], "source string, target string, weight int")
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "a", 1), ("c", "a", 2)], ["source", "target", "weight"])
     a = (1 + 2 * 0.85) / (1 - 0.85**2)
     masses = {"a": a, "b": 1 + 0.85 * a, "c": 1, "d": 1}
     expected = {node: mass / sum(masses.values()) for node, mass in masses.items()}
@@ -122,6 +122,8 @@ def test_top_companions(spark, rng, small_basket, block_items):
     items = [f"i{n:02d}" for n in range(60)]
     sizes = [1, 2, 2, 3, 4] * 25 + [5, 12, 30, 45]
     rows = [(f"b{n}", item, f"area{n % 2}") for n, size in enumerate(sizes) for item in rng.sample(items, size)]
+    rows += [("b128", f"rare{n}", "area0") for n in range(30)] + [("b127", f"rare{n}", "area1") for n in range(12)]
+    rows += [("b0", "rare3", "area0"), ("own", "rare29", "area0"), ("own", "outsider", "area0")]
     baskets = defaultdict(set)
     for basket, item, _ in rows:
         baskets[item].add(basket)
