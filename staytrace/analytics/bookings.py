@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.fields import CONFIRMATION, filled, known
-from staytrace.functions.times import from_seconds
+from staytrace.functions.times import day_label, from_seconds
 from staytrace.operators.blobs import CANCEL, MODIFY, RESERVATION_KEY, SELL, sells, transactions
 from staytrace.operators.extract import select_fields
-from staytrace.operators.messages import booking_lines
+from staytrace.operators.messages import booking_lines, distinct_lines
 from staytrace.operators.offers import offered_rooms
 from staytrace.runtime import materialize
 from staytrace.scale.graph import connected_components
@@ -43,8 +43,40 @@ def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_rates(blobs: DataFrame) -> DataFrame:
-    """Per chain, how many of its sales were changed or cancelled, which the sell-only export hides."""
+def sale_outcomes(logs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One row per sale, with the channel that made it and its ``outcome``: sold, modified or cancelled.
+
+    Use this to count sales. The reservation export repeats a sale for every repeated blob and later
+    booking line, pairs equal numbers across chains and hides cancellations. Here the chain must match,
+    the first timed booking line speaks for the sale, and a sale that the log lacks keeps its row.
+    """
+    origin = ("dcx_id", "sap_name", "sap_type")
+    first_lines = (
+        select_fields(booking_lines(logs), *CONFIRMATION, "time", "line_id", *origin)
+        .where(known("confirmation_number"))
+        .dropna(subset="time")
+        .groupBy(F.col("booking_chain_code").alias("chain_code"), "confirmation_number")
+        .agg(F.min(F.struct(F.col("time").alias("booked_at"), "line_id", *origin)).alias("first"))
+        .select(*RESERVATION_KEY, "first.*")
+    )
+    outcome = F.when(F.col("cancelled"), "cancelled").when(F.col("modified"), "modified").otherwise("sold")
+    sales = _sale_histories(blobs).join(first_lines, list(RESERVATION_KEY), "left")
+    return sales.select(*RESERVATION_KEY, outcome.alias("outcome"), "booked_at", *origin)
+
+
+def booking_failure_rates(logs: DataFrame) -> DataFrame:
+    """Per channel type and day, the different booking lines and those that carry no confirmation number."""
+    lines = select_fields(booking_lines(logs), "fingerprint", "sap_type", "day", "confirmation_number")
+    return (
+        distinct_lines(lines)
+        .groupBy("sap_type", day_label(F.col("day")).alias("booking_day"))
+        .agg(F.count("*").alias("attempts"), F.count_if(~known("confirmation_number")).alias("unconfirmed"))
+        .withColumn("failure_rate", F.col("unconfirmed") / F.col("attempts"))
+    )
+
+
+def _sale_histories(blobs: DataFrame) -> DataFrame:
+    """Each sold chain and confirmation number, and whether it was ever ``modified`` or ``cancelled``."""
     kind = F.col("transaction_type")
     return (
         transactions(blobs)
@@ -56,6 +88,13 @@ def cancellation_rates(blobs: DataFrame) -> DataFrame:
             F.max(kind == CANCEL).alias("cancelled"),
         )
         .where("sold")
+    )
+
+
+def cancellation_rates(blobs: DataFrame) -> DataFrame:
+    """Per chain, how many of its sales were changed or cancelled, which the sell-only export hides."""
+    return (
+        _sale_histories(blobs)
         .groupBy("chain_code")
         .agg(
             F.count("*").alias("sales"),

@@ -1,4 +1,4 @@
-"""The hotels and rooms on offer, and when they were open for sale."""
+"""The hotels and rooms on offer, what they cost and when they were open for sale."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.fields import if_known, known
-from staytrace.functions.times import from_seconds, real_date
+from staytrace.functions.times import from_seconds, real_date, week_start
 from staytrace.operators.correlate import single_responses
 from staytrace.operators.extract import KEY, select_fields, with_fields
 from staytrace.operators.messages import distinct_lines, messages_with, single_request_lines
 from staytrace.operators.offers import offered_hotels
+from staytrace.runtime import materialize
+from staytrace.scale.ranks import exact_percentiles
 from staytrace.scale.timeline import state_runs
 
 
@@ -75,6 +77,25 @@ def closed_out_rates(logs: DataFrame) -> DataFrame:
     )
 
 
+def city_price_bands(logs: DataFrame) -> DataFrame:
+    """Per city and week of arrival, exact percentiles of the lowest nightly price that its hotels quoted.
+
+    Each hotel counts once per arrival date, with its cheapest open room, so heavy traffic adds no weight.
+    """
+    group = ["city_code", "arrival_week"]
+    quotes = materialize(
+        _single_room_lists(logs, ("is_sellable",), "city_code", "checkin", "lowest_price")
+        .where(known("city_code"))
+        .dropna(subset="lowest_price")
+        .groupBy("city_code", "property_id", "checkin")
+        .agg(F.min("lowest_price").alias("price"))
+        .withColumn("arrival_week", week_start(F.col("checkin")))
+    )
+    sizes = quotes.groupBy(*group).agg(F.count_distinct("property_id").alias("hotels"), F.count("*").alias("quotes"))
+    percents = {"price_p10": 10, "price_p50": 50, "price_p90": 90}
+    return sizes.join(exact_percentiles(quotes, group, "price", percents), group)
+
+
 def availability_history(logs: DataFrame) -> DataFrame:
     """The periods in which each room type of a hotel was open or closed for a given stay."""
     series = ["property_id", "checkin_date", "checkout_date", "room_type_code"]

@@ -186,3 +186,18 @@ def conversation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = materialize(sample.select("line_id", "dcx_id", "line"))
     write_log_files(sample, (scratch_folder(spark, "sample") / "logs").path)
     return sample
+
+
+def sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sale, with its channel and whether it was changed or cancelled."""
+    return bookings.sale_outcomes(frontend_logs(spark, data_dir), reservation_blobs(spark, data_dir))
+
+
+def booking_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of booking lines without a confirmation, per channel type."""
+    return bookings.booking_failure_rates(frontend_logs(spark, data_dir))
+
+
+def city_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the lowest nightly prices, per city and week of arrival."""
+    return inventory.city_price_bands(frontend_logs(spark, data_dir))

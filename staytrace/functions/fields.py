@@ -74,6 +74,7 @@ CONFIRMATION = {
     "booking_chain_code": Field(r"RCI\+([0-9A-Z]{2,3}):[0-9A-Z]{8,}:", "NoCCFound"),
     "confirmation_number": Field(r"RCI\+[0-9A-Z]{2,3}:([0-9A-Z]{8,}):", "NoConfirmationNumberFound"),
 }
+NIGHT_PRICE = Field(r'<Night Amount="([0-9]{1,9}(?:\.[0-9]{1,3})?)"', None)
 DECLARED_LENGTH = Field(r"Len=([0-9]*)", "0")
 SERVICE = {
     "service_name": Field(r"<name>([A-Za-z0-9_]*)</name></Service>", "noServiceNameFound"),

@@ -59,6 +59,10 @@ def _room(piece: Column) -> Column:
     return F.struct(*_found_in(piece, fields.ROOM), piece.contains(markers.FOR_SALE).alias("is_open"))
 
 
+def _open_price(piece: Column) -> Column:
+    return F.when(piece.contains(markers.FOR_SALE), fields.NIGHT_PRICE.find(piece).cast("double"))
+
+
 def _rooms_marked(marker: str) -> _Recipe:
     return _Recipe(lambda rooms: F.array_size(F.filter(rooms, lambda room: room.contains(marker))), ("room_pieces",))
 
@@ -113,6 +117,7 @@ _RECIPES = {
     "room_count": _Recipe(F.array_size, ("room_pieces",)),
     "open_rooms": _rooms_marked(markers.FOR_SALE),
     "closed_rooms": _rooms_marked(markers.CLOSED_OUT),
+    "lowest_price": _Recipe(lambda pieces: F.array_min(F.transform(pieces, _open_price)), ("room_pieces",)),
     # Typed values, null where the text is missing or impossible.
     "time": _Recipe(_time, ("generate_time",)),
     "second": _Recipe(times.to_seconds, ("time",)),

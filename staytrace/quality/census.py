@@ -1,4 +1,4 @@
-"""Finds out what the inputs hold beyond what the exports read: JSON paths and unparsed line formats."""
+"""Discovers the schema of the reservation dump, including what no export reads."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions import json_text
-from staytrace.functions.markers import is_message
 from staytrace.runtime import materialize
 from staytrace.scale.joins import stack
 
@@ -15,7 +14,9 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 def _shape(json: Column) -> Column:
     """Valid JSON with its strings emptied and its numbers zeroed, so that like records become equal."""
+    # A key is put back whole, and of any other string just its quotes.
     emptied = F.regexp_replace(json, rf'({_JSON_STRING}\s*+:)|(?=(")){_JSON_STRING}', "$1$2$2")
+    # Each match runs from the end of the last one, past whole strings, to the end of the next number.
     return F.regexp_replace(emptied, rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+', r"$1\0")
 
 
@@ -68,45 +69,3 @@ def blob_schema_census(blobs: DataFrame) -> DataFrame:
             F.max("last").alias("last_delivered"),
         )
     )
-
-
-# What varies between lines of one format, and what stands for it in a template, in the order applied.
-# Service names, service ids and echo tokens are kept, because they tell formats apart.
-_VARIABLES = (
-    (r"[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}[\sT][0-9:.]++", "{time}"),
-    (r"\[PFX:[^\]\[<]*+\]?", "{prefix}"),
-    (r'(?<! id)(?<!EchoToken)="[^"]*+"?', "=*"),
-    (r"(?<!<name)>[^<>]++(?=<|\z)", ">{text}"),
-    (r'(?<![\w"])(?<!<name>)(?=[A-Za-z_]*+[0-9])\w++', "{n}"),
-    (r"(?<![\w.])\w++(?:\.\w++){2,}+", "{name}"),
-    (r"[^\t\x20-\x7e]++", "{bytes}"),
-    (r"\s++", " "),
-)
-
-
-def line_template(line: Column) -> Column:
-    """The format of a line: its text with the values masked and each different XML tag kept once."""
-    for pattern, mask in _VARIABLES:
-        line = F.regexp_replace(line, pattern, mask)
-    uncut = F.regexp_replace(line, r"<[^<>]*+\z", "")
-    return F.trim(F.array_join(F.array_distinct(F.split(uncut, "(?=<)")), ""))
-
-
-def log_template_discovery(lines: DataFrame) -> DataFrame:
-    """Group the lines that are not messages by template, to find new formats that are worth parsing.
-
-    Each template comes with its number and share of those lines, their characters, the span of their
-    deliveries and the ``line_id`` of the first one to look at.
-    """
-    templates = materialize(
-        lines.where(~is_message(F.col("line")))
-        .groupBy(line_template(F.col("line")).alias("template"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.length("line")).alias("characters"),
-            F.min("delivered_at").alias("first_delivered"),
-            F.max("delivered_at").alias("last_delivered"),
-            F.min("line_id").alias("example_line_id"),
-        )
-    )
-    return templates.withColumn("share", F.col("lines") / templates.agg(F.sum("lines")).scalar())

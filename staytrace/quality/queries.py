@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.plans import etl, exports
-from staytrace.quality import discovery, profile, quarantine, reconcile, routing
+from staytrace.quality import census, profile, quarantine, reconcile, routing, templates
 from staytrace.runtime import scratch_folder
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
 from staytrace.sources.text import write_delimited
@@ -100,9 +100,9 @@ def report_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blob_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path of the dump, with its types and how common it is."""
-    return discovery.blob_schema_census(reservation_blobs(spark, data_dir))
+    return census.blob_schema_census(reservation_blobs(spark, data_dir))
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring formats among the lines that are not messages."""
-    return discovery.log_template_discovery(frontend_logs(spark, data_dir))
+    return templates.log_template_discovery(frontend_logs(spark, data_dir))

@@ -32,9 +32,9 @@ def request(*hotels: str, **envelope) -> str:
     return f'{head(**envelope)}{SERVICE.format("RQ")}{references}{SPAN}<GuestCount Count="2"/></Msg>'
 
 
-def room(code: str = "A1K", status: str = "AvailableForSale") -> str:
+def room(code: str = "A1K", status: str = "AvailableForSale", price: str = "99.00") -> str:
     rate = f'<Rate BookingCode="{code}.RAC" RoomType="{code} " RoomTypeCode="{code}" RatePlanCode="RAC"/>'
-    return f'<RoomStay AvailabilityStatus="{status}">{rate}</RoomStay>'
+    return f'<RoomStay AvailabilityStatus="{status}">{rate}<Night Amount="{price}"/></RoomStay>'
 
 
 def response(*hotels: str, rooms: Sequence[str] = (), **envelope) -> str:

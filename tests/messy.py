@@ -15,6 +15,7 @@ from tests import builders
 
 HOTELS = [f"{chain}{city}00{n}" for chain in ("HL", "MC", "6C") for city in ("PAR", "NCE") for n in range(3)]
 NUMBERS = [f"0{n:09d}" for n in range(30)] + ["1000000001", "ABCD1234"]
+PRICES = ("80", "99.50", "120.00", "1000.5", "12,50", "")
 EDGE_SECONDS = (0, 0, 0, 1, 29, 30, 31, 59, 60, 61, 120, 121, 300, 301, 900, 1799, 1800, 1801, 3600, -1, -30)
 DELAYS = [timedelta(hours=h) for h in (-1, 1, 1, 3, 9, 20, 24, 60)] + [timedelta(hours=24, microseconds=1)]
 
@@ -160,7 +161,7 @@ def write_messy_archive(folder: Path, seed: int = 7) -> str:
 
             at += timedelta(seconds=rng.choice(EDGE_SECONDS))
             statuses = rng.choices(("AvailableForSale", "ClosedOut", "OnRequest"), (4, 2, 1), k=rng.randrange(4))
-            rooms = [builders.room(rng.choice(("A1K", "B2T")), status) for status in statuses]
+            rooms = [builders.room(rng.choice(("A1K", "B2T")), status, rng.choice(PRICES)) for status in statuses]
             deliver(logs, builders.response(*hotels, rooms=rooms, key=key, at=at, office=office), at, LOG_DAMAGE)
 
             service = rng.choice(("SingleAvail", "MultiAvail-crawling", "Pricing-sampling"))

@@ -1,7 +1,7 @@
 """Sketches, samples, similarity search, PageRank and templates, against exact answers."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -148,8 +148,11 @@ def test_templates_recover_planted_formats(spark, tmp_path):
         lambda n: f"\tat gateway.{'ab' * n}.Channel.read(Channel:{n})",
         lambda n: f'<Service id="RULES"><name>RulesRQ</name><Text>{"café view " * n}</Text>' + f'<Rule No="{n}"/>' * n,
         lambda n: f'<Service id="RULES"><name>RulesRS</name><Text>{"late " * n}</Text>' + f'<Rule No="{n}"/>' * n,
+        lambda n: f"2024/03/01 10:00:{n:02d}.123 WARN agent {'x' * n} left desk {'ABCDE'[n % 5]} without signing out",
         lambda n: " " * (n % 3),
     ]
     lines = [line(n) for n in range(1, 21) for line in formats] + [builders.request("HLPAR001")]
     rows = log_template_discovery(spark, builders.write_archive(tmp_path, lines)).collect()
-    assert Counter((row.example_line_id, row.lines) for row in rows) == {(n, 20): 1 for n in range(len(formats))}
+    found = sorted((row.example_line_id % len(formats), row.lines) for row in rows)
+    assert found == [(number, 20) for number in range(len(formats))]
+    assert "{time} WARN agent {word} left desk {word} without signing out" in {row.template for row in rows}

@@ -6,7 +6,7 @@ import pytest
 
 from staytrace.operators import blobs, reports
 from staytrace.operators.extract import select_fields
-from staytrace.quality.discovery import blob_schema_census
+from staytrace.quality.census import blob_schema_census
 from tests import builders
 
 FIELD_CASES = [
