@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.aggregates import sum_if
-from staytrace.functions.fields import ROOM, known
+from staytrace.functions.fields import PROPERTY, ROOM, known
 from staytrace.operators.blobs import sells
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.offers import offered_rooms, room_answers
 from staytrace.operators.reports import typed_reports
-from staytrace.plans.exports import room_offers
 from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, with_group_totals
 
@@ -44,8 +43,9 @@ def booking_code_dictionary(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per hotel and booking code, its usual room and rate code, and how many sells agree with them."""
     entry, meaning = ["property_id", "booking_code"], ["room_type_code", "rate_code"]
     dictionary = (
-        room_offers(logs)
+        offered_rooms(logs, *PROPERTY, "offer_context")
         .where(known(*entry, *meaning))
+        .distinct()
         .groupBy(*entry, *meaning)
         .count()
         .groupBy(*entry)

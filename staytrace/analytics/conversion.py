@@ -9,7 +9,7 @@ from staytrace.functions.fields import filled, known
 from staytrace.operators.blobs import RESERVATION_KEY, sales, sells
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.operators.messages import request_lines, select_messages, single_request_lines
-from staytrace.operators.offers import hotel_answers, offered_hotels
+from staytrace.operators.offers import hotel_answers, listed_hotels, offered_hotels
 from staytrace.plans import exports
 from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, stack, with_group_totals
@@ -94,10 +94,10 @@ def property_conversion(logs: DataFrame, blobs: DataFrame) -> DataFrame:
 
 def chain_shelf_share(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each chain's share of a city's result lists beside its share of the city's sales."""
-    listed = exports.hotel_offers(logs).select("city_code", "chain_code").where(known("city_code", "chain_code"))
+    listed = listed_hotels(logs, "offer_context").where(known("city_code", "chain_code"))
     sold = sales(blobs).select(F.col("property_city").alias("city_code"), *RESERVATION_KEY).where(filled("city_code"))
     counts = (
-        stack(listed, sold.distinct())
+        stack(listed.distinct(), sold.distinct())
         .groupBy("city_code", "chain_code")
         .agg(
             F.count_if(F.col("confirmation_number").isNull()).alias("listings"),

@@ -12,6 +12,8 @@ from staytrace.operators.blobs import BLOB_PATHS
 from staytrace.plans import etl
 from staytrace.plans.ingest import MessageStore
 from staytrace.session import build_session
+from staytrace.sources import archive
+from staytrace.sources.text import find_files
 from staytrace.streaming.exports import RequestStream, ReservationStream, RoomOfferStream
 from staytrace.streaming.monitors import AvailabilityStream, ChannelWindowStream, UnansweredStream, VisitStream
 from staytrace.streaming.runner import blob_stream, log_stream
@@ -46,6 +48,12 @@ def _ingest(args: argparse.Namespace) -> None:
     print(f"loaded {loaded} new files")
 
 
+def _archive(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    added = archive.archive_files(spark, find_files(spark, args.pattern), args.data_dir, args.table)
+    print(f"archived {added} new files")
+
+
 def _list(args: argparse.Namespace) -> None:
     for name, query in catalog.queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
@@ -103,6 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("store")
     ingest.set_defaults(run=_ingest)
 
+    keep = commands.add_parser("archive", help="add new text files to a table of the archive")
+    keep.add_argument("table", choices=archive.SCHEMAS)
+    keep.add_argument("pattern", help="a glob of plain or gzipped text files")
+    keep.add_argument("data_dir")
+    keep.set_defaults(run=_archive)
+
     commands.add_parser("list", help="list the jobs that 'query' can run").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run a job over a folder of archive tables")

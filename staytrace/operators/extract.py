@@ -67,6 +67,10 @@ def _rooms_marked(marker: str) -> _Recipe:
     return _Recipe(lambda rooms: F.array_size(F.filter(rooms, lambda room: room.contains(marker))), ("room_pieces",))
 
 
+def _digest(*texts: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(",", *texts), 256))
+
+
 def _time(text: Column) -> Column:
     return F.when(text != fields.LOG_TIME.placeholder, times.real_time(text))
 
@@ -128,8 +132,9 @@ _RECIPES = {
     "nights": _Recipe(times.valid_nights, ("checkin", "checkout")),
     "lead_days": _Recipe(F.datediff, ("checkin", "day")),
     "guests": _Recipe(lambda count: F.nullif(count.cast("int"), F.lit(-1)), ("guest_count",)),
-    # Stands for the whole text when identical lines are compared, so that no line is shuffled.
-    "fingerprint": _Recipe(lambda line: F.unhex(F.sha2(line, 256))),
+    # Short stand-ins for finding repeats: of a whole line, and of the export columns that its offers share.
+    "fingerprint": _Recipe(_digest),
+    "offer_context": _Recipe(_digest, (*fields.POINT_OF_SALE, *fields.SAP, *fields.STAY, "generate_time")),
 }
 
 FLAGS = tuple(_FLAGS)

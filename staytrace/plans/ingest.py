@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import STORED_FIELDS
 from staytrace.runtime import cached
 from staytrace.sources.tables import StoredTable, write_by_day
-from staytrace.sources.text import log_files, read_log_files
+from staytrace.sources.text import file_names, log_files, new_files, read_files
 
 LEDGER_SCHEMA = (
     "file_name string, lines bigint, messages bigint, requests bigint, responses bigint, booking_lines bigint, "
@@ -38,23 +37,15 @@ class MessageStore:
 
     def load(self, log_prefix: str) -> int:
         """Load the files matching ``log_prefix + "*.gz"`` whose names are new. Returns their number."""
-        found = log_files(self.spark, log_prefix)
-        by_name = {file.name: file for file in found}
-        if len(by_name) < len(found):
-            raise ValueError(f"files under {log_prefix} share a name, so the ledger cannot tell them apart")
         ledger = self._ledger.read()
-        listing = self.spark.createDataFrame(pa.table({"file_name": pa.array(list(by_name), pa.string())}))
-        new = listing.join(ledger, "file_name", "left_anti")
-        files = {by_name[name]: found[by_name[name]] for (name,) in new.collect()}
+        files = new_files(log_files(self.spark, log_prefix), ledger)
         if not files:
             return 0
-
         load_id = f"load-{uuid.uuid4().hex}"
-        (first_line_id,) = ledger.agg(F.coalesce(F.max("last_line_id") + 1, F.lit(0))).first()
-        numbered = read_log_files(self.spark, files).withColumn("line_id", F.col("line_id") + first_line_id)
-        with cached(_parse(numbered)) as lines:
+        (first_id,) = ledger.agg(F.coalesce(F.max("last_line_id") + 1, F.lit(0))).first()
+        with cached(_parse(read_files(self.spark, files, first_id))) as lines:
             write_by_day(lines.where("is_message").drop("is_message"), self._folder(load_id).path, "message_day")
-            entries = new.join(_file_totals(lines), "file_name", "left").fillna(0)
+            entries = file_names(self.spark, files).join(_file_totals(lines), "file_name", "left").fillna(0)
             self._ledger.write(self._ledger.next_batch_id(), entries.withColumn("load_id", F.lit(load_id)))
         return len(files)
 
@@ -65,7 +56,7 @@ class MessageStore:
     def messages(self) -> DataFrame:
         """The messages of all loaded files, with their text, every field and the partition ``message_day``."""
         loads = self._ledger.read().select("load_id").distinct().collect()
-        schema = _parse(read_log_files(self.spark, {})).drop("is_message").schema
+        schema = _parse(read_files(self.spark, {})).drop("is_message").schema
         reader = self.spark.read.schema(schema)
         if loads:
             reader = reader.option("basePath", self._messages.path)

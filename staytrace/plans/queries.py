@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staytrace.plans import etl, exports, request_days
 from staytrace.plans.ingest import MessageStore
@@ -17,7 +18,7 @@ from staytrace.plans.reservation_state import ReservationState
 from staytrace.runtime import materialize, scratch_folder
 from staytrace.sources import replay
 from staytrace.sources.archive import frontend_logs, reservation_blobs
-from staytrace.sources.text import read_delimited, scan_blobs, scan_logs, write_delimited
+from staytrace.sources.text import percent_decoded, read_delimited, scan_blobs, scan_logs, write_delimited
 
 
 def log_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def log_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         for file in delivery:
             file.move_to(landing / file.name)
         store.load(f"{landing.literal}/")
-    return store.ledger()
+    return store.ledger().withColumn("file_name", percent_decoded(F.col("file_name")))
 
 
 def incremental_offer_merge(spark: SparkSession, data_dir: str) -> DataFrame:

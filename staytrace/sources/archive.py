@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staytrace.files import Location
+from staytrace.sources.text import new_files, read_files
 
 LOG_SCHEMA = "line_id bigint, file_name string, delivered_at timestamp_ntz, node string, line string"
 BLOB_SCHEMA = "blob_id bigint, file_name string, delivered_at timestamp_ntz, line string"
 REPORT_SCHEMA = "report_id bigint, file_name string, delivered_at timestamp_ntz, line string"
+SCHEMAS = {"frontend_logs": LOG_SCHEMA, "reservation_blobs": BLOB_SCHEMA, "report_logs": REPORT_SCHEMA}
 
 
 def frontend_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the front-end servers wrote: searches, answers, bookings and other traffic."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir}/frontend_logs.parquet")
+    return _read(spark, data_dir, "frontend_logs")
 
 
 def reservation_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the reservation dump: one transaction each, as JSON with doubled quotes."""
-    return spark.read.schema(BLOB_SCHEMA).parquet(f"{data_dir}/reservation_blobs.parquet")
+    return _read(spark, data_dir, "reservation_blobs")
 
 
 def report_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pipe-delimited lines in which the back end reports searches and price checks."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{data_dir}/report_logs.parquet")
+    return _read(spark, data_dir, "report_logs")
+
+
+def _folder(spark: SparkSession, data_dir: str, table: str) -> Location:
+    return Location(spark, str(data_dir)) / f"{table}.parquet"
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(_folder(spark, data_dir, table).literal, recursiveFileLookup=True)
+
+
+def archive_files(spark: SparkSession, files: Mapping[Location, int], data_dir: str, table: str) -> int:
+    """Add the lines of those ``files`` whose names the table lacks, and return the number of such files.
+
+    The lines appear all at once, with ids above all earlier ones, so a stream can follow the table.
+    """
+    folder = _folder(spark, data_dir, table).make_folder()
+    stored = _read(spark, data_dir, table)
+    if files := new_files(files, stored):
+        id_column = stored.columns[0]
+        (first_id,) = stored.agg(F.coalesce(F.max(id_column) + 1, F.lit(0))).first()
+        lines = read_files(spark, files, first_id).withColumnRenamed("line_id", id_column)
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        lines.to(stored.schema).write.parquet(draft.path)
+        draft.move_to(folder / f"from-{first_id}")
+    return len(files)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +28,18 @@ def as_dump(lines: DataFrame) -> str:
 
 
 def as_named_files(lines: DataFrame) -> list[Location]:
-    """Restore the gzipped files under their own ``file_name`` in scratch space, in name order."""
+    """Restore the gzipped files under their own ``file_name`` in scratch space, in name order.
+
+    Characters that Spark cannot read in a name, such as a colon or a leading dot, are percent-encoded.
+    """
     folder = scratch_folder(lines.sparkSession, "replay")
     parts = folder / "_parts"
     by_file = lines.select("file_name", "line").repartition("file_name")
     by_file.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(parts.path, compression="gzip")
     restored = []
     for part in Location(folder.spark, f"{parts.literal}/file_name=*/part-*").matching_files():
-        restored.append(folder / unquote(part.path.split("/")[-2].removeprefix("file_name=")))
+        name = part.path.split("/")[-2].removeprefix("file_name=")
+        restored.append(folder / (f"%{ord(name[0]):X}{name[1:]}" if name[0] in "_." else name))
         part.move_to(restored[-1])
     return sorted(restored, key=lambda file: file.name)
 

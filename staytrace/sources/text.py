@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
@@ -21,50 +22,74 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.schema("line string").text(paths)
 
 
-def log_files(spark: SparkSession, prefix: str) -> dict[Location, int]:
-    """The files that match ``prefix + "*.gz"``, with their sizes. A folder's prefix ends in ``/``.
+def find_files(spark: SparkSession, pattern: str) -> dict[Location, int]:
+    """The files that match a glob, with their sizes.
 
     As everywhere in Spark, names that start with ``_`` or ``.`` are files still being written.
     """
-    files = Location(spark, f"{prefix}*.gz").matching_files()
+    files = Location(spark, pattern).matching_files()
     return {file: size for file, size in files.items() if not file.name.startswith(("_", "."))}
 
 
-def read_log_files(
-    spark: SparkSession, files: Mapping[Location, int], bytes_per_task: int = GZIP_BYTES_PER_TASK
+def log_files(spark: SparkSession, prefix: str) -> dict[Location, int]:
+    """The files that match ``prefix + "*.gz"``, with their sizes. A folder's prefix ends in ``/``."""
+    return find_files(spark, f"{prefix}*.gz")
+
+
+def file_names(spark: SparkSession, files: Iterable[Location]) -> DataFrame:
+    """One row per file, with its ``file_name``."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array([file.name for file in files], pa.string())}))
+
+
+def new_files(files: Mapping[Location, int], loaded: DataFrame) -> dict[Location, int]:
+    """Those of ``files`` whose name is not a ``file_name`` in ``loaded``."""
+    if len({file.name for file in files}) < len(files):
+        raise ValueError("files in different folders share a name, so loaded ones cannot be told from new ones")
+    unloaded = file_names(loaded.sparkSession, files).subtract(loaded.select("file_name").distinct())
+    names = {name for (name,) in unloaded.collect()}
+    return {file: size for file, size in files.items() if file.name in names}
+
+
+def percent_decoded(name: Column) -> Column:
+    """Undo the ``%XX`` escapes in a file name. Unlike in a web form, a plus stays a plus."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def read_files(
+    spark: SparkSession, files: Mapping[Location, int], first_id: int = 0, bytes_per_task: int = GZIP_BYTES_PER_TASK
 ) -> DataFrame:
-    """Every ``line`` of the given gzip files, with its ``file_name`` and a ``line_id`` that rises within a file.
+    """Every ``line`` of the given text files, with its ``file_name`` and the file's time as ``delivered_at``.
 
-    ``delivered_at`` is when the file was last changed, in UTC.
+    ``line_id`` is unique, at least ``first_id``, and rises within a gzip file. Times are in UTC.
 
     Gzip cannot be split, so one task must unpack each file. The lines of oversized files are dealt
     out to many tasks right away, which leaves only the unpacking to that one task.
     """
 
     def read(chosen: list[Location]) -> DataFrame:
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        lines = read_lines(spark, [file.literal for file in chosen])
-        return lines.select(
+        return read_lines(spark, [file.literal for file in chosen]).select(
             F.monotonically_increasing_id().alias("line_id"),
-            F.url_decode(encoded_name).alias("file_name"),
+            percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
             from_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("delivered_at"),
             "line",
         )
 
-    oversized = {file: size for file, size in files.items() if size > bytes_per_task}
-    lines = read([file for file in files if file not in oversized])
+    oversized = {file: size for file, size in files.items() if size > bytes_per_task and file.name.endswith(".gz")}
+    # The two scans count their lines separately, so one takes the even ids and the other the odd ones.
+    even_id = first_id + 2 * F.col("line_id")
+    lines = read([file for file in files if file not in oversized]).withColumn("line_id", even_id)
     if not oversized:
         return lines
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(oversized.values()) / bytes_per_task))
-    return lines.union(read(list(oversized)).repartition(tasks))
+    return lines.union(read(list(oversized)).withColumn("line_id", even_id + 1).repartition(tasks))
 
 
 def scan_logs(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every line of every file that matches ``prefix + "*.gz"``. Fails if there is no such file."""
+    """Every ``line`` of every file that matches ``prefix + "*.gz"``. Fails if there is no such file."""
     files = log_files(spark, prefix)
     if not files:
         raise FileNotFoundError(f"no file matches {prefix}*.gz")
-    return read_log_files(spark, files).select("line")
+    return read_files(spark, files).select("line")
 
 
 def scan_blobs(spark: SparkSession, path: str) -> DataFrame:

@@ -79,7 +79,7 @@ def write_archive(folder: Path, logs: Sequence = (), blobs: Sequence = (), repor
         pairs = [entry if isinstance(entry, tuple) else (entry, NOON + timedelta(hours=6)) for entry in entries]
         columns = {
             id_column: pa.array(range(len(pairs)), pa.int64()),
-            "file_name": pa.array([f"fe {at:%m%d}+[x]%41.log.gz" for _, at in pairs], pa.string()),
+            "file_name": pa.array([f"{'_.é'[at.day % 3]} {at:%m:%d}+[x]%41.log.gz" for _, at in pairs], pa.string()),
             "delivered_at": pa.array([at for _, at in pairs], pa.timestamp("us")),
             "line": pa.array([line for line, _ in pairs], pa.string()),
         }
