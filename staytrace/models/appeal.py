@@ -7,63 +7,45 @@ visibility of its position.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.analytics.conversion import listings
 from staytrace.runtime import materialize
-
-STEPS_PER_CHECKPOINT = 5
+from staytrace.scale.joins import lookup
 
 
 def property_appeal_estimates(logs: DataFrame, steps: int = 20) -> DataFrame:
     """Per listed hotel, its ``listings``, how many were ``followed`` and its ``appeal`` between 0 and 1.
 
-    Listings are counted per hotel and position once, and each step is then one pass over the hotels.
-    A hotel's positions, like the visibilities, are no more than one log line can list.
+    Listings are counted per hotel and position once. Each step is then one pass over those counts.
     """
-    hotels = (
+    cells = materialize(
         listings(logs)
         .groupBy("property_id", "list_position")
         .agg(F.count("*").alias("shown"), F.count_if("is_followed").alias("clicked"))
-        .groupBy("property_id")
-        .agg(
-            F.sum("shown").alias("listings"),
-            F.sum("clicked").alias("followed"),
-            F.sort_array(F.collect_list(F.struct("list_position", "shown", "clicked"))).alias("cells"),
-        )
-        .withColumn("appeal", F.lit(0.5))
     )
-    visibilities: list[float] = []
-    for step in range(steps):
-        if step % STEPS_PER_CHECKPOINT == 0:
-            hotels = materialize(hotels)
-        vector = F.from_json(F.lit(json.dumps(visibilities)), "array<double>")
-        hotels, visibilities = _next_appeals(hotels, vector), _next_visibilities(hotels, vector)
-    return hotels.drop("cells")
-
-
-def _visibility(cell: Column, vector: Column) -> Column:
-    return F.coalesce(F.try_element_at(vector, cell.list_position), F.lit(0.5))
-
-
-def _credit(cell: Column, own: Column, other: Column) -> Column:
-    """The expected number of a cell's listings in which the factor ``own`` came true."""
-    return cell.clicked + (cell.shown - cell.clicked) * own * (1 - other) / (1 - own * other)
-
-
-def _next_appeals(hotels: DataFrame, vector: Column) -> DataFrame:
-    credits = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + _credit(cell, F.col("appeal"), _visibility(cell, vector))
+    estimates = _estimates(cells.withColumns({"appeal": F.lit(0.5), "visibility": F.lit(0.5)}))
+    for _ in range(steps - 1):
+        estimates = materialize(estimates)
+        appeals = estimates.select("property_id", F.col("estimate").alias("appeal"))
+        visibilities = estimates.select("list_position", F.col("estimate").alias("visibility"))
+        estimates = _estimates(lookup(lookup(cells, appeals, ["property_id"]), visibilities, ["list_position"]))
+    return estimates.dropna(subset="property_id").drop("list_position").withColumnRenamed("estimate", "appeal")
+
+
+def _estimates(cells: DataFrame) -> DataFrame:
+    """The next ``estimate`` of every hotel and of every position, each in a row with the other key null."""
+    appeal, visibility = F.col("appeal"), F.col("visibility")
+
+    def credits(own: Column, other: Column) -> Column:
+        passed_over = F.col("shown") - F.col("clicked")
+        return F.sum(F.col("clicked") + passed_over * own * (1 - other) / (1 - own * other))
+
+    of_hotel = F.grouping("property_id") == 0
+    earned = F.when(of_hotel, credits(appeal, visibility)).otherwise(credits(visibility, appeal))
+    return cells.groupingSets([["property_id"], ["list_position"]], "property_id", "list_position").agg(
+        F.sum("shown").alias("listings"),
+        F.sum("clicked").alias("followed"),
+        ((1 + earned) / (2 + F.sum("shown"))).alias("estimate"),
     )
-    return hotels.withColumn("appeal", (1 + credits) / (2 + F.col("listings")))
-
-
-def _next_visibilities(hotels: DataFrame, vector: Column) -> list[float]:
-    cell = F.col("cell")
-    credits = F.sum(_credit(cell, _visibility(cell, vector), F.col("appeal")))
-    by_position = hotels.select("appeal", F.explode("cells").alias("cell")).groupBy(cell.list_position)
-    found = dict(by_position.agg((1 + credits) / (2 + F.sum(cell.shown))).collect())
-    return [found.get(position, 0.5) for position in range(1, max(found, default=0) + 1)]

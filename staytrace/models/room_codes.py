@@ -51,8 +51,9 @@ def room_code_prediction(logs: DataFrame, test_from: date) -> DataFrame:
         .dropna(subset="day")
         .groupBy(*room)
         .agg(role.alias("role"))
+        .withColumn("room_id", F.monotonically_increasing_id())
     )
-    clued = rooms.withColumn("clue", F.explode(_clues()))
+    clued = rooms.select("room_id", "role", "room_type_code", F.explode(_clues()).alias("clue"))
     rules = (
         clued.where(F.col("role") == "train")
         .groupBy("clue", "room_type_code")
@@ -64,4 +65,5 @@ def room_code_prediction(logs: DataFrame, test_from: date) -> DataFrame:
         )
     )
     best = F.max(F.struct("reliability", "code")).code
-    return lookup(clued, rules, ["clue"], "left").groupBy(*rooms.columns).agg(best.alias("predicted_code"))
+    predictions = lookup(clued, rules, ["clue"]).groupBy("room_id").agg(best.alias("predicted_code"))
+    return rooms.join(predictions, "room_id", "left").drop("room_id")

@@ -38,7 +38,8 @@ def _without_rare_words(layouts: DataFrame) -> DataFrame:
 
     The fixed words of a format occur about equally often, and its variable words much less.
     """
-    words = layouts.select(F.xxhash64("layout").alias("id"), "lines", F.posexplode(F.split("layout", " ")))
+    layouts = layouts.withColumn("id", F.unhex(F.sha2("layout", 256)))
+    words = layouts.select("id", "lines", F.posexplode(F.split("layout", " ")))
     counted = with_group_totals(words.withColumnRenamed("col", "word"), ["word"], uses=F.sum("lines"))
     usual = F.percentile_approx(F.when(~F.col("word").contains("{"), F.col("uses")), 0.5)
     gathered = counted.groupBy("id").agg(
@@ -47,7 +48,7 @@ def _without_rare_words(layouts: DataFrame) -> DataFrame:
     rare = F.col("usual") / RARE_WORD_FACTOR
     masked = F.transform("words", lambda entry: F.when(entry.uses <= rare, "{word}").otherwise(entry.word))
     templates = gathered.select("id", F.array_join(masked, " ").alias("template"))
-    return layouts.join(templates, F.xxhash64("layout") == F.col("id")).drop("id")
+    return layouts.join(templates, "id").drop("id")
 
 
 def log_template_discovery(lines: DataFrame) -> DataFrame:

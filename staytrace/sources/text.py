@@ -14,7 +14,9 @@ from staytrace.functions.json_text import repair_quotes
 from staytrace.functions.times import from_seconds
 
 NULL_WORD = "null"
-GZIP_BYTES_PER_TASK = 128 * 2**20
+# The range of a task's fair share of gzipped input.
+SMALLEST_SHARE = 2**20
+LARGEST_SHARE = 128 * 2**20
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -55,15 +57,13 @@ def percent_decoded(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_files(
-    spark: SparkSession, files: Mapping[Location, int], first_id: int = 0, bytes_per_task: int = GZIP_BYTES_PER_TASK
-) -> DataFrame:
+def read_files(spark: SparkSession, files: Mapping[Location, int], first_id: int = 0) -> DataFrame:
     """Every ``line`` of the given text files, with its ``file_name`` and the file's time as ``delivered_at``.
 
     ``line_id`` is unique, at least ``first_id``, and rises within a gzip file. Times are in UTC.
 
-    Gzip cannot be split, so one task must unpack each file. The lines of oversized files are dealt
-    out to many tasks right away, which leaves only the unpacking to that one task.
+    Gzip cannot be split, so one task must unpack each file. The lines of a file far above a task's
+    fair share are dealt out to many tasks right away, which leaves only the unpacking to that one.
     """
 
     def read(chosen: list[Location]) -> DataFrame:
@@ -74,13 +74,15 @@ def read_files(
             "line",
         )
 
-    oversized = {file: size for file, size in files.items() if size > bytes_per_task and file.name.endswith(".gz")}
+    cores = spark.sparkContext.defaultParallelism
+    share = min(max(sum(files.values()) / cores, SMALLEST_SHARE), LARGEST_SHARE)
+    oversized = {file: size for file, size in files.items() if size > 2 * share and file.name.endswith(".gz")}
     # The two scans count their lines separately, so one takes the even ids and the other the odd ones.
     even_id = first_id + 2 * F.col("line_id")
     lines = read([file for file in files if file not in oversized]).withColumn("line_id", even_id)
     if not oversized:
         return lines
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(oversized.values()) / bytes_per_task))
+    tasks = max(cores, math.ceil(sum(oversized.values()) / share))
     return lines.union(read(list(oversized)).withColumn("line_id", even_id + 1).repartition(tasks))
 
 

@@ -155,10 +155,11 @@ def test_command_line_reads_a_dump_with_other_key_names(spark, arguments, monkey
         cli.main(["export", *arguments])
 
 
-def test_an_oversized_gzip_file_is_spread_over_tasks(spark, tmp_path):
+def test_an_oversized_gzip_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "LARGEST_SHARE", 1000)
     builders.write_gzip(tmp_path / "huge.gz", map(str, range(5000)))
     builders.write_gzip(tmp_path / "tiny.gz", ["", "x"])
-    lines = text.read_files(spark, text.log_files(spark, f"{tmp_path}/"), bytes_per_task=2000)
+    lines = text.read_files(spark, text.log_files(spark, f"{tmp_path}/"))
     per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 5002 and max(per_task) < 1500
     assert lines.select("line_id").distinct().count() == 5002
