@@ -55,8 +55,7 @@ def _archive(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, query in catalog.queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in catalog.queries().items()))
 
 
 def _query(args: argparse.Namespace) -> None:

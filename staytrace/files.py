@@ -35,8 +35,12 @@ class Location:
     def children(self) -> list[Location]:
         """The entries of this folder in name order; none if it does not exist."""
         system, path = self._open()
-        entries = system.listStatus(path) if system.exists(path) else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        if not system.exists(path):
+            return []
+        # Joined inside the JVM, because fetching entries one by one is slow for large folders.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [self / name for name in sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)]
 
     def matching_files(self) -> dict[Location, int]:
         """The files that match this path as a glob, with their sizes in bytes."""
@@ -85,6 +89,9 @@ class Location:
         system.deleteOnExit(path)
         return folder
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _open(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staytrace.runtime import materialize
 
 SALTS = 1024
+FILTER_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +38,22 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot
     return joined.drop("_salt")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    Put this before an exact join of a long history with a small batch. It is a Bloom filter kept as a
+    table of 64-bit words, so the broadcast has at most ``FILTER_WORDS`` rows however large the batch is.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(code, FILTER_WORDS)
+    places = [F.pmod(F.shiftright(code, shift), 64).cast("int") for shift in (40, 48, 56)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group that a window takes."""
     rows = materialize(rows)

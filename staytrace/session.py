@@ -10,6 +10,7 @@ SETTINGS = {
     # Hot join keys and hot output days are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Searching a megabyte of log costs far more than opening a file, so small inputs are spread too.
     "spark.sql.files.openCostInBytes": "256k",
     # Incremental jobs repeat the same few hundred generated classes in every batch.

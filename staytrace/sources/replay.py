@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
@@ -44,26 +44,24 @@ def as_named_files(lines: DataFrame) -> list[Location]:
     return sorted(restored, key=lambda file: file.name)
 
 
-def _delivery_number(rows: DataFrame, count: int) -> Column:
-    """Numbers rows from 0 by ``delivered_at``, in ``count`` deliveries of about equal size."""
+def _deliveries(rows: DataFrame, count: int) -> list[Location]:
+    """Write all rows to ``count`` Parquet folders of about equal size, in the order of ``delivered_at``."""
     arrival = to_seconds(F.col("delivered_at"))
     shares = [number / count for number in range(1, count + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    folder = scratch_folder(rows.sparkSession, "replay") / "deliveries"
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    return [(folder / f"delivery={number}").make_folder() for number in range(count)]
 
 
 def as_batches(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows, cut into ``count`` batches in the order of ``delivered_at``."""
-    number = _delivery_number(rows, count)
-    return [rows.where(number == batch) for batch in range(count)]
+    return [rows.sparkSession.read.schema(rows.schema).parquet(files.literal) for files in _deliveries(rows, count)]
 
 
 def deliver(rows: DataFrame, landing: Location, count: int = DELIVERIES) -> Iterator[int]:
     """Put all rows into ``landing`` as Parquet in order of ``delivered_at``, pausing after each delivery."""
-    waiting = scratch_folder(rows.sparkSession, "replay") / "deliveries"
-    rows.withColumn("delivery", _delivery_number(rows, count)).write.partitionBy("delivery").parquet(waiting.path)
-    landing.make_folder()
-    for number in range(count):
-        if (files := waiting / f"delivery={number}").exists():
-            files.move_to(landing / f"delivery-{number}")
+    for number, files in enumerate(_deliveries(rows, count)):
+        files.move_to(landing.make_folder() / f"delivery-{number}")
         yield number

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
-from staytrace.scale.joins import lookup, stack
+from staytrace.scale.joins import likely_matches, lookup, stack
 
 
 class StoredTable:
@@ -57,8 +57,10 @@ class StoredTable:
         return self.root.spark.read.schema(self.schema).parquet(*paths)
 
     def rows_with(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that share their ``keys`` with a row of ``changes``."""
-        return lookup(self.read(), changes.select(*keys).distinct(), keys, "left_semi")
+        """The current rows that share their ``keys`` with a row of ``changes``. Few others are shuffled."""
+        if not self.partitions():
+            return self.read()
+        return lookup(likely_matches(self.read(), changes, keys), changes.select(*keys).distinct(), keys, "left_semi")
 
     def write(self, batch_id: int, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add ``rows``, first emptying the partitions in ``replacing``. Batch ids must increase."""

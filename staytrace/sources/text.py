@@ -15,7 +15,7 @@ from staytrace.functions.times import from_seconds
 
 NULL_WORD = "null"
 # The range of a task's fair share of gzipped input.
-SMALLEST_SHARE = 2**20
+SMALLEST_SHARE = 256 * 2**10
 LARGEST_SHARE = 128 * 2**20
 
 

@@ -74,15 +74,15 @@ class ReservationStream:
         return start_batches(stack(sold, events), self._apply, self._root, interval)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        is_sell = F.col("blob_id").isNotNull()
+        is_sell, number = F.col("blob_id").isNotNull(), ["confirmation_number"]
         with cached(arrivals):
             new_sells = arrivals.where(is_sell).select("blob_id", *_SELL_FIELDS)
             events = arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS)
             with cached(self._events.unseen(events)) as new_events:
                 # The matches go first: if the batch is repeated, the two sides must not hold it yet.
                 matches = stack(
-                    match_bookings(self._sells.read(), new_events),
-                    match_bookings(new_sells, stack(self._events.read(), new_events)),
+                    match_bookings(self._sells.rows_with(new_events, number), new_events),
+                    match_bookings(new_sells, stack(self._events.rows_with(new_sells, number), new_events)),
                 )
                 self.reservations.write(batch_id, matches)
                 self._events.write(batch_id, new_events)

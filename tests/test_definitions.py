@@ -1,5 +1,7 @@
 """Every job that has a plain SQL definition returns exactly that definition's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staytrace.catalog import queries
@@ -9,11 +11,21 @@ from tests.compare import assert_matches_definition
 QUERIES = queries()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & definition_names()))
+@pytest.fixture(scope="module", params=sorted(QUERIES.keys() & definition_names()))
+def comparisons(request, spark, typical, messy, empty):
+    """One job's comparison on each archive. Small jobs mostly wait for planning, so the three run at once."""
+
+    def compare(data_dir):
+        assert_matches_definition(QUERIES[request.param](spark, data_dir), request.param, data_dir)
+
+    archives = {"typical": typical, "messy": messy, "empty": empty}
+    with ThreadPoolExecutor() as pool:
+        return {archive: pool.submit(compare, data_dir) for archive, data_dir in archives.items()}
+
+
 @pytest.mark.parametrize("archive", ["typical", "messy", "empty"])
-def test_job_matches_its_definition(spark, request, archive, name):
-    data_dir = request.getfixturevalue(archive)
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(comparisons, archive):
+    comparisons[archive].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - definition_names()))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staytrace.scale import similarity
 from staytrace.scale.cooccurrence import top_companions
 from staytrace.scale.graph import connected_components, pagerank
+from staytrace.scale.joins import likely_matches
 from staytrace.scale.ranks import exact_percentiles, with_rank
 from staytrace.scale.timeline import as_of, slice_of, state_runs, with_previous, with_trailing_sum
 from tests.compare import tuples
@@ -37,6 +38,12 @@ def by_key(rows):
     return [(key, [row[1:] for row in group]) for key, group in groupby(rows, key=lambda row: row[0])]
 
 
+def test_likely_matches_keep_all_wanted_rows_and_few_others(spark):
+    found = likely_matches(spark.range(1_000_000), spark.range(900_000, 1_100_000), ["id"])
+    wanted, others = found.agg(F.count_if(F.col("id") >= 900_000), F.count_if(F.col("id") < 900_000)).first()
+    assert wanted == 100_000 and others < 100
+
+
 def test_with_previous(spark, rng):
     rows = moments(rng)
     table = spark.createDataFrame(rows, "key string, second bigint")
