@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,9 @@ from staytrace.operators.reports import typed_reports
 from staytrace.runtime import materialize
 from staytrace.scale.ranks import top_per_group
 
+HASH_SLOTS = 2**11
+# What to lean towards when the training rows all have the same outcome, or there are none.
+NEUTRAL_PREDICTION = {"binomial": 0.5, "gaussian": 0.0}
 # Tasks finish in any order, which moves the last bits of a fitted sum. Rounding makes reruns agree.
 DIGITS = 6
 # Keeps the exponential of a predicted logarithm positive and finite.
@@ -29,6 +31,32 @@ def _band(number: Column) -> Column:
     return F.floor(2 * F.log2(1.0 + F.when(number < 0, 0).otherwise(number))).cast("string")
 
 
+def _bounded(logarithm: Column) -> Column:
+    return F.greatest(F.lit(-LARGEST_LOG), F.least(logarithm, F.lit(LARGEST_LOG)))
+
+
+def _with_prediction(examples: DataFrame, features: Sequence[str], label: Column, family: str, ridge: int) -> DataFrame:
+    """Add the ``prediction`` of a generalized linear model that is fitted to the rows that are not ``is_test``.
+
+    Rows with equal features are fitted as one weighted case. ``ridge`` is how many examples' worth of
+    evidence pulls each coefficient towards zero.
+    """
+    hasher = FeatureHasher(inputCols=list(features), outputCol="hashed", numFeatures=HASH_SLOTS)
+    training = examples.where(~F.col("is_test"))
+    total, mean, varies = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first()
+    if not varies:
+        smoothed = (total * (mean or 0.0) + 2 * NEUTRAL_PREDICTION[family]) / (total + 2)
+        return examples.withColumn("prediction", F.lit(smoothed))
+    cases = materialize(training.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("count")))
+    # Constant slots would make Spark give up its exact solver for one whose result varies between runs.
+    selector = VarianceThresholdSelector(featuresCol="hashed", outputCol="features").fit(hasher.transform(cases))
+    if not selector.selectedFeatures:
+        return examples.withColumn("prediction", F.lit(mean))
+    learner = GeneralizedLinearRegression(family=family, weightCol="count", regParam=ridge / total)
+    model = learner.fit(selector.transform(hasher.transform(cases)))
+    return model.transform(selector.transform(hasher.transform(examples)))
+
+
 def booking_propensity(logs: DataFrame, test_from: date) -> DataFrame:
     """Per conversation, whether it ``booked`` and the ``probability`` of that given its first request alone.
 
@@ -49,16 +77,8 @@ def booking_propensity(logs: DataFrame, test_from: date) -> DataFrame:
             _band(F.col("nights")).alias("nights"),
         )
     )
-    training = examples.where(~F.col("is_test"))
-    total, booked = training.agg(F.count("*"), F.count_if("booked")).first()
-    if booked in (0, total):
-        return examples.select("dcx_id", "is_test", "booked", F.lit((booked + 1) / (total + 2)).alias("probability"))
-
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**12)
-    cases = training.groupBy(*features, F.col("booked").cast("double").alias("label")).count()
-    learner = LogisticRegression(weightCol="count", regParam=5 / total, standardization=False, tol=1e-4)
-    scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(examples))
-    probability = F.round(vector_to_array(F.col("probability"))[1], DIGITS)
+    scored = _with_prediction(examples, features, F.col("booked").cast("double"), "binomial", ridge=30)
+    probability = F.round("prediction", DIGITS)
     return scored.select("dcx_id", "is_test", "booked", probability.alias("probability"))
 
 
@@ -86,18 +106,6 @@ def response_time_model(reports: DataFrame, test_from: date) -> DataFrame:
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    training = examples.where(~F.col("is_test"))
-    if training.isEmpty():
-        return examples.drop(*features).withColumn("expected_seconds", F.lit(1.0))
-
-    def bounded(logarithm: Column) -> Column:
-        return F.greatest(F.lit(-LARGEST_LOG), F.least(logarithm, F.lit(LARGEST_LOG)))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**9)
-    cases = training.groupBy(*features).agg(
-        F.avg(bounded(F.log("actual_seconds"))).alias("label"), F.count("*").alias("count")
-    )
-    learner = LinearRegression(weightCol="count", regParam=1e-3, standardization=False, solver="normal")
-    scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(examples))
-    expected = F.exp(F.round(bounded(F.col("prediction")), DIGITS))
+    scored = _with_prediction(examples, list(features), _bounded(F.log("actual_seconds")), "gaussian", ridge=10)
+    expected = F.exp(F.round(_bounded(F.col("prediction")), DIGITS))
     return scored.select("report_id", "is_test", "actual_seconds", expected.alias("expected_seconds"))

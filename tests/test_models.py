@@ -191,10 +191,10 @@ LEARNERS = [
 
 
 @pytest.mark.parametrize("model", LEARNERS)
-def test_reruns_agree_under_another_partitioning(spark, typical, settings, model):
-    first = tuples(model(spark, typical))
+def test_reruns_agree_under_another_partitioning(spark, large, settings, model):
+    first = tuples(model(spark, large))
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert tuples(model(spark, typical)) == first
+    assert tuples(model(spark, large)) == first
 
 
 @pytest.mark.parametrize("days_later", [0, 9])
@@ -207,3 +207,15 @@ def test_models_cope_with_one_training_example_or_none(spark, tmp_path, days_lat
     assert queries.room_code_prediction(spark, data_dir).first().predicted_code == (None if days_later else "A1K")
     assert queries.office_segments(spark, data_dir).first().segment == 0
     assert queries.property_recommendations(spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize("channels", [["WS"], ["WS", "GUI"]])
+def test_fields_that_tell_nothing_give_the_overall_mean(spark, tmp_path, channels):
+    logs, reports = [], []
+    for channel in channels:
+        logs += [builders.request(key=f"{channel}{n}:1-1").replace('"WS"', f'"{channel}"') for n in range(4)]
+        logs += [builders.booking(key=f"{channel}0:2-1")]
+        reports += [f"[PFX: a:b:c] 1|Pricing,20240301-120000,{seconds},,,{channel}" for seconds in ("0.5", "2")]
+    data_dir = builders.write_archive(tmp_path, logs, reports=reports)
+    assert {row.probability for row in queries.booking_propensity(spark, data_dir).collect()} == {0.25}
+    assert {row.expected_seconds for row in queries.response_time_model(spark, data_dir).collect()} == {1.0}

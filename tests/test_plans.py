@@ -12,6 +12,7 @@ from staytrace.operators.correlate import route_responses
 from staytrace.operators.extract import select_fields
 from staytrace.plans import exports
 from staytrace.quality import profile, routing
+from staytrace.scale.ranks import top_per_group
 from staytrace.sources.archive import frontend_logs
 from tests import builders
 from tests.compare import assert_matches_definition
@@ -79,6 +80,12 @@ def test_counts_per_key_need_one_scan_and_no_join(spark, messy, job):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_top_rows_are_cut_before_the_shuffle(spark):
+    rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
+    after_shuffle, _, before_shuffle = final_plan(top_per_group(rows, ["key"], ["id"], 3)).partition("Exchange")
+    assert "WindowGroupLimit" in before_shuffle and "Window [" in after_shuffle
+
+
 @pytest.fixture(scope="module")
 def stored_messages(spark, messy):
     return runtime.materialize(messages.parse_messages(frontend_logs(spark, messy)).drop("line"))
