@@ -122,7 +122,7 @@ def rate_code_itemsets(reports: DataFrame, one_in: int = 100) -> DataFrame:
     baskets = materialize(typed_reports(reports).select("rate_codes").where(F.array_size("rate_codes") > 0))
     total = max(baskets.count(), 1)
     needed = -(-total // one_in)
-    # FP-growth rounds support * total up, so aiming half a basket low keeps rounding error out of it.
+    # FP-growth takes the ceiling of support * total, so aiming half a basket low keeps float error out of it.
     miner = FPGrowth(
         itemsCol="rate_codes",
         minSupport=(needed - 0.5) / total,

@@ -32,6 +32,7 @@ def city_demand_forecast(logs: DataFrame, test_from: date, history_weeks: int =
     )
     is_recent = offset.between(-WEEK * history_weeks, -1)
     volumes = daily.where(is_recent).groupBy(offset).agg(F.sum("count").alias("volume"))
+    # At most seven rows, so it is safe to broadcast.
     weekdays = volumes.groupBy(F.pmod(offset, WEEK).alias("offset")).agg(F.median("volume").alias("usual"))
 
     days = [

@@ -15,8 +15,8 @@ from staytrace.operators.extract import FLAGS, KEY, flag, select_fields, with_fi
 KINDS = ("is_request", "is_response", "is_booking")
 ENVELOPE = ("simple_info", *KEY, "office_id", "organization", "country", *fields.SAP, "sign_value", "generate_time")
 BODY = (*fields.GUESTS, *fields.STAY, *fields.PROPERTY, *fields.CONFIRMATION, "hotels", "rooms")
-LIST_SIZES = ("hotel_count", "room_count", "open_rooms", "closed_rooms")
-STORED_FIELDS = (*FLAGS, *ENVELOPE, *BODY, *LIST_SIZES, "time", "fingerprint")
+LIST_FIGURES = ("hotel_count", "room_count", "open_rooms", "closed_rooms", "lowest_price")
+STORED_FIELDS = (*FLAGS, *ENVELOPE, *BODY, *LIST_FIGURES, "time", "fingerprint")
 
 
 def select_messages(logs: DataFrame) -> DataFrame:
@@ -60,18 +60,22 @@ def messages_with(logs: DataFrame, *flags: str) -> DataFrame:
 
 
 def request_lines(logs: DataFrame) -> DataFrame:
+    """The availability requests, single or not."""
     return messages_with(logs, "is_request")
 
 
 def single_request_lines(logs: DataFrame) -> DataFrame:
+    """The requests that name exactly one hotel."""
     return messages_with(logs, "is_single")
 
 
 def response_lines(logs: DataFrame) -> DataFrame:
+    """The availability responses."""
     return messages_with(logs, "is_response")
 
 
 def booking_lines(logs: DataFrame) -> DataFrame:
+    """The lines written for a booking, a change or a cancellation. All of them are messages."""
     return logs.where(flag(logs, "is_booking"))
 
 

@@ -60,23 +60,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     needs no global sum between steps, so a sweep of several steps runs as one job. Each sweep starts
     from the mix of earlier sweeps whose changes cancel best (Anderson acceleration).
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    passes = lookup(edges, leaving, ["source"]).select("source", "target", damping * F.col("weight") / F.col("leaving"))
-    # An empty edge to itself keeps every node in the table.
-    shares = materialize(passes.toDF("node", "target", "share").union(nodes.select("node", "node", F.lit(0.0))))
-    received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    shares = materialize(_shares(nodes, edges, damping))
+    # A sweep shrinks the error by at least this factor, so its change bounds the error that is left.
     shrink = damping**STEPS_PER_SWEEP
-
     state, mixed, last_change = nodes.select("node", F.lit(1.0).alias("start")), 0, np.inf
     while True:
-        masses = state.select("node", F.col("start").alias("mass"))
-        for _ in range(STEPS_PER_SWEEP):
-            masses = lookup(shares, masses, ["node"]).groupBy(F.col("target").alias("node")).agg(received)
         mixed = min(mixed + 1, SWEEPS_MIXED)
-        newest = F.struct("mass", (F.col("mass") - F.col("start")).alias("change")).alias("sweep_0")
-        older = [F.col(f"sweep_{age - 1}").alias(f"sweep_{age}") for age in range(1, mixed)]
-        state = materialize(state.join(masses, "node").select("node", newest, *older))
-
+        state = materialize(_sweep(state, shares, mixed))
         sweeps = [F.col(f"sweep_{age}") for age in range(mixed)]
         products = F.array(*(F.sum(a.change * b.change) for a in sweeps for b in sweeps))
         total, change, gram = state.agg(F.sum(sweeps[0].mass), F.sum(F.abs(sweeps[0].change)), products).first()
@@ -86,7 +76,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             # The mix did worse than plain steps are sure to, so go on from the newest sweep alone.
             mixed, gram = 1, gram[:1]
         weights = _cancelling_weights(np.reshape(gram, (mixed, mixed)))
-        state, last_change = state.withColumn("start", sum(w * s.mass for w, s in zip(weights, sweeps))), change
+        state = state.withColumn("start", sum(weight * sweep.mass for weight, sweep in zip(weights, sweeps)))
+        last_change = change
+
+
+def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each ``node`` passes to each ``target`` in a step."""
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    passes = lookup(edges, leaving, ["source"]).select("source", "target", damping * F.col("weight") / F.col("leaving"))
+    # An empty edge to itself keeps every node in the table.
+    return passes.toDF("node", "target", "share").union(nodes.select("node", "node", F.lit(0.0)))
+
+
+def _sweep(state: DataFrame, shares: DataFrame, kept: int) -> DataFrame:
+    """Step on from the masses in ``start``. The outcome is ``sweep_0``, and earlier ones move up a number."""
+    received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    masses = state.select("node", F.col("start").alias("mass"))
+    for _ in range(STEPS_PER_SWEEP):
+        masses = lookup(shares, masses, ["node"]).groupBy(F.col("target").alias("node")).agg(received)
+    newest = F.struct("mass", (F.col("mass") - F.col("start")).alias("change")).alias("sweep_0")
+    older = [F.col(f"sweep_{age - 1}").alias(f"sweep_{age}") for age in range(1, kept)]
+    return state.join(masses, "node").select("node", newest, *older)
 
 
 def _cancelling_weights(gram: np.ndarray) -> list[float]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from staytrace.scale.joins import lookup, with_group_totals
 
 HASHES_PER_BAND = 4
 TILE_MEMBERS = 256
+# A sketch keeps two bits of every MinHash value, packed into 64-bit words.
+BANDS_PER_WORD = 32 // HASHES_PER_BAND
+LOW_BITS = 0x5555_5555_5555_5555
 
 
 def set_digest(column: str) -> Column:
@@ -24,8 +28,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
     """``owner_a`` < ``owner_b``, ``shared`` and ``similarity``, from distinct rows of ``owner`` and ``item``.
 
     Every returned value is exact and at least ``threshold``. A pair right at the threshold is missed
-    with probability ``miss_rate``, and closer pairs far less often. Owners of identical sets are
-    searched and checked once, through the smallest of them.
+    with a probability of about ``miss_rate``, and closer pairs far less often. Owners of identical sets
+    are searched and checked once, through the smallest of them.
     """
     members = materialize(members.select("owner", "item"))
     owners = members.groupBy("owner").agg(F.count("*").alias("size"), set_digest("item").alias("content"))
@@ -37,7 +41,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
     for side in "ab":
         followers = owners.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}"))
         close = lookup(close, followers, [side])
-    twins = _bucket_mates(owners.withColumnRenamed("leader", "bucket")).select(
+    twins = _bucket_mates(owners.select("size", "owner", F.col("leader").alias("bucket"))).select(
         F.col("a.owner").alias("owner_a"),
         F.col("b.owner").alias("owner_b"),
         F.col("a.size").alias("shared"),
@@ -48,21 +52,51 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
 
 
 def _candidates(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """The pairs that agree on all MinHash values of some band, and whose sizes allow the threshold."""
+    """The pairs that agree on all MinHash values of some band, and whose sizes and sketches allow the threshold.
+
+    Sets that share a popular core meet in many buckets without being similar. The sketches turn those
+    pairs away inside the task that finds them, before anything is shuffled or counted.
+    """
     hit_rate = threshold**HASHES_PER_BAND
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-hit_rate)) if hit_rate < 1 else 1
-    minima = [F.min(F.xxhash64("code", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
-    buckets = (
+    bands = math.ceil(math.log(miss_rate / 2) / math.log1p(-hit_rate)) if hit_rate < 1 else 1
+    words = math.ceil(bands / BANDS_PER_WORD)
+    hashes = words * BANDS_PER_WORD * HASHES_PER_BAND
+    # Two different MinHash values still share their two bits a quarter of the time.
+    chance = 0.75 * (1 - threshold)
+    allowed = hashes * chance + NormalDist().inv_cdf(1 - miss_rate / 2) * math.sqrt(hashes * chance * (1 - chance))
+
+    a, b = F.col("a"), F.col("b")
+    unequal = [a.sketch[word].bitwiseXOR(b.sketch[word]) for word in range(words)]
+    differences = sum(F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(LOW_BITS)) for bits in unequal)
+    return (
+        _bucket_mates(_buckets(members, words))
+        .where((a.size / b.size >= threshold) & (differences <= allowed))
+        .select(a.owner.alias("a"), b.owner.alias("b"), (a.size + b.size).alias("sizes"))
+        .distinct()
+    )
+
+
+def _buckets(members: DataFrame, words: int) -> DataFrame:
+    """Each owner's ``bucket`` in every band, beside its ``size`` and its ``sketch``."""
+    band = F.struct("word", "place")
+    minima = [F.min(F.xxhash64("code", band, F.lit(seed))) for seed in range(HASHES_PER_BAND)]
+    marks = sum(F.shiftleft(minimum.bitwiseAND(3), 2 * seed) for seed, minimum in enumerate(minima))
+    placed = F.call_function("shiftleft", marks, 2 * HASHES_PER_BAND * F.col("place"))
+    sketch = F.array(*(F.bit_or(F.when(F.col("word") == word, F.col("marks"))) for word in range(words)))
+    return (
         members.withColumn("code", F.xxhash64("item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .withColumn("word", F.explode(F.lit(list(range(words)))))
+        .withColumn("place", F.explode(F.lit(list(range(BANDS_PER_WORD)))))
+        .groupBy("owner", "size", "word", "place")
+        .agg(F.xxhash64(band, *minima).alias("bucket"), placed.alias("marks"))
+        .groupBy("size", "owner")
+        .agg(sketch.alias("sketch"), F.collect_list("bucket").alias("buckets"))
+        .select("size", "owner", "sketch", F.explode("buckets").alias("bucket"))
     )
-    return _bucket_mates(buckets.drop("band")).where(F.col("a.size") / F.col("b.size") >= threshold).distinct()
 
 
 def _bucket_mates(owners: DataFrame) -> DataFrame:
-    """Owners ``a`` and ``b`` of one ``bucket``, the smaller set first.
+    """Rows ``a`` < ``b`` of one ``bucket``, as structs of their other columns.
 
     A crowded bucket is cut into tiles of about ``TILE_MEMBERS``, and each two tiles meet under a join key
     of their own, so that the bucket is spread over the cluster.
@@ -71,7 +105,7 @@ def _bucket_mates(owners: DataFrame) -> DataFrame:
     tiles = (
         crowded.withColumn("tiles", F.ceil(F.col("crowd") / TILE_MEMBERS))
         .groupBy("bucket", "tiles", F.pmod(F.xxhash64("owner"), "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("size", "owner")).alias("owners"))
+        .agg(F.collect_list(F.struct(*owners.drop("bucket").columns)).alias("owners"))
         .select("bucket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"), "owners")
     )
     met = tiles.join(tiles.toDF("bucket", "other", "tile", "others"), ["bucket", "tile", "other"])
@@ -79,11 +113,8 @@ def _bucket_mates(owners: DataFrame) -> DataFrame:
     return mates.where(F.col("a") < F.col("b"))
 
 
-def _verified(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Count each pair's shared items by looking up those of the smaller set in the larger one."""
-    pairs = candidates.select(
-        F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), (F.col("a.size") + F.col("b.size")).alias("sizes")
-    )
+def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Count each pair's shared items by looking up those of the smaller set, ``a``, in the larger one."""
     common = lookup(lookup(pairs, members.toDF("a", "item"), ["a"]), members.toDF("b", "item"), ["b", "item"])
     counted = common.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
     return counted.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))

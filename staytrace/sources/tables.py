@@ -20,11 +20,11 @@ class StoredTable:
     ``batches/`` that lists the folders which now make up the table. Until that file exists nothing
     has changed, and once it does, the same batch is skipped. Files are never overwritten or removed.
 
-    ``partition`` is a SQL expression with few values, usually a day. A batch rewrites only the
-    partitions that it changes.
+    ``partition`` is a SQL expression with few values and no nulls, usually a day. A batch rewrites only
+    the partitions that it changes.
     """
 
-    def __init__(self, root: Location, schema: str, partition: str = "'all'") -> None:
+    def __init__(self, root: Location, schema: str, partition: str | None = None) -> None:
         self.root = root
         self.schema = schema
         self._partition = partition
@@ -32,6 +32,8 @@ class StoredTable:
     @property
     def partition(self) -> Column:
         """The partition of a row, as text that is safe in a folder name."""
+        if self._partition is None:
+            return F.lit("all")
         return F.regexp_replace(F.expr(self._partition).cast("string"), r"[^\w-]", "_")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -70,7 +72,8 @@ class StoredTable:
             raise ValueError(f"batch {batch_id} is older than the last batch of {self.root.path}")
         attempt = f"data/{batch_id}-{uuid.uuid4().hex}"
         shaped = rows.select(*self.read(()).columns, self.partition.alias("part"))
-        shaped.hint("rebalance", "part").write.partitionBy("part").parquet((self.root / attempt).path)
+        balanced = shaped.hint("rebalance", "part") if self._partition else shaped.hint("rebalance")
+        balanced.write.partitionBy("part").parquet((self.root / attempt).path)
         folders = {name: held for name, held in self._folders().items() if name not in replacing}
         for child in (self.root / attempt).children():
             if child.name.startswith("part="):

@@ -28,8 +28,8 @@ def hotel_attributes(hotel: str) -> str:
 
 
 def request(*hotels: str, **envelope) -> str:
-    references = "".join(f"<HotelRef {hotel_attributes(hotel)}/>" for hotel in hotels)
-    return f'{head(**envelope)}{SERVICE.format("RQ")}{references}{SPAN}<GuestCount Count="2"/></Msg>'
+    wanted = "".join(f"<HotelRef {hotel_attributes(hotel)}/>" for hotel in hotels)
+    return f'{head(**envelope)}{SERVICE.format("RQ")}{wanted}{SPAN}<GuestCount Count="2"/></Msg>'
 
 
 def room(code: str = "A1K", status: str = "AvailableForSale", price: str = "99.00") -> str:

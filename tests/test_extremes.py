@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staytrace.models.queries import property_appeal_estimates
 from staytrace.quality.queries import log_template_discovery
 from staytrace.scale.cooccurrence import top_companions
+from staytrace.scale.similarity import similar_sets
 from tests import builders
 from tests.compare import tuples
 
@@ -23,6 +24,14 @@ def test_one_basket_of_half_a_million_items(spark):
     assert tuples(places) == [(1, 0, 499_999), (1, 1, 1), (2, 1, 499_998), (2, 2, 2)]
 
 
+def test_many_sets_around_one_popular_core(spark):
+    """Any two of the 3,000 sets have a similarity of a quarter, except for one planted pair."""
+    core = spark.range(3_000).selectExpr("id AS owner", "explode(sequence(-40L, -1L)) AS item")
+    own = spark.range(3_000).selectExpr("id AS owner", "explode(sequence(id * 60, id * 60 + 59)) AS item")
+    planted = spark.range(60, 100).selectExpr("0L AS owner", "id AS item")
+    assert tuples(similar_sets(core.union(own).union(planted), 0.5)) == [(0, 1, 80, 0.5)]
+
+
 def test_templates_of_very_long_junk_lines(spark, tmp_path):
     # Deliberately corrupt lines, made up for the test.
     lines = ["<SAP " * 200_000, "a" * 1_000_000, "a.b" * 300_000, "1 " * 300_000, ">" * 500_000, '="' * 300_000]
