@@ -20,7 +20,10 @@ STORED_FIELDS = (*FLAGS, *ENVELOPE, *BODY, *LIST_FIGURES, "time", "fingerprint")
 
 
 def select_messages(logs: DataFrame) -> DataFrame:
-    """Keep the availability requests, availability responses and booking lines."""
+    """Keep the availability requests, availability responses and booking lines.
+
+    A table that has the three kind flags is taken to hold only messages already.
+    """
     if set(KINDS) <= set(logs.columns):
         return logs
     return logs.where(markers.is_message(F.col("line")))

@@ -28,8 +28,8 @@ class ReservationState:
     def apply(self, blobs: DataFrame, batch_id: int) -> None:
         """Upsert one batch of dump lines. Blobs without a chain or a number are ignored."""
         usable = transactions(blobs).where(filled(*RESERVATION_KEY))
-        rows = usable.select(*BLOB_PATHS, "blob_id", F.col("delivered_at").cast("date").alias("delivery_day"))
-        with cached(_latest(rows)) as changes:
+        changes = usable.select(*BLOB_PATHS, "blob_id", F.col("delivered_at").cast("date").alias("delivery_day"))
+        with cached(changes):
             days = self.table.partitions_of(changes.unionByName(self.table.rows_with(changes, RESERVATION_KEY)))
             self.table.write(batch_id, _latest(self.table.read(days).unionByName(changes)), replacing=days)
 

@@ -17,6 +17,7 @@ def _shape(json: Column) -> Column:
     # A key is put back whole, and of any other string just its quotes.
     emptied = F.regexp_replace(json, rf'({_JSON_STRING}\s*+:)|(?=(")){_JSON_STRING}', "$1$2$2")
     # Each match runs from the end of the last one, past whole strings, to the end of the next number.
+    # The replacement is what came before that number, and then a literal zero.
     return F.regexp_replace(emptied, rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+', r"$1\0")
 
 

@@ -77,16 +77,15 @@ class ReservationStream:
         is_sell, number = F.col("blob_id").isNotNull(), ["confirmation_number"]
         with cached(arrivals):
             new_sells = arrivals.where(is_sell).select("blob_id", *_SELL_FIELDS)
-            events = arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS)
-            with cached(self._events.unseen(events)) as new_events:
-                # The matches go first: if the batch is repeated, the two sides must not hold it yet.
-                matches = stack(
-                    match_bookings(self._sells.rows_with(new_events, number), new_events),
-                    match_bookings(new_sells, stack(self._events.rows_with(new_sells, number), new_events)),
-                )
-                self.reservations.write(batch_id, matches)
-                self._events.write(batch_id, new_events)
-                self._sells.write(batch_id, new_sells)
+            new_events = self._events.unseen(arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS))
+            matches = stack(
+                match_bookings(self._sells.rows_with(arrivals, number), new_events),
+                match_bookings(new_sells, stack(self._events.rows_with(arrivals, number), new_events)),
+            )
+            # The matches go first: if the batch is repeated, the two sides must not hold it yet.
+            self.reservations.write(batch_id, matches)
+            self._events.write(batch_id, new_events)
+            self._sells.write(batch_id, new_sells)
 
     def result(self) -> DataFrame:
         return self.reservations.read()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staytrace.files import Location
 from staytrace.functions.fields import known
 from staytrace.functions.times import DAY, HOUR, from_seconds
+from staytrace.operators.correlate import distinct_keys
 from staytrace.operators.extract import KEY, select_fields, with_fields
 from staytrace.operators.messages import KINDS, messages_with, select_messages
 from staytrace.runtime import cached
@@ -99,8 +100,8 @@ class VisitStream:
             F.count_if("is_single").alias("single_requests"),
             F.count_if(F.col("is_booking") & known("confirmation_number")).alias("bookings"),
         )
-        with cached(spans):
-            (earliest,) = spans.agg(F.min("first_second")).first()
+        with cached(messages):
+            (earliest,) = messages.agg(F.min("second")).first()
             if earliest is None:
                 return
             # Visits that ended more than a gap before the batch's earliest message are final.
@@ -151,15 +152,15 @@ class UnansweredStream:
             F.min(F.when(F.col("is_request"), F.struct("line_id", "office_id"))).alias("request"),
             F.max("is_response").alias("has_response"),
         )
-        with cached(moments):
+        with cached(messages):
             self._history.write(batch_id, moments)
-            days = self._alerts.partitions_of(self._alerts.rows_with(moments, KEY))
-            untouched = lookup(self._alerts.read(days), moments.select(*KEY).distinct(), KEY, "left_anti")
-            raised = self._unanswered(self._history.rows_with(moments, KEY))
+            days = self._alerts.partitions_of(self._alerts.rows_with(messages, KEY))
+            untouched = lookup(self._alerts.read(days), distinct_keys(messages), KEY, "left_anti")
+            raised = self._unanswered(self._history.rows_with(messages, KEY))
             self._alerts.write(batch_id, stack(untouched, raised), replacing=days)
 
     def _unanswered(self, history: DataFrame) -> DataFrame:
-        asked = top_per_group(history.dropna(subset="request"), KEY, ["second"], 1)
+        asked = top_per_group(history.dropna(subset="request"), KEY, ["second", "request.line_id"], 1)
         asked = asked.select(*KEY, F.col("second").alias("asked"), "request.office_id")
         in_time = F.col("has_response") & (F.col("second") - F.col("asked")).between(0, self._timeout)
         return (

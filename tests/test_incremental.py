@@ -178,3 +178,30 @@ def test_stream_survives_a_crash(spark, messy, tmp_path, crash_at_commit, job_cl
         run()
     assert_matches_definition(run(), name, messy)
     assert_matches_definition(run(), name, messy)
+
+
+def stream_one_by_one(spark, folder, job_class, lines, order):
+    """The job's result after each delivery, when the lines arrive singly in the given order of their ids."""
+    logs = frontend_logs(spark, builders.write_archive(folder / "archive", lines))
+    job, landing, results = job_class(spark, str(folder / "job")), str(folder / "landing"), []
+    for line_id in order:
+        logs.where(F.col("line_id") == line_id).write.mode("append").parquet(landing)
+        job.start(log_stream(spark, landing)).awaitTermination()
+        results.append(tuples(job.result()))
+    return results
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 0, 2)])
+def test_an_alert_names_the_first_line_of_its_second_until_it_is_withdrawn(spark, tmp_path, order):
+    lines = [builders.request(office="FIRST"), builders.request(office="AGAIN")]
+    lines.append(builders.response(at=NOON + timedelta(seconds=30)))
+    _, raised, withdrawn = stream_one_by_one(spark, tmp_path, UnansweredStream, lines, order)
+    assert (raised, withdrawn) == ([("D1", "1-1", NOON, "FIRST")], [])
+
+
+def test_a_straggler_joins_two_visits_across_midnight(spark, tmp_path):
+    times = [NOON + timedelta(hours=hours) for hours in (11.5, 12, 12.5)]
+    lines = [builders.request("HLPAR001", at=times[0]), builders.request(at=times[1]), builders.booking(at=times[2])]
+    _, apart, joined = stream_one_by_one(spark, tmp_path, VisitStream, lines, (0, 2, 1))
+    assert [visit[-1] for visit in apart] == [True, False]
+    assert joined == [("D1", times[0], times[2], 3, 1, False)]
