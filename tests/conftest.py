@@ -7,7 +7,7 @@ import pytest
 
 from staytrace.session import build_session
 from tests.builders import write_archive
-from tests.messy import write_messy_archive
+from tests.messy import write_crowded_archive, write_messy_archive
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,11 @@ def messy(tmp_path_factory) -> str:
     return write_messy_archive(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def crowded(tmp_path_factory) -> str:
+    return write_crowded_archive(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))

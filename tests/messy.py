@@ -1,7 +1,7 @@
-"""A small archive of deliberately damaged lines, all made up for the tests.
+"""Small archives of deliberately damaged lines, all made up for the tests.
 
 Values come from tiny pools and times from the edges of every window that a job uses, so that ties,
-shared keys and boundary cases are the rule. One conversation and office write a third of the log.
+shared keys and boundary cases are the rule.
 """
 
 from __future__ import annotations
@@ -141,6 +141,7 @@ def _damaged(rng: random.Random, line: str, damage: list[tuple[str, str]]) -> st
 
 
 def write_messy_archive(folder: Path, seed: int = 7) -> str:
+    """Two weeks of searches and bookings, of which one conversation and office write a third."""
     rng = random.Random(seed)
     logs, blobs, reports = [], [], []
 
@@ -180,3 +181,28 @@ def write_messy_archive(folder: Path, seed: int = 7) -> str:
     for table in (logs, blobs, reports):
         rng.shuffle(table)
     return builders.write_archive(folder, logs, blobs, reports)
+
+
+def write_crowded_archive(folder: Path, seed: int = 7) -> str:
+    """Unrelated lines that share a few keys, hotels and seconds, so that every tie-break is needed."""
+    rng = random.Random(seed)
+    midnight = datetime(2024, 3, 4)
+    logs, blobs, reports = [], [], []
+    for _ in range(900):
+        at = midnight + timedelta(seconds=rng.choice((-1801, -1801, -1771, -1, 0, 119, 120, 1921)))
+        conversation = f"D{rng.randrange(25)}"
+        key = rng.choice((f"{conversation}:{rng.choice((1, 2, 9, 10))}-1",) * 9 + ("broken",))
+        envelope = {"key": key, "at": at, "office": rng.choice(("PAR100", "PAR200"))}
+        hotels, number = rng.sample(HOTELS[:5], rng.choice((1, 1, 2))), rng.choice(NUMBERS)
+        rooms = [builders.room(rng.choice(("A1K", "B2T")), rng.choice(("AvailableForSale", "ClosedOut"))) for _ in "ab"]
+        request, response = builders.request(*hotels, **envelope), builders.response(*hotels, rooms=rooms, **envelope)
+        both = request + builders.SERVICE.format("RS")
+        (line,) = rng.choices((request, response, both, builders.booking(number, **envelope)), (4, 4, 1, 1))
+        line = line.replace("WEB_1", rng.choice(("WEB_1", "WEB_2")))
+        logs.append((_damaged(rng, line, LOG_DAMAGE), midnight + rng.choice(DELAYS)))
+        if rng.random() < 0.2:
+            kind, changed_at = rng.choice(("sell   ", "sell   ", "cancel ")), rng.choice((None, "", at.isoformat()))
+            blobs.append((builders.blob(number, kind, changed_at, hotels[0]), midnight + rng.choice(DELAYS)))
+            header = f"MultiSingle,{at:%Y%m%d-%H%M%S},1,{envelope['office']},,,,,,,direct,RAC-COR,1"
+            reports.append(f"[PFX: FE:{key}] 1|{header}")
+    return builders.write_archive(folder, logs, blobs, reports)

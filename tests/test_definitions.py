@@ -12,18 +12,18 @@ QUERIES = queries()
 
 
 @pytest.fixture(scope="module", params=sorted(QUERIES.keys() & definition_names()))
-def comparisons(request, spark, typical, messy, empty):
-    """One job's comparison on each archive. Small jobs mostly wait for planning, so the three run at once."""
+def comparisons(request, spark, typical, messy, crowded, empty):
+    """One job's comparison on each archive. Small jobs mostly wait for planning, so they run at once."""
 
     def compare(data_dir):
         assert_matches_definition(QUERIES[request.param](spark, data_dir), request.param, data_dir)
 
-    archives = {"typical": typical, "messy": messy, "empty": empty}
+    archives = {"typical": typical, "messy": messy, "crowded": crowded, "empty": empty}
     with ThreadPoolExecutor() as pool:
         return {archive: pool.submit(compare, data_dir) for archive, data_dir in archives.items()}
 
 
-@pytest.mark.parametrize("archive", ["typical", "messy", "empty"])
+@pytest.mark.parametrize("archive", ["typical", "messy", "crowded", "empty"])
 def test_job_matches_its_definition(comparisons, archive):
     comparisons[archive].result()
 

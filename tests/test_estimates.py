@@ -92,6 +92,7 @@ def test_similar_offices_are_exact_and_nearly_complete(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 0
 
 
+@pytest.mark.parametrize("data_dir", ["typical", "messy", "crowded"], indirect=True)
 def test_pagerank_reaches_the_fixed_point(spark, data_dir):
     steps = ask(
         data_dir,
