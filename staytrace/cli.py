@@ -136,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in its arguments ends with a message and exit status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:

@@ -13,6 +13,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def definition_names() -> set[str]:
+    """The names of all definitions, including those that only serve other definitions."""
     return set(_FILES)
 
 

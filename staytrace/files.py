@@ -49,6 +49,7 @@ class Location:
         return {Location(self.spark, e.getPath().toString()): e.getLen() for e in entries if e.isFile()}
 
     def make_folder(self) -> Location:
+        """Create this folder and its parents unless they exist, and return it."""
         system, path = self._open()
         if not system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")

@@ -39,6 +39,7 @@ def backfill_late_requests(logs: DataFrame, path: str) -> None:
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The stored requests, with their ``request_day`` and whether they were ``backfilled``."""
     return spark.read.schema(SCHEMA).parquet(Location(spark, path).literal)
 
 

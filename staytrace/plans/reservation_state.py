@@ -34,6 +34,7 @@ class ReservationState:
             self.table.write(batch_id, _latest(self.table.read(days).unionByName(changes)), replacing=days)
 
     def current(self) -> DataFrame:
+        """One row per reservation, cancelled ones included."""
         return self.table.read().drop("delivery_day")
 
 

@@ -45,9 +45,11 @@ class StoredTable:
         return set(self._folders())
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch is already part of the table."""
         return self._record(batch_id).exists()
 
     def next_batch_id(self) -> int:
+        """The smallest id that a new batch may have."""
         latest = self._latest_record()
         return int(latest.name.removesuffix(".json")) + 1 if latest else 0
 

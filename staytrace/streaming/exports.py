@@ -31,6 +31,7 @@ class RequestStream:
         self.multi = StoredTable(self._root / etl.MULTI_REQUESTS, schema)
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         return start_batches(exports.request_rows(request_lines(logs), "line_id"), self._apply, self._root, interval)
 
     def _apply(self, requests: DataFrame, batch_id: int) -> None:
@@ -39,6 +40,7 @@ class RequestStream:
             self.multi.write(batch_id, requests.where(F.col("request_kind") == exports.MULTI_KIND))
 
     def result(self) -> DataFrame:
+        """The rows of both outputs so far."""
         return stack(self.single.read(), self.multi.read())
 
 
@@ -50,9 +52,11 @@ class RoomOfferStream:
         self._store = RoomOfferStore(spark, path)
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         return start_batches(logs.select("line"), self._store.apply, self._root, interval)
 
     def result(self) -> DataFrame:
+        """The room offers emitted so far."""
         return self._store.room_offers.read()
 
 
@@ -69,6 +73,7 @@ class ReservationStream:
         self.reservations = StoredTable(root / "reservations", f"blob_id bigint, {text_schema(RESERVATION_COLUMNS)}")
 
     def start(self, logs: DataFrame, blobs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream and a dump stream. Without an ``interval``, stop when caught up."""
         sold = sells(blobs).select("blob_id", *_SELL_FIELDS).dropna(subset="confirmation_number")
         events = select_fields(booking_lines(logs), *BOOKING_EVENT_COLUMNS)
         return start_batches(stack(sold, events), self._apply, self._root, interval)
@@ -88,4 +93,5 @@ class ReservationStream:
             self._sells.write(batch_id, new_sells)
 
     def result(self) -> DataFrame:
+        """The reservations matched so far."""
         return self.reservations.read()

@@ -47,6 +47,7 @@ class ChannelWindowStream:
         self.set_aside = StoredTable(root / "set_aside", f"{LOG_SCHEMA}, reason string")
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         reason = F.when(F.col("second").isNull(), "no_time").when(F.col("is_late"), "late")
         messages = with_fields(select_messages(logs), *KINDS, "sap_type", "second", "is_late")
         judged = messages.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))})
@@ -68,6 +69,7 @@ class ChannelWindowStream:
             self._windows.write(batch_id, merged, replacing=days)
 
     def result(self) -> DataFrame:
+        """The counts so far, including those of windows that are still open."""
         start = from_seconds(F.col("start")).alias("window_start")
         return self._windows.read().select(start, "sap_type", *self._COUNTS)
 
@@ -89,6 +91,7 @@ class VisitStream:
         self._visits = StoredTable(self._root / "visits", schema, f"floor(last_second / {DAY})")
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         messages = _timely_messages(logs, "is_single", "is_booking", "confirmation_number")
         return start_batches(messages, self._apply, self._root, interval)
 
@@ -118,6 +121,7 @@ class VisitStream:
             self._visits.write(batch_id, visits, replacing=days)
 
     def result(self) -> DataFrame:
+        """The visits so far, including those that may still grow."""
         return self._visits.read().select(
             "dcx_id",
             from_seconds(F.col("first_second")).alias("started_at"),
@@ -144,6 +148,7 @@ class UnansweredStream:
         self._alerts = StoredTable(root / "alerts", f"{moment}, office_id string", f"floor(second / {DAY})")
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         messages = _timely_messages(logs, "seq_nb", "line_id", "office_id", "is_request", "is_response")
         return start_batches(messages.where("is_request OR is_response"), self._apply, self._root, interval)
 
@@ -172,6 +177,7 @@ class UnansweredStream:
         )
 
     def result(self) -> DataFrame:
+        """The alerts that stand now."""
         return self._alerts.read().select(*KEY, from_seconds(F.col("second")).alias("requested_at"), "office_id")
 
 
@@ -192,6 +198,7 @@ class AvailabilityStream:
         self._latest = StoredTable(self._root / "availability", schema, "trunc(checkin_date, 'month')")
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
         lists = messages_with(logs, "opens_rooms", "closes_rooms", "is_response")
         names = ("property_id", "checkin", "checkout", "line_id", "time", "room_count", "open_rooms")
         usable = select_fields(lists, *names, "nights").where(known("property_id")).dropna(subset=["time", "nights"])
@@ -206,4 +213,5 @@ class AvailabilityStream:
             self._latest.write(batch_id, newest, replacing=months)
 
     def result(self) -> DataFrame:
+        """The latest known numbers of rooms and open rooms."""
         return self._latest.read()

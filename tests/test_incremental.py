@@ -205,3 +205,16 @@ def test_a_straggler_joins_two_visits_across_midnight(spark, tmp_path):
     _, apart, joined = stream_one_by_one(spark, tmp_path, VisitStream, lines, (0, 2, 1))
     assert [visit[-1] for visit in apart] == [True, False]
     assert joined == [("D1", times[0], times[2], 3, 1, False)]
+
+
+def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, messy, tmp_path):
+    landing, job = str(tmp_path / "landing"), RequestStream(spark, str(tmp_path / "job"))
+    frontend_logs(spark, messy).repartition(3).write.parquet(landing)
+    query = job.start(log_stream(spark, landing, bytes_per_batch=1), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert job.single.next_batch_id() == 3
+    assert_matches_definition(job.result(), "stream_requests", messy)

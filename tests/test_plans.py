@@ -1,6 +1,7 @@
 """The shape of the physical plans: what is read, what is shuffled, and that hot keys are split."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,9 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     files = runtime.materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(root.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        runtime.scratch_folder(cluster, "table")
