@@ -28,6 +28,12 @@ class Location:
         """The path with glob characters escaped, for Spark's readers."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with the scheme of its file system, which means the same on every machine."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
@@ -73,22 +79,25 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         system, path = draft._open()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
 
-    def temporary_folder(self, label: str) -> Location:
+    def temporary_folder(self, label: str) -> TemporaryFolder:
         """Make a new, uniquely named folder in this one. It is removed when the application ends."""
         folder = (self / f"{label}-{uuid.uuid4().hex}").make_folder()
         system, path = folder._open()
         system.deleteOnExit(path)
-        return folder
+        return TemporaryFolder(self.spark, folder.path)
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -96,3 +105,11 @@ class Location:
     def _open(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A folder that this application made for itself, and so the only kind that it may remove."""
+
+    def remove(self) -> None:
+        system, path = self._open()
+        system.delete(path, True)

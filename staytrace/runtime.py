@@ -11,10 +11,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from staytrace.files import Location
+from staytrace.files import Location, TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
     A cluster must name a shared folder in that setting. Only a local session may leave it unset.
