@@ -29,6 +29,15 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return Location(spark, root).temporary_folder(label)
 
 
+def output_folder(spark: SparkSession, path: str | None, label: str) -> Location:
+    """The new or empty folder that the caller named for a job's tables, or else scratch space."""
+    if not path:
+        return scratch_folder(spark, label)
+    if Location(spark, path).children():
+        raise FileExistsError(f"{path} is not empty")
+    return Location(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a Parquet table in shared scratch space, and read them from there.
 
@@ -51,6 +60,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
     """Run independent Spark actions at once. If one fails, the others finish before it is raised."""
     inheriting = inheritable_thread_target(spark)
