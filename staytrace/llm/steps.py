@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from weakref import WeakSet
@@ -20,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from staytrace.files import TemporaryFolder
 from staytrace.llm.arrays import SLICE_BYTES, slices
-from staytrace.runtime import scratch_folder
+from staytrace.runtime import scratch_folder, setting
 
 BROADCAST_ROWS = 1_000_000
 
+_BYTES_PER_WRITER = 8 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HAVE_PACKAGE: WeakSet[SparkContext] = WeakSet()
 
 
@@ -38,35 +39,41 @@ class Table:
     folder: TemporaryFolder
 
     def for_join(self, items: int | None = None) -> DataFrame:
-        """Rows of a fixed small width: broadcast up to ``BROADCAST_ROWS`` of them, and shuffled beyond.
-
-        If the rows hold lists, pass the total of their ``items``, which is then what counts.
-        """
-        return F.broadcast(self.rows) if max(self.count, items or 0) <= BROADCAST_ROWS else self.rows
+        """The rows through :func:`broadcast_if_few`. If they hold lists, pass the total of their ``items``."""
+        return broadcast_if_few(self.rows, max(self.count, items or 0))
 
     def discard(self) -> None:
         """Free the space now. Nothing that is still to be computed may read the rows."""
         self.folder.remove()
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """For a join with rows of a fixed small width: broadcast up to ``BROADCAST_ROWS`` of them, and shuffle beyond."""
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+
+
 def store(rows: DataFrame, **totals: Column) -> Table:
     """Compute ``rows`` into a Parquet table that outlives lost executors, and let Spark free its shuffle files."""
     spark = rows.sparkSession
     folder, seen = scratch_folder(spark, "table"), Observation()
     measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.observe(seen, *measures).write.parquet((folder / "rows").path)
+    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _ARROW_BATCH_BYTES, "8m"):
+        _without_tiny_files(rows).observe(seen, *measures).write.parquet((folder / "rows").path)
     return Table(spark.read.schema(rows.schema).parquet((folder / "rows").literal), seen.get["count"], seen.get, folder)
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, earlier)
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a step with little input, which would otherwise write a file per shuffle partition.
+
+    The step's own work stays spread as it is. Each of its tasks sends all its rows to one writer, so a task that
+    is run again cannot deal them differently.
+    """
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
+    writers = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_WRITER)
+    if 10 * writers > shuffle_partitions(spark):
+        return rows
+    return rows.repartitionById(writers, F.spark_partition_id())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ def find_roots(links: DataFrame) -> Table:
     forest = open_links.rows.limit(0).toDF("node", "root")
     while open_links.count:
         hooks = _compress(open_links.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        forest = to_roots(forest, "root", hooks).union(hooks.rows)
+        forest = to_roots(forest, "root", hooks).union(hooks.rows.select("node", "root"))
         open_links = store(_between_different(to_roots(to_roots(open_links.rows, "a", hooks), "b", hooks)))
     return store(forest)
 
@@ -35,11 +35,12 @@ def _between_different(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _compress(parents: DataFrame) -> Table:
+def _compress(hooks: DataFrame) -> Table:
     """Point every node at its parent's parent until none has one."""
+    parents = store(hooks)
     while True:
-        jumped = lookup(parents, parents.toDF("root", "above"), ["root"], "left")
-        table = store(jumped.withColumn("root", F.coalesce("above", "root")), jumps=F.count("above"))
-        parents = table.rows.drop("above")
-        if not table.totals["jumps"]:
-            return Table(parents, table.count, table.totals, table.folder)
+        above = parents.for_join().select("node", "root").toDF("root", "above")
+        jumped = lookup(parents.rows.select("node", "root"), above, ["root"], "left")
+        parents = store(jumped.withColumn("root", F.coalesce("above", "root")), jumps=F.count("above"))
+        if not parents.totals["jumps"]:
+            return parents
