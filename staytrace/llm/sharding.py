@@ -26,6 +26,8 @@ MAX_SHARDS = 1024
 
 _LOTS_PER_SHARD = 256
 _LOTS_OF_MOVES = 1 << 15
+# Propagation ends after two passes in a row that each mend less than this share of the links.
+_IDLE_SHARE = 0.005
 
 
 def shard_by_group(
@@ -61,8 +63,8 @@ def propagate_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")
     both_ways = F.inline(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba"))))
-    edges = store(links.where(F.col("a") != F.col("b")).select(both_ways).distinct()).rows
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    edges = store(links.where(F.col("a") != F.col("b")).select(both_ways).distinct())
+    degrees = edges.rows.groupBy("node").agg(F.count("*").alias("degree"))
     sized = nodes.select("node", F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
     is_loose = F.col("degree").isNull()
     graph = store(sized.join(degrees, "node", "left"), all=F.sum("size"), loose=F.sum(F.when(is_loose, F.col("size"))))
@@ -73,17 +75,19 @@ def propagate_shards(
     linked = store(_deal(graph.rows.where(~is_loose), loads))
     idle_passes = 0
     for number in range(max_passes):
-        moves = store(_proposals(linked.for_join(), edges, shards, number))
+        moves = store(_proposals(linked.for_join(), edges.rows, shards, number))
         if not moves.count:
             break
         totals = F.sum("size").alias("size"), F.sum("gain").alias("gain")
-        granted = _grant(moves.rows.groupBy("lot", "shard", "target").agg(*totals).collect(), loads, *quotas)
-        idle_passes = 0 if granted else idle_passes + 1
-        if idle_passes == 2:
-            break
+        lots = moves.rows.groupBy("lot", "shard", "target").agg(*totals).collect()
+        granted = _grant(lots, loads, *quotas)
         is_granted = _entry([int(lot in granted) for lot in range(max(granted, default=0) + 1)], F.col("lot")) == 1
         moved = linked.rows.join(moves.for_join().where(is_granted).select("node", "target"), "node", "left")
         linked = store(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        mended = sum(lot.gain for lot in lots if lot.lot in granted)
+        idle_passes = idle_passes + 1 if mended < _IDLE_SHARE * edges.count / 2 else 0
+        if idle_passes == 2:
+            break
     return linked.rows.unionByName(_deal(graph.rows.where(is_loose), loads)).select("node", "shard")
 
 
