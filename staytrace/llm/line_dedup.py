@@ -23,7 +23,7 @@ from staytrace.llm.arrays import WHITESPACE
 from staytrace.llm.corpus import row_key
 from staytrace.llm.steps import Table, columns_except, store
 from staytrace.llm.union_find import find_roots, to_roots
-from staytrace.scale.joins import likely_matches, lookup
+from staytrace.scale.joins import lookup
 from staytrace.scale.projection import compute_once
 
 _FINGERPRINT = ["high", "low"]
@@ -63,7 +63,7 @@ def drop_similar_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     involved = lines.rows.join(candidates, "line", "left").where(F.col("is_candidate") | (F.col("copies") > 1))
     involved = store(involved.select(*_FINGERPRINT, "line", "is_candidate"))
     lines.discard()
-    found = lookup(likely_matches(occurrences, involved.rows, _FINGERPRINT), involved.for_join(), _FINGERPRINT)
+    found = lookup(occurrences, involved.for_join(), _FINGERPRINT)
     found = store(found.select("row_key", "number", "line", F.when(F.col("is_candidate"), F.col("text")).alias("text")))
     texts = store(found.rows.where(F.col("text").isNotNull()).select("line", "text").distinct())
 
@@ -130,7 +130,7 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     """``bucket``, its ``size``, ``line`` and ``copies`` for the buckets with more than one line."""
     entries = lines.select(F.explode("buckets").alias("bucket"), "line", "copies")
     shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return lookup(likely_matches(entries, shared.rows, ["bucket"]), shared.for_join(), ["bucket"])
+    return lookup(entries, shared.for_join(), ["bucket"])
 
 
 def _link_lines(members: DataFrame, texts: DataFrame, settings: LineSettings) -> Table:
