@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), one for each language of a corpus.
 
-The units are the UTF-8 bytes of the text, with every digit read as 0. That needs no vocabulary, and unlike a
-word model it cannot learn a much-copied document by heart and then find it suspiciously easy. An n-gram is
+The units are the UTF-8 bytes of the text, with every digit read as 0. That needs no vocabulary, and is far
+less prone than a word model to recall the very documents that it was counted from. An n-gram is
 one integer with its last byte lowest, so Spark gets its context by a shift and its suffix by a mask.
 
 The model is a table of ``hash`` and ``value``. An n-gram's value is its discounted share of its context, and a
@@ -16,6 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,7 @@ BLOCK_BYTES = 32 << 20
 # For counts of 1, 2 and more, where the corpus is too small or too regular to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_MASS_COPIED_TEXTS = 1_000_000
 _BEFORE_TEXT = 0xFF
 _FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _WINDOW = 1 << 21
@@ -125,23 +127,30 @@ def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield from summed(held)
 
 
-def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
-    """Count every n-gram of every ``text`` under its ``lang``, and estimate the models. Nothing is pruned."""
+def train_kneser_ney(docs: DataFrame, order: int = ORDER, min_occurrences: int = 2) -> KneserNeyModel:
+    """Count every n-gram of every ``text`` under its ``lang``, and estimate the models.
+
+    Two rules keep a model from knowing its own corpus by heart, so that it can judge that corpus. N-grams that
+    occur less than ``min_occurrences`` times leave their whole share to the lower order, and a text whose copies
+    make up over a millionth of the rows counts once.
+    """
     if not 1 <= order <= 7:
         raise ValueError("order must be between 1 and 7")
-    texts = docs.select(language_key().alias("language"), "text")
+    texts = _without_mass_copies(docs.select(language_key().alias("language"), "text"))
     counted = map_batches(texts, partial(_count_in_task, order), "language long, gram long, count long")
     highest = store(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
-    levels = {order: highest.rows}
+    levels = {order: highest.rows.withColumn("occurrences", F.col("count"))}
     for lower in range(order - 1, 0, -1):
         # Below the highest order, an n-gram counts once for each different byte that comes before it.
         suffix = F.col("gram").bitwiseAND(_mask(lower)).alias("gram")
-        levels[lower] = levels[lower + 1].groupBy("language", suffix).count()
+        extensions = levels[lower + 1].groupBy("language", suffix)
+        levels[lower] = extensions.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
     counts = store(reduce(DataFrame.union, (rows.withColumn("order", F.lit(n)) for n, rows in levels.items())))
 
     # A context has at most 256 continuations, so these windows are small.
     context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
     discount, total = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1), F.sum("count").over(context)
+    discount = F.when(F.col("occurrences") < min_occurrences, F.col("count")).otherwise(discount)
     estimates = lookup(counts.rows, store(_discounts(counts.rows)).for_join(), ["language", "order"]).select(
         "language",
         F.col("order").cast("long"),
@@ -156,6 +165,15 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     return KneserNeyModel(entries, order)
 
 
+def _without_mass_copies(texts: DataFrame) -> DataFrame:
+    """There can be at most a million such texts, so they are found without shuffling the others."""
+    keyed = texts.withColumn("content", F.xxhash64("language", "text"))
+    frequent = F.col("count") > max(texts.count() // _MASS_COPIED_TEXTS, 1)
+    copied = store(keyed.groupBy("content").count().where(frequent)).for_join()
+    once = keyed.join(copied, "content", "left_semi").distinct()
+    return keyed.join(copied, "content", "left_anti").union(once).drop("content")
+
+
 def _discounts(counts: DataFrame) -> DataFrame:
     """The three ``discounts`` of each language and order, from how many n-grams have the counts 1 to 4."""
     having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
@@ -170,8 +188,9 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _hashed_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own, of_context = _entry_hashes(*(batch[name].to_numpy() for name in ("language", "order", "gram")))
-        yield pa.record_batch({"hash": own, "value": batch["share"]})
-        yield pa.record_batch({"hash": of_context, "value": batch["left_over"]}).filter(batch["is_first"])
+        keeps_something = pc.and_(batch["is_first"], pc.less(batch["left_over"], 1))
+        yield pa.record_batch({"hash": own, "value": batch["share"]}).filter(pc.greater(batch["share"], 0))
+        yield pa.record_batch({"hash": of_context, "value": batch["left_over"]}).filter(keeps_something)
 
 
 def apply_model(

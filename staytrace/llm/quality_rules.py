@@ -24,7 +24,7 @@ DEVIATIONS_ABOVE = 6.0
 STEADY_WORDS = 1000
 
 _DEVIATIONS_PER_MEDIAN_DISTANCE = 1.4826
-# Keeps a band open in a language that has very few documents, or mostly copies of one.
+# Keeps a band open in a language that has very few documents.
 _LEAST_SPREAD = 0.4
 
 
@@ -43,7 +43,8 @@ def judge_quality(
     pass the base rules. It reaches the given numbers of robust standard deviations, which are wider for short texts.
 
     A null or blank text fails the base rules and has no perplexity. A null ``lang`` is a language of its own.
-    Repeated rows each count and get the same verdict, a perplexity on the edge is kept, and no rows give no rows.
+    Copies get the same verdict and count once towards the band, a perplexity on its edge is kept, and no rows give
+    no rows.
     """
     return _verdicts(docs, model, deviations_below, deviations_above).drop("row_key")
 
@@ -80,6 +81,7 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, below: float, above
     }
     scores = store(measured.withColumns(columns)).rows
     usual, noise = scores.where(~F.col("base_failed")), F.sqrt(F.try_divide(F.lit(1), words) + 1 / STEADY_WORDS)
+    usual = usual.select("language", "n_words", "word_chars", F.round("level", 9).alias("level")).distinct()
     centres = store(usual.groupBy("language").agg(_median(F.col("level")).alias("centre")))
     distance = F.abs(F.col("level") - F.col("centre")) / noise
     spread = F.greatest(_DEVIATIONS_PER_MEDIAN_DISTANCE * _median(distance), F.lit(_LEAST_SPREAD)).alias("spread")
