@@ -1,7 +1,7 @@
 -- uses: responses
 WITH cheapest AS (
     SELECT city_code, property_id, checkin,
-        min(try_cast(regexp_extract(room, '<Night Amount="([0-9]{1,9}(\.[0-9]{1,3})?)"', 1) AS DOUBLE)) AS price
+        min(list_min(CAST(regexp_extract_all(room, '<Night Amount="([0-9]+(\.[0-9]+)?)"', 1) AS DOUBLE[]))) AS price
     FROM (SELECT *, unnest(room_pieces) AS room FROM responses)
     WHERE answers_single AND known_city IS NOT NULL AND known_property IS NOT NULL AND valid_stay
         AND contains(room, 'AvailabilityStatus="AvailableForSale"')

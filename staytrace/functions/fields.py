@@ -23,8 +23,11 @@ class Field(NamedTuple):
 
     def find(self, text: Column) -> Column:
         """The first match in ``text``. An empty match stays empty; no match gives the placeholder."""
-        matches = F.regexp_extract_all(text, F.lit(self.pattern), 1)
-        return F.coalesce(F.get(matches, 0), F.lit(self.placeholder))
+        return F.coalesce(F.get(self.find_all(text), 0), F.lit(self.placeholder))
+
+    def find_all(self, text: Column) -> Column:
+        """Every match in ``text``, as an array."""
+        return F.regexp_extract_all(text, F.lit(self.pattern), 1)
 
     def find_in_line(self, front: Column, line: Column) -> Column:
         """The same value as ``find(line)``, found sooner by trying the ``front`` of the line first.
@@ -74,7 +77,7 @@ CONFIRMATION = {
     "booking_chain_code": Field(r"RCI\+([0-9A-Z]{2,3}):[0-9A-Z]{8,}:", "NoCCFound"),
     "confirmation_number": Field(r"RCI\+[0-9A-Z]{2,3}:([0-9A-Z]{8,}):", "NoConfirmationNumberFound"),
 }
-NIGHT_PRICE = Field(r'<Night Amount="([0-9]{1,9}(?:\.[0-9]{1,3})?)"', None)
+NIGHT_PRICE = Field(r'<Night Amount="([0-9]+(?:\.[0-9]+)?)"', None)
 DECLARED_LENGTH = Field(r"Len=([0-9]*)", "0")
 SERVICE = {
     "service_name": Field(r"<name>([A-Za-z0-9_]*)</name></Service>", "noServiceNameFound"),

@@ -60,7 +60,8 @@ def _room(piece: Column) -> Column:
 
 
 def _open_price(piece: Column) -> Column:
-    return F.when(piece.contains(markers.FOR_SALE), fields.NIGHT_PRICE.find(piece).cast("double"))
+    nights = fields.NIGHT_PRICE.find_all(piece).cast("array<double>")
+    return F.when(piece.contains(markers.FOR_SALE), F.array_min(nights))
 
 
 def _rooms_marked(marker: str) -> _Recipe:
