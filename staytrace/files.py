@@ -6,6 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -51,7 +52,10 @@ class Location:
     def matching_files(self) -> dict[Location, int]:
         """The files that match this path as a glob, with their sizes in bytes."""
         system, path = self._open()
-        entries = system.globStatus(path) or []
+        try:
+            entries = system.globStatus(path) or []
+        except IllegalArgumentException as error:
+            raise ValueError(f"cannot list {self.path}; Hadoop allows no colon in a file's name: {error}") from None
         return {Location(self.spark, e.getPath().toString()): e.getLen() for e in entries if e.isFile()}
 
     def make_folder(self) -> Location:

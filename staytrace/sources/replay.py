@@ -27,6 +27,11 @@ def as_dump(lines: DataFrame) -> str:
     return dump.literal
 
 
+def as_numbered_dump(blobs: DataFrame) -> str:
+    """Like :func:`as_dump`, with each line's ``blob_id`` and a tab before it."""
+    return as_dump(blobs.select(F.concat_ws("\t", "blob_id", F.coalesce("line", F.lit(""))).alias("line")))
+
+
 def as_named_files(lines: DataFrame) -> list[Location]:
     """Restore the gzipped files under their own ``file_name`` in scratch space, in name order.
 

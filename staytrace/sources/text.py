@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from staytrace.files import Location
 from staytrace.functions.json_text import repair_quotes
 from staytrace.functions.times import from_seconds
+from staytrace.scale.joins import stack
 
 NULL_WORD = "null"
-# The range of a task's fair share of gzipped input.
+# No gzip file of up to twice this size is worth spreading.
 SMALLEST_SHARE = 256 * 2**10
-LARGEST_SHARE = 128 * 2**20
+FILES_PER_SCAN = 100_000
+# Spark numbers the rows of a task with this many bits.
+_ROW_BITS = 33
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -24,18 +27,33 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.schema("line string").text(paths)
 
 
-def find_files(spark: SparkSession, pattern: str) -> dict[Location, int]:
+def _is_hidden(file: Location) -> bool:
+    return file.name.startswith(("_", ".")) or file.name.endswith("._COPYING_")
+
+
+def find_files(spark: SparkSession, pattern: str, skip_hidden: bool = False) -> dict[Location, int]:
     """The files that match a glob, with their sizes.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are files still being written.
+    Spark's readers silently ignore names that start with ``_`` or ``.``. Such files are therefore refused by
+    name, unless ``skip_hidden`` says that they are meant to be left out.
     """
     files = Location(spark, pattern).matching_files()
-    return {file: size for file, size in files.items() if not file.name.startswith(("_", "."))}
+    if not skip_hidden and (hidden := sorted(file.path for file in files if _is_hidden(file))):
+        raise ValueError(f"Spark cannot read these hidden files; rename them or ask to skip them: {', '.join(hidden)}")
+    return {file: size for file, size in files.items() if not _is_hidden(file)}
 
 
-def log_files(spark: SparkSession, prefix: str) -> dict[Location, int]:
+def log_files(spark: SparkSession, prefix: str, skip_hidden: bool = False) -> dict[Location, int]:
     """The files that match ``prefix + "*.gz"``, with their sizes. A folder's prefix ends in ``/``."""
-    return find_files(spark, f"{prefix}*.gz")
+    return find_files(spark, f"{prefix}*.gz", skip_hidden)
+
+
+def dump_files(spark: SparkSession, path: str) -> dict[Location, int]:
+    """The files of the dump, with their sizes. ``path`` is a file, a folder, or a glob of either."""
+    files = find_files(spark, path, skip_hidden=True) | find_files(spark, f"{path.rstrip('/')}/*", skip_hidden=True)
+    if not files:
+        raise FileNotFoundError(f"no readable file at {path}")
+    return files
 
 
 def file_names(spark: SparkSession, files: Iterable[Location]) -> DataFrame:
@@ -60,38 +78,70 @@ def percent_decoded(name: Column) -> Column:
 def read_files(spark: SparkSession, files: Mapping[Location, int], first_id: int = 0) -> DataFrame:
     """Every ``line`` of the given text files, with its ``file_name`` and the file's time as ``delivered_at``.
 
-    ``line_id`` is unique, at least ``first_id``, and rises within a gzip file. Times are in UTC.
-
-    Gzip cannot be split, so one task must unpack each file. The lines of a file far above a task's
-    fair share are dealt out to many tasks right away, which leaves only the unpacking to that one.
+    ``line_id`` is unique, at least ``first_id``, and ordered by file name and then by place in the file, whatever
+    the sizes of the files and of the cluster. It has gaps. Times are in UTC.
     """
+    # Each stretch of a file at which Spark might start a task owns a range of ids.
+    sql_settings = spark._jsparkSession.sessionState().conf()
+    stretch = max(min(sql_settings.filesMaxPartitionBytes(), sql_settings.filesOpenCostInBytes()), 1)
+    in_order = sorted(files, key=lambda file: (file.name, file.path))
+    stretches = (1 if file.name.endswith(".gz") else files[file] // stretch + 1 for file in in_order)
+    first_range = dict(zip(in_order, accumulate(stretches, initial=-(-first_id >> _ROW_BITS))))
+    id_range = F.col("first_range") + F.expr(f"file_block_start div {stretch}")
+    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("row")
+
+    def bare(path: Column | str) -> Column:
+        return F.regexp_replace(path, r"^\w+:/+", "").alias("path")
 
     def read(chosen: list[Location]) -> DataFrame:
-        return read_lines(spark, [file.literal for file in chosen]).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
-            from_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("delivered_at"),
+        columns = [pa.array([file.path for file in chosen], "string"), pa.array(map(first_range.get, chosen), "int64")]
+        ranges = spark.createDataFrame(pa.table(columns, ["path", "first_range"])).withColumn("path", bare("path"))
+        lines = read_lines(spark, [file.literal for file in chosen]).select("line", "_metadata.*", row)
+        placed = lines.withColumn("path", bare(percent_decoded(F.col("file_path"))))
+        return placed.join(F.broadcast(ranges), "path", "left").select(
+            F.coalesce(id_range * (1 << _ROW_BITS) + F.col("row"), F.raise_error("unlisted file")).alias("line_id"),
+            percent_decoded(F.col("file_name")).alias("file_name"),
+            from_seconds(F.unix_seconds("file_modification_time")).alias("delivered_at"),
             "line",
         )
 
+    return _scan(spark, files, read)
+
+
+def scan_files(spark: SparkSession, files: Mapping[Location, int]) -> DataFrame:
+    """Every ``line`` of the given text files."""
+    return _scan(spark, files, lambda chosen: read_lines(spark, [file.literal for file in chosen]))
+
+
+def _scan(spark: SparkSession, files: Mapping[Location, int], read: Callable[[list[Location]], DataFrame]) -> DataFrame:
+    """All rows that ``read`` gives for the files, of which it gets at most ``FILES_PER_SCAN`` at a time.
+
+    Gzip cannot be split, so one task must unpack each file. If a file is over twice a core's share of the whole
+    input, its lines are dealt out to all cores right away, which leaves only the unpacking to that one task.
+    """
+
+    def read_all(chosen: list[Location]) -> DataFrame:
+        starts = range(0, max(len(chosen), 1), FILES_PER_SCAN)
+        return stack(*(read(chosen[start : start + FILES_PER_SCAN]) for start in starts))
+
     cores = spark.sparkContext.defaultParallelism
-    share = min(max(sum(files.values()) / cores, SMALLEST_SHARE), LARGEST_SHARE)
-    oversized = {file: size for file, size in files.items() if size > 2 * share and file.name.endswith(".gz")}
-    # The two scans count their lines separately, so one takes the even ids and the other the odd ones.
-    even_id = first_id + 2 * F.col("line_id")
-    lines = read([file for file in files if file not in oversized]).withColumn("line_id", even_id)
-    if not oversized:
-        return lines
-    tasks = max(cores, math.ceil(sum(oversized.values()) / share))
-    return lines.union(read(list(oversized)).withColumn("line_id", even_id + 1).repartition(tasks))
-
-
-def scan_logs(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every ``line`` of every file that matches ``prefix + "*.gz"``. Fails if there is no such file."""
-    files = log_files(spark, prefix)
+    share = max(sum(files.values()) / cores, SMALLEST_SHARE)
+    stragglers = {file: size for file, size in files.items() if size > 2 * share and file.name.endswith(".gz")}
+    lines = read_all([file for file in files if file not in stragglers])
+    return lines.union(read_all(list(stragglers)).repartition(cores)) if stragglers else lines
+
+
+def required_log_files(spark: SparkSession, prefix: str, skip_hidden: bool = False) -> dict[Location, int]:
+    """Like :func:`log_files`, but fails if there is none."""
+    files = log_files(spark, prefix, skip_hidden)
     if not files:
         raise FileNotFoundError(f"no file matches {prefix}*.gz")
-    return read_files(spark, files).select("line")
+    return files
+
+
+def scan_logs(spark: SparkSession, prefix: str, skip_hidden: bool = False) -> DataFrame:
+    """Every ``line`` of every file that matches ``prefix + "*.gz"``. Fails if there is no such file."""
+    return scan_files(spark, required_log_files(spark, prefix, skip_hidden))
 
 
 def scan_blobs(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +149,12 @@ def scan_blobs(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumn("json", repair_quotes(F.col("line")))
 
 
+def scan_numbered_blobs(spark: SparkSession, path: str) -> DataFrame:
+    """``blob_id`` and ``line`` of a dump in which each line starts with its id and a tab."""
+    halves = F.split("line", "\t", 2)
+    return read_lines(spark, path).select(halves[0].cast("bigint").alias("blob_id"), halves[1].alias("line"))
+
+
 def write_delimited(rows: DataFrame, path: str, single_file: bool = True) -> None:
     """Write comma-joined lines without header, quoting or trimming; fail if ``path`` exists.
 
