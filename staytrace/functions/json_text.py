@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def repair_quotes(line: Column) -> Column:
@@ -42,3 +43,37 @@ def value_at(text: Column, path: Sequence[str]) -> Column:
     for key in path:
         text = F.from_json(text, schema_of_paths([[key]]), STRICT)[key]
     return text
+
+
+def may_be_respelt(*values: Column) -> Column:
+    """Whether a value may be Spark's own spelling of a fraction, an object or an array, such as 1.5 for 1.50."""
+    return F.concat_ws("\n", *values).rlike(r'(?m)^(?:[\[{]|-?[0-9]+\.[0-9]|"?-?Infinity)')
+
+
+def tokens_of(text: Column) -> Column:
+    """Valid JSON cut into strings, numbers, runs of white space and single characters."""
+    return F.regexp_extract_all(text, F.lit(rf"{STRING}|[0-9-][0-9.eE+-]*+|\s++|."), 0)
+
+
+def with_places(tokens: Column) -> Column:
+    """The JSON with each fraction replaced by its token's number, and such numbers put inside all brackets."""
+
+    def marked(token: Column, index: Column) -> Column:
+        place = (index + 1).cast("string")
+        return (
+            F.when(token == "{", F.concat(F.lit('{"":'), place, F.lit(",")))
+            .when(token == "}", F.concat(F.lit(',"":'), place, F.lit("}")))
+            .when(token == "[", F.concat(F.lit("["), place, F.lit(",")))
+            .when(token == "]", F.concat(F.lit(","), place, F.lit("]")))
+            .when(token.rlike(r"\A-?[0-9]++."), place)
+            .when(~token.rlike(r"\A\s"), token)
+        )
+
+    return F.replace(F.array_join(F.transform(tokens, marked), ""), F.lit(",,"), F.lit(","))
+
+
+def as_written(value: Column, places: Column, tokens: Column) -> Column:
+    """The source text of a ``value``, given what the same path holds in the JSON :func:`with_places`."""
+    first, last = (F.regexp_extract(places, end, 1).cast("int") for end in ("([0-9]+)", r"([0-9]++)[\]}]?\z"))
+    is_plain = F.replace(value, F.lit(",")) == F.replace(places, F.lit(","))
+    return F.when(is_plain, value).otherwise(F.array_join(F.slice(tokens, first, last - first + 1), ""))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import getitem
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from staytrace.functions import json_text
-from staytrace.functions.fields import filled
-from staytrace.scale.joins import lookup
+from staytrace.functions.fields import PLACEHOLDERS, filled
+from staytrace.scale.joins import salted_lookup
 from staytrace.scale.projection import compute_once
 
 # Where each flat column lies in a blob. Pass other paths for a dump with other key names.
@@ -35,25 +36,67 @@ SELL = "sell   "
 MODIFY = "modify "
 CANCEL = "cancel "
 
+# A session setting such as "office_id=image.originator.agency,rate_code=rate". It reaches every job.
+PATHS_SETTING = "spark.staytrace.blobPaths"
+
 _MISFIT = "_misfit"
 
+Paths = Mapping[str, str] | None
 
-def parse_blobs(lines: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:
-    """Add ``parsed``, whether the repaired line is one JSON object, and that object as ``record``.
 
-    The schema is made from ``paths``, so no pass over the data is spent on inferring it. Where a blob
-    has a plain value in place of an object, ``record`` also carries the blob's text in ``_misfit``.
-    """
-    repaired = lines if "json" in lines.columns else lines.withColumn("json", json_text.repair_quotes(F.col("line")))
-    schema = json_text.schema_of_paths(path.split(".") for path in paths.values()).add(_MISFIT, "string")
-    record = F.from_json("json", schema, {**json_text.STRICT, "columnNameOfCorruptRecord": _MISFIT})
-    checked = compute_once(repaired, {"parsed": json_text.is_one_object(F.col("json"))})
-    return compute_once(checked, {"record": F.when(F.col("parsed"), record)}).drop("json")
+def blob_paths(spark: SparkSession, paths: Paths = None) -> dict[str, str]:
+    """The usual paths, overridden by those of the session's setting, and then by ``paths``."""
+    entries = (entry.partition("=") for entry in spark.conf.get(PATHS_SETTING, "").split(",") if entry)
+    configured = {column: path for column, _, path in entries}
+    if not (configured.keys() <= BLOB_PATHS.keys() and all(configured.values())):
+        raise ValueError(f"blob paths are COLUMN=JSON.PATH, with columns out of {', '.join(BLOB_PATHS)}")
+    return {**BLOB_PATHS, **configured, **(paths or {})}
+
 
+def parse_blobs(lines: DataFrame, paths: Paths = None) -> DataFrame:
+    """Add ``parsed``, whether the repaired line is one JSON object, and that object as ``record``.
 
-def flatten_blobs(blobs: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:
+    The schema is made from ``paths``, so no pass over the data is spent on inferring it. A value that is not a
+    string keeps its JSON text as written. Where a blob has a plain value in place of an object, ``record`` also
+    carries the blob's text in ``_misfit``.
+    """
+    blobs = lines if "json" in lines.columns else lines.withColumn("json", json_text.repair_quotes(F.col("line")))
+    for name, column in _parsing_steps(tuple(blob_paths(lines.sparkSession, paths).values())).items():
+        blobs = compute_once(blobs, {name: column})
+    return blobs.drop("json", "_respelt", "_tokens")
+
+
+@cache
+def _parsing_steps(paths: tuple[str, ...]) -> dict[str, Column]:
+    """Only the rare blobs with a value that Spark may have respelt are cut into tokens and parsed again."""
+    schema = json_text.schema_of_paths(path.split(".") for path in paths).add(_MISFIT, "string")
+    options = {**json_text.STRICT, "columnNameOfCorruptRecord": _MISFIT}
+    respelt, tokens = F.col("_respelt"), F.col("_tokens")
+
+    def as_written(kind: DataType, value: Column, places: Column) -> Column:
+        if not isinstance(kind, StructType):
+            return json_text.as_written(value, places, tokens)
+        inner = {name: as_written(kind[name].dataType, value[name], places[name]) for name in kind.names}
+        if _MISFIT in inner:
+            inner[_MISFIT] = value[_MISFIT]
+        return F.when(value.isNotNull(), F.struct(*(column.alias(name) for name, column in inner.items())))
+
+    leaves = [reduce(getitem, path.split("."), respelt) for path in paths]
+    places = F.from_json(json_text.with_places(tokens), schema, options)
+    # Inside a lambda this large and seldom used expression is interpreted, so no query has to compile it.
+    repaired = F.transform(F.array(places), lambda found: as_written(schema, respelt, found))[0]
+    return {
+        "parsed": json_text.is_one_object(F.col("json")),
+        "_respelt": F.when(F.col("parsed"), F.from_json("json", schema, options)),
+        "_tokens": F.when(json_text.may_be_respelt(*leaves), json_text.tokens_of(F.col("json"))),
+        "record": F.when(tokens.isNull(), respelt).otherwise(repaired),
+    }
+
+
+def flatten_blobs(blobs: DataFrame, paths: Paths = None) -> DataFrame:
     """Replace ``record`` by one string column per path; null where the blob lacks the path."""
-    return blobs.withColumns({name: _leaf(path.split(".")) for name, path in paths.items()}).drop("record")
+    leaves = {name: _leaf(path.split(".")) for name, path in blob_paths(blobs.sparkSession, paths).items()}
+    return blobs.withColumns(leaves).drop("record")
 
 
 def _leaf(path: list[str]) -> Column:
@@ -63,7 +106,7 @@ def _leaf(path: list[str]) -> Column:
     return F.when(is_current, reduce(getitem, path, record))
 
 
-def transactions(lines: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:
+def transactions(lines: DataFrame, paths: Paths = None) -> DataFrame:
     """The dump's lines with ``parsed`` and the flat columns added."""
     return flatten_blobs(parse_blobs(lines, paths), paths)
 
@@ -73,7 +116,7 @@ def sold_blobs(flat_blobs: DataFrame) -> DataFrame:
     return flat_blobs.where(F.col("transaction_type") == SELL)
 
 
-def sells(lines: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:
+def sells(lines: DataFrame, paths: Paths = None) -> DataFrame:
     """The dump's sells, each with the ``property_id`` that its chain, city and property code spell."""
     spelled = F.concat("chain_code", "property_city", "property_code")
     return sold_blobs(transactions(lines, paths)).withColumn("property_id", spelled)
@@ -85,5 +128,10 @@ def sales(lines: DataFrame) -> DataFrame:
 
 
 def match_bookings(flat_blobs: DataFrame, booking_events: DataFrame) -> DataFrame:
-    """Pair each blob with every booking event of its confirmation number, whatever the chain."""
-    return lookup(flat_blobs, booking_events, ["confirmation_number"])
+    """Pair each blob with every booking event of its confirmation number, whatever the chain.
+
+    Failed bookings all share one placeholder for their number, so that key is salted.
+    """
+    is_missing = F.col("confirmation_number").isin(*PLACEHOLDERS["confirmation_number"])
+    pairs = salted_lookup(booking_events, flat_blobs, ["confirmation_number"], is_missing, "inner")
+    return pairs.select(*flat_blobs.columns, *booking_events.drop("confirmation_number").columns)

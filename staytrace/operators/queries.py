@@ -8,6 +8,8 @@ from staytrace.operators import blobs, correlate, extract, messages, reports
 from staytrace.operators.extract import KEY, select_fields
 from staytrace.plans import exports
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
+from staytrace.sources.replay import as_numbered_dump
+from staytrace.sources.text import scan_numbered_blobs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +151,9 @@ def parse_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each blob as nine flat columns, with its id and whether it parsed."""
-    return blobs.transactions(_blob_lines(spark, data_dir)).select("blob_id", "parsed", *blobs.FLAT_COLUMNS)
+    """Each blob as nine flat columns, with its id and whether it parsed, as read from text files."""
+    dump = scan_numbered_blobs(spark, as_numbered_dump(_blob_lines(spark, data_dir)))
+    return blobs.transactions(dump).select("blob_id", "parsed", *blobs.FLAT_COLUMNS)
 
 
 def flatten_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
