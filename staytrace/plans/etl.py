@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
-from staytrace.operators.blobs import BLOB_PATHS
+from staytrace.operators import blobs
 from staytrace.plans import exports
 from staytrace.runtime import cached, side_by_side
 from staytrace.scale.joins import stack
-from staytrace.sources.text import read_lines, scan_blobs, scan_logs, write_delimited
+from staytrace.sources.text import dump_files, read_lines, required_log_files, scan_files, write_delimited
 
 # The output folders, under the names that their readers expect.
 SINGLE_REQUESTS = "singleAvailRQ"
@@ -29,6 +30,9 @@ FOLDERS = (SINGLE_REQUESTS, MULTI_REQUESTS, ROOM_OFFERS, HOTEL_OFFERS, RESERVATI
 FINISHED_MARKER = "_FINISHED"
 UNFINISHED_FOLDER = "_unfinished"
 
+# These exports read both requests and responses, so even alone they keep the parsed fields for a second look.
+_OWN_FIELDS = {ROOM_OFFERS: exports.room_offer_fields, HOTEL_OFFERS: exports.hotel_offer_fields}
+
 
 def run_etl(
     spark: SparkSession,
@@ -39,7 +43,9 @@ def run_etl(
     folders: Sequence[str] = FOLDERS,
     single_file: bool = True,
     resume: bool = False,
-    blob_paths: Mapping[str, str] = BLOB_PATHS,
+    skip_hidden: bool = False,
+    blob_paths: blobs.Paths = None,
+    sink: Callable[[DataFrame, str, bool], None] = write_delimited,
 ) -> list[str]:
     """Write the export ``folders`` under ``output_dir`` and return the names of those written.
 
@@ -49,51 +55,66 @@ def run_etl(
 
     If one of the folders exists, the job fails before it writes anything. With ``resume`` it instead
     leaves finished folders untouched, moves half-written ones to ``_unfinished`` and writes the rest.
+    It refuses to resume if input files were added, removed or resized since, as the folders would not fit together.
     """
     if unknown := set(folders) - set(FOLDERS):
         raise ValueError(f"unknown export folders: {sorted(unknown)}")
     if RESERVATIONS in folders and dump_path is None:
         raise ValueError(f"{RESERVATIONS} needs the path of the reservation dump")
     output = Location(spark, output_dir)
-    inputs = {"log_prefix": log_prefix, "dump_path": dump_path}
+    log_files = required_log_files(spark, log_prefix, skip_hidden)
+    blob_files = dump_files(spark, dump_path) if dump_path else {}
+    inputs = {
+        "logs": _describe(log_prefix, log_files),
+        "dump": _describe(dump_path, blob_files),
+        "blob paths": blobs.blob_paths(spark, blob_paths),
+    }
     pending = [name for name in folders if not _can_keep(output / name, inputs, resume)]
     if not pending:
         return []
 
-    logs = scan_logs(spark, log_prefix)
-    dump = scan_blobs(spark, dump_path) if RESERVATIONS in pending else None
+    logs = scan_files(spark, log_files)
     tables: dict[str, Callable[[DataFrame], DataFrame]] = {
         SINGLE_REQUESTS: exports.single_requests,
         MULTI_REQUESTS: exports.multi_requests,
         ROOM_OFFERS: exports.room_offers,
         HOTEL_OFFERS: exports.hotel_offers,
-        RESERVATIONS: lambda messages: exports.reservations(messages, dump, blob_paths),
+        RESERVATIONS: lambda messages: exports.reservations(messages, scan_files(spark, blob_files), blob_paths),
     }
 
     def write(name: str, source: DataFrame) -> None:
         folder = output / name
         if resume and folder.exists():
             folder.move_to((output / UNFINISHED_FOLDER).make_folder() / f"{name}-{uuid.uuid4().hex}")
-        write_delimited(tables[name](source), folder.path, single_file)
+        sink(tables[name](source), folder.path, single_file)
         (folder / FINISHED_MARKER).write_text(json.dumps(inputs))
 
     first, *others = pending
-    with cached(exports.export_fields(logs)) if others else nullcontext(logs) as messages:
+    parse = exports.export_fields if others else _OWN_FIELDS.get(first)
+    with cached(parse(logs)) if parse else nullcontext(logs) as messages:
         # The first folder fills the cache that the others then share.
         write(first, messages)
         side_by_side(spark, [partial(write, name, messages) for name in others])
     return pending
 
 
-def _can_keep(folder: Location, inputs: Mapping[str, str | None], resume: bool) -> bool:
+def _describe(path: str | None, files: Mapping[Location, int]) -> str:
+    """A short text that changes with the name or size of any file."""
+    listing = json.dumps(sorted((file.path, size) for file, size in files.items()))
+    return f"{path}: {len(files)} files, {sum(files.values())} bytes, {hashlib.sha256(listing.encode()).hexdigest()}"
+
+
+def _can_keep(folder: Location, inputs: Mapping[str, object], resume: bool) -> bool:
     """Whether an earlier run of the same job finished this folder. Raises if the folder is in the way."""
     if not resume and folder.exists():
         raise FileExistsError(f"{folder.path} exists; choose another output folder or resume the run")
     marker = folder / FINISHED_MARKER
     if not marker.exists():
         return False
-    if (earlier := json.loads(marker.read_text())) != inputs:
-        raise ValueError(f"{folder.path} was written from other inputs: {earlier}")
+    earlier = json.loads(marker.read_text())
+    changes = [f"{name} {earlier.get(name)}, now {now}" for name, now in inputs.items() if earlier.get(name) != now]
+    if changes:
+        raise ValueError(f"{folder.path} was written from other inputs: {'; '.join(changes)}")
     return True
 
 
@@ -125,3 +146,21 @@ def run_summary(spark: SparkSession, output_dir: str) -> DataFrame:
             F.coalesce(F.sum(F.col("copies") * F.length("line")), F.lit(0)).alias("characters"),
         )
     )
+
+
+def run_differences(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """The lines of each ``folder`` that two finished runs hold a different number of times.
+
+    ``old_count`` and ``new_count`` are those numbers, and ``change`` is added, removed or recounted. Lines are
+    compared exactly, in any order and spread over any files, so equal runs give no rows.
+    """
+    old = written_lines(spark, old_dir).withColumn("is_new", F.lit(False))
+    new = written_lines(spark, new_dir).withColumn("is_new", F.lit(True))
+    change = F.when(F.col("old_count") == 0, "added").when(F.col("new_count") == 0, "removed").otherwise("recounted")
+    return (
+        stack(old, new)
+        .groupBy("folder", "line")
+        .agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
+        .where(F.col("old_count") != F.col("new_count"))
+        .withColumn("change", change)
+    )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.fields import CONFIRMATION, PROPERTY, ROOM, SAP, STAY
 from staytrace.operators import messages
-from staytrace.operators.blobs import BLOB_PATHS, match_bookings, sells
+from staytrace.operators.blobs import Paths, match_bookings, sells
 from staytrace.operators.correlate import multi_responses, single_responses
-from staytrace.operators.extract import KEY, select_fields, with_fields, with_fields_where
+from staytrace.operators.extract import KEY, flag, select_fields, with_fields, with_fields_where
 
 SINGLE_KIND = "isSingleRQ"
 MULTI_KIND = "isNotSingleRQ"
@@ -37,10 +37,29 @@ _FIELDS_OF_KIND = {
 
 def export_fields(logs: DataFrame) -> DataFrame:
     """The messages reduced to what the exports read. Keep this to derive them all from one scan."""
-    parsed = with_fields(messages.select_messages(logs), *_COMMON_FIELDS)
-    for kind, names in _FIELDS_OF_KIND.items():
+    return _reduced(messages.select_messages(logs), _FIELDS_OF_KIND)
+
+
+def room_offer_fields(logs: DataFrame) -> DataFrame:
+    """Like :func:`export_fields`, with only the messages and fields that the room offers read."""
+    return _offer_fields(logs, "is_sellable", *PROPERTY, "rooms")
+
+
+def hotel_offer_fields(logs: DataFrame) -> DataFrame:
+    """Like :func:`export_fields`, with only the messages and fields that the hotel offers read."""
+    return _offer_fields(logs, "is_complete", "hotels")
+
+
+def _offer_fields(logs: DataFrame, has_offers: str, *names: str) -> DataFrame:
+    wanted = messages.select_messages(logs).where(flag(logs, has_offers) | flag(logs, "is_single"))
+    return _reduced(wanted, {"is_request": ["is_single"], "is_response": [has_offers, *STAY, *names]})
+
+
+def _reduced(lines: DataFrame, fields_of_kind: Mapping[str, Sequence[str]]) -> DataFrame:
+    parsed = with_fields(lines, *_COMMON_FIELDS)
+    for kind, names in fields_of_kind.items():
         parsed = with_fields_where(parsed, F.col(kind), *names)
-    return parsed.select(*_COMMON_FIELDS, *(name for names in _FIELDS_OF_KIND.values() for name in names))
+    return parsed.select(*_COMMON_FIELDS, *(name for names in fields_of_kind.values() for name in names))
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -106,7 +125,7 @@ def booking_events(logs: DataFrame) -> DataFrame:
     return distinct_rows(select_fields(messages.booking_lines(logs), *BOOKING_EVENT_COLUMNS))
 
 
-def reservations(logs: DataFrame, blobs: DataFrame, paths: Mapping[str, str] = BLOB_PATHS) -> DataFrame:
+def reservations(logs: DataFrame, blobs: DataFrame, paths: Paths = None) -> DataFrame:
     """One row per sell and booking event with the same confirmation number.
 
     The chain comes from the log and the office from the dump. A repeated blob repeats its rows.

@@ -9,6 +9,7 @@ from staytrace import cli
 from staytrace.plans import etl, exports
 from staytrace.sources import text
 from tests import builders
+from tests.compare import tuples
 
 TIME = "2016/07/26 14:46:01.552"
 ENVELOPE = builders.head().partition("] ")[2]
@@ -146,6 +147,31 @@ def test_resume_finishes_a_run_that_crashed(spark, arguments, monkeypatch):
         etl.run_etl(spark, arguments[0] + "1", *arguments[1:], resume=True)
 
 
+@pytest.mark.parametrize("changed", ["logs/fe-1.gz", "logs/fe-new.gz", "dump.txt"])
+def test_resume_refuses_inputs_that_changed_after_the_stop(spark, arguments, tmp_path, changed):
+    etl.run_etl(spark, *arguments, folders=[etl.SINGLE_REQUESTS])
+    builders.write_gzip(tmp_path / changed, LOG)
+    with pytest.raises(ValueError, match="other inputs"):
+        etl.run_etl(spark, *arguments, resume=True)
+    assert etl.finished_folders(spark, arguments[1]) == [etl.SINGLE_REQUESTS]
+
+
+def test_differences_between_two_runs(spark, tmp_path):
+    for run, parts in {"old": ["a\nb\nb\n", "gone\nsame\n"], "new": ["same\nb\nA\n", "a\n"]}.items():
+        for name in etl.FOLDERS:
+            (tmp_path / run / name).mkdir(parents=True)
+            (tmp_path / run / name / etl.FINISHED_MARKER).touch()
+        for number, part in enumerate(parts):
+            (tmp_path / run / etl.ROOM_OFFERS / f"part-{number}.txt").write_text(part)
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    assert tuples(etl.run_differences(spark, old, new)) == [
+        (etl.ROOM_OFFERS, "A", 0, 1, "added"),
+        (etl.ROOM_OFFERS, "b", 2, 1, "recounted"),
+        (etl.ROOM_OFFERS, "gone", 1, 0, "removed"),
+    ]
+    assert etl.run_differences(spark, new, new).isEmpty()
+
+
 def test_command_line_reads_a_dump_with_other_key_names(spark, arguments, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     Path(arguments[2]).write_text("\n".join(DUMP).replace("office_id", "agency"))
@@ -156,10 +182,35 @@ def test_command_line_reads_a_dump_with_other_key_names(spark, arguments, monkey
 
 
 def test_an_oversized_gzip_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text, "LARGEST_SHARE", 1000)
+    monkeypatch.setattr(text, "SMALLEST_SHARE", 1000)
     builders.write_gzip(tmp_path / "huge.gz", map(str, range(5000)))
     builders.write_gzip(tmp_path / "tiny.gz", ["", "x"])
     lines = text.read_files(spark, text.log_files(spark, f"{tmp_path}/"))
     per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 5002 and max(per_task) < 1500
     assert lines.select("line_id").distinct().count() == 5002
+
+
+@pytest.mark.parametrize("smallest_share", [100, 10**9])
+def test_line_ids_follow_names_and_places_at_any_size(spark, tmp_path, monkeypatch, settings, smallest_share):
+    monkeypatch.setattr(text, "SMALLEST_SHARE", smallest_share)
+    monkeypatch.setattr(text, "FILES_PER_SCAN", 2)
+    settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    builders.write_gzip(tmp_path / "a.gz", map(str, range(5)))
+    builders.write_gzip(tmp_path / "b é+%41.gz", map(str, range(5, 9000)))
+    (tmp_path / "c.txt").write_text("\n".join(map(str, range(9000, 11_000))))
+    builders.write_gzip(tmp_path / "d.gz", map(str, range(11_000, 11_050)))
+    lines = sorted(text.read_files(spark, text.find_files(spark, f"{tmp_path}/*"), first_id=77).collect())
+    assert [int(row.line) for row in lines] == list(range(11_050))
+    assert lines[0].line_id >= 77 and len({row.line_id for row in lines}) == len(lines)
+
+
+def test_files_that_spark_would_ignore_are_refused_by_name(spark, tmp_path):
+    for name in ("a.gz", "_b.gz", ".c.gz"):
+        builders.write_gzip(tmp_path / name, [name])
+    with pytest.raises(ValueError, match=r"/\.c\.gz, .*/_b\.gz"):
+        text.scan_logs(spark, f"{tmp_path}/")
+    assert tuples(text.scan_logs(spark, f"{tmp_path}/", skip_hidden=True)) == [("a.gz",)]
+    builders.write_gzip(tmp_path / "12:00.gz", [])
+    with pytest.raises(ValueError, match="colon"):
+        text.scan_logs(spark, f"{tmp_path}/")
