@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staytrace.files import Location
 from staytrace.functions.markers import is_message
 from staytrace.functions.times import day_label
 from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import STORED_FIELDS
-from staytrace.runtime import cached
 from staytrace.sources.tables import StoredTable, write_by_day
 from staytrace.sources.text import file_names, log_files, new_files, read_files
 
@@ -20,6 +21,8 @@ LEDGER_SCHEMA = (
     "file_name string, lines bigint, messages bigint, requests bigint, responses bigint, booking_lines bigint, "
     "first_time timestamp_ntz, last_time timestamp_ntz, last_line_id bigint, load_id string"
 )
+# The partition of the lines that are no messages. They are kept without their text, for the ledger to count.
+OTHER_TRAFFIC = "none"
 
 
 class MessageStore:
@@ -35,18 +38,18 @@ class MessageStore:
         self._messages = Location(spark, path) / "messages"
         self._ledger = StoredTable(Location(spark, path) / "ledger", LEDGER_SCHEMA)
 
-    def load(self, log_prefix: str) -> int:
+    def load(self, log_prefix: str, skip_hidden: bool = False) -> int:
         """Load the files matching ``log_prefix + "*.gz"`` whose names are new. Returns their number."""
         ledger = self._ledger.read()
-        files = new_files(log_files(self.spark, log_prefix), ledger)
+        files = new_files(log_files(self.spark, log_prefix, skip_hidden), ledger)
         if not files:
             return 0
         load_id = f"load-{uuid.uuid4().hex}"
         (first_id,) = ledger.agg(F.coalesce(F.max("last_line_id") + 1, F.lit(0))).first()
-        with cached(_parse(read_files(self.spark, files, first_id))) as lines:
-            write_by_day(lines.where("is_message").drop("is_message"), self._folder(load_id).path, "message_day")
-            entries = file_names(self.spark, files).join(_file_totals(lines), "file_name", "left").fillna(0)
-            self._ledger.write(self._ledger.next_batch_id(), entries.withColumn("load_id", F.lit(load_id)))
+        write_by_day(_parse(read_files(self.spark, files, first_id)), self._folder(load_id).path, "message_day")
+        totals = _file_totals(self._lines([load_id]))
+        entries = file_names(self.spark, files).join(totals, "file_name", "left").fillna(0)
+        self._ledger.write(self._ledger.next_batch_id(), entries.withColumn("load_id", F.lit(load_id)))
         return len(files)
 
     def ledger(self) -> DataFrame:
@@ -55,12 +58,18 @@ class MessageStore:
 
     def messages(self) -> DataFrame:
         """The messages of all loaded files, with their text, every field and the partition ``message_day``."""
-        loads = self._ledger.read().select("load_id").distinct().collect()
-        schema = _parse(read_files(self.spark, {})).drop("is_message").schema
-        reader = self.spark.read.schema(schema)
+        loads = [load_id for (load_id,) in self._ledger.read().select("load_id").distinct().collect()]
+        return self._lines(loads).where(F.col("message_day") != OTHER_TRAFFIC)
+
+    def _lines(self, loads: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema)
         if loads:
             reader = reader.option("basePath", self._messages.path)
-        return reader.parquet(*(self._folder(load_id).literal for (load_id,) in loads)).select(*schema.names)
+        return reader.parquet(*(self._folder(load_id).literal for load_id in loads)).select(*self._schema.names)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return _parse(read_files(self.spark, {})).schema
 
     def _folder(self, load_id: str) -> Location:
         return self._messages / f"load_id={load_id}"
@@ -70,13 +79,14 @@ def _parse(lines: DataFrame) -> DataFrame:
     """Every line with its fields. Other traffic is only counted, so its text is dropped unsearched."""
     flagged = lines.withColumn("is_message", is_message(F.col("line")))
     blanked = flagged.withColumn("line", F.when(F.col("is_message"), F.col("line")).otherwise(""))
-    return with_fields(blanked, *STORED_FIELDS).withColumn("message_day", day_label(F.col("time").cast("date")))
+    day = F.when(F.col("is_message"), day_label(F.col("time").cast("date"))).otherwise(OTHER_TRAFFIC)
+    return with_fields(blanked, *STORED_FIELDS).withColumn("message_day", day).drop("is_message")
 
 
 def _file_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(
         F.count("*").alias("lines"),
-        F.count_if("is_message").alias("messages"),
+        F.count_if(F.col("message_day") != OTHER_TRAFFIC).alias("messages"),
         F.count_if("is_request").alias("requests"),
         F.count_if("is_response").alias("responses"),
         F.count_if("is_booking").alias("booking_lines"),

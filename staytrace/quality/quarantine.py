@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from staytrace.files import Location
 from staytrace.functions.fields import PLACEHOLDERS, filled, known
-from staytrace.operators.blobs import FLAT_COLUMNS, SELL, transactions
+from staytrace.operators.blobs import FLAT_COLUMNS, SELL, Paths, transactions
 from staytrace.operators.extract import with_fields
 from staytrace.operators.messages import KINDS, select_messages
 from staytrace.plans.exports import RESERVATION_COLUMNS, ROOM_OFFER_COLUMNS, SOLD_COLUMNS
-from staytrace.runtime import cached
+from staytrace.runtime import cached, setting
 from staytrace.sources.tables import write_by_day
 from staytrace.sources.text import read_delimited
 
+# The folders of the clean table and of the quarantine, under the path of a load. A load fails if either exists.
+Names = tuple[str, str]
+FOLDER_NAMES = ("clean", "quarantine")
+
 
 class Load(NamedTuple):
     """The two written tables of a validated load, as read back."""
@@ -27,19 +31,26 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def _write(clean: DataFrame, quarantine: DataFrame, path: str, day: str | None = None) -> Load:
-    """Write the folders ``clean`` and ``quarantine`` under ``path``; fail if they exist."""
-    spark = clean.sparkSession
-    clean_folder, quarantine_folder = Location(spark, path) / "clean", Location(spark, path) / "quarantine"
+def _new_folders(spark: SparkSession, path: str, names: Names) -> list[Location]:
+    folders = [Location(spark, path) / name for name in names]
+    if taken := [folder.path for folder in folders if folder.exists()]:
+        raise FileExistsError(f"{taken[0]} already exists")
+    return folders
+
+
+def _read_back(folders: list[Location], *tables: DataFrame) -> Load:
+    spark = tables[0].sparkSession
+    return Load(*(spark.read.schema(rows.schema).parquet(folder.literal) for folder, rows in zip(folders, tables)))
+
+
+def _write(clean: DataFrame, quarantine: DataFrame, path: str, names: Names, day: str | None = None) -> Load:
+    folders = clean_folder, quarantine_folder = _new_folders(clean.sparkSession, path, names)
     if day:
         write_by_day(clean, clean_folder.path, day)
     else:
         clean.write.parquet(clean_folder.path)
     quarantine.write.parquet(quarantine_folder.path)
-    return Load(
-        spark.read.schema(clean.schema).parquet(clean_folder.literal),
-        spark.read.schema(quarantine.schema).parquet(quarantine_folder.literal),
-    )
+    return _read_back(folders, clean, quarantine)
 
 
 def _wrong_weekday(date: str, weekday: str) -> Column:
@@ -70,14 +81,24 @@ def check_messages(logs: DataFrame) -> DataFrame:
     return messages.select(*logs.columns, reasons.alias("reasons"))
 
 
-def quarantine_messages(logs: DataFrame, path: str) -> Load:
-    """Set aside the messages that the exports would fill with placeholders or cut short."""
-    with cached(check_messages(logs)) as checked:
-        failing = F.array_size("reasons") > 0
-        return _write(checked.where(~failing).drop("reasons"), checked.where(failing), path)
+def quarantine_messages(logs: DataFrame, path: str, names: Names = FOLDER_NAMES) -> Load:
+    """Set aside the messages that the exports would fill with placeholders or cut short.
 
-
-def check_blobs(blobs: DataFrame) -> DataFrame:
+    One pass writes both tables, so the raw text is neither read twice nor held anywhere.
+    """
+    folders, checked = _new_folders(logs.sparkSession, path, names), check_messages(logs)
+    draft = Location(logs.sparkSession, path).temporary_folder("_draft")
+    verdict = (F.array_size("reasons") > 0).cast("int")
+    # With both files open at once, a task does not have to sort its lines by verdict.
+    with setting(logs.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        checked.withColumn("fails", verdict).write.partitionBy("fails").parquet((draft / "rows").path)
+    for fails, folder in enumerate(folders):
+        (draft / f"rows/fails={fails}").make_folder().move_to(folder)
+    draft.remove()
+    return _read_back(folders, checked.drop("reasons"), checked)
+
+
+def check_blobs(blobs: DataFrame, paths: Paths = None) -> DataFrame:
     """The flattened blobs, with the first check that each fails as ``reason``, else null."""
     kind = F.col("transaction_type")
     reason = (
@@ -87,18 +108,18 @@ def check_blobs(blobs: DataFrame) -> DataFrame:
         .when((F.lower(F.trim(kind)) == SELL.strip()) & (kind != SELL), "irregular_sell")
         .when(reduce(or_, (F.col(name).contains(",") for name in SOLD_COLUMNS)), "comma_in_value")
     )
-    return transactions(blobs).withColumn("reason", reason)
+    return transactions(blobs, paths).withColumn("reason", reason)
 
 
-def quarantine_blobs(blobs: DataFrame, path: str) -> Load:
+def quarantine_blobs(blobs: DataFrame, path: str, names: Names = FOLDER_NAMES, paths: Paths = None) -> Load:
     """Set aside, as raw text, the blobs that the reservation export would lose or garble."""
-    with cached(check_blobs(blobs)) as checked:
+    with cached(check_blobs(blobs, paths)) as checked:
         failing = F.col("reason").isNotNull()
         clean = checked.where(~failing).select(*blobs.drop("line", "json").columns, *FLAT_COLUMNS)
-        return _write(clean, checked.where(failing).select(*blobs.columns, "reason"), path)
+        return _write(clean, checked.where(failing).select(*blobs.columns, "reason"), path, names)
 
 
-def load_typed_room_offers(room_offers: DataFrame, path: str) -> Load:
+def load_typed_room_offers(room_offers: DataFrame, path: str, names: Names = FOLDER_NAMES) -> Load:
     """Publish room offers by ``offer_day`` with real dates, nulls for placeholders and ``lead_days``.
 
     Rows without a real time or a valid stay go to the quarantine unchanged.
@@ -111,10 +132,10 @@ def load_typed_room_offers(room_offers: DataFrame, path: str) -> Load:
     with cached(offers.withColumn("reason", reason)) as checked:
         failing = F.col("reason").isNotNull()
         clean = checked.where(~failing).select(*(value.alias(name) for name, value in typed.items()))
-        return _write(clean, checked.where(failing).select(*ROOM_OFFER_COLUMNS, "reason"), path, day="offer_day")
+        return _write(clean, checked.where(failing).select(*ROOM_OFFER_COLUMNS, "reason"), path, names, "offer_day")
 
 
 def reload_reservations(spark: SparkSession, export_folder: str, path: str) -> Load:
     """Load the reservation export into named columns, setting aside lines that a comma has shifted."""
     rows, shifted = read_delimited(spark, Location(spark, export_folder).literal, RESERVATION_COLUMNS)
-    return _write(rows, shifted.withColumn("reason", F.lit("wrong_width")), path)
+    return _write(rows, shifted.withColumn("reason", F.lit("wrong_width")), path, FOLDER_NAMES)

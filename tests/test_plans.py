@@ -11,9 +11,11 @@ from staytrace.analytics import conversion, inventory, traffic
 from staytrace.operators import messages
 from staytrace.operators.correlate import route_responses
 from staytrace.operators.extract import select_fields
-from staytrace.plans import exports
-from staytrace.quality import profile, routing
+from staytrace.plans import etl, exports
+from staytrace.plans.ingest import MessageStore
+from staytrace.quality import profile, quarantine, routing
 from staytrace.scale.ranks import top_per_group
+from staytrace.sources import text
 from staytrace.sources.archive import frontend_logs
 from tests import builders
 from tests.compare import assert_matches_definition
@@ -81,6 +83,37 @@ def test_counts_per_key_need_one_scan_and_no_join(spark, messy, job):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda spark, prefix, output: etl.run_etl(spark, prefix, output, None, folders=[etl.ROOM_OFFERS]),
+        lambda spark, prefix, output: etl.run_etl(spark, prefix, output, None, folders=[etl.HOTEL_OFFERS]),
+        lambda spark, prefix, output: quarantine.quarantine_messages(text.scan_logs(spark, prefix), output),
+        lambda spark, prefix, output: MessageStore(spark, output).load(prefix),
+    ],
+    ids=["room offers", "hotel offers", "quarantine", "ingest"],
+)
+def test_log_text_is_unpacked_once_and_never_cached(spark, tmp_path, monkeypatch, job):
+    lines = [builders.request("HLPAR001"), builders.response("HLPAR001", rooms=[builders.room()])]
+    builders.write_gzip(tmp_path / "logs/a.gz", lines)
+    lines_read, read_lines, frame_class = spark.sparkContext.accumulator(0), text.read_lines, type(spark.range(0))
+    persist = frame_class.persist
+
+    def counted(line):
+        lines_read.add(1)
+        return line
+
+    def checked_persist(rows):
+        assert "line" not in rows.columns
+        return persist(rows)
+
+    counting = F.udf(counted, "string", useArrow=False).asNondeterministic()
+    monkeypatch.setattr(text, "read_lines", lambda *files: read_lines(*files).withColumn("line", counting("line")))
+    monkeypatch.setattr(frame_class, "persist", checked_persist)
+    job(spark, f"{tmp_path}/logs/", str(tmp_path / "output"))
+    assert lines_read.value == len(lines)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
     after_shuffle, _, before_shuffle = final_plan(top_per_group(rows, ["key"], ["id"], 3)).partition("Exchange")

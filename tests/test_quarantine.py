@@ -1,7 +1,6 @@
 """Validated loads lose nothing: each row ends in exactly one of the clean table and the quarantine."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from staytrace.operators.messages import select_messages
 from staytrace.plans import exports
@@ -15,7 +14,7 @@ def test_messages(spark, messy, tmp_path):
     logs = frontend_logs(spark, messy)
     load = quarantine.quarantine_messages(logs, str(tmp_path))
     assert_same(load.clean.union(load.quarantine.drop("reasons")), select_messages(logs))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         quarantine.quarantine_messages(logs, str(tmp_path))
 
 
