@@ -1,21 +1,17 @@
-"""Pairs of sets with a high Jaccard index, found by MinHash banding and then checked exactly."""
+"""All pairs of sets with a high Jaccard index, found through their rarest items and then counted exactly."""
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, with_group_totals
+from staytrace.scale.ranks import with_rank
 
-HASHES_PER_BAND = 4
 TILE_MEMBERS = 256
-# A sketch keeps two bits of every MinHash value, packed into 64-bit words.
-BANDS_PER_WORD = 32 // HASHES_PER_BAND
-LOW_BITS = 0x5555_5555_5555_5555
+# Keeps rounding from turning away a pair that is exactly at the threshold.
+_SLACK = 1e-6
 
 
 def set_digest(column: str) -> Column:
@@ -24,12 +20,11 @@ def set_digest(column: str) -> Column:
     return F.concat_ws(":", F.count("*"), *hashes)
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.002) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """``owner_a`` < ``owner_b``, ``shared`` and ``similarity``, from distinct rows of ``owner`` and ``item``.
 
-    Every returned value is exact and at least ``threshold``. A pair right at the threshold is missed
-    with a probability of about ``miss_rate``, and closer pairs far less often. Owners of identical sets
-    are searched and checked once, through the smallest of them.
+    Every pair with at least ``threshold`` is returned, with exact values. Owners of identical sets are searched
+    and checked once, through the smallest of them.
     """
     members = materialize(members.select("owner", "item"))
     owners = members.groupBy("owner").agg(F.count("*").alias("size"), set_digest("item").alias("content"))
@@ -37,7 +32,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
     owners = materialize(owners.drop("content"))
     leaders = lookup(members, owners.where(F.col("owner") == F.col("leader")).drop("leader"), ["owner"])
 
-    close = _verified(_candidates(leaders, threshold, miss_rate), members).where(F.col("similarity") >= threshold)
+    close = _verified(_candidates(leaders, threshold), members).where(F.col("similarity") >= threshold)
     for side in "ab":
         followers = owners.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}"))
         close = lookup(close, followers, [side])
@@ -51,50 +46,31 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
     return twins.unionByName(close.select(*twins.columns)).withColumns(in_order)
 
 
-def _candidates(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """The pairs that agree on all MinHash values of some band, and whose sizes and sketches allow the threshold.
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a smaller set ``a`` and a larger ``b`` that may reach the threshold (Xiao et al., 2008).
 
-    Sets that share a popular core meet in many buckets without being similar. The sketches turn those
-    pairs away inside the task that finds them, before anything is shuffled or counted.
+    Each set lists its items from the rarest on. Similar sets share so many items that the first shared one
+    comes early in both lists, so only early items are joined. A popular core comes last and joins nothing.
     """
-    hit_rate = threshold**HASHES_PER_BAND
-    bands = math.ceil(math.log(miss_rate / 2) / math.log1p(-hit_rate)) if hit_rate < 1 else 1
-    words = math.ceil(bands / BANDS_PER_WORD)
-    hashes = words * BANDS_PER_WORD * HASHES_PER_BAND
-    # Two different MinHash values still share their two bits a quarter of the time.
-    chance = 0.75 * (1 - threshold)
-    allowed = hashes * chance + NormalDist().inv_cdf(1 - miss_rate / 2) * math.sqrt(hashes * chance * (1 - chance))
-
+    counted = with_group_totals(members, ["item"], holders=F.count("*"))
+    ranked = with_rank(counted.where(F.col("holders") > 1), ["owner"], [F.desc("holders"), "item"])
+    # Counted from the most popular, an item's rank is the most that can be shared from that item on.
+    size, at_most = F.col("size"), F.col("rank") + _SLACK
+    early = with_group_totals(ranked.where(at_most >= threshold * size), ["item"], crowd=F.count("*"))
+    tiles, entry = F.ceil(F.col("crowd") / TILE_MEMBERS), F.struct("size", "owner", "rank")
+    larger = early.select("item", F.pmod(F.xxhash64("owner"), tiles).alias("tile"), entry.alias("b"))
+    smaller = early.where(at_most >= 2 * threshold / (1 + threshold) * size)
+    smaller = smaller.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), entry.alias("a"))
     a, b = F.col("a"), F.col("b")
-    unequal = [a.sketch[word].bitwiseXOR(b.sketch[word]) for word in range(words)]
-    differences = sum(F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(LOW_BITS)) for bits in unequal)
+    leaves_enough = F.least(a.rank, b.rank) + _SLACK >= threshold / (1 + threshold) * (a.size + b.size)
     return (
-        _bucket_mates(_buckets(members, words))
-        .where((a.size / b.size >= threshold) & (differences <= allowed))
+        smaller.join(larger, ["item", "tile"])
+        .where((a < b) & leaves_enough)
         .select(a.owner.alias("a"), b.owner.alias("b"), (a.size + b.size).alias("sizes"))
         .distinct()
     )
 
 
-def _buckets(members: DataFrame, words: int) -> DataFrame:
-    """Each owner's ``bucket`` in every band, beside its ``size`` and its ``sketch``."""
-    band = F.struct("word", "place")
-    minima = [F.min(F.xxhash64("code", band, F.lit(seed))) for seed in range(HASHES_PER_BAND)]
-    marks = sum(F.shiftleft(minimum.bitwiseAND(3), 2 * seed) for seed, minimum in enumerate(minima))
-    placed = F.call_function("shiftleft", marks, 2 * HASHES_PER_BAND * F.col("place"))
-    sketch = F.array(*(F.bit_or(F.when(F.col("word") == word, F.col("marks"))) for word in range(words)))
-    return (
-        members.withColumn("code", F.xxhash64("item"))
-        .withColumn("word", F.explode(F.lit(list(range(words)))))
-        .withColumn("place", F.explode(F.lit(list(range(BANDS_PER_WORD)))))
-        .groupBy("owner", "size", "word", "place")
-        .agg(F.xxhash64(band, *minima).alias("bucket"), placed.alias("marks"))
-        .groupBy("size", "owner")
-        .agg(sketch.alias("sketch"), F.collect_list("bucket").alias("buckets"))
-        .select("size", "owner", "sketch", F.explode("buckets").alias("bucket"))
-    )
-
-
 def _bucket_mates(owners: DataFrame) -> DataFrame:
     """Rows ``a`` < ``b`` of one ``bucket``, as structs of their other columns.
 
