@@ -15,6 +15,7 @@ from staytrace.scale.similarity import set_digest
 SMALL_BASKET = 48
 BLOCK_ITEMS = 1024
 BLOCK_MEMBERSHIPS = 2**20
+TILE_MEMBERSHIPS = 2**22
 
 
 def top_companions(
@@ -84,7 +85,10 @@ def _spare_items(large: DataFrame, small_pairs: DataFrame, totals: DataFrame, co
 
 
 def _seats(large: DataFrame, totals: DataFrame, block_items: int) -> DataFrame:
-    """Give each item a ``block`` of its main area and a ``slot`` in it. Lower slots win ties."""
+    """Give each item a ``block`` of its main area and a ``slot`` in it. Lower slots win ties.
+
+    ``load`` is the number of memberships of the whole block.
+    """
     homes = (
         large.groupBy("item", "area")
         .count()
@@ -95,28 +99,39 @@ def _seats(large: DataFrame, totals: DataFrame, block_items: int) -> DataFrame:
     block = F.concat_ws("/", "area", F.pmod(F.xxhash64("item"), "blocks"))
     slot = F.row_number().over(Window.partitionBy("block").orderBy("baskets", "item")) - 1
     placed = with_group_totals(homes, ["area"], blocks=blocks).withColumn("block", block).join(totals, "item")
-    return placed.select("item", "block", slot.alias("slot"))
+    load = F.sum("memberships").over(Window.partitionBy("block"))
+    return placed.select("item", "block", slot.alias("slot"), load.alias("load"))
 
 
 def _best_per_tile(large: DataFrame, small_pairs: DataFrame, seats: DataFrame, count: int) -> DataFrame:
-    """For every two blocks that meet in a large basket, each item's best companions with their full counts."""
-    their_seats = seats.toDF("companion", "their_block", "their_slot")
-    strips = lookup(large, seats, ["item"]).groupBy("basket", "block").agg(F.collect_list("slot").alias("slots"))
-    tiles = lookup(strips, strips.toDF("basket", "their_block", "their_slots"), ["basket"]).drop("basket")
-    seated_pairs = lookup(lookup(small_pairs, seats, ["item"]), their_seats, ["companion"]).drop("item", "companion")
+    """For every two blocks that meet in a large basket, each item's best companions with their full counts.
 
-    def best_of_tile(blocks: tuple[str, str], baskets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-        def incidence(slots: pd.Series, width: int) -> np.ndarray:
-            matrix = np.zeros((len(slots), width), np.float32)
+    The baskets of a tile with popular items are dealt out to many tasks, whose counts are summed before ranking.
+    """
+
+    def count_shared(baskets: pd.DataFrame, height: int = 0, width: int = 0) -> np.ndarray:
+        def incidence(slots: pd.Series, size: int) -> np.ndarray:
+            matrix = np.zeros((len(slots), size), np.float32)
             matrix[np.repeat(np.arange(len(slots)), slots.map(len)), np.concatenate(slots.to_list())] = 1
             return matrix
 
-        height = np.concatenate([pairs.slot, *baskets.slots]).max() + 1
-        width = np.concatenate([pairs.their_slot, *baskets.their_slots]).max() + 1
+        height = np.concatenate([[height - 1], *baskets.slots]).max() + 1
+        width = np.concatenate([[width - 1], *baskets.their_slots]).max() + 1
         shared = np.zeros((height, width), np.int64)
-        shared[pairs.slot, pairs.their_slot] = pairs.shared
         for _, chunk in baskets.groupby(np.arange(len(baskets)) // 4096):
             shared += (incidence(chunk.slots, height).T @ incidence(chunk.their_slots, width)).astype(np.int64)
+        return shared
+
+    def count_part(blocks: tuple[str, str, int], baskets: pd.DataFrame) -> pd.DataFrame:
+        shared = count_shared(baskets)
+        rows, columns = np.nonzero(shared)
+        counts = pd.DataFrame({"slot": rows, "their_slot": columns, "shared": shared[rows, columns]})
+        return counts.assign(block=blocks[0], their_block=blocks[1])
+
+    def best_of_tile(blocks: tuple[str, str], baskets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        shared = count_shared(baskets, max(pairs.slot, default=0) + 1, max(pairs.their_slot, default=0) + 1)
+        shared[pairs.slot, pairs.their_slot] += pairs.shared
+        height, width = shared.shape
         if blocks[0] == blocks[1]:
             np.fill_diagonal(shared, 0)
         kept = min(count, width)
@@ -125,10 +140,21 @@ def _best_per_tile(large: DataFrame, small_pairs: DataFrame, seats: DataFrame, c
         best = pd.DataFrame({"slot": rows, "their_slot": columns, "shared": shared[rows, columns]})
         return best[best.shared > 0].assign(block=blocks[0], their_block=blocks[1])
 
-    best = (
-        tiles.groupBy("block", "their_block")
-        .cogroup(materialize(seated_pairs).groupBy("block", "their_block"))
-        .applyInPandas(best_of_tile, "slot int, their_slot int, shared bigint, block string, their_block string")
-    )
+    tile, cell = ["block", "their_block"], ["slot", "their_slot"]
+    schema = "slot int, their_slot int, shared bigint, block string, their_block string"
+    seated = lookup(large, seats, ["item"])
+    strips = seated.groupBy("basket", "block", "load").agg(F.collect_list("slot").alias("slots"))
+    tiles = lookup(strips, strips.toDF("basket", "their_block", "their_load", "their_slots"), ["basket"])
+    parts = F.ceil((F.col("load") + F.col("their_load")) / TILE_MEMBERSHIPS)
+    has_heavy_tiles = not seats.where(2 * F.col("load") > TILE_MEMBERSHIPS).isEmpty()
+
+    seats, their_seats = seats.drop("load"), seats.drop("load").toDF("companion", "their_block", "their_slot")
+    counted = lookup(lookup(small_pairs, seats, ["item"]), their_seats, ["companion"]).drop("item", "companion")
+    if has_heavy_tiles:
+        dealt = tiles.where(parts > 1).withColumn("part", F.pmod(F.xxhash64("basket"), parts)).drop("basket")
+        partial_counts = dealt.groupBy(*tile, "part").applyInPandas(count_part, schema)
+        counted = stack(counted, partial_counts).groupBy(*tile, *cell).agg(F.sum("shared").alias("shared"))
+    light = tiles.where(parts == 1).drop("basket").groupBy(*tile)
+    best = light.cogroup(materialize(counted).groupBy(*tile)).applyInPandas(best_of_tile, schema)
     named = lookup(lookup(best, seats, ["block", "slot"]), their_seats, ["their_block", "their_slot"])
     return named.select("item", "companion", "shared")
