@@ -2,67 +2,65 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions import json_text
-from staytrace.runtime import materialize
-from staytrace.scale.joins import stack
-
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _shape(json: Column) -> Column:
+def _shape(text: Column) -> Column:
     """Valid JSON with its strings emptied and its numbers zeroed, so that like records become equal."""
     # A key is put back whole, and of any other string just its quotes.
-    emptied = F.regexp_replace(json, rf'({_JSON_STRING}\s*+:)|(?=(")){_JSON_STRING}', "$1$2$2")
+    emptied = F.regexp_replace(text, rf'({json_text.STRING}\s*+:)|(?=(")){json_text.STRING}', "$1$2$2")
     # Each match runs from the end of the last one, past whole strings, to the end of the next number.
     # The replacement is what came before that number, and then a literal zero.
-    return F.regexp_replace(emptied, rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+', r"$1\0")
+    return F.regexp_replace(emptied, rf'\G((?:{json_text.STRING}|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+', r"$1\0")
 
 
-def _members(objects: DataFrame) -> DataFrame:
-    """One row per member of each object in ``json``, with the member's own ``path`` and ``json``."""
-    members = objects.withColumn("members", F.from_json("json", "map<string, string>"))
-    members = members.withColumn("keys_backwards", F.reverse(F.map_keys("members")))
-    entries = members.select("*", F.posexplode("members").alias("position", "key", "value"))
-    last_position = F.array_size("keys_backwards") - F.array_position("keys_backwards", F.col("key"))
-    return (
-        entries.where(F.col("position") == last_position)
-        .withColumns({"path": F.concat_ws(".", "path", "key"), "json": F.col("value")})
-        .select(*objects.columns)
-    )
+def _members(shapes: DataFrame) -> DataFrame:
+    """Each different ``path`` and ``json_type`` of each shape, beside the shape's other columns.
+
+    Spark's own JSON functions open one level at a time and copy all that is nested in it. Python walks a shape
+    once, and there are few shapes.
+    """
+    type_names = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+
+    def walk(shape: str) -> list[tuple[str, str]]:
+        found, unopened = set(), [("", json.loads(shape))]
+        while unopened:
+            prefix, members = unopened.pop()
+            for key, value in members.items():
+                path = prefix + key.encode(errors="replace").decode()
+                found.add((path, type_names[type(value)]))
+                if isinstance(value, dict):
+                    unopened.append((f"{path}.", value))
+        return list(found)
+
+    @F.arrow_udf("array<struct<path string, json_type string>>")
+    def walk_all(texts: pa.Array) -> pa.Array:
+        member = pa.struct({"path": pa.string(), "json_type": pa.string()})
+        return pa.array(map(walk, texts.to_pylist()), pa.list_(member))
+
+    return shapes.select(*shapes.drop("json").columns, F.inline(walk_all("json")))
 
 
 def blob_schema_census(blobs: DataFrame) -> DataFrame:
     """Every JSON path and type in the dump, with its number of blobs and its first and last delivery.
 
     Objects are followed to any depth, arrays are not entered, and of a repeated key the last counts.
-    Blobs are first grouped by their shape, so that each level is opened once per shape, not per blob.
+    Blobs are first grouped by their shape, so that members are listed once per shape, not per blob.
     """
     repaired = blobs.select("delivered_at", json_text.repair_quotes(F.col("line")).alias("json"))
-    level = (
+    shapes = (
         repaired.where(json_text.is_one_object(F.col("json")))
         .groupBy(_shape(F.col("json")).alias("json"))
         .agg(F.count("*").alias("blobs"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last"))
-        .withColumns({"shape_id": F.unhex(F.sha2("json", 256)), "path": F.lit(None).cast("string")})
-    )
-    json = F.col("json")
-    levels = [materialize(_members(level))]
-    while not (nested := levels[-1].where(json.startswith("{"))).isEmpty():
-        levels.append(materialize(_members(nested)))
-    json_type = (
-        F.when(json.isNull(), "null")
-        .when(json == "", "string")
-        .when(json == "0", "number")
-        .when(json.startswith("{"), "object")
-        .when(json.startswith("["), "array")
-        .otherwise("boolean")
     )
     return (
-        stack(*levels)
-        .select("path", json_type.alias("json_type"), "shape_id", "blobs", "first", "last")
-        .distinct()
+        _members(shapes)
         .groupBy("path", "json_type")
         .agg(
             F.sum("blobs").alias("blobs"),

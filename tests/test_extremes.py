@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staytrace.models.queries import property_appeal_estimates
-from staytrace.quality.queries import log_template_discovery
+from staytrace.quality.queries import blob_schema_census, log_template_discovery
+from staytrace.scale import similarity
 from staytrace.scale.cooccurrence import top_companions
 from staytrace.scale.similarity import similar_sets
 from tests import builders
@@ -32,6 +33,22 @@ def test_many_sets_around_one_popular_core(spark):
     assert tuples(similar_sets(core.union(own).union(planted), 0.5)) == [(0, 1, 80, 0.5)]
 
 
+def test_a_popular_core_makes_no_candidates(spark):
+    """Each set shares 30 rare items with either neighbour, so the work must follow the number of sets."""
+    items = "explode(concat(sequence(-40L, -1L), sequence(id * 30, id * 30 + 59))) AS item"
+    members = spark.range(3_000).selectExpr("id AS owner", "100 AS size", items)
+    assert similarity._candidates(members, 0.5).count() <= 2 * 3_000
+
+
+def test_census_of_a_very_wide_and_a_very_deep_blob(spark, tmp_path):
+    wide = "{" + ",".join(f'"key{n}":{n}' for n in range(100_000)) + ',"key0":true}'
+    deep = '{"in":' * 200 + "1" + "}" * 200
+    archive = builders.write_archive(tmp_path, blobs=[builders.doubled(wide), builders.doubled(deep)])
+    census = blob_schema_census(spark, archive)
+    assert census.inputFiles() == [f"file://{tmp_path}/reservation_blobs.parquet"]
+    assert tuples(census.groupBy("json_type").count()) == [("boolean", 1), ("number", 100_000), ("object", 199)]
+
+
 def test_templates_of_very_long_junk_lines(spark, tmp_path):
     # Deliberately corrupt lines, made up for the test.
     lines = ["<SAP " * 200_000, "a" * 1_000_000, "a.b" * 300_000, "1 " * 300_000, ">" * 500_000, '="' * 300_000]
