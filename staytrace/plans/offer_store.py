@@ -6,14 +6,13 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
 from staytrace.functions.fields import ROOM
-from staytrace.operators.correlate import distinct_keys, multi_responses, single_responses
+from staytrace.operators.correlate import multi_responses, single_responses
 from staytrace.operators.extract import KEY
-from staytrace.operators.messages import response_lines, single_request_lines
 from staytrace.plans import exports
 from staytrace.plans.exports import HOTEL_OFFER_COLUMNS, ROOM_OFFER_COLUMNS
 from staytrace.runtime import cached, side_by_side
@@ -25,14 +24,17 @@ LOG_DAY = "coalesce(string(try_cast(substr(generate_time, 1, 10) AS date)), 'unk
 
 _ROOM_LIST_SCHEMA = f"{text_schema(HOTEL_OFFER_COLUMNS)}, rooms array<struct<{text_schema(ROOM)}, is_open boolean>>"
 
+# What the key index can say of a key: it has a single request; its hotel rows were stored; or those no longer count.
+_SINGLE, _LISTED, _WITHDRAWN = "single", "listed", "withdrawn"
+
 
 class _Batch(NamedTuple):
-    """A batch's messages, the keys of its single requests, and those of its single responses."""
+    """A batch's messages, those of their keys that have a single request, and those that just got their first."""
 
     id: int
     messages: DataFrame
-    asked: DataFrame
-    answered: DataFrame
+    single: DataFrame
+    newly_single: DataFrame
 
 
 class RoomOfferStore:
@@ -40,60 +42,91 @@ class RoomOfferStore:
 
     A response gives its rooms as soon as both it and a single request with its key have arrived, in
     either order and however far apart. Until then it waits, already parsed, in a table of its own.
+    A narrow index holds each fact about a key once. A batch appends to the tables, and shuffles
+    only those stored rows that have one of its own keys.
     """
 
+    _parse = staticmethod(exports.room_offer_fields)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         root = Location(spark, path)
         self.room_offers = StoredTable(root / "room_offers", text_schema(ROOM_OFFER_COLUMNS), LOG_DAY)
-        self._single_keys = StoredTable(root / "single_keys", text_schema(KEY))
-        self._waiting = StoredTable(root / "waiting_responses", _ROOM_LIST_SCHEMA)
+        self._keys = StoredTable(root / "keys", text_schema([*KEY, "fact"]), "fact")
+        self._waiting = StoredTable(root / "waiting_responses", _ROOM_LIST_SCHEMA, fold=self._still_waiting)
 
     def apply(self, logs: DataFrame, batch_id: int) -> None:
         """Merge one batch of log lines. After a failure, apply the same batch again."""
-        with cached(exports.export_fields(logs)) as messages:
-            asked = distinct_keys(single_request_lines(messages))
-            self._single_keys.write(batch_id, asked)
-            with cached(self._single_keys.rows_with(response_lines(messages), KEY)) as answered:
-                batch = _Batch(batch_id, messages, asked, answered)
-                side_by_side(messages.sparkSession, [partial(merge, batch) for merge in self._merges()])
+        is_single, is_new = F.col("asks") | F.col("was_single"), F.col("asks") & ~F.col("was_single")
+        facts = {
+            _SINGLE: is_new,
+            _LISTED: F.col("lists") & ~is_single & ~F.col("was_listed"),
+            _WITHDRAWN: is_new & F.col("was_listed"),
+        }
+        with cached(self._parse(logs)) as messages, cached(self._key_states(messages)) as states:
+            batch = _Batch(batch_id, messages, states.where(is_single), states.where(is_new))
+            side_by_side(messages.sparkSession, [partial(merge, batch) for merge in self._merges()])
+            # The index goes last, so that a repeated batch finds the same keys new again.
+            learnt = F.explode(F.array_compact(F.array(*(F.when(holds, fact) for fact, holds in facts.items()))))
+            self._keys.write(batch_id, states.withColumn("fact", learnt))
+
+    def _key_states(self, messages: DataFrame) -> DataFrame:
+        """Per key of the batch, whether it ``asks`` or ``lists`` now, and ``was_single`` or ``was_listed`` before."""
+        seen = messages.select(*KEY, F.col("is_single").alias("asks"), self._lists_hotels().alias("lists"))
+        known = {f"was_{fact}": F.col("fact") == fact for fact in (_SINGLE, _LISTED)}
+        flags = [(F.count_if(name) > 0).alias(name) for name in ("asks", "lists", *known)]
+        return stack(seen, self._keys.rows_with(messages, KEY).withColumns(known)).groupBy(*KEY).agg(*flags)
+
+    def _lists_hotels(self) -> Column:
+        return F.lit(False)
 
     def _merges(self) -> list[Callable[[_Batch], None]]:
         return [self._merge_rooms, self._hold_responses]
 
     def _merge_rooms(self, batch: _Batch) -> None:
-        ready = single_responses(exports.room_lists(batch.messages), batch.answered)
-        with cached(stack(ready, self._waiting.rows_with(batch.asked, KEY))) as lists:
-            self.room_offers.write(batch.id, self.room_offers.unseen(exports.room_rows(lists)))
+        ready = single_responses(exports.room_lists(batch.messages), batch.single)
+        released = self._waiting.rows_with(batch.newly_single, KEY)
+        self.room_offers.write_unseen(batch.id, exports.room_rows(stack(ready, released)))
 
     def _hold_responses(self, batch: _Batch) -> None:
-        self._waiting.write(batch.id, multi_responses(exports.room_lists(batch.messages), batch.answered))
+        self._waiting.write(batch.id, multi_responses(exports.room_lists(batch.messages), batch.single))
+
+    def _still_waiting(self, responses: DataFrame) -> DataFrame:
+        return multi_responses(responses, self._keys.rows_with(responses, KEY).where(F.col("fact") == _SINGLE))
 
 
 class OfferStore(RoomOfferStore):
     """The room offers and the hotel offers of all lines applied so far.
 
-    A response counts as a hotel list until a single request with its key arrives. That request takes
-    back its hotel rows, rewriting only the days that hold them.
+    A response counts as a hotel list until a single request with its key arrives. That request deletes its
+    hotel rows by marking the key as withdrawn. Reads leave such rows out, and merges of folders drop them.
     """
 
+    _parse = staticmethod(exports.export_fields)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         folder = Location(spark, path) / "hotel_offers"
-        self.hotel_offers = StoredTable(folder, text_schema(HOTEL_OFFER_COLUMNS), LOG_DAY)
+        self._hotels = StoredTable(folder, text_schema(HOTEL_OFFER_COLUMNS), LOG_DAY, self._not_withdrawn)
 
-    def _merges(self) -> list[Callable[[_Batch], None]]:
-        return [*super()._merges(), self._merge_hotels]
-
-    def _merge_hotels(self, batch: _Batch) -> None:
-        table = self.hotel_offers
-        mistaken_days = table.partitions_of(table.rows_with(batch.asked, KEY))
-        still_multi = multi_responses(table.read(mistaken_days), batch.asked)
-        with cached(multi_responses(exports.hotel_lists(batch.messages), batch.answered)) as lists:
-            added = table.unseen(exports.hotel_rows(lists))
-            table.write(batch.id, still_multi.unionByName(added), replacing=mistaken_days)
+    def hotel_offers(self) -> DataFrame:
+        """The hotel offers that stand now."""
+        return self._not_withdrawn(self._hotels.read())
 
     def offers(self) -> DataFrame:
         """Both tables as one, told apart by ``offer_kind``. Hotel rows have null room columns."""
         rooms = self.room_offers.read().withColumn("offer_kind", F.lit("room"))
-        hotels = self.hotel_offers.read().withColumn("offer_kind", F.lit("hotel"))
+        hotels = self.hotel_offers().withColumn("offer_kind", F.lit("hotel"))
         return stack(rooms, hotels).select("offer_kind", *ROOM_OFFER_COLUMNS)
+
+    def _lists_hotels(self) -> Column:
+        return F.col("is_complete")
+
+    def _merges(self) -> list[Callable[[_Batch], None]]:
+        return [*super()._merges(), self._merge_hotels]
+
+    def _merge_hotels(self, batch: _Batch) -> None:
+        lists = multi_responses(exports.hotel_lists(batch.messages), batch.single)
+        self._hotels.write_unseen(batch.id, exports.hotel_rows(lists))
+
+    def _not_withdrawn(self, hotels: DataFrame) -> DataFrame:
+        return multi_responses(hotels, self._keys.read([_WITHDRAWN]))

@@ -7,35 +7,38 @@ from pyspark.sql import functions as F
 
 from staytrace.files import Location
 from staytrace.functions.fields import filled
-from staytrace.operators.blobs import BLOB_PATHS, RESERVATION_KEY, transactions
-from staytrace.runtime import cached
+from staytrace.operators.blobs import BLOB_PATHS, RESERVATION_KEY, Paths, transactions
 from staytrace.scale.ranks import top_per_group
 from staytrace.sources.tables import StoredTable, text_schema
 
 
-class ReservationState:
+def current_reservations(blobs: DataFrame, paths: Paths = None) -> DataFrame:
     """The latest sell, change or cancellation of each chain and confirmation number.
 
-    The latest has the greatest ``changed_at``, then the greatest ``blob_id``, so a late older blob
-    never replaces a newer one. Rows are stored by the day on which their blob was delivered, and a
-    batch rewrites only the days that hold one of its reservations.
+    The latest has the greatest ``changed_at``, then the greatest ``blob_id``. Blobs without a chain or a
+    number are ignored.
+    """
+    return _latest(transactions(blobs, paths).where(filled(*RESERVATION_KEY)).select(*BLOB_PATHS, "blob_id"))
+
+
+class ReservationState:
+    """The :func:`current_reservations` of all dump lines applied so far, in whatever order they came.
+
+    A batch appends its own latest versions and reads nothing. Older versions are dropped on reading, and for
+    good when folders are merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{text_schema(BLOB_PATHS)}, blob_id bigint, delivery_day date"
-        self.table = StoredTable(Location(spark, path), schema, "delivery_day")
+    def __init__(self, spark: SparkSession, path: str, paths: Paths = None) -> None:
+        self._paths = paths
+        self._versions = StoredTable(Location(spark, path), f"{text_schema(BLOB_PATHS)}, blob_id bigint", fold=_latest)
 
     def apply(self, blobs: DataFrame, batch_id: int) -> None:
-        """Upsert one batch of dump lines. Blobs without a chain or a number are ignored."""
-        usable = transactions(blobs).where(filled(*RESERVATION_KEY))
-        changes = usable.select(*BLOB_PATHS, "blob_id", F.col("delivered_at").cast("date").alias("delivery_day"))
-        with cached(changes):
-            days = self.table.partitions_of(changes.unionByName(self.table.rows_with(changes, RESERVATION_KEY)))
-            self.table.write(batch_id, _latest(self.table.read(days).unionByName(changes)), replacing=days)
+        """Upsert one batch of dump lines."""
+        self._versions.write(batch_id, current_reservations(blobs, self._paths))
 
     def current(self) -> DataFrame:
         """One row per reservation, cancelled ones included."""
-        return self.table.read().drop("delivery_day")
+        return _latest(self._versions.read())
 
 
 def _latest(versions: DataFrame) -> DataFrame:

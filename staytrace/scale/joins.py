@@ -12,6 +12,8 @@ from staytrace.runtime import materialize
 
 SALTS = 1024
 FILTER_WORDS = 2**21
+# With more keys than this, the filter of likely_matches would pass over 1% of the unrelated rows.
+FILTER_KEYS = 4 * FILTER_WORDS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,8 +43,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot
 def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose keys occur in ``wanted``, and a few others, found without shuffling ``rows``.
 
-    Put this before an exact join of a long history with a small batch. It is a Bloom filter kept as a
-    table of 64-bit words, so the broadcast has at most ``FILTER_WORDS`` rows however large the batch is.
+    This is a Bloom filter for up to ``FILTER_KEYS`` keys, kept as a table of 64-bit words. The broadcast has
+    at most one row per key, and never more than ``FILTER_WORDS``.
     """
     code = F.xxhash64(*keys)
     word = F.pmod(code, FILTER_WORDS)
@@ -54,6 +56,19 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(words), is_marked, "left_semi")
 
 
+def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`likely_matches` for a batch of any size. Put it before an exact join of a long history with the batch.
+
+    A batch that would overfill one filter is divided by hash, and the history is scanned once for each part.
+    ``batch`` is read several times, so cache it.
+    """
+    parts = -(-batch.count() // FILTER_KEYS)
+    if parts <= 1:
+        return likely_matches(history, batch, keys) if parts else history.limit(0)
+    in_part = [F.pmod(F.hash(*keys), parts) == part for part in range(parts)]
+    return stack(*(materialize(likely_matches(history.where(part), batch.where(part), keys)) for part in in_part))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group that a window takes."""
     rows = materialize(rows)

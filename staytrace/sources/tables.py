@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
-from staytrace.scale.joins import likely_matches, lookup, stack
+from staytrace.runtime import cached
+from staytrace.scale.joins import lookup, narrowed_to, stack
+
+MERGE_AT = 8
+RECENT_RECORDS = 8
 
 
 class StoredTable:
@@ -20,14 +25,23 @@ class StoredTable:
     ``batches/`` that lists the folders which now make up the table. Until that file exists nothing
     has changed, and once it does, the same batch is skipped. Files are never overwritten or removed.
 
-    ``partition`` is a SQL expression with few values and no nulls, usually a day. A batch rewrites only
-    the partitions that it changes.
+    ``partition`` is a SQL expression with few values and no nulls, usually a day. When a partition has gathered
+    ``MERGE_AT`` folders that were merged equally often, the next batch merges them. Both the live folders and the
+    rewrites of a row thus grow with the logarithm of the number of batches. ``fold`` is applied to the rows being
+    merged, which may be any part of the table, and drops those that no longer matter.
     """
 
-    def __init__(self, root: Location, schema: str, partition: str | None = None) -> None:
+    def __init__(
+        self,
+        root: Location,
+        schema: str,
+        partition: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.root = root
         self.schema = schema
         self._partition = partition
+        self._fold = fold
 
     @property
     def partition(self) -> Column:
@@ -46,64 +60,86 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is already part of the table."""
-        return self._record(batch_id).exists()
+        return any((self.root / f"{folder}/{batch_id:019d}.json").exists() for folder in ("batches", "older_batches"))
 
     def next_batch_id(self) -> int:
         """The smallest id that a new batch may have."""
-        latest = self._latest_record()
-        return int(latest.name.removesuffix(".json")) + 1 if latest else 0
+        records = self._records()
+        return int(records[-1].name.removesuffix(".json")) + 1 if records else 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         folders = self._folders()
         wanted = folders if partitions is None else partitions
-        paths = [(self.root / folder).literal for name in wanted for folder in folders.get(name, [])]
-        return self.root.spark.read.schema(self.schema).parquet(*paths)
+        return self._read([folder for name in wanted for folder in folders.get(name, {})])
 
     def rows_with(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that share their ``keys`` with a row of ``changes``. Few others are shuffled."""
         if not self.partitions():
             return self.read()
-        return lookup(likely_matches(self.read(), changes, keys), changes.select(*keys).distinct(), keys, "left_semi")
+        return lookup(narrowed_to(self.read(), changes, keys), changes.select(*keys).distinct(), keys, "left_semi")
 
     def write(self, batch_id: int, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add ``rows``, first emptying the partitions in ``replacing``. Batch ids must increase."""
-        if self.has_batch(batch_id):
-            return
         if batch_id < self.next_batch_id():
+            if self.has_batch(batch_id):
+                return
             raise ValueError(f"batch {batch_id} is older than the last batch of {self.root.path}")
-        attempt = f"data/{batch_id}-{uuid.uuid4().hex}"
-        shaped = rows.select(*self.read(()).columns, self.partition.alias("part"))
+        folders = {name: held for name, held in self._folders().items() if name not in replacing}
+        merges = {name: times for name, held in folders.items() if (times := _merges_due(held))}
+        merged = [folder for name, times in merges.items() for folder, own in folders[name].items() if own < times]
+        for name, times in merges.items():
+            folders[name] = {folder: own for folder, own in folders[name].items() if own >= times}
+
+        attempt, columns = f"data/{batch_id}-{uuid.uuid4().hex}", self._read([]).columns
+        rows = rows.select(*columns).union(self._fold(self._read(merged)).select(*columns)) if merged else rows
+        shaped = rows.select(*columns, self.partition.alias("part"))
         balanced = shaped.hint("rebalance", "part") if self._partition else shaped.hint("rebalance")
         balanced.write.partitionBy("part").parquet((self.root / attempt).path)
-        folders = {name: held for name, held in self._folders().items() if name not in replacing}
         for child in (self.root / attempt).children():
             if child.name.startswith("part="):
-                folders.setdefault(child.name.removeprefix("part="), []).append(f"{attempt}/{child.name}")
-        self._record(batch_id).write_text(json.dumps(folders))
+                name = child.name.removeprefix("part=")
+                folders.setdefault(name, {})[f"{attempt}/{child.name}"] = merges.get(name, 0)
+        live = {name: held for name, held in folders.items() if held}
+        (self.root / f"batches/{batch_id:019d}.json").write_text(json.dumps(live))
+        # Every read lists this folder, so it is kept short.
+        for record in self._records()[:-RECENT_RECORDS]:
+            record.move_to((self.root / "older_batches").make_folder() / record.name)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Each different row of ``rows`` that the table lacks. Reads only their partitions."""
-        stored = self.read(self.partitions_of(rows)).withColumn("_stored", F.lit(True))
+        """Each different row of the cached ``rows`` that the table lacks. Reads only their partitions."""
+        if not self.partitions():
+            return rows.distinct()
+        stored = narrowed_to(self.read(self.partitions_of(rows)), rows, rows.columns).withColumn("_stored", F.lit(True))
         merged = stack(rows, stored).groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
         return merged.where(F.col("_stored").isNull()).drop("_stored")
 
+    def write_unseen(self, batch_id: int, rows: DataFrame) -> None:
+        """Add each different row of ``rows`` that the table lacks."""
+        with cached(rows):
+            self.write(batch_id, self.unseen(rows))
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no batch runs."""
         live = {(self.root / folder).path for held in self._folders().values() for folder in held}
         written = [part for attempt in (self.root / "data").children() for part in attempt.children()]
         return [part.path for part in written if part.name.startswith("part=") and part.path not in live]
 
-    def _record(self, batch_id: int) -> Location:
-        return self.root / f"batches/{batch_id:019d}.json"
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self.root.spark.read.schema(self.schema).parquet(*((self.root / folder).literal for folder in folders))
+
+    def _records(self) -> list[Location]:
+        return [file for file in (self.root / "batches").children() if file.name.endswith(".json")]
+
+    def _folders(self) -> dict[str, dict[str, int]]:
+        """Each partition's live folders, with the number of times that their rows were merged."""
+        records = self._records()
+        return json.loads(records[-1].read_text()) if records else {}
 
-    def _latest_record(self) -> Location | None:
-        records = [file for file in (self.root / "batches").children() if file.name.endswith(".json")]
-        return records[-1] if records else None
 
-    def _folders(self) -> dict[str, list[str]]:
-        latest = self._latest_record()
-        return json.loads(latest.read_text()) if latest else {}
+def _merges_due(folders: dict[str, int]) -> int:
+    """Folders that were merged fewer times than this are to be merged now."""
+    return max((times + 1 for times, count in Counter(folders.values()).items() if count >= MERGE_AT), default=0)
 
 
 def text_schema(columns: Sequence[str]) -> str:

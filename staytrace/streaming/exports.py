@@ -7,41 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staytrace.files import Location
-from staytrace.operators.blobs import match_bookings, sells
+from staytrace.operators.blobs import Paths, match_bookings, sells
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import booking_lines, request_lines
-from staytrace.plans import etl, exports
+from staytrace.plans import exports
 from staytrace.plans.exports import BOOKING_EVENT_COLUMNS, REQUEST_COLUMNS, RESERVATION_COLUMNS, SOLD_COLUMNS
-from staytrace.plans.offer_store import LOG_DAY, RoomOfferStore
+from staytrace.plans.offer_store import LOG_DAY, OfferStore, RoomOfferStore
+from staytrace.plans.reservation_state import ReservationState
 from staytrace.runtime import cached
 from staytrace.scale.joins import stack
 from staytrace.sources.tables import StoredTable, text_schema
-from staytrace.streaming.runner import start_batches
+from staytrace.streaming.runner import checkpointed, start_batches
 
 _SELL_FIELDS = ("confirmation_number", *SOLD_COLUMNS)
 
 
 class RequestStream:
-    """Appends each request, with its ``line_id``, to the output for single or for multi requests."""
+    """Appends each request, with its ``line_id``, to the folder of its ``request_kind`` under ``requests``.
+
+    Spark's file sink writes both in one pass, and its readers see only whole batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Location(spark, path)
-        schema = f"line_id bigint, {text_schema(REQUEST_COLUMNS)}"
-        self.single = StoredTable(self._root / etl.SINGLE_REQUESTS, schema)
-        self.multi = StoredTable(self._root / etl.MULTI_REQUESTS, schema)
+        self._requests = self._root / "requests"
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
-        return start_batches(exports.request_rows(request_lines(logs), "line_id"), self._apply, self._root, interval)
-
-    def _apply(self, requests: DataFrame, batch_id: int) -> None:
-        with cached(requests):
-            self.single.write(batch_id, requests.where(F.col("request_kind") == exports.SINGLE_KIND))
-            self.multi.write(batch_id, requests.where(F.col("request_kind") == exports.MULTI_KIND))
+        writer = checkpointed(exports.request_rows(request_lines(logs), "line_id"), self._root, interval)
+        return writer.partitionBy("request_kind").start(self._requests.path, "parquet")
 
     def result(self) -> DataFrame:
         """The rows of both outputs so far."""
-        return stack(self.single.read(), self.multi.read())
+        reader = self._root.spark.read.schema(f"line_id bigint, {text_schema(REQUEST_COLUMNS)}")
+        return reader.parquet(self._requests.path) if self._requests.exists() else reader.parquet()
 
 
 class RoomOfferStream:
@@ -60,21 +59,50 @@ class RoomOfferStream:
         return self._store.room_offers.read()
 
 
+class OfferStream(RoomOfferStream):
+    """Keeps both the room offers and the hotel offers up to date."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._store = OfferStore(spark, path)
+
+    def result(self) -> DataFrame:
+        """The offers of both kinds that stand now."""
+        return self._store.offers()
+
+
+class StateStream:
+    """Keeps the current row of each reservation up to date."""
+
+    def __init__(self, spark: SparkSession, path: str, paths: Paths = None) -> None:
+        self._root = Location(spark, path)
+        self._state = ReservationState(spark, path, paths)
+
+    def start(self, blobs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a dump stream. Without an ``interval``, stop when caught up."""
+        return start_batches(blobs, self._state.apply, self._root, interval)
+
+    def result(self) -> DataFrame:
+        """One row per reservation, cancelled ones included."""
+        return self._state.current()
+
+
 class ReservationStream:
     """Appends a reservation, with its ``blob_id``, once both its sell and its booking event have arrived.
 
     A batch joins its new events to the earlier sells, and its sells to all events so far.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, paths: Paths = None) -> None:
         self._root = root = Location(spark, path)
+        self._paths = paths
         self._sells = StoredTable(root / "sells", f"blob_id bigint, {text_schema(_SELL_FIELDS)}")
         self._events = StoredTable(root / "booking_events", text_schema(BOOKING_EVENT_COLUMNS), LOG_DAY)
         self.reservations = StoredTable(root / "reservations", f"blob_id bigint, {text_schema(RESERVATION_COLUMNS)}")
 
     def start(self, logs: DataFrame, blobs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a log stream and a dump stream. Without an ``interval``, stop when caught up."""
-        sold = sells(blobs).select("blob_id", *_SELL_FIELDS).dropna(subset="confirmation_number")
+        sold = sells(blobs, self._paths).select("blob_id", *_SELL_FIELDS).dropna(subset="confirmation_number")
         events = select_fields(booking_lines(logs), *BOOKING_EVENT_COLUMNS)
         return start_batches(stack(sold, events), self._apply, self._root, interval)
 
@@ -82,10 +110,11 @@ class ReservationStream:
         is_sell, number = F.col("blob_id").isNotNull(), ["confirmation_number"]
         with cached(arrivals):
             new_sells = arrivals.where(is_sell).select("blob_id", *_SELL_FIELDS)
-            new_events = self._events.unseen(arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS))
+            events = arrivals.where(~is_sell).select(*BOOKING_EVENT_COLUMNS)
+            new_events = self._events.unseen(events)
             matches = stack(
-                match_bookings(self._sells.rows_with(arrivals, number), new_events),
-                match_bookings(new_sells, stack(self._events.rows_with(arrivals, number), new_events)),
+                match_bookings(self._sells.rows_with(events, number), new_events),
+                match_bookings(new_sells, stack(self._events.rows_with(new_sells, number), new_events)),
             )
             # The matches go first: if the batch is repeated, the two sides must not hold it yet.
             self.reservations.write(batch_id, matches)

@@ -1,6 +1,6 @@
 """Live tables for watching the service: traffic, visits, unanswered searches and availability.
 
-Each batch is aggregated first and then merged into only those partitions that it can change.
+Each batch is aggregated first. It is then appended as changes, or merged into the few days that it can affect.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from staytrace.files import Location
 from staytrace.functions.fields import known
 from staytrace.functions.times import DAY, HOUR, from_seconds
-from staytrace.operators.correlate import distinct_keys
 from staytrace.operators.extract import KEY, select_fields, with_fields
 from staytrace.operators.messages import KINDS, messages_with, select_messages
 from staytrace.runtime import cached
@@ -136,16 +135,17 @@ class UnansweredStream:
     """An alert for each search that has no response within ``timeout_seconds`` of its first request.
 
     An alert is raised with the request's batch and withdrawn if a timely response is delivered later.
+    Both are appended to ``changes``, in which the last row of a key holds.
     """
 
     def __init__(self, spark: SparkSession, path: str, timeout_seconds: int = 30) -> None:
         self._root = root = Location(spark, path)
         self._timeout = timeout_seconds
         moment = f"{text_schema(KEY)}, second bigint"
-        self._history = StoredTable(
-            root / "history", f"{moment}, request struct<line_id bigint, office_id string>, has_response boolean"
-        )
-        self._alerts = StoredTable(root / "alerts", f"{moment}, office_id string", f"floor(second / {DAY})")
+        history = f"{moment}, request struct<line_id bigint, office_id string>, has_response boolean"
+        self._history = StoredTable(root / "history", history, fold=self._decisive)
+        changes = f"{text_schema(KEY)}, alert struct<second bigint, office_id string>, batch_id bigint"
+        self.changes = StoredTable(root / "alerts", changes, fold=self._last_changes)
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
@@ -157,34 +157,42 @@ class UnansweredStream:
             F.min(F.when(F.col("is_request"), F.struct("line_id", "office_id"))).alias("request"),
             F.max("is_response").alias("has_response"),
         )
-        with cached(messages):
+        with cached(moments), cached(self._history.rows_with(moments, KEY)) as earlier:
+            before = self._alerts(earlier).withColumnRenamed("alert", "before")
+            compared = self._alerts(stack(earlier, moments)).join(before, list(KEY), "full")
+            changed = compared.where(~F.col("alert").eqNullSafe(F.col("before")))
+            # The changes go first: if the batch is repeated, the history must not hold it yet.
+            self.changes.write(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             self._history.write(batch_id, moments)
-            days = self._alerts.partitions_of(self._alerts.rows_with(messages, KEY))
-            untouched = lookup(self._alerts.read(days), distinct_keys(messages), KEY, "left_anti")
-            raised = self._unanswered(self._history.rows_with(messages, KEY))
-            self._alerts.write(batch_id, stack(untouched, raised), replacing=days)
-
-    def _unanswered(self, history: DataFrame) -> DataFrame:
-        asked = top_per_group(history.dropna(subset="request"), KEY, ["second", "request.line_id"], 1)
-        asked = asked.select(*KEY, F.col("second").alias("asked"), "request.office_id")
-        in_time = F.col("has_response") & (F.col("second") - F.col("asked")).between(0, self._timeout)
-        return (
-            lookup(history, asked, KEY)
-            .groupBy(*KEY, "asked", "office_id")
-            .agg(F.max(in_time).alias("answered"))
-            .where(~F.col("answered"))
-            .withColumnRenamed("asked", "second")
-        )
+
+    def _with_first_request(self, history: DataFrame) -> DataFrame:
+        first = top_per_group(history.dropna(subset="request"), KEY, ["second", "request.line_id"], 1)
+        return lookup(history, first.select(*KEY, F.struct("second", "request.office_id").alias("alert")), KEY, "left")
+
+    def _alerts(self, history: DataFrame) -> DataFrame:
+        in_time = F.col("has_response") & (F.col("second") - F.col("alert.second")).between(0, self._timeout)
+        searches = self._with_first_request(history).dropna(subset="alert").groupBy(*KEY, "alert")
+        return searches.agg(F.max(in_time).alias("answered")).where(~F.col("answered")).drop("answered")
+
+    def _decisive(self, history: DataFrame) -> DataFrame:
+        """A key's first request can only get earlier, so later requests and too late responses never matter."""
+        wait = F.coalesce(F.col("second") - F.col("alert.second"), F.lit(0))
+        return self._with_first_request(history).where((wait == 0) | (F.col("has_response") & (wait <= self._timeout)))
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, KEY, [F.desc("batch_id")], 1)
 
     def result(self) -> DataFrame:
         """The alerts that stand now."""
-        return self._alerts.read().select(*KEY, from_seconds(F.col("second")).alias("requested_at"), "office_id")
+        standing = self._last_changes(self.changes.read()).dropna(subset="alert")
+        return standing.select(*KEY, from_seconds(F.col("alert.second")).alias("requested_at"), "alert.office_id")
 
 
 class AvailabilityStream:
     """The latest whole room list of each hotel and stay. A late older response never replaces a newer one.
 
-    Rows are stored by month of arrival, so months that have passed are no longer rewritten.
+    A batch appends its own newest lists and reads nothing. Older ones are dropped on reading, and for good
+    when folders are merged.
     """
 
     _STAY = ("property_id", "checkin_date", "checkout_date")
@@ -195,7 +203,7 @@ class AvailabilityStream:
             "property_id string, checkin_date date, checkout_date date, "
             "line_id bigint, observed_at timestamp_ntz, rooms int, open_rooms int"
         )
-        self._latest = StoredTable(self._root / "availability", schema, "trunc(checkin_date, 'month')")
+        self._latest = StoredTable(self._root / "availability", schema, fold=self._newest)
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a log stream. Without an ``interval``, stop when caught up."""
@@ -206,12 +214,11 @@ class AvailabilityStream:
         return start_batches(observations, self._apply, self._root, interval)
 
     def _apply(self, observations: DataFrame, batch_id: int) -> None:
-        with cached(observations):
-            months = self._latest.partitions_of(observations)
-            known_so_far = stack(self._latest.read(months), observations)
-            newest = top_per_group(known_so_far, self._STAY, [F.desc("observed_at"), F.desc("line_id")], 1)
-            self._latest.write(batch_id, newest, replacing=months)
+        self._latest.write(batch_id, self._newest(observations))
+
+    def _newest(self, observations: DataFrame) -> DataFrame:
+        return top_per_group(observations, self._STAY, [F.desc("observed_at"), F.desc("line_id")], 1).drop("place")
 
     def result(self) -> DataFrame:
         """The latest known numbers of rooms and open rooms."""
-        return self._latest.read()
+        return self._newest(self._latest.read())

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from staytrace.session import build_session
 from tests.builders import write_archive
@@ -73,3 +75,25 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled_rows(spark):
+    """Runs an action and tells how many rows its stages shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    def measure(action):
+        first = next_stage()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        total = 0
+        for stage in range(first, next_stage()):
+            # Spark soon forgets the stages that it skipped.
+            with suppress(Py4JJavaError):
+                total += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        return total
+
+    return measure

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from staytrace.plans import exports, request_days
 from staytrace.plans.ingest import MessageStore
 from staytrace.plans.offer_store import OfferStore
 from staytrace.plans.reservation_state import ReservationState
-from staytrace.sources import replay
+from staytrace.sources import replay, tables
 from staytrace.sources.archive import frontend_logs, reservation_blobs
 from staytrace.sources.tables import StoredTable
-from staytrace.streaming.exports import RequestStream, ReservationStream, RoomOfferStream
+from staytrace.streaming.exports import OfferStream, RequestStream, ReservationStream, RoomOfferStream, StateStream
 from staytrace.streaming.monitors import AvailabilityStream, ChannelWindowStream, UnansweredStream, VisitStream
 from staytrace.streaming.runner import blob_stream, log_stream
 from tests import builders
@@ -62,6 +63,18 @@ def test_stored_table_takes_each_batch_once_and_wholly(spark, tmp_path, crash_at
         table.write(1, spark.range(1))
 
 
+def test_many_batches_leave_few_folders_and_a_short_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT", 3)
+    table = StoredTable(Location(spark, str(tmp_path)), "id bigint", fold=lambda rows: rows.where("id >= 0"))
+    for batch_id in range(17):
+        table.write(batch_id, spark.range(1).select(F.explode(F.lit([batch_id, -1]).cast("array<long>")).alias("id")))
+        assert len(table.read().inputFiles()) <= 5
+    table.write(0, spark.range(100))
+    assert sorted(tuples(table.read().where("id >= 0"))) == [(number,) for number in range(17)]
+    assert table.read().where("id < 0").count() <= 5
+    assert len(list((tmp_path / "batches").glob("*.json"))) == tables.RECENT_RECORDS
+
+
 def test_ingest_loads_each_file_once(spark, tmp_path, crash_at_commit):
     store, prefix = MessageStore(spark, str(tmp_path / "store")), f"{tmp_path}/landing/"
     assert store.load(prefix) == 0 and store.messages().isEmpty()
@@ -99,11 +112,11 @@ def test_a_late_single_request_moves_its_response(spark, tmp_path):
     answer = builders.response("HLPAR001", rooms=[builders.room()])
     store.apply(batch(answer, builders.response("HLPAR001", key="D2:1-1", at=NOON - timedelta(3))), 0)
     assert kinds() == [("hotel", "D1"), ("hotel", "D2")]
-    other_day = store.hotel_offers.read(["2024-02-27"]).inputFiles()
+    hotel_files = data_files(tmp_path / "hotel_offers")
     for batch_id in (1, 1, 2):
         store.apply(batch(builders.request("HLPAR001"), *[answer] * (batch_id - 1)), batch_id)
         assert kinds() == [("hotel", "D2"), ("room", "D1")]
-    assert store.hotel_offers.read().inputFiles() == other_day
+    assert data_files(tmp_path / "hotel_offers") == hotel_files
 
 
 @pytest.mark.parametrize("failing_commit", [2, 4])
@@ -145,7 +158,6 @@ def test_backfill_touches_only_the_days_of_late_requests(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job_class", "name", "failing_commit"),
     [
-        (RequestStream, "stream_requests", 2),
         (RoomOfferStream, "stream_room_offers", 3),
         (ReservationStream, "stream_reservations", 2),
         (ReservationStream, "stream_reservations", 3),
@@ -180,6 +192,78 @@ def test_stream_survives_a_crash(spark, messy, tmp_path, crash_at_commit, job_cl
     assert_matches_definition(run(), name, messy)
 
 
+def test_request_stream_survives_a_crash_between_its_output_and_its_checkpoint(spark, messy, tmp_path):
+    landing, job = str(tmp_path / "landing"), RequestStream(spark, str(tmp_path / "job"))
+    assert job.result().isEmpty()
+    for batch in replay.as_batches(frontend_logs(spark, messy), 2):
+        batch.write.mode("append").parquet(landing)
+        job.start(log_stream(spark, landing)).awaitTermination()
+    for name in ("1", ".1.crc"):
+        (tmp_path / "job/_progress/commits" / name).rename(tmp_path / name)
+    job.start(log_stream(spark, landing)).awaitTermination()
+    assert (tmp_path / "job/_progress/commits/1").exists()
+    assert_matches_definition(job.result(), "stream_requests", messy)
+    assert len(list((tmp_path / "job/requests").glob("request_kind=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("job_class", "name"),
+    [
+        (OfferStream, "incremental_offer_merge"),
+        (StateStream, "reservation_state_upsert"),
+        (UnansweredStream, "stream_unanswered_requests"),
+        (AvailabilityStream, "stream_latest_availability"),
+    ],
+)
+def test_merging_folders_changes_no_result(spark, messy, tmp_path, monkeypatch, job_class, name):
+    monkeypatch.setattr(tables, "MERGE_AT", 1)
+    read, stream = (reservation_blobs, blob_stream) if job_class is StateStream else (frontend_logs, log_stream)
+    landing, job = str(tmp_path / "landing"), job_class(spark, str(tmp_path / "job"))
+    read(spark, messy).repartition(3).write.parquet(landing)
+    job.start(stream(spark, landing, bytes_per_batch=1)).awaitTermination()
+    assert_matches_definition(job.result(), name, messy)
+
+
+@pytest.mark.parametrize(
+    "job_class", [OfferStream, ReservationStream, StateStream, UnansweredStream, AvailabilityStream]
+)
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_long_history(spark, tmp_path, shuffled_rows, job_class):
+    def deliver(numbers):
+        lines = []
+        for number in numbers:
+            hotel, asked, orphan = f"HLPAR{number}", f"A{number}:1-1", f"B{number}:1-1"
+            lines += [builders.request(hotel, key=asked), builders.request(key=f"C{number}:1-1")]
+            lines += [builders.response(hotel, rooms=[builders.room()], key=key) for key in (asked, orphan)]
+            lines += [builders.booking(f"{number:010}", key=asked)]
+        blobs = [builders.blob(f"{number:010}") for number in numbers]
+        archive = builders.write_archive(tmp_path / f"archive-{numbers[0]}", lines, blobs)
+        frontend_logs(spark, archive).write.mode("append").parquet(str(tmp_path / "logs"))
+        reservation_blobs(spark, archive).write.mode("append").parquet(str(tmp_path / "dump"))
+
+    def run():
+        logs, dump = log_stream(spark, str(tmp_path / "logs")), blob_stream(spark, str(tmp_path / "dump"))
+        streams = {ReservationStream: (logs, dump), StateStream: (dump,)}.get(job_class, (logs,))
+        job_class(spark, str(tmp_path / "job")).start(*streams).awaitTermination()
+
+    deliver(range(1000))
+    run()
+    deliver(range(999, 1001))
+    earlier_files = data_files(tmp_path / "job")
+    assert 0 < shuffled_rows(run) < 300
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "job") - earlier_files) < 20
+
+
+def test_late_and_untimed_messages_are_set_aside_with_their_text(spark, tmp_path):
+    timely, late = builders.request(), builders.request(at=NOON - timedelta(3))
+    archive = builders.write_archive(tmp_path / "archive", [timely, late, "HBTLCR", "other traffic"])
+    frontend_logs(spark, archive).write.parquet(str(tmp_path / "landing"))
+    job = ChannelWindowStream(spark, str(tmp_path / "job"))
+    job.start(log_stream(spark, str(tmp_path / "landing"))).awaitTermination()
+    set_aside = job.set_aside.read().select("line_id", "line", "reason")
+    assert tuples(set_aside) == [(1, late, "late"), (2, "HBTLCR", "no_time")]
+    assert {row.requests for row in job.result().collect()} == {1}
+
+
 def stream_one_by_one(spark, folder, job_class, lines, order):
     """The job's result after each delivery, when the lines arrive singly in the given order of their ids."""
     logs = frontend_logs(spark, builders.write_archive(folder / "archive", lines))
@@ -216,5 +300,5 @@ def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, messy, t
         assert query.isActive
     finally:
         query.stop()
-    assert job.single.next_batch_id() == 3
+    assert sum(progress["numInputRows"] > 0 for progress in query.recentProgress) == 3
     assert_matches_definition(job.result(), "stream_requests", messy)

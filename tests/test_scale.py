@@ -8,10 +8,10 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from staytrace.scale import similarity
+from staytrace.scale import cooccurrence, joins, similarity
 from staytrace.scale.cooccurrence import top_companions
 from staytrace.scale.graph import connected_components, pagerank
-from staytrace.scale.joins import likely_matches
+from staytrace.scale.joins import likely_matches, narrowed_to
 from staytrace.scale.ranks import exact_percentiles, with_rank
 from staytrace.scale.timeline import as_of, slice_of, state_runs, with_previous, with_trailing_sum
 from tests.compare import tuples
@@ -44,6 +44,14 @@ def test_likely_matches_keep_all_wanted_rows_and_few_others(spark):
     assert wanted == 100_000 and others < 100
 
 
+def test_a_batch_too_large_for_one_filter_still_narrows_the_history(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 500)
+    monkeypatch.setattr(joins, "FILTER_KEYS", 2000)
+    found = narrowed_to(spark.range(100_000), spark.range(12_000), ["id"])
+    wanted, others = found.agg(F.count_if(F.col("id") < 12_000), F.count_if(F.col("id") >= 12_000)).first()
+    assert wanted == 12_000 and others < 1500
+
+
 def test_with_previous(spark, rng):
     rows = moments(rng)
     table = spark.createDataFrame(rows, "key string, second bigint")
@@ -124,8 +132,12 @@ def test_pagerank_of_a_cycle_a_feeder_and_a_loner(spark):
     assert dict(tuples(pagerank(nodes, edges))) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("small_basket", "block_items"), [(1000, 1000), (4, 9), (0, 1000)])
-def test_top_companions(spark, rng, small_basket, block_items):
+@pytest.mark.parametrize(
+    ("small_basket", "block_items", "tile_memberships"),
+    [(1000, 1000, 10**6), (4, 9, 10**6), (0, 1000, 10**6), (2, 9, 70)],
+)
+def test_top_companions(spark, rng, monkeypatch, small_basket, block_items, tile_memberships):
+    monkeypatch.setattr(cooccurrence, "TILE_MEMBERSHIPS", tile_memberships)
     items = [f"i{n:02d}" for n in range(60)]
     sizes = [1, 2, 2, 3, 4] * 25 + [5, 12, 30, 45]
     rows = [(f"b{n}", item, f"area{n % 2}") for n, size in enumerate(sizes) for item in rng.sample(items, size)]
@@ -150,5 +162,5 @@ def test_similar_sets_with_twins_and_crowded_buckets(spark, rng, monkeypatch):
     members = spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]], "owner int, item int")
     pairs = combinations([owner for owner in sets if len(sets[owner]) >= 5], 2)
     scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
-    found = similarity.similar_sets(members, 0.5, min_size=5, miss_rate=1e-7)
+    found = similarity.similar_sets(members, 0.5, min_size=5)
     assert sorted(tuples(found)) == [pair for pair in scored if pair[3] >= 0.5]
