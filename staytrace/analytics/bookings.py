@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.functions.fields import CONFIRMATION, filled, known
-from staytrace.functions.times import day_label, from_seconds
+from staytrace.functions.times import LONGEST_STAY, day_label, from_seconds, real_date, real_time
 from staytrace.operators.blobs import CANCEL, MODIFY, RESERVATION_KEY, SELL, sells, transactions
 from staytrace.operators.extract import select_fields
 from staytrace.operators.messages import booking_lines, distinct_lines
@@ -14,8 +16,11 @@ from staytrace.operators.offers import offered_rooms
 from staytrace.runtime import materialize
 from staytrace.scale.graph import connected_components
 from staytrace.scale.joins import lookup, with_group_totals
+from staytrace.scale.ranks import top_per_group
 from staytrace.scale.timeline import as_of
 
+STAY_PATHS = {"start_date": "image.roomstay.start_date", "nights": "image.roomstay.nights"}
+
 
 def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """For each sell with a logged booking, the last offer of that room that its conversation saw before."""
@@ -122,3 +127,45 @@ def linked_booking_cases(logs: DataFrame) -> DataFrame:
     )
     totals = {"case_conversations": F.count("*"), "case_bookings": F.sum("owned")}
     return with_group_totals(conversations, ["case_id"], **totals).drop("owned")
+
+
+def booking_pace(blobs: DataFrame) -> DataFrame:
+    """The ``rooms`` held for each city and ``night`` as of each date on which they changed, and that ``pickup``.
+
+    On any date a reservation stands as its latest sell, change or cancellation so far. Unless cancelled, it holds
+    one room for each night of its stay. Changes are summed per stay before they are spread over the nights.
+    """
+    day = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    changed_at, start, nights = F.col("changed_at"), F.col("start_date"), F.col("nights")
+    typed = {
+        "changed_at": F.when(changed_at.rlike(day + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), real_time(changed_at)),
+        "start_date": F.when(start.rlike(day + r"\z"), real_date(start)),
+        "nights": F.when(nights.rlike(r"\A[0-9]+\z"), nights.try_cast("int")),
+    }
+    versions = (
+        transactions(blobs, STAY_PATHS)
+        .where(filled(*RESERVATION_KEY) & F.col("transaction_type").isin(SELL, MODIFY, CANCEL))
+        .withColumns(typed)
+        .dropna(subset="changed_at")
+        .withColumn("as_of", changed_at.cast("date"))
+    )
+    # Both windows below hold one row per date, so no reservation or city can make them large.
+    daily = top_per_group(versions, [*RESERVATION_KEY, "as_of"], [F.desc("changed_at"), F.desc("blob_id")], 1)
+    replaced_on = F.lead("as_of").over(Window.partitionBy(*RESERVATION_KEY).orderBy("as_of"))
+    holds_room = (F.col("transaction_type") != CANCEL) & filled("property_city") & nights.between(1, LONGEST_STAY)
+    moves = F.stack(F.lit(2), "as_of", F.lit(1), "replaced_on", F.lit(-1)).alias("as_of", "pickup")
+    pickup = F.sum("pickup").alias("pickup")
+    rooms = F.sum("pickup").over(Window.partitionBy("property_city", "night").orderBy("as_of"))
+    return (
+        daily.withColumn("replaced_on", replaced_on)
+        .where(holds_room)
+        .select("property_city", start, nights, moves)
+        .dropna()
+        .groupBy("property_city", start, nights, "as_of")
+        .agg(pickup)
+        .withColumn("number", F.explode(F.sequence(F.lit(0), nights - 1)))
+        .groupBy("property_city", F.date_add(start, "number").alias("night"), "as_of")
+        .agg(pickup)
+        .where((F.col("pickup") != 0) & (F.year("night") <= date.max.year))
+        .select("property_city", "night", "as_of", rooms.alias("rooms"), "pickup")
+    )

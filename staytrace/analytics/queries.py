@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staytrace.analytics import bookings, codes, conversion, demand, inventory, network, summaries, traffic
-from staytrace.runtime import materialize, scratch_folder
+from staytrace.runtime import materialize, output_folder
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
 from staytrace.sources.text import write_log_files
 
@@ -180,11 +180,11 @@ def approx_chain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.chain_overlap(frontend_logs(spark, data_dir))
 
 
-def conversation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The messages of a tenth of the conversations, also written as log files for the batch job."""
     sample = summaries.conversation_sample(frontend_logs(spark, data_dir))
     sample = materialize(sample.select("line_id", "dcx_id", "line"))
-    write_log_files(sample, (scratch_folder(spark, "sample") / "logs").path)
+    write_log_files(sample, (output_folder(spark, output_dir, "sample") / "logs").path)
     return sample
 
 
@@ -193,6 +193,11 @@ def sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.sale_outcomes(frontend_logs(spark, data_dir), reservation_blobs(spark, data_dir))
 
 
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rooms booked for each city and night build up from day to day."""
+    return bookings.booking_pace(reservation_blobs(spark, data_dir))
+
+
 def booking_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of booking lines without a confirmation, per channel type."""
     return bookings.booking_failure_rates(frontend_logs(spark, data_dir))

@@ -1,7 +1,7 @@
 """The batch jobs, run over the archive tables of a folder.
 
-The archive is replayed as the files or batches that a job takes, the job writes to scratch space, and
-the result is read from what it wrote.
+The archive is replayed as the files or batches that a job takes, and the result is read from what the job
+wrote. That lies in scratch space, unless an ``output_dir`` is given to keep it in.
 """
 
 from __future__ import annotations
@@ -11,21 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staytrace.plans import etl, exports, request_days
+from staytrace.plans import documents, etl, exports, request_days, warehouse
 from staytrace.plans.ingest import MessageStore
 from staytrace.plans.offer_store import OfferStore
 from staytrace.plans.reservation_state import ReservationState
-from staytrace.runtime import materialize, scratch_folder
+from staytrace.runtime import materialize, output_folder, scratch_folder
 from staytrace.sources import replay
 from staytrace.sources.archive import frontend_logs, reservation_blobs
 from staytrace.sources.text import percent_decoded, read_delimited, scan_blobs, scan_logs, write_delimited
 
 
-def log_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line that the whole batch job writes, with its folder."""
     log_prefix = replay.as_log_files(frontend_logs(spark, data_dir))
     dump_path = replay.as_dump(reservation_blobs(spark, data_dir))
-    output = scratch_folder(spark, "export")
+    output = output_folder(spark, output_dir, "export")
     etl.run_etl(spark, log_prefix, output.path, dump_path, single_file=False)
     return etl.written_lines(spark, output.path)
 
@@ -63,12 +63,12 @@ def booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.booking_events(scan_logs(spark, replay.as_log_files(frontend_logs(spark, data_dir))))
 
 
-def reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The export of sold reservations. Returns the rows that were written, since their text is ambiguous."""
     logs = scan_logs(spark, replay.as_log_files(frontend_logs(spark, data_dir)))
     dump = scan_blobs(spark, replay.as_dump(reservation_blobs(spark, data_dir)))
     sold = materialize(exports.reservations(logs, dump))
-    write_delimited(sold, (scratch_folder(spark, "export") / etl.RESERVATIONS).path, single_file=False)
+    write_delimited(sold, (output_folder(spark, output_dir, "export") / etl.RESERVATIONS).path, single_file=False)
     return sold
 
 
@@ -85,25 +85,41 @@ def log_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ledger().withColumn("file_name", percent_decoded(F.col("file_name")))
 
 
-def incremental_offer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_offer_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both offer tables after merging the log delivery by delivery."""
-    store = OfferStore(spark, scratch_folder(spark, "offers").path)
+    store = OfferStore(spark, output_folder(spark, output_dir, "offers").path)
     for batch_id, batch in enumerate(replay.as_batches(frontend_logs(spark, data_dir))):
         store.apply(batch, batch_id)
     return store.offers()
 
 
-def reservation_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservation_state_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current row of each reservation after upserting the dump delivery by delivery."""
-    state = ReservationState(spark, scratch_folder(spark, "reservations").path)
+    state = ReservationState(spark, output_folder(spark, output_dir, "reservations").path)
     for batch_id, batch in enumerate(replay.as_batches(reservation_blobs(spark, data_dir))):
         state.apply(batch, batch_id)
     return state.current()
 
 
-def request_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_day_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Requests per day and kind after storing the timely ones and backfilling the late ones."""
-    logs, path = frontend_logs(spark, data_dir), (scratch_folder(spark, "backfill") / "requests").path
+    logs, path = frontend_logs(spark, data_dir), (output_folder(spark, output_dir, "backfill") / "requests").path
     request_days.store_timely_requests(logs, path)
     request_days.backfill_late_requests(logs, path)
     return request_days.requests_per_day(request_days.read_requests(spark, path))
+
+
+def warehouse_load_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rows and offices of each table that the whole analyst load leaves."""
+    log_prefix = replay.as_log_files(frontend_logs(spark, data_dir))
+    dump_path = replay.as_dump(reservation_blobs(spark, data_dir).orderBy("blob_id"))
+    output = (output_folder(spark, output_dir, "load") / "warehouse").path
+    warehouse.load_warehouse(spark, log_prefix, output, dump_path)
+    return warehouse.table_summary(spark, output)
+
+
+def search_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One nested document per search, written as JSON and read back."""
+    output = (output_folder(spark, output_dir, "documents") / "searches").path
+    documents.write_search_documents(frontend_logs(spark, data_dir), reservation_blobs(spark, data_dir), output)
+    return documents.read_search_documents(spark, output)
