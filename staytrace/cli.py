@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from staytrace import catalog
-from staytrace.operators.blobs import BLOB_PATHS
-from staytrace.plans import etl
+from staytrace.operators.blobs import BLOB_PATHS, PATHS_SETTING
+from staytrace.plans import etl, warehouse
 from staytrace.plans.ingest import MessageStore
+from staytrace.runtime import setting
 from staytrace.session import build_session
 from staytrace.sources import archive
 from staytrace.sources.text import find_files
-from staytrace.streaming.exports import RequestStream, ReservationStream, RoomOfferStream
+from staytrace.streaming.exports import OfferStream, RequestStream, ReservationStream, RoomOfferStream, StateStream
 from staytrace.streaming.monitors import AvailabilityStream, ChannelWindowStream, UnansweredStream, VisitStream
 from staytrace.streaming.runner import blob_stream, log_stream
 
 STREAMS = {
     "requests": RequestStream,
     "room-offers": RoomOfferStream,
+    "offers": OfferStream,
     "reservations": ReservationStream,
+    "reservation-state": StateStream,
     "channel-windows": ChannelWindowStream,
     "visits": VisitStream,
     "unanswered": UnansweredStream,
@@ -29,29 +35,56 @@ STREAMS = {
 }
 
 
+@contextmanager
+def _session(args: argparse.Namespace) -> Iterator[SparkSession]:
+    """The session of a command, set to the blob paths that it was given."""
+    spark, paths = build_session(args.master), ",".join(getattr(args, "blob_path", []))
+    with setting(spark, PATHS_SETTING, paths) if paths else nullcontext():
+        yield spark
+
+
+def _report(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _export(args: argparse.Namespace) -> None:
-    written = etl.run_etl(
-        build_session(args.master),
-        args.log_prefix,
-        args.output_dir,
-        args.dump_path,
-        folders=args.only or etl.FOLDERS,
-        single_file=not args.many_files,
-        resume=args.resume,
-        blob_paths={**BLOB_PATHS, **dict(args.blob_path)},
-    )
+    with _session(args) as spark:
+        written = etl.run_etl(
+            spark,
+            args.log_prefix,
+            args.output_dir,
+            args.dump_path,
+            folders=args.only or etl.FOLDERS,
+            single_file=not args.many_files,
+            resume=args.resume,
+            skip_hidden=args.skip_hidden,
+        )
     print(f"wrote {', '.join(written) or 'nothing'}")
 
 
+def _diff(args: argparse.Namespace) -> None:
+    with _session(args) as spark:
+        _report(etl.run_differences(spark, args.old_dir, args.new_dir), args.output)
+
+
+def _load(args: argparse.Namespace) -> None:
+    with _session(args) as spark:
+        warehouse.load_warehouse(spark, args.log_prefix, args.output_dir, args.dump_path, skip_hidden=args.skip_hidden)
+        _report(warehouse.table_summary(spark, args.output_dir))
+
+
 def _ingest(args: argparse.Namespace) -> None:
-    loaded = MessageStore(build_session(args.master), args.store).load(args.log_prefix)
-    print(f"loaded {loaded} new files")
+    with _session(args) as spark:
+        print(f"loaded {MessageStore(spark, args.store).load(args.log_prefix, args.skip_hidden)} new files")
 
 
 def _archive(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    added = archive.archive_files(spark, find_files(spark, args.pattern), args.data_dir, args.table)
-    print(f"archived {added} new files")
+    with _session(args) as spark:
+        files = find_files(spark, args.pattern, args.skip_hidden)
+        print(f"archived {archive.archive_files(spark, files, args.data_dir, args.table)} new files")
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -62,32 +95,30 @@ def _query(args: argparse.Namespace) -> None:
     query = catalog.queries().get(args.name)
     if query is None:
         raise ValueError(f"no job is named {args.name!r}; see 'staytrace list'")
-    options = {"test_from": args.test_from} if args.test_from else {}
-    if options and "test_from" not in inspect.signature(query).parameters:
-        raise ValueError(f"{args.name} holds out no days, so it takes no --test-from")
-    result = query(build_session(args.master), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    flags = {"test_from": "--test-from", "output_dir": "--keep"}
+    options = {name: value for name in flags if (value := getattr(args, name))}
+    if unwanted := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {flags[min(unwanted)]}")
+    with _session(args) as spark:
+        _report(query(spark, args.data_dir, **options), args.output)
 
 
 def _stream(args: argparse.Namespace) -> None:
     job_class = STREAMS[args.name]
     if (job_class is ReservationStream) != bool(args.dump_landing):
         raise ValueError("--dump-landing goes with the reservations stream, and only with it")
-    spark = build_session(args.master)
-    job = job_class(spark, args.path)
-    dumps = [blob_stream(spark, args.dump_landing)] if args.dump_landing else []
-    job.start(log_stream(spark, args.landing), *dumps, interval=args.every).awaitTermination()
-    job.result().show(truncate=60)
+    with _session(args) as spark:
+        job, arrivals = job_class(spark, args.path), blob_stream if job_class is StateStream else log_stream
+        dumps = [blob_stream(spark, args.dump_landing)] if args.dump_landing else []
+        job.start(arrivals(spark, args.landing), *dumps, interval=args.every).awaitTermination()
+        _report(job.result())
 
 
-def _blob_path(text: str) -> tuple[str, str]:
+def _blob_path(text: str) -> str:
     column, _, path = text.partition("=")
     if column not in BLOB_PATHS or not path:
         raise argparse.ArgumentTypeError(f"expected COLUMN=JSON.PATH with a column out of {', '.join(BLOB_PATHS)}")
-    return column, path
+    return text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,22 +126,37 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    export = commands.add_parser("export", help="write the five text exports from gzipped logs and a dump")
+    files, dump, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    files.add_argument("--skip-hidden", action="store_true", help="leave out files named _* or .* instead of failing")
+    dump.add_argument("--blob-path", action="append", default=[], type=_blob_path, metavar="COLUMN=JSON.PATH")
+    result.add_argument("--output", help="write the result as Parquet instead of showing its first rows")
+
+    export = commands.add_parser("export", parents=[files, dump], help="write the five text exports")
     export.add_argument("log_prefix", help="reads LOG_PREFIX*.gz, so end a folder with a slash")
     export.add_argument("output_dir")
     export.add_argument("dump_path", nargs="?", help=f"needed for {etl.RESERVATIONS}")
     export.add_argument("--only", action="append", choices=etl.FOLDERS, help="write just this folder; repeatable")
     export.add_argument("--many-files", action="store_true", help="write each folder in parallel")
     export.add_argument("--resume", action="store_true", help="finish a run that was stopped")
-    export.add_argument("--blob-path", action="append", default=[], type=_blob_path, metavar="COLUMN=JSON.PATH")
     export.set_defaults(run=_export)
 
-    ingest = commands.add_parser("ingest", help="load new log files into the stored message table")
+    diff = commands.add_parser("diff", parents=[result], help="compare the exports of two runs line by line")
+    diff.add_argument("old_dir")
+    diff.add_argument("new_dir")
+    diff.set_defaults(run=_diff)
+
+    load = commands.add_parser("load", parents=[files, dump], help="write the analysts' tables and their quarantines")
+    load.add_argument("log_prefix")
+    load.add_argument("output_dir")
+    load.add_argument("dump_path")
+    load.set_defaults(run=_load)
+
+    ingest = commands.add_parser("ingest", parents=[files], help="load new log files into the stored message table")
     ingest.add_argument("log_prefix")
     ingest.add_argument("store")
     ingest.set_defaults(run=_ingest)
 
-    keep = commands.add_parser("archive", help="add new text files to a table of the archive")
+    keep = commands.add_parser("archive", parents=[files], help="add new text files to a table of the archive")
     keep.add_argument("table", choices=archive.SCHEMAS)
     keep.add_argument("pattern", help="a glob of plain or gzipped text files")
     keep.add_argument("data_dir")
@@ -118,16 +164,16 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs that 'query' can run").set_defaults(run=_list)
 
-    query = commands.add_parser("query", help="run a job over a folder of archive tables")
+    query = commands.add_parser("query", parents=[dump, result], help="run a job over a folder of archive tables")
     query.add_argument("name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result as Parquet instead of showing its first rows")
+    query.add_argument("--keep", dest="output_dir", help="for loads: a new folder in which their tables stay")
     query.add_argument("--test-from", type=date.fromisoformat, help="for models: the first day not to learn from")
     query.set_defaults(run=_query)
 
-    stream = commands.add_parser("stream", help="run a streaming job over arriving Parquet files")
+    stream = commands.add_parser("stream", parents=[dump], help="run a streaming job over arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("landing", help="where log files arrive")
+    stream.add_argument("landing", help="where log files arrive, or dump files for reservation-state")
     stream.add_argument("path", help="where the job keeps its tables and its progress")
     stream.add_argument("--dump-landing", help="where dump files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")

@@ -1,4 +1,7 @@
-"""The validation, monitoring and reconciliation jobs, run over the archive tables of a folder."""
+"""The validation, monitoring and reconciliation jobs, run over the archive tables of a folder.
+
+A validated load keeps its clean table and its quarantine if it is given an ``output_dir``.
+"""
 
 from __future__ import annotations
 
@@ -7,32 +10,34 @@ from pyspark.sql import functions as F
 
 from staytrace.plans import etl, exports
 from staytrace.quality import census, profile, quarantine, reconcile, routing, templates
-from staytrace.runtime import scratch_folder
+from staytrace.runtime import output_folder
 from staytrace.sources.archive import frontend_logs, report_logs, reservation_blobs
 from staytrace.sources.text import write_delimited
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per quarantined message and check that it fails."""
-    load = quarantine.quarantine_messages(frontend_logs(spark, data_dir), scratch_folder(spark, "messages").path)
+    output = output_folder(spark, output_dir, "messages")
+    load = quarantine.quarantine_messages(frontend_logs(spark, data_dir), output.path)
     return load.quarantine.select("line_id", F.explode("reasons").alias("reason"), "file_name")
 
 
-def blob_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def blob_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quarantined blobs, each with the first check that it fails."""
-    load = quarantine.quarantine_blobs(reservation_blobs(spark, data_dir), scratch_folder(spark, "blobs").path)
+    output = output_folder(spark, output_dir, "blobs")
+    load = quarantine.quarantine_blobs(reservation_blobs(spark, data_dir), output.path)
     return load.quarantine.select("blob_id", "reason", "line")
 
 
-def typed_room_offer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_room_offer_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The room offers with a real time and a valid stay, as a typed table."""
-    offers = exports.room_offers(frontend_logs(spark, data_dir))
-    return quarantine.load_typed_room_offers(offers, scratch_folder(spark, "offers").path).clean.drop("offer_day")
+    offers, output = exports.room_offers(frontend_logs(spark, data_dir)), output_folder(spark, output_dir, "offers")
+    return quarantine.load_typed_room_offers(offers, output.path).clean.drop("offer_day")
 
 
-def reservation_output_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservation_output_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The reservation export, written as text and loaded back into named columns."""
-    work = scratch_folder(spark, "reload")
+    work = output_folder(spark, output_dir, "reload")
     sold = exports.reservations(frontend_logs(spark, data_dir), reservation_blobs(spark, data_dir))
     write_delimited(sold, (work / etl.RESERVATIONS).path, single_file=False)
     return quarantine.reload_reservations(spark, (work / etl.RESERVATIONS).path, work.path).clean

@@ -1,13 +1,18 @@
 """From delivered files to a query result and a running stream, through the command line."""
 
+import gzip
+
 import pytest
 
 from staytrace import cli
+from staytrace.plans import warehouse
 from staytrace.sources.archive import frontend_logs
 from staytrace.streaming.exports import ReservationStream
 from tests import builders
 from tests.compare import tuples
 
+RENAMED = ("--blob-path", "office_id=image.originator.agency")
+
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
@@ -43,6 +48,46 @@ def test_archive_feeds_queries_and_streams(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("HL", "1000000001", 1, 1, "matched")]
 
 
+def test_load_leaves_its_tables_and_follows_a_renamed_key(spark, run, tmp_path):
+    answer = builders.response("HLPAR001", rooms=[builders.room()])
+    builders.write_gzip(tmp_path / "logs/a.gz", [builders.request("HLPAR001"), answer, "HBTLCR", "other traffic"])
+    dump = [builders.blob(office="FIRST"), builders.blob(office="LA,ST"), "cut short"]
+    (tmp_path / "dump.txt").write_text("\n".join(dump).replace("office_id", "agency"))
+    load = ("load", f"{tmp_path}/logs/", tmp_path / "out", tmp_path / "dump.txt", *RENAMED)
+    assert "current_reservations|1|1|1|" in run(*load).replace(" ", "")
+
+    def table(name, *columns):
+        return tuples(spark.read.parquet(str(tmp_path / "out" / name)).select(*columns))
+
+    assert {folder.name for folder in (tmp_path / "out").iterdir() if folder.is_dir()} == set(warehouse.TABLES)
+    assert table("clean_blobs", "office_id") == [("FIRST",)]
+    assert table("current_reservations", "office_id") == [("LA,ST",)]
+    assert table("rejected_blobs", "reason") == [("comma_in_value",), ("unparsable",)]
+    assert table("rejected_messages", "line") == [("HBTLCR",)]
+    with pytest.raises(SystemExit, match="1"):
+        run(*load)
+
+
+def test_jobs_keep_their_tables_and_follow_a_renamed_key(spark, run, tmp_path):
+    lines = [builders.booking(), *(builders.request(key=f"K{number}:1-1") for number in range(100))]
+    archive = builders.write_archive(tmp_path / "archive", lines, [builders.blob().replace("office_id", "agency"), "{"])
+    for name in ("blob_quarantine", "conversation_sample", "reservations"):
+        run("query", name, archive, "--keep", tmp_path / name, *RENAMED)
+    assert tuples(spark.read.parquet(str(tmp_path / "blob_quarantine/clean")).select("office_id")) == [("LON200",)]
+    assert tuples(spark.read.parquet(str(tmp_path / "blob_quarantine/quarantine")).select("line")) == [("{",)]
+    sampled = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("conversation_sample/logs/*.gz"))
+    assert set() < set(sampled.decode().splitlines()) < set(lines)
+    exported = "".join(file.read_text() for file in tmp_path.glob("reservations/df_reserv/part-*"))
+    assert exported == "D1,HL,PAR,001,LON200,A1K.RAC,A1K,RAC,WEB_1,WS,HTL,01AA/SU,2024-03-01 12:00:00\n"
+
+    for table in ("frontend_logs", "reservation_blobs"):
+        spark.read.parquet(f"{archive}/{table}.parquet").write.parquet(str(tmp_path / table))
+    logs, dump = tmp_path / "frontend_logs", tmp_path / "reservation_blobs"
+    assert "LON200" in run("stream", "reservation-state", dump, tmp_path / "state", *RENAMED)
+    assert "LON200" in run("stream", "reservations", logs, tmp_path / "matches", "--dump-landing", dump, *RENAMED)
+    assert "LON200" not in run("query", "flat_blobs", archive)
+
+
 def test_list_describes_the_jobs(run):
     assert "channel_funnel" in run("list")
 
@@ -52,6 +97,8 @@ def test_list_describes_the_jobs(run):
     [
         ("query", "no_such_job", "folder"),
         ("query", "channel_funnel", "folder", "--test-from", "2024-03-04"),
+        ("query", "channel_funnel", "folder", "--keep", "tables"),
+        ("diff", "no-old-run", "no-new-run"),
         ("stream", "reservations", "landing", "job"),
         ("export", "logs/", "out"),
     ],
