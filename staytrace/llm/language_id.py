@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.llm.arrays import distinct, flatten, offsets_of, owners, slices
-from staytrace.llm.steps import add_columns, map_batches, store
+from staytrace.llm.steps import add_columns, map_batches
 
 UNDETERMINED = "und"
 ORDERS = 3
