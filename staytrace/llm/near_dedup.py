@@ -13,12 +13,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.llm.arrays import flatten, offsets_of, unflatten
@@ -32,9 +32,9 @@ from staytrace.llm.shingle_sets import (
     shingle_sets,
     sketch_clusters,
 )
-from staytrace.llm.steps import add_columns, map_groups, store
+from staytrace.llm.steps import Table, add_columns, broadcast_if_few, map_groups, store
 from staytrace.llm.union_find import find_roots, to_roots
-from staytrace.scale.joins import lookup
+from staytrace.scale.joins import lookup, stack
 
 _BRANCHES = 2
 # A child with over a third of its parent's sets has stalled. The second stall on a path makes a crowd.
@@ -114,9 +114,11 @@ def _verdicts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .withColumn("set", F.monotonically_increasing_id())
     )
     roots = find_roots(_links(texts, sets.rows, settings))
-    rooted = to_roots(sets.rows.select("fingerprint", "first", "set"), "set", roots)
-    leaders = lookup(rooted, rooted.groupBy("set").agg(F.min("first").row_key.alias("leader")), ["set"])
-    led = lookup(signed.rows, leaders.select("fingerprint", "leader"), ["fingerprint"], "left")
+    rooted = to_roots(sets.rows.select("fingerprint", "first", "copies", "set"), "set", roots)
+    components = rooted.groupBy("set").agg(F.min("first").row_key.alias("leader"), F.sum("copies").alias("rows"))
+    plural = store(components.where(F.col("rows") > 1), members=F.sum("rows"))
+    leaders = lookup(rooted, plural.for_join(), ["set"]).select("fingerprint", "leader")
+    led = lookup(signed.rows, broadcast_if_few(leaders, plural.totals["members"] or 0), ["fingerprint"], "left")
     verdicts = store(led.select("row_key", "size", F.coalesce("leader", "row_key").alias("leader")))
     signed.discard()
     sets.discard()
@@ -135,35 +137,37 @@ def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     """Confirmed links ``a``-``b`` that connect the same sets as all similar pairs would."""
     trees, min_agreement = settings.plan()
     leaves, stalled = _grow_trees(sets, trees, settings.leaf_size)
-    sketched = lookup(leaves, sets.select("set", "size", "sketch"), ["set"])
+    sketched = lookup(sets.select("set", "size", "sketch"), leaves, ["set"])
     suggested = map_groups(sketched, "node", partial(_suggest, min_agreement), "sets array<long>, shingles long")
-    is_heavy = F.col("shingles") > 2 * settings.block_shingles
-    suggested = store(suggested.distinct().withColumn("node", F.xxhash64("sets")), heavy=F.count_if(is_heavy))
-    clusters = suggested.rows.select("node", F.explode("sets").alias("set"), "shingles")
-    too_large = [*stalled, clusters.where(is_heavy)] if suggested.totals["heavy"] else stalled
-    groups = clusters.select("node", "set")
-    if too_large:
-        crowds = _merge_overlapping(reduce(DataFrame.union, (part.select("node", "set") for part in too_large)))
-        groups = _not_within_one(groups, crowds)
-
-    wanted = groups.select("set").union(crowds.select("set")) if too_large else groups.select("set")
-    wanted = store(sets.join(wanted, "set", "left_semi").select("first.row_key", "set", "size", "copies"))
+    suggested = store(suggested.distinct().withColumn("node", F.xxhash64("sets"))).rows
+    clusters = suggested.withColumn("least", F.get("sets", 0)).withColumn("set", F.explode("sets"))
+
+    # Trees suggest the same sets again and again. Merged into families, they are fetched and compared only once.
+    families = _merge_overlapping([clusters, *stalled], "family")
+    wanted = store(lookup(sets.select("first.row_key", "set", "size", "copies"), families.for_join(), ["set"]))
     texts = lookup(texts, wanted.for_join(), ["row_key"]).dropDuplicates(["set"])
     shingled = add_columns(texts, partial(_list_shingles, settings.shingle_words), "shingles array<long>", "text")
     full_sets = store(shingled.drop("row_key", "text"))
-
-    to_compare, links = lookup(groups, full_sets.rows.select("set", "shingles"), ["set"]), []
-    if too_large:
-        to_centre, tiles = _split_crowds(lookup(full_sets.rows, crowds, ["set"]), settings)
-        to_compare, links = to_compare.unionByName(tiles), [to_centre]
-    confirmed = map_groups(to_compare, "node", partial(_confirm, settings.similarity_percent), "a long, b long")
-    links = store(reduce(DataFrame.union, links, confirmed))
+    sizes = wanted.rows.groupBy("family").agg(F.sum(_block_fill(settings)).alias("blocks"))
+    large = store(sizes.where(F.col("blocks") > 2))
+
+    small = lookup(full_sets.rows, large.for_join(), ["family"], "left_anti")
+    groups, links = [small.select(F.col("family").alias("node"), "set", "shingles")], []
+    if large.count:
+        members = lookup(full_sets.rows, large.for_join(), ["family"], "left_semi")
+        heavy = clusters.where(F.col("shingles") > 2 * settings.block_shingles)
+        crowds = _merge_overlapping([heavy, *stalled], "crowd").for_join()
+        to_centres, tiles = _split_crowds(lookup(members, crowds, ["set"]), settings)
+        loose = lookup(_not_within_one(clusters, crowds), members.select("set", "shingles"), ["set"])
+        groups, links = [*groups, tiles, loose], [to_centres]
+    confirm = partial(_confirm, settings.similarity_percent)
+    confirmed = store(stack(map_groups(stack(*groups), "node", confirm, "a long, b long"), *links))
     full_sets.discard()
-    return links.rows
+    return confirmed.rows
 
 
 def _grow_trees(sets: DataFrame, trees: int, leaf_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """``node`` and ``set`` for the leaves of all trees, and for the crowds of each level that has any."""
+    """``node`` and ``set`` for the leaves of all trees, and each level's crowds with their ``least`` set."""
     signatures = sets.select("set", "signature")
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees).cast("long"))).alias("node")
     growing = signatures.select("*", roots, F.lit(None).cast("long").alias("members"), F.lit(0).alias("stalls"))
@@ -172,22 +176,24 @@ def _grow_trees(sets: DataFrame, trees: int, leaf_size: int) -> tuple[DataFrame,
     stalls = F.col("stalls") + F.when(F.col("count") > _STALL_SHARE * F.col("members"), 1).otherwise(0)
     is_leaf = F.col("members") <= leaf_size
     is_crowd = ~is_leaf & (F.col("stalls") >= _STALLS_OF_CROWD)
-    leaves, crowds = [], []
+    leaves, crowds, placed = [], [], 0
     while True:
         branched = growing.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))))
         children = branched.select(child, "set", "members", "stalls")
-        shared = lookup(children, children.groupBy("node").count().where(F.col("count") > 1), ["node"])
+        nodes = children.groupBy("node").agg(F.count("*").alias("count"), F.min("set").alias("least"))
+        shared = lookup(children, store(nodes.where(F.col("count") > 1)).for_join(), ["node"])
         level = store(
-            shared.select("node", "set", F.col("count").alias("members"), stalls.alias("stalls")),
+            shared.select("node", "set", "least", F.col("count").alias("members"), stalls.alias("stalls")),
             crowded=F.count_if(is_crowd),
             growing=F.count_if(~is_leaf & ~is_crowd),
         )
         leaves.append(level.rows.where(is_leaf).select("node", "set"))
+        placed += level.count
         if level.totals["crowded"]:
             crowds.append(level.rows.where(is_crowd))
         if not level.totals["growing"]:
-            return reduce(DataFrame.union, leaves), crowds
-        growing = lookup(level.rows.where(~is_leaf & ~is_crowd), signatures, ["set"])
+            return broadcast_if_few(stack(*leaves), placed), crowds
+        growing = lookup(signatures, level.for_join().where(~is_leaf & ~is_crowd), ["set"])
 
 
 def _suggest(min_agreement: int, leaves: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
@@ -216,11 +222,15 @@ def _confirm(percent: int, groups: pa.RecordBatch, offsets: np.ndarray) -> pa.Re
     return pa.record_batch({"a": ids[ids != partners], "b": partners[ids != partners]})
 
 
-def _merge_overlapping(nodes: DataFrame) -> DataFrame:
-    """``set`` and ``crowd``. Many paths run into the same crowd, which needs settling only once."""
-    stars = lookup(nodes, nodes.groupBy("node").agg(F.min("set").alias("b")), ["node"])
-    forest = find_roots(stars.select(F.col("set").alias("a"), "b")).rows
-    return store(forest.union(forest.select("root", "root").distinct()).toDF("set", "crowd")).for_join()
+def _merge_overlapping(nodes: list[DataFrame], name: str) -> Table:
+    """Each ``set`` of the nodes, and under ``name`` the least set that overlapping nodes connect it with."""
+    forest = find_roots(stack(*(part.select("set", "least") for part in nodes)).toDF("a", "b")).rows
+    return store(forest.union(forest.select("root", "root").distinct()).toDF("set", name))
+
+
+def _block_fill(settings: JoinSettings) -> Column:
+    """The share of a block that a set takes up. A task compares about two blocks at once."""
+    return F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / _SETS_PER_BLOCK))
 
 
 def _not_within_one(clusters: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -246,19 +256,17 @@ def _split_crowds(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame
     centres = hopeful.groupBy("crowd").agg(F.max_by(F.struct("set", "size", "shingles"), centrality).alias("centre"))
     shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("long")
     is_linked = are_similar(shared, F.col("size"), F.col("centre.size"), settings.similarity_percent)
-    fill = F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / _SETS_PER_BLOCK)).alias("fill")
-    link = F.when(is_linked, F.col("centre.set")).alias("b")
+    fill, link = _block_fill(settings).alias("fill"), F.when(is_linked, F.col("centre.set")).alias("b")
     compared = store(lookup(hopeful, centres, ["crowd"]).select("crowd", "set", "shingles", fill, link))
 
     # The unlinked sets fill the first blocks. Each of these forms a tile with itself and with every other block.
     is_outside, draw = F.col("b").isNull(), F.xxhash64("set")
     outer, inner = F.col("outer"), F.col("inner")
-    blocks = compared.rows.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(is_outside, F.col("fill")))).alias("outer"),
-        F.ceil(F.sum(F.when(~is_outside, F.col("fill")))).alias("inner"),
-    )
+    counts = [F.ceil(F.sum(F.when(side, F.col("fill")))) for side in (is_outside, ~is_outside)]
+    blocks = store(compared.rows.groupBy("crowd").agg(*counts).toDF("crowd", "outer", "inner")).for_join()
     block = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partner = F.explode(F.sequence(F.lit(0), outer + F.when(is_outside, inner).otherwise(0) - 1))
     paired = lookup(compared.rows, blocks.where(outer > 0), ["crowd"]).withColumn("partner", partner)
     tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner")).alias("node")
-    return compared.rows.where(~is_outside).select("set", "b"), paired.select(tile, "set", "shingles")
+    links = compared.rows.where(~is_outside).select(F.col("set").alias("a"), "b")
+    return links, paired.select(tile, "set", "shingles")
