@@ -18,6 +18,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` with U+FFFD for bytes that are not UTF-8, which Spark tolerates and Python does not."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def row_key(docs: DataFrame, *judged: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the ``judged`` columns."""
     content = [part for name in judged for part in (docs[name], docs[name].isNull())]

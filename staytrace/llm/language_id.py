@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.llm.arrays import distinct, flatten, offsets_of, owners, slices
+from staytrace.llm.corpus import valid_text
 from staytrace.llm.steps import add_columns, map_batches
 
 UNDETERMINED = "und"
@@ -26,6 +27,7 @@ BUCKET_BITS = 16
 MAX_LANGUAGES = 512
 MIN_SCORE = 0.5
 
+_NOISE_PRIOR = 0.001
 _WINDOW = 1 << 18
 _CELLS_AT_ONCE = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -33,7 +35,11 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` is buckets by languages: at most 128 MiB with the default number of buckets."""
+    """``log_likelihoods`` is buckets by classes: at most 129 MiB with the default number of buckets.
+
+    The classes are the ``languages`` and then noise, in which all n-grams are equally likely. Noise is never
+    predicted, but takes the probability of a text that resembles no language, such as one in an unknown script.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -52,10 +58,11 @@ class LanguageModel:
                 firsts = np.flatnonzero(np.diff(rows[part], prepend=-1))
                 terms = self.log_likelihoods.take(buckets[part], axis=0) * counts[part, None]
                 joint[rows[part][firsts]] += np.add.reduceat(terms, firsts)
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        best, posterior = joint[:, :-1].argmax(axis=1), odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
-        return names.take(np.where(has_letter, joint.argmax(axis=1), len(self.languages))), posterior * has_letter
+        return names.take(np.where(has_letter, best, len(self.languages))), posterior * has_letter
 
 
 def _sparse_counts(
@@ -114,7 +121,7 @@ def train_language_model(
     languages, documents = [lang for lang, _ in sizes], np.array([size for _, size in sizes])
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     counted = map_batches(
-        labelled.select(label.alias("label"), "text"),
+        labelled.select(label.alias("label"), valid_text()),
         partial(_count_in_task, orders, bucket_bits),
         "label long, bucket long, count long",
     )
@@ -122,7 +129,8 @@ def train_language_model(
     counts = np.zeros((1 << bucket_bits, len(languages)))
     counts[cells["bucket"].to_numpy(), cells["label"].to_numpy()] = cells["count"].to_numpy()
     likelihoods = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing / len(counts)
-    priors = documents / max(documents.sum(), 1)
+    likelihoods = np.column_stack([likelihoods, np.full(len(counts), 1 / len(counts))])
+    priors = np.append(documents / max(documents.sum(), 1), _NOISE_PRIOR)
     return LanguageModel(languages, np.log(priors), np.log(likelihoods).astype(np.float32), orders, bucket_bits)
 
 
@@ -133,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages. Of equally likely languages the first by name wins. Columns with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_columns(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", "text")
+    return add_columns(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", valid_text())
 
 
 def keep_identified(

@@ -50,7 +50,7 @@ def test_the_end_of_a_long_text_counts(model):
 def test_a_tie_goes_to_the_first_name(spark):
     tied = train_language_model(frame(spark, [(1, "same", "b", None), (2, "same", "a", None)], DOCUMENTS))
     names, scores = tied.predict(pa.array(["same"]))
-    assert (names.to_pylist(), scores.tolist()) == (["a"], [0.5])
+    assert (names.to_pylist(), scores.tolist()) == (["a"], [pytest.approx(0.5)])
 
 
 def test_odd_rows(odd):
@@ -64,10 +64,17 @@ def test_odd_rows(odd):
 
 def test_filter_returns_rows_unchanged(odd, model):
     with_letters = [row for row in odd.collect() if any(map(str.isalpha, row.text or ""))]
-    assert bag(keep_identified(odd, model)) == bag(with_letters)
+    assert bag(keep_identified(odd, train_language_model(odd))) == bag(with_letters)
     assert keep_identified(odd.where("doc_id between 0 and 9"), model, languages=["south"]).isEmpty()
 
 
+def test_texts_like_no_known_language_are_rejected(spark, model):
+    docs = documents(spark, [prose(1), "это другой язык", "これは別の言語です"])
+    # A stray byte, added on purpose, makes each text invalid UTF-8.
+    spoilt = docs.withColumn("text", F.concat("text", F.lit(b"\xff").cast("string")))
+    assert bag(keep_identified(spoilt, model).select("doc_id")) == bag([(0,)])
+
+
 def test_no_rows(spark, nothing, model):
     assert identify_languages(nothing, model).collect() == []
     untrained = identify_languages(documents(spark, ["words"]), train_language_model(nothing))
