@@ -111,15 +111,23 @@ def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple[
 
 
 def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each n-gram's ``count``, and the hashes ``low`` and ``high`` of two texts that have it, equal if only one has."""
+
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False).aggregate([("n", "sum")])
-        return totals.select(["language", "gram", "n_sum"]).rename_columns({"n_sum": "count"}).to_batches()
+        totals = [("count", "sum"), ("low", "min"), ("high", "max")]
+        merged = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False).aggregate(totals)
+        return merged.rename_columns({f"{name}_{function}": name for name, function in totals}).to_batches()
 
     held = []
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
-        for language, _, grams in _ngrams(part["text"], part["language"], order):
-            grams, counts = np.unique(grams, return_counts=True)
-            held.append(pa.table({"language": np.full(len(grams), language), "gram": grams, "n": counts}))
+        contents = part["content"].to_numpy().astype(np.int32)
+        for language, rows, grams in _ngrams(part["text"], part["language"], order):
+            grams, places = distinct(grams)
+            first, last, holders = np.empty(len(grams), np.int32), np.empty(len(grams), np.int32), contents[rows]
+            first[places[::-1]], last[places] = holders[::-1], holders
+            keys = {"language": np.full(len(grams), language), "gram": grams}
+            texts = {"low": np.minimum(first, last), "high": np.maximum(first, last)}
+            held.append(pa.table({**keys, "count": np.bincount(places), **texts}))
             if sum(map(len, held)) > _COUNTS_HELD:
                 yield from summed(held)
                 held = []
@@ -127,30 +135,31 @@ def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield from summed(held)
 
 
-def train_kneser_ney(docs: DataFrame, order: int = ORDER, min_occurrences: int = 2) -> KneserNeyModel:
+def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Count every n-gram of every ``text`` under its ``lang``, and estimate the models.
 
-    Two rules keep a model from knowing its own corpus by heart, so that it can judge that corpus. N-grams that
-    occur less than ``min_occurrences`` times leave their whole share to the lower order, and a text whose copies
-    make up over a millionth of the rows counts once.
+    Two rules keep a model from knowing its own corpus by heart, so that it can judge that corpus. An n-gram that
+    only one text has leaves its whole share to the lower order, and a text whose copies make up over a millionth
+    of the rows counts once.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be between 1 and 7")
     texts = _without_mass_copies(docs.select(language_key().alias("language"), "text"))
-    counted = map_batches(texts, partial(_count_in_task, order), "language long, gram long, count long")
-    highest = store(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
-    levels = {order: highest.rows.withColumn("occurrences", F.col("count"))}
+    schema = "language long, gram long, count long, low int, high int"
+    counted = map_batches(texts, partial(_count_in_task, order), schema)
+    holders = F.min("low").alias("low"), F.max("high").alias("high")
+    highest = store(counted.groupBy("language", "gram").agg(F.sum("count").alias("count"), *holders))
+    levels = {order: highest.rows}
     for lower in range(order - 1, 0, -1):
         # Below the highest order, an n-gram counts once for each different byte that comes before it.
         suffix = F.col("gram").bitwiseAND(_mask(lower)).alias("gram")
-        extensions = levels[lower + 1].groupBy("language", suffix)
-        levels[lower] = extensions.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
+        levels[lower] = levels[lower + 1].groupBy("language", suffix).agg(F.count("*").alias("count"), *holders)
     counts = store(reduce(DataFrame.union, (rows.withColumn("order", F.lit(n)) for n, rows in levels.items())))
 
     # A context has at most 256 continuations, so these windows are small.
     context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
     discount, total = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1), F.sum("count").over(context)
-    discount = F.when(F.col("occurrences") < min_occurrences, F.col("count")).otherwise(discount)
+    discount = F.when(F.col("low") == F.col("high"), F.col("count")).otherwise(discount)
     estimates = lookup(counts.rows, store(_discounts(counts.rows)).for_join(), ["language", "order"]).select(
         "language",
         F.col("order").cast("long"),
@@ -166,12 +175,12 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER, min_occurrences: int =
 
 
 def _without_mass_copies(texts: DataFrame) -> DataFrame:
-    """There can be at most a million such texts, so they are found without shuffling the others."""
+    """Also adds a hash, ``content``. There are at most a million such texts, so the others need no shuffle."""
     keyed = texts.withColumn("content", F.xxhash64("language", "text"))
     frequent = F.col("count") > max(texts.count() // _MASS_COPIED_TEXTS, 1)
     copied = store(keyed.groupBy("content").count().where(frequent)).for_join()
     once = keyed.join(copied, "content", "left_semi").distinct()
-    return keyed.join(copied, "content", "left_anti").union(once).drop("content")
+    return keyed.join(copied, "content", "left_anti").union(once)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def plain_ngrams(text):
 def plain_kneser_ney(texts):
     """The textbook recursion over dictionaries, as a function from a text to its loss."""
     counts, discounts, followers = Counter(gram for text in texts for gram in plain_ngrams(text)), {}, defaultdict(dict)
-    occurrences = Counter(gram[start:] for gram in counts.elements() for start in range(ORDER))
+    suffixes = ({gram[start:] for gram in plain_ngrams(text) for start in range(ORDER)} for text in texts)
+    holders = Counter(gram for own in suffixes for gram in own)
     for order in range(ORDER, 0, -1):
         having = Counter(counts.values())
         for count, default in enumerate(DEFAULT_DISCOUNTS, 1):
@@ -49,7 +50,7 @@ def plain_kneser_ney(texts):
 
     def probability(gram):
         lower, seen = probability(gram[1:]) if len(gram) > 1 else 1 / 256, followers[gram[:-1]]
-        taken = {other: discounts[len(gram), min(n, 3)] if occurrences[other] > 1 else n for other, n in seen.items()}
+        taken = {other: discounts[len(gram), min(n, 3)] if holders[other] > 1 else n for other, n in seen.items()}
         kept = seen.get(gram, 0) - taken.get(gram, 0)
         return (kept + sum(taken.values()) * lower) / sum(seen.values()) if seen else lower
 
