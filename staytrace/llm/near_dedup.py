@@ -5,8 +5,8 @@
    passes each of its sets to the child that the set's minwise token in that place names. A similar pair thus
    stays together on some path with a known chance, and the number of trees follows from the recall wanted.
 3. A small node compares all its sets by sketch. The clusters that this suggests are confirmed on the full sets.
-4. A large node that keeps failing to shrink is a *crowd* of sets that are all rather alike. Branching would only
-   multiply it, so it is settled exactly: first against one central set, and the remainder in tiles.
+4. A large node whose sets are all rather alike is a *crowd*. Branching would only multiply it, so it is
+   settled exactly: first against one central set, and the remainder in tiles.
 5. Only spanning links leave a task, never all pairs, and union-find turns them into components.
 """
 
@@ -37,9 +37,9 @@ from staytrace.llm.union_find import find_roots, to_roots
 from staytrace.scale.joins import lookup, stack
 
 _BRANCHES = 2
-# A child with over a third of its parent's sets has stalled. The second stall on a path makes a crowd.
-_STALL_SHARE = 1 / 3
-_STALLS_OF_CROWD = 2
+# Above about this mean similarity, the large children of a node hold more sets together than it does.
+_CROWD_SIMILARITY = 0.3
+_PROBES = 16
 _SETS_PER_BLOCK = 512
 
 
@@ -136,14 +136,14 @@ def _sign(width: int, texts: pa.Array) -> list:
 def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Confirmed links ``a``-``b`` that connect the same sets as all similar pairs would."""
     trees, min_agreement = settings.plan()
-    leaves, stalled = _grow_trees(sets, trees, settings.leaf_size)
+    leaves, crowded = _grow_trees(sets, trees, settings.leaf_size)
     sketched = lookup(sets.select("set", "size", "sketch"), leaves, ["set"])
     suggested = map_groups(sketched, "node", partial(_suggest, min_agreement), "sets array<long>, shingles long")
     suggested = store(suggested.distinct().withColumn("node", F.xxhash64("sets"))).rows
     clusters = suggested.withColumn("least", F.get("sets", 0)).withColumn("set", F.explode("sets"))
 
     # Trees suggest the same sets again and again. Merged into families, they are fetched and compared only once.
-    families = _merge_overlapping([clusters, *stalled], "family")
+    families = _merge_overlapping([clusters, *crowded], "family")
     wanted = store(lookup(sets.select("first.row_key", "set", "size", "copies"), families.for_join(), ["set"]))
     texts = lookup(texts, wanted.for_join(), ["row_key"]).dropDuplicates(["set"])
     shingled = add_columns(texts, partial(_list_shingles, settings.shingle_words), "shingles array<long>", "text")
@@ -156,7 +156,7 @@ def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     if large.count:
         members = lookup(full_sets.rows, large.for_join(), ["family"], "left_semi")
         heavy = clusters.where(F.col("shingles") > 2 * settings.block_shingles)
-        crowds = _merge_overlapping([heavy, *stalled], "crowd").for_join()
+        crowds = _merge_overlapping([heavy, *crowded], "crowd").for_join()
         to_centres, tiles = _split_crowds(lookup(members, crowds, ["set"]), settings)
         loose = lookup(_not_within_one(clusters, crowds), members.select("set", "shingles"), ["set"])
         groups, links = [*groups, tiles, loose], [to_centres]
@@ -168,32 +168,42 @@ def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
 
 def _grow_trees(sets: DataFrame, trees: int, leaf_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """``node`` and ``set`` for the leaves of all trees, and each level's crowds with their ``least`` set."""
-    signatures = sets.select("set", "signature")
-    roots = F.explode(F.sequence(F.lit(1), F.lit(trees).cast("long"))).alias("node")
-    growing = signatures.select("*", roots, F.lit(None).cast("long").alias("members"), F.lit(0).alias("stalls"))
+    growing = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees).cast("long"))))
+    branch = F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES)))
     place = F.pmod(F.xxhash64("node", "branch"), F.lit(SIGNATURE_LENGTH)).cast("int")
-    child = F.xxhash64("node", "branch", F.substring("signature", 4 * place + 1, 4)).alias("node")
-    stalls = F.col("stalls") + F.when(F.col("count") > _STALL_SHARE * F.col("members"), 1).otherwise(0)
-    is_leaf = F.col("members") <= leaf_size
-    is_crowd = ~is_leaf & (F.col("stalls") >= _STALLS_OF_CROWD)
+    child = F.xxhash64("node", "branch", _token(place)).alias("node")
+    is_large = F.col("members") > leaf_size
     leaves, crowds, placed = [], [], 0
     while True:
-        branched = growing.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))))
-        children = branched.select(child, "set", "members", "stalls")
-        nodes = children.groupBy("node").agg(F.count("*").alias("count"), F.min("set").alias("least"))
-        shared = lookup(children, store(nodes.where(F.col("count") > 1)).for_join(), ["node"])
-        level = store(
-            shared.select("node", "set", "least", F.col("count").alias("members"), stalls.alias("stalls")),
-            crowded=F.count_if(is_crowd),
-            growing=F.count_if(~is_leaf & ~is_crowd),
-        )
-        leaves.append(level.rows.where(is_leaf).select("node", "set"))
+        children = growing.withColumn("branch", branch).select(child, "set")
+        nodes = children.groupBy("node").agg(F.count("*").alias("members"), F.min("set").alias("least"))
+        nodes = store(nodes.where(F.col("members") > 1), large=F.count_if(is_large))
+        level = store(children.join(nodes.for_join(), "node"))
+        leaves.append(level.rows.where(~is_large).select("node", "set"))
         placed += level.count
-        if level.totals["crowded"]:
-            crowds.append(level.rows.where(is_crowd))
-        if not level.totals["growing"]:
-            return broadcast_if_few(stack(*leaves), placed), crowds
-        growing = lookup(signatures, level.for_join().where(~is_leaf & ~is_crowd), ["set"])
+        if not nodes.totals["large"]:
+            break
+        large = lookup(sets.select("set", "signature"), level.for_join().where(is_large), ["set"])
+        crowded = store(_crowded_nodes(large))
+        crowds.append(level.rows.join(crowded.for_join(), "node"))
+        if crowded.count == nodes.totals["large"]:
+            break
+        growing = large.join(crowded.for_join(), "node", "left_anti")
+    return broadcast_if_few(stack(*leaves), placed), crowds
+
+
+def _token(place: Column) -> Column:
+    return F.substring("signature", 4 * place + 1, 4)
+
+
+def _crowded_nodes(members: DataFrame) -> DataFrame:
+    """The nodes whose sets are alike on average. A few sets of each tell, since this only steers the work."""
+    probes = members.where(F.pmod(F.xxhash64("node", "set"), F.col("members")) < _PROBES)
+    places = probes.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_LENGTH - 1))))
+    tokens = places.groupBy("node", "place", F.hash(_token(F.col("place")))).count()
+    agreeing, probed = F.sum(F.col("count") * (F.col("count") - 1)), F.sum("count") / SIGNATURE_LENGTH
+    similarity = F.try_divide(agreeing, SIGNATURE_LENGTH * probed * (probed - 1)).alias("similarity")
+    return tokens.groupBy("node").agg(similarity).where(F.col("similarity") >= _CROWD_SIMILARITY).select("node")
 
 
 def _suggest(min_agreement: int, leaves: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:

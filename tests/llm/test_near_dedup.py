@@ -63,6 +63,13 @@ def test_crowds_lose_no_link_and_fill_no_task(spark, monkeypatch, no_broadcasts,
     assert largest[0] <= limits.leaf_size and largest[1] < 100
 
 
+def test_a_passage_that_all_share_is_branched_apart_and_makes_no_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_split_crowds", None)
+    texts = [f"{prose(0, 30)} {prose(seed)}" for seed in range(1, 400)]
+    texts += [edited(text, 2, 0) for text in texts[:50]]
+    assert len(set(assert_equals_brute_force(spark, texts, JoinSettings(leaf_size=100, block_shingles=4000)))) == 399
+
+
 def test_more_recall_takes_more_trees():
     assert JoinSettings(recall=0.9).plan()[0] < JoinSettings(recall=0.9999).plan()[0]
     with pytest.raises(ValueError, match="out of reach"):
