@@ -49,7 +49,7 @@ class Codec:
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, offsets = flatten(packed, ID_TYPE)
-        rows = (ids[start:end].tolist() for start, end in zip(offsets, offsets[1:]))
+        rows = (memoryview(ids[start:end]) for start, end in zip(offsets, offsets[1:]))
         return pa.array(["".join(self._decoder.stream(row)) for row in rows], pa.string())
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
@@ -75,7 +75,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
 
     Each match of the vocabulary's pattern is encoded separately, and there are no special tokens. A null or
     empty text has no ids. With ``decode_again`` the ids are also decoded, as ``decoded``, in the same pass.
-    Every row is handled on its own, and columns with the new names are replaced.
+    Of equal merges the leftmost goes first. Every row is handled on its own, repeated or not and however long.
+    Columns with the new names are replaced, the others are kept, nulls included, and no rows give no rows.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 

@@ -138,7 +138,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone. Nothing is shuffled.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has no
-    languages. Of equally likely languages the first by name wins. Columns with the new names are replaced.
+    languages. Of equally likely languages the first by name wins. Every row is handled on its own, repeated or
+    not and however long. Columns with the new names are replaced, the others are kept, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return add_columns(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", valid_text())

@@ -79,7 +79,7 @@ def near_duplicate_components(docs: DataFrame, settings: JoinSettings = JoinSett
     ``component_id`` is the smallest id that links lead to, and ``kept`` tells whether it is the row's own.
     A text that is shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing.
     Rows that share an id are judged each by its own text, repeated rows get the same result, and a null id counts
-    as the largest. Other columns are ignored; no rows give no rows.
+    as the largest. Texts of any length are compared whole. Other columns are ignored; no rows give no rows.
     """
     return _verdicts(docs, settings).select(
         "row_key.doc_id",

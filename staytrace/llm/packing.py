@@ -88,6 +88,7 @@ def tokenize(docs: DataFrame, tokenizer_file: Path | str, end_id: int) -> DataFr
     """Add ``ids``: the tokens of the whole ``text`` and then ``end_id``, as little-endian unsigned 32-bit integers.
 
     A null or empty text gets ``end_id`` alone. The names of special tokens in a text are ordinary text.
+    Texts of any length are encoded whole, and a column that is already named ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_Tokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
     encoded = add_columns(

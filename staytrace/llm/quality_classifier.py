@@ -63,7 +63,7 @@ def classify_quality(
 
     A null text is scored as an empty one, a null host gets the corpus's prior, and a null path is a path of its
     own. Null labels are ignored, several for one id are averaged, and without any every score is 0.5. Repeated
-    rows each count. Other columns are ignored; no rows give no rows.
+    rows each count, and texts of any length are measured whole. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select("doc_id", host.alias("host"), path.alias("path"), "text")
     schema = ", ".join([SCHEMA, *(f"{name} long" for name in _CHARACTER_CLASSES)])

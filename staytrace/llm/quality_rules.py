@@ -43,8 +43,8 @@ def judge_quality(
     pass the base rules. It reaches the given numbers of robust standard deviations, which are wider for short texts.
 
     A null or blank text fails the base rules and has no perplexity. A null ``lang`` is a language of its own.
-    Copies get the same verdict and count once towards the band, a perplexity on its edge is kept, and no rows give
-    no rows.
+    Copies get the same verdict and count once towards the band, a perplexity on its edge is kept, texts of any
+    length are scored whole, and no rows give no rows.
     """
     return _verdicts(docs, model, deviations_below, deviations_above).drop("row_key")
 

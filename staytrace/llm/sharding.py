@@ -37,8 +37,8 @@ def shard_by_group(
 
     A group is linked as a star around its first row, and is split only as far as the quotas demand. Slots count
     from 0 in each shard, in order of id. A null group links nothing, a null size counts as 0, repeated rows and null
-    ids each get a slot, and no rows give no rows. Other columns are carried along, so leave long texts out;
-    those with the new names are replaced.
+    ids each get a slot, a row larger than a shard stays whole, and no rows give no rows. Other columns are carried
+    along, so leave long texts out; those with the new names are replaced.
     """
     row = F.struct(*columns_except(rows, "shard", "slot")).alias("row")
     tie_break = F.monotonically_increasing_id().alias("tie_break")

@@ -60,7 +60,7 @@ def write_warc(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into a new folder; list each ``file``'s ``records``.
 
-    The payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of ``min_revisit_bytes`` or
+    The payload is the whole HTML in UTF-8, empty for null. Of pages with equal payloads of ``min_revisit_bytes`` or
     more, the one with the largest id is a response, and the others are revisits of it without a payload. Rows that
     tie for that id are all responses, and a null id is the smallest. A null URL is written as ``about:invalid``,
     and blanks and control characters in URLs are percent-encoded. Other columns are ignored; no rows give no files.
