@@ -59,17 +59,18 @@ def drop_similar_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     members = store(_bucket_members(lines.rows))
 
     # From here on only lines that are repeated or share a bucket matter, and only the latter need their text.
-    candidates = members.rows.select("line", F.lit(True).alias("is_candidate")).distinct()
-    involved = lines.rows.join(candidates, "line", "left").where(F.col("is_candidate") | (F.col("copies") > 1))
-    involved = store(involved.select(*_FINGERPRINT, "line", "is_candidate"))
+    candidates = store(members.rows.groupBy("line").agg(F.sum("size").alias("company"))).for_join()
+    is_candidate = F.col("company").isNotNull().alias("is_candidate")
+    involved = lines.rows.join(candidates, "line", "left").where(is_candidate | (F.col("copies") > 1))
+    involved = store(involved.select(*_FINGERPRINT, "line", is_candidate))
     lines.discard()
     found = lookup(occurrences, involved.for_join(), _FINGERPRINT)
     found = store(found.select("row_key", "number", "line", F.when(F.col("is_candidate"), F.col("text")).alias("text")))
     texts = store(found.rows.where(F.col("text").isNotNull()).select("line", "text").distinct())
 
-    components = to_roots(found.rows.drop("text"), "line", _link_lines(members.rows, texts.rows, settings))
+    components = to_roots(found.rows.drop("text"), "line", _link_lines(members.rows, candidates, texts.rows, settings))
     place = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key", "number")
-    later = lookup(components, components.groupBy("line").agg(F.min(place).alias("first")), ["line"])
+    later = components.join(store(components.groupBy("line").agg(F.min(place).alias("first"))).for_join(), "line")
     removals = later.where(place != F.col("first")).groupBy("row_key").agg(F.collect_set("number").alias("numbers"))
     removals = store(removals, lines=F.sum(F.size("numbers")))
     found.discard()
@@ -95,12 +96,18 @@ def _last_start(characters: Column | str, settings: LineSettings) -> Column:
 
 
 def _shingle(characters: Column | str, start: Column, settings: LineSettings) -> Column:
-    return F.xxhash64(F.substring(characters, start, _CHARACTER_BYTES * settings.shingle_characters))
+    return F.substring(characters, start, _CHARACTER_BYTES * settings.shingle_characters)
 
 
-def _shingle_set(characters: str, settings: LineSettings) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(characters, settings), F.lit(_CHARACTER_BYTES))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(characters, start, settings)))
+def _shingle_set(text: str, settings: LineSettings) -> Column:
+    """The 64-bit hashes of a line's different shingles."""
+
+    def hashes(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(characters, settings), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, settings)))
+
+    # Spark would copy a binary column anew for every shingle, but not the argument of a lambda.
+    return F.array_distinct(F.transform(F.array(_fixed_width(text)), hashes)[0])
 
 
 def _bucketed(occurrences: DataFrame, settings: LineSettings) -> DataFrame:
@@ -108,17 +115,16 @@ def _bucketed(occurrences: DataFrame, settings: LineSettings) -> DataFrame:
     encoded = occurrences.select(*_FINGERPRINT, _fixed_width("text").alias("characters"))
     encoded = encoded.withColumn("last", _last_start("characters", settings))
     starts = F.sequence(F.lit(1), "last", F.lit(_CHARACTER_BYTES * _SHINGLES_PER_ROW))
-    shingles = {
-        f"shingle_{step}": _shingle("characters", F.least(F.col("start") + _CHARACTER_BYTES * step, "last"), settings)
-        for step in range(_SHINGLES_PER_ROW)
-    }
+    places = [F.least(F.col("start") + _CHARACTER_BYTES * step, "last") for step in range(_SHINGLES_PER_ROW)]
+    shingles = {f"shingle_{step}": F.hash(_shingle("characters", place, settings)) for step, place in enumerate(places)}
     hashed = encoded.withColumn("start", F.explode(starts)).withColumns(shingles)
     masks = random.Random(0)
 
     def min_hash(number: int) -> Column:
         # A shingle's hash is random already. Other leading bits and a random mask put the shingles in a new order.
-        shift, mask = 8 * (number % 5), masks.getrandbits(64) - 2**63
-        return F.min(F.least(*(F.shiftleft(name, shift).bitwiseXOR(mask) for name in shingles)))
+        shift, mask = 3 * (number % 4), masks.getrandbits(32) - 2**31
+        reordered = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}" for name in shingles)
+        return F.expr(f"min(least({reordered}))")
 
     rows = settings.hashes_per_band
     buckets = [F.xxhash64(*(min_hash(band * rows + row) for row in range(rows))) for band in range(settings.bands)]
@@ -130,16 +136,15 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     """``bucket``, its ``size``, ``line`` and ``copies`` for the buckets with more than one line."""
     entries = lines.select(F.explode("buckets").alias("bucket"), "line", "copies")
     shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return lookup(entries, shared.for_join(), ["bucket"])
+    return entries.join(shared.for_join(), "bucket")
 
 
-def _link_lines(members: DataFrame, texts: DataFrame, settings: LineSettings) -> Table:
+def _link_lines(members: DataFrame, candidates: DataFrame, texts: DataFrame, settings: LineSettings) -> Table:
     """The union-find forest of all the similar lines that share a bucket."""
     # Of the variants of a line, those closest to the original are in the fullest bucket of every band.
-    company = members.groupBy("line").agg(F.sum("size").alias("company"))
     typicality = F.struct("company", "copies", "line")
-    pivots = lookup(members, company, ["line"]).groupBy("bucket").agg(F.max(typicality).line.alias("b"))
-    to_pivots = lookup(members, pivots, ["bucket"]).select(F.col("line").alias("a"), "b")
+    pivots = store(members.join(candidates, "line").groupBy("bucket").agg(F.max(typicality).line.alias("b")))
+    to_pivots = members.join(pivots.for_join(), "bucket").select(F.col("line").alias("a"), "b")
     forest = find_roots(_similar(to_pivots, texts, settings))
     further = store(_similar(_remaining_pairs(members, texts, forest, settings), texts, settings))
     return find_roots(further.rows.union(forest.rows)) if further.count else forest
@@ -151,11 +156,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Data
     pairs = pairs.distinct()
     for side in "ab":
         pairs = lookup(pairs, texts.toDF(side, f"text_{side}"), [side])
-    pairs = compute_once(pairs, {f"characters_{side}": _fixed_width(f"text_{side}") for side in "ab"})
-    pairs = compute_once(pairs, {f"set_{side}": _shingle_set(f"characters_{side}", settings) for side in "ab"})
+    sets = pairs.select("a", "b", *(_shingle_set(f"text_{side}", settings).alias(f"set_{side}") for side in "ab"))
     shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
     percent = settings.similarity_percent
-    return pairs.where((100 + percent) * shared.cast("long") >= percent * sizes.cast("long")).select("a", "b")
+    judged = sets.withColumn("margin", (100 + percent) * shared.cast("long") - percent * sizes.cast("long"))
+    return compute_once(judged, {"similar": F.col("margin") >= 0}).where("similar").select("a", "b")
 
 
 def _remaining_pairs(members: DataFrame, texts: DataFrame, forest: Table, settings: LineSettings) -> DataFrame:
@@ -167,15 +172,15 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, forest: Table, settin
     rooted = to_roots(members.where(F.col("size") > 2).withColumn("root", F.col("line")), "root", forest)
     parts = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = parts.agg(F.max(F.struct("count", "root")).root.alias("main"), F.count("*").alias("parts"))
-    unsettled = store(lookup(rooted, mixed.where(F.col("parts") > 1), ["bucket"])).rows
+    unsettled = store(rooted.join(store(mixed.where(F.col("parts") > 1)).for_join(), "bucket"))
 
-    encoded = compute_once(texts.join(unsettled, "line", "left_semi"), {"characters": _fixed_width("text")})
-    shingles = encoded.select("line", F.explode(_shingle_set("characters", settings)).alias("shingle"))
+    needed = texts.join(unsettled.for_join(), "line", "left_semi")
+    shingles = needed.select("line", F.explode(_shingle_set("text", settings)).alias("shingle"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("shingle", 58).cast("int"))
     word = F.col("shingle").bitwiseAND(_PARITY_WORDS - 1)
     parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"parity_{n}") for n in range(_PARITY_WORDS)]
     screens = shingles.groupBy("line").agg(F.count("*").alias("shingles"), *parities)
-    screened = store(lookup(unsettled, screens, ["line"])).rows
+    screened = store(screens.join(unsettled.for_join(), "line")).rows
 
     stripes = F.ceil(F.col("size") / _STRIPE_LINES)
     one_stripe, every_stripe = F.pmod(F.xxhash64("line"), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
