@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from staytrace.functions.fields import CONFIRMATION, filled, known
 from staytrace.functions.times import LONGEST_STAY, day_label, from_seconds, real_date, real_time
 from staytrace.operators.blobs import CANCEL, MODIFY, RESERVATION_KEY, SELL, sells, transactions
-from staytrace.operators.extract import select_fields
-from staytrace.operators.messages import booking_lines, distinct_lines
+from staytrace.operators.extract import KEY, flag, select_fields, with_fields, with_fields_where
+from staytrace.operators.messages import KINDS, booking_lines, distinct_lines, select_messages
 from staytrace.operators.offers import offered_rooms
 from staytrace.runtime import materialize
 from staytrace.scale.graph import connected_components
@@ -22,8 +22,18 @@ from staytrace.scale.timeline import as_of
 STAY_PATHS = {"start_date": "image.roomstay.start_date", "nights": "image.roomstay.nights"}
 
 
+def _bookings_and_offers(logs: DataFrame) -> DataFrame:
+    """A few fields of the booking lines, single requests and room lists, from one pass over the log."""
+    common = (*KINDS, "is_single", "is_sellable", *KEY, "second", *CONFIRMATION)
+    offer = ("property_id", "rooms", "room_count")
+    wanted = select_messages(logs).where(flag(logs, "is_booking") | flag(logs, "is_sellable") | flag(logs, "is_single"))
+    parsed = with_fields_where(with_fields(wanted, *common), F.col("is_sellable"), *offer)
+    return materialize(parsed.select(*common, *offer))
+
+
 def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
     """For each sell with a logged booking, the last offer of that room that its conversation saw before."""
+    logs = _bookings_and_offers(logs)
     first_bookings = (
         select_fields(booking_lines(logs), *CONFIRMATION, "dcx_id", "second")
         .where(known("dcx_id"))
@@ -33,7 +43,7 @@ def booking_offer_attribution(logs: DataFrame, blobs: DataFrame) -> DataFrame:
         .select(*RESERVATION_KEY, "first.*")
     )
     room = ["dcx_id", "property_id", "booking_code"]
-    booked = materialize(lookup(sells(blobs), first_bookings, RESERVATION_KEY).select("blob_id", *room, "second"))
+    booked = materialize(sells(blobs).join(first_bookings, list(RESERVATION_KEY)).select("blob_id", *room, "second"))
     offers = offered_rooms(logs, "property_id", "second").dropna(subset="second")
     of_booked_rooms = lookup(offers, booked.select(*room).distinct(), room)
     sightings = of_booked_rooms.groupBy(*room, "second").agg(F.min("seq_nb").alias("seq_nb"))
