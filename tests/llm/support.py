@@ -66,6 +66,7 @@ def odd_rows() -> list[tuple]:
         (15, "w" * 100_000, "north", "site"),
         (16, "日本語のテキスト 🙂 É \x00 \x1c end\r\n\r\nend", "other", "site"),
         (17, prose(17), None, None),
+        (18, prose(20, 20_000), "north", "site"),
         (0, prose(0), "north", "site"),
         (1, prose(18), "north", "site"),
         (None, prose(19), "north", "site"),

@@ -7,9 +7,10 @@ from tests.llm.support import DOCUMENTS, bag, edited, frame, odd_rows, prose, wi
 
 def test_each_stage_removes_its_own_cases(spark):
     draw = random.Random(0)
-    # Made-up cases: no letters, random characters, an exact copy but for blanks, and a near copy.
+    # Made-up cases: no letters, random characters, an exact copy but for blanks, a near copy, and run-on words.
     planted = ["123 456 " * 20, " ".join("".join(draw.choices("qzxjkvw#%", k=7)) for _ in range(90))]
     planted += [prose(5).replace(" ", "", 1), edited(prose(6), 1, 0)]
+    planted += [" ".join(prose(seed, 4).replace(" ", "") for seed in range(100, 160))]
     rows = [*odd_rows(), *((100 + number, text, "north", None) for number, text in enumerate(planted))]
     docs, removed = with_clashing_columns(frame(spark, rows, DOCUMENTS)), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -17,8 +18,8 @@ def test_each_stage_removes_its_own_cases(spark):
         assert kept.columns == docs.columns and bag(kept) <= bag(docs)
         removed[name], docs = bag(row[:1] for row in (bag(docs) - bag(kept)).elements()), kept
     assert removed == {
-        "language_id": bag(zip([10, 11, 12, None, -(2**63), 100])),
-        "quality_rules": bag(zip([13, 15, 16, 101])),
+        "language_id": bag(zip([10, 11, 12, None, -(2**63), 100, 101])),
+        "quality_rules": bag(zip([13, 15, 16, 104])),
         "exact_dedup": bag(zip([0, None, 102])),
         "near_dedup": bag(zip([103])),
     }
