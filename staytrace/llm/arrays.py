@@ -93,10 +93,10 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     joined = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
-    return Words(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash every span whole, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))

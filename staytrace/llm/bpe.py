@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staytrace.llm.arrays import flatten
 from staytrace.llm.steps import add_columns
-from staytrace.llm.token_ids import CACHE_BYTES, ENCODING_SLICE_BYTES, ID_TYPE, SPLIT_PATTERN, WordCache
+from staytrace.llm.token_ids import ID_TYPE, SPLIT_PATTERN, WordCache
 from staytrace.llm.transducers import BpeTransducer, StreamingDecoder
 
 
@@ -66,8 +66,7 @@ class Codec:
 
     @cached_property
     def _word_cache(self) -> WordCache:
-        # The transducers take the other half of the worker's memory.
-        return WordCache(self._encode_each, CACHE_BYTES // 2)
+        return WordCache(self._encode_each)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
@@ -85,7 +84,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
         return [ids, codec.value.decode(ids)] if decode_again else [ids]
 
     schema = "ids binary, decoded string" if decode_again else "ids binary"
-    encoded = add_columns(docs, encode, schema, "text", slice_bytes=ENCODING_SLICE_BYTES)
+    encoded = add_columns(docs, encode, schema, "text")
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long"))
 
 

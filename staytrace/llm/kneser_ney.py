@@ -35,9 +35,9 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _MASS_COPIED_TEXTS = 1_000_000
 _BEFORE_TEXT = 0xFF
 _FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
-_WINDOW = 1 << 21
+_WINDOW = 1 << 19
 _SLICE_BYTES = 4 << 20
-_COUNTS_HELD = 1 << 21
+_COUNTS_HELD = 1 << 19
 
 
 class HashArrays:
@@ -113,10 +113,10 @@ def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple[
 def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each n-gram's ``count``, and the hashes ``low`` and ``high`` of two texts that have it, equal if only one has."""
 
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    def summed(tables: list[pa.Table]) -> pa.Table:
         totals = [("count", "sum"), ("low", "min"), ("high", "max")]
         merged = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False).aggregate(totals)
-        return merged.rename_columns({f"{name}_{function}": name for name, function in totals}).to_batches()
+        return merged.rename_columns({f"{name}_{function}": name for name, function in totals})
 
     held = []
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
@@ -129,10 +129,11 @@ def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             texts = {"low": np.minimum(first, last), "high": np.maximum(first, last)}
             held.append(pa.table({**keys, "count": np.bincount(places), **texts}))
             if sum(map(len, held)) > _COUNTS_HELD:
-                yield from summed(held)
-                held = []
+                held = [summed(held)]
+                if len(held[0]) > 0.75 * _COUNTS_HELD:
+                    yield from held.pop().to_batches()
     if held:
-        yield from summed(held)
+        yield from summed(held).to_batches()
 
 
 def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from staytrace.llm.arrays import offsets_of, unflatten
 from staytrace.llm.corpus import valid_text
 from staytrace.llm.steps import add_columns, columns_except, ship_package, store
-from staytrace.llm.token_ids import ENCODING_SLICE_BYTES, ID_TYPE, WordCache
+from staytrace.llm.token_ids import ID_TYPE, WordCache
 
 SEQUENCE_LENGTH = 1024
 GROUP_SIZE = 4096
@@ -91,9 +91,7 @@ def tokenize(docs: DataFrame, tokenizer_file: Path | str, end_id: int) -> DataFr
     Texts of any length are encoded whole, and a column that is already named ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_Tokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
-    encoded = add_columns(
-        docs, lambda texts: [shared.value.encode(texts)], "ids binary", valid_text(), slice_bytes=ENCODING_SLICE_BYTES
-    )
+    encoded = add_columns(docs, lambda texts: [shared.value.encode(texts)], "ids binary", valid_text())
     return encoded.withColumn("ids", F.concat("ids", F.lit(np.array(end_id, ID_TYPE).tobytes())))
 
 

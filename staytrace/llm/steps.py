@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +28,7 @@ BROADCAST_ROWS = 1_000_000
 _BYTES_PER_WRITER = 8 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 _HAVE_PACKAGE: WeakSet[SparkContext] = WeakSet()
 
 
@@ -57,7 +60,7 @@ def store(rows: DataFrame, **totals: Column) -> Table:
     spark = rows.sparkSession
     folder, seen = scratch_folder(spark, "table"), Observation()
     measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
-    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _ARROW_BATCH_BYTES, "8m"):
+    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _ARROW_BATCH_BYTES, "4m"):
         _without_tiny_files(rows).observe(seen, *measures).write.parquet((folder / "rows").path)
     return Table(spark.read.schema(rows.schema).parquet((folder / "rows").literal), seen.get["count"], seen.get, folder)
 
@@ -118,6 +121,7 @@ def add_columns(
             columns = compute(*(array[part] for array in arrays))
             typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+            _return_free_memory()
         return pa.concat_arrays(parts)
 
     # A generator keeps Catalyst from copying the call into later filters, which would run it twice.
@@ -128,8 +132,20 @@ def add_columns(
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
+    def tidying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _return_free_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(lambda batches: tidying(transform(tidying(batches))), schema)
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would otherwise keep each at its peak."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(0)
 
 
 def map_groups(

@@ -10,14 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staytrace.llm.arrays import flatten, is_whitespace, unflatten
+from staytrace.llm.arrays import flatten, hash_spans, is_whitespace, unflatten
 
 ID_TYPE = np.dtype("<u4")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENCODING_SLICE_BYTES = 4 << 20
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 16 << 20
 
-_ENTRY_OVERHEAD = 120
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
@@ -34,14 +32,14 @@ class WordCache:
 
     Texts are cut where a match is sure to end, so the ids are the same as for the uncut text.
     ``encode_words`` turns UTF-8 words into packed ids. It is only asked about words that it has not seen
-    lately: when the cache reaches ``cache_bytes`` it starts afresh.
+    lately: when the cache reaches ``cache_bytes`` it starts afresh. It is kept in flat arrays, which take a
+    quarter of the memory of a dictionary.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], cache_bytes: int = CACHE_BYTES) -> None:
         self._encode_words = encode_words
         self._capacity = cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. Null counts as empty."""
@@ -51,17 +49,29 @@ class WordCache:
         ids, word_offsets = flatten(self._look_up(words.dictionary).take(words.indices))
         return unflatten(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, different: pa.Array) -> pa.Array:
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        words = different.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, words.tolist())), pa.large_binary())
-        is_new = found.is_null()
-        new = words[is_new.to_numpy(zero_copy_only=False)].tolist()
-        encoded = self._encode_words(new)
-        self._known.update(zip(new, encoded, strict=True))
-        self._size += sum(map(len, new)) + sum(map(len, encoded)) + _ENTRY_OVERHEAD * len(new)
-        return pc.replace_with_mask(found, is_new, pa.array(encoded, pa.large_binary()))
+    def _forget(self) -> None:
+        # The empty word is never looked up. It only keeps the arrays from being empty.
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. A hash finds a word's entry, and a comparison confirms it."""
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
+        data, offsets = flatten(words)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        order, entries = np.argsort(hashes), np.empty(len(words), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries[order] = self._entries.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            encoded = self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist())
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._entries = np.insert(self._entries, places[is_new], entries[new])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.binary())])
+        return self._ids.take(entries).cast(pa.large_binary())
 
 
 def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

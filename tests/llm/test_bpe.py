@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staytrace.llm import queries
+from staytrace.llm import queries, token_ids
 from staytrace.llm.bpe import Codec, Vocabulary, decode_documents, encode_documents
 from staytrace.llm.token_ids import ID_TYPE, WordCache, vocabulary_file
 from staytrace.llm.transducers import BpeTransducer, StreamingDecoder
@@ -69,6 +69,13 @@ def test_another_pattern(codec):
     assert unpack(ids) == library_for(vocabulary).encode_ordinary(text)
 
 
+def test_word_cache_is_right_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(token_ids, "hash_spans", lambda data, starts, lengths: np.ones(len(starts), np.uint64))
+    cache = WordCache(lambda words: [word.upper() for word in words])
+    for text in ("a b a", "", "b c, a"):
+        assert cache.encode(pa.array([text])).to_pylist() == [text.upper().encode()]
+
+
 def test_a_full_word_cache_starts_afresh():
     cache = WordCache(lambda words: [word.upper() for word in words], cache_bytes=1)
     for text in ("a b a", "b c, a"):
