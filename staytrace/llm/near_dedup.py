@@ -32,7 +32,7 @@ from staytrace.llm.shingle_sets import (
     shingle_sets,
     sketch_clusters,
 )
-from staytrace.llm.steps import Table, add_columns, broadcast_if_few, map_groups, store
+from staytrace.llm.steps import Table, add_columns, broadcast_if_few, map_groups, shuffle_partitions, store
 from staytrace.llm.union_find import find_roots, to_roots
 from staytrace.scale.joins import lookup, stack
 
@@ -40,7 +40,8 @@ _BRANCHES = 2
 # Above about this mean similarity, the large children of a node hold more sets together than it does.
 _CROWD_SIMILARITY = 0.3
 _PROBES = 16
-_SETS_PER_BLOCK = 512
+# Large blocks copy sets less often. Smaller ones are used as long as that gives idle tasks a tile.
+_SETS_PER_BLOCK = (32, 512)
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,7 @@ def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     texts = lookup(texts, wanted.for_join(), ["row_key"]).dropDuplicates(["set"])
     shingled = add_columns(texts, partial(_list_shingles, settings.shingle_words), "shingles array<long>", "text")
     full_sets = store(shingled.drop("row_key", "text"))
-    sizes = wanted.rows.groupBy("family").agg(F.sum(_block_fill(settings)).alias("blocks"))
+    sizes = wanted.rows.groupBy("family").agg(F.sum(_block_fill(settings, settings.leaf_size / 2)).alias("blocks"))
     large = store(sizes.where(F.col("blocks") > 2))
 
     small = lookup(full_sets.rows, large.for_join(), ["family"], "left_anti")
@@ -238,9 +239,9 @@ def _merge_overlapping(nodes: list[DataFrame], name: str) -> Table:
     return store(forest.union(forest.select("root", "root").distinct()).toDF("set", name))
 
 
-def _block_fill(settings: JoinSettings) -> Column:
+def _block_fill(settings: JoinSettings, sets_per_block: float) -> Column:
     """The share of a block that a set takes up. A task compares about two blocks at once."""
-    return F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / _SETS_PER_BLOCK))
+    return F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / sets_per_block))
 
 
 def _not_within_one(clusters: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -261,13 +262,16 @@ def _split_crowds(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame
     own = sole.where(F.col("holders") == 1).groupBy("set").agg(F.count("*").alias("own"))
     common = F.col("size") - F.coalesce("own", F.lit(0))
     hopeful = lookup(members, own, ["set"], "left").where(100 * common >= settings.similarity_percent * F.col("size"))
-    hopeful = store(hopeful).rows
+    hopeful = store(hopeful)
+    sets_per_block = float(np.clip(hopeful.count / shuffle_partitions(members.sparkSession), *_SETS_PER_BLOCK))
     centrality = F.struct(common / F.col("size"), "copies", "size", "set")
-    centres = hopeful.groupBy("crowd").agg(F.max_by(F.struct("set", "size", "shingles"), centrality).alias("centre"))
+    centre = F.max_by(F.struct("set", "size", "shingles"), centrality).alias("centre")
+    centres = hopeful.rows.groupBy("crowd").agg(centre)
     shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("long")
     is_linked = are_similar(shared, F.col("size"), F.col("centre.size"), settings.similarity_percent)
-    fill, link = _block_fill(settings).alias("fill"), F.when(is_linked, F.col("centre.set")).alias("b")
-    compared = store(lookup(hopeful, centres, ["crowd"]).select("crowd", "set", "shingles", fill, link))
+    fill = _block_fill(settings, sets_per_block).alias("fill")
+    link = F.when(is_linked, F.col("centre.set")).alias("b")
+    compared = store(lookup(hopeful.rows, centres, ["crowd"]).select("crowd", "set", "shingles", fill, link))
 
     # The unlinked sets fill the first blocks. Each of these forms a tile with itself and with every other block.
     is_outside, draw = F.col("b").isNull(), F.xxhash64("set")
