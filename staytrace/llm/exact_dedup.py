@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staytrace.llm.arrays import WHITESPACE
 from staytrace.llm.corpus import text_or_empty
-from staytrace.llm.steps import Table, columns_except, ship_package, shuffle_partitions, store
+from staytrace.llm.steps import Table, columns_except, prepare_workers, shuffle_partitions, store
 
 BUCKET_BYTES = 32 << 20
 VERDICT_COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
@@ -73,7 +73,7 @@ def _content_code(digest: Column) -> Column:
 
 
 def _verdicts(docs: DataFrame, bucket_bytes: int) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     records = docs.select(
         F.struct("*").alias("row"),
         F.monotonically_increasing_id().alias("record"),

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from staytrace.llm.arrays import offsets_of, unflatten
 from staytrace.llm.corpus import valid_text
-from staytrace.llm.steps import add_columns, columns_except, ship_package, store
+from staytrace.llm.steps import add_columns, columns_except, prepare_workers, store
 from staytrace.llm.token_ids import ID_TYPE, WordCache
 
 SEQUENCE_LENGTH = 1024
@@ -144,7 +144,7 @@ def place_pieces(
     """
     if not 0 < 4 * group_size < 1 << _SEQUENCE_BITS:
         raise ValueError(f"group_size must be between 1 and {(1 << _SEQUENCE_BITS) // 4 - 1}")
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     piece = F.struct(*columns_except(pieces, "sequence_id", "offset")).alias("piece")
     stored = store(pieces.select(piece, "doc_id", "start", "length", F.monotonically_increasing_id().alias("number")))
     groups = F.lit(max(-(-stored.count // group_size), 1))

@@ -60,7 +60,7 @@ def store(rows: DataFrame, **totals: Column) -> Table:
     spark = rows.sparkSession
     folder, seen = scratch_folder(spark, "table"), Observation()
     measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
-    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _ARROW_BATCH_BYTES, "4m"):
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         _without_tiny_files(rows).observe(seen, *measures).write.parquet((folder / "rows").path)
     return Table(spark.read.schema(rows.schema).parquet((folder / "rows").literal), seen.get["count"], seen.get, folder)
 
@@ -83,8 +83,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, wherever they run."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, wherever they run.
+
+    Unless the session has chosen a size for Arrow batches, it gets a small one. Batches of text otherwise reach
+    64 MB, and the JVM keeps the native memory that they took.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
     if spark.sparkContext in _HAVE_PACKAGE:
         return
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
@@ -111,7 +117,7 @@ def add_columns(
     ``compute`` takes one Arrow array per input and returns one array per new column. It gets about
     ``slice_bytes`` of the first input at a time, which bounds its memory whatever Spark's batch size is.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     record = StructType.fromDDL(schema)
     fields = list(to_arrow_type(record))
 
@@ -137,7 +143,7 @@ def map_batches(
             yield batch
             _return_free_memory()
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: tidying(transform(tidying(batches))), schema)
 
 
