@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from staytrace.llm.arrays import flatten
 from staytrace.llm.steps import add_columns
@@ -53,9 +54,28 @@ class Codec:
         return pa.array(["".join(self._decoder.stream(row)) for row in rows], pa.string())
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        pieces, encode = regex.compile(self.vocabulary.pattern).findall, self._encoder.encode
+        pieces, encode = self._pieces, self._encoder.encode
         return [b"".join([encode(piece.encode()) for piece in pieces(text.decode(errors="replace"))]) for text in texts]
 
+    def _pieces(self, text: str) -> list[str]:
+        """The matches of the pattern, by the Unicode tables of the tokenizer libraries.
+
+        The ``regex`` package knows letters and digits that these do not know yet. While matching, such a character is
+        replaced by one that no version of Unicode assigns, so the text is cut where the libraries cut it.
+        """
+        known = text if text.isascii() else self._hide_unassigned.normalize_str(text)
+        if known == text and not self._pattern.groups:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(known)]
+
+    @cached_property
+    def _pattern(self) -> regex.Pattern:
+        return regex.compile(self.vocabulary.pattern)
+
+    @cached_property
+    def _hide_unassigned(self) -> normalizers.Normalizer:
+        return normalizers.Replace(Regex(r"\p{Cn}"), "\uffff")
+
     @cached_property
     def _encoder(self) -> BpeTransducer:
         return BpeTransducer(self.vocabulary.ranks)

@@ -63,8 +63,16 @@ def test_tokens_come_out_after_a_short_lookahead(codec, library, piece):
     assert emitted == len(piece)
 
 
-def test_another_pattern(codec):
-    vocabulary, text = Vocabulary(codec.vocabulary.ranks, r"\S+\s*|\s+"), "one, two  three.\n"
+def test_characters_of_every_plane_are_cut_as_the_library_cuts_them(codec, library):
+    recently_assigned = [0x558, 0xA7CE, 0x11DE0, 0x323B0]
+    codes = [code for code in (*recently_assigned, *range(0x80, 0x110000, 101)) if not 0xD800 <= code < 0xE000]
+    texts = [f"{chr(code)}'s 1{chr(code)} a" for code in codes]
+    assert list(map(unpack, codec.encode(pa.array(texts)).to_pylist())) == list(map(library.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("pattern", [r"\S+\s*|\s+", r"(\w)+(,)?|\W"], ids=["plain", "with groups"])
+def test_another_pattern(codec, pattern):
+    vocabulary, text = Vocabulary(codec.vocabulary.ranks, pattern), "one, two  three.\n"
     (ids,) = Codec(vocabulary).encode(pa.array([text])).to_pylist()
     assert unpack(ids) == library_for(vocabulary).encode_ordinary(text)
 
