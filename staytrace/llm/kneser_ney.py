@@ -32,7 +32,6 @@ BLOCK_BYTES = 32 << 20
 # For counts of 1, 2 and more, where the corpus is too small or too regular to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_MASS_COPIED_TEXTS = 1_000_000
 _BEFORE_TEXT = 0xFF
 _FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _WINDOW = 1 << 19
@@ -140,12 +139,11 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Count every n-gram of every ``text`` under its ``lang``, and estimate the models.
 
     Two rules keep a model from knowing its own corpus by heart, so that it can judge that corpus. An n-gram that
-    only one text has leaves its whole share to the lower order, and a text whose copies make up over a millionth
-    of the rows counts once.
+    only one text has leaves its whole share to the lower order, and all copies of a text in a language count once.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be between 1 and 7")
-    texts = _without_mass_copies(docs.select(language_key().alias("language"), "text"))
+    texts = _without_copies(docs.select(language_key().alias("language"), "text"))
     schema = "language long, gram long, count long, low int, high int"
     counted = map_batches(texts, partial(_count_in_task, order), schema)
     holders = F.min("low").alias("low"), F.max("high").alias("high")
@@ -175,13 +173,14 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
     return KneserNeyModel(entries, order)
 
 
-def _without_mass_copies(texts: DataFrame) -> DataFrame:
-    """Also adds a hash, ``content``. There are at most a million such texts, so the others need no shuffle."""
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """The different rows with a hash, ``content``. If few texts have copies, only those are shuffled."""
     keyed = texts.withColumn("content", F.xxhash64("language", "text"))
-    frequent = F.col("count") > max(texts.count() // _MASS_COPIED_TEXTS, 1)
-    copied = store(keyed.groupBy("content").count().where(frequent)).for_join()
-    once = keyed.join(copied, "content", "left_semi").distinct()
-    return keyed.join(copied, "content", "left_anti").union(once)
+    copied = store(keyed.groupBy("content").count().where(F.col("count") > 1))
+    if not copied.is_small:
+        return keyed.distinct()
+    once = keyed.join(copied.for_join(), "content", "left_semi").distinct()
+    return keyed.join(copied.for_join(), "content", "left_anti").union(once)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:

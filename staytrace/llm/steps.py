@@ -41,6 +41,11 @@ class Table:
     totals: dict
     folder: TemporaryFolder
 
+    @property
+    def is_small(self) -> bool:
+        """Whether narrow rows are few enough to be broadcast."""
+        return self.count <= BROADCAST_ROWS
+
     def for_join(self, items: int | None = None) -> DataFrame:
         """The rows through :func:`broadcast_if_few`. If they hold lists, pass the total of their ``items``."""
         return broadcast_if_few(self.rows, max(self.count, items or 0))

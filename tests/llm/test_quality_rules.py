@@ -83,6 +83,15 @@ def test_losses_equal_the_textbook_model(spark, training, model, limits):
     assert {(row.doc_id, row.lang): row.loss for row in scored.collect()} == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("joins", ["settings", "no_broadcasts"], ids=["broadcast", "shuffled"])
+def test_copies_do_not_change_the_model(spark, request, training, model, joins):
+    request.getfixturevalue(joins)
+    with_copies = frame(spark, [*training, *training[:5], *[training[7]] * 50], DOCUMENTS).repartition(3)
+    assert dict(train_kneser_ney(with_copies, ORDER).entries.rows.collect()) == pytest.approx(
+        dict(model.entries.rows.collect())
+    )
+
+
 @pytest.mark.parametrize("context", [b" th", b"\xff\xff\xff", b"zzz"])
 def test_probabilities_sum_to_one(spark, model, context):
     (language,) = documents(spark, [""]).select(language_key()).first()
