@@ -4,8 +4,8 @@
    in a band share a *bucket*.
 2. Each line of a bucket is compared exactly with the bucket's most typical line, and union-find joins the
    similar ones. That settles nearly all buckets, however large, with one comparison per line.
-3. In the other buckets, the lines outside the largest component are screened against the rest by a bound that
-   never loses a similar pair. Those that pass are compared exactly too.
+3. In the other buckets, the lines outside the largest component are screened against the rest by bounds that
+   never lose a similar pair. Those that pass are compared exactly too.
 4. The first line of each component stays.
 """
 
@@ -167,32 +167,60 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, forest: Table, settin
     """The pairs that share a bucket, are not connected yet and may be similar.
 
     Each shingle flips one bit of its line's parity words. Shared shingles cancel, so two lines differ in at least
-    as many shingles as bits. Large buckets are cut into stripes, which spreads them over tasks.
+    as many shingles as bits.
     """
     rooted = to_roots(members.where(F.col("size") > 2).withColumn("root", F.col("line")), "root", forest)
     parts = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = parts.agg(F.max(F.struct("count", "root")).root.alias("main"), F.count("*").alias("parts"))
     unsettled = store(rooted.join(store(mixed.where(F.col("parts") > 1)).for_join(), "bucket"))
 
-    needed = texts.join(unsettled.for_join(), "line", "left_semi")
-    shingles = needed.select("line", F.explode(_shingle_set("text", settings)).alias("shingle"))
+    shingles = _shingles_of(unsettled.for_join(), texts, settings)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("shingle", 58).cast("int"))
     word = F.col("shingle").bitwiseAND(_PARITY_WORDS - 1)
     parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"parity_{n}") for n in range(_PARITY_WORDS)]
     screens = shingles.groupBy("line").agg(F.count("*").alias("shingles"), *parities)
-    screened = store(screens.join(unsettled.for_join(), "line")).rows
+    screened = store(_mark_distinctive(screens.join(unsettled.for_join(), "line"), unsettled, texts, settings))
 
-    stripes = F.ceil(F.col("size") / _STRIPE_LINES)
-    one_stripe, every_stripe = F.pmod(F.xxhash64("line"), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
-    outsiders = screened.where(F.col("root") != F.col("main"))
-    outsiders = outsiders.select("bucket", F.struct("*").alias("a"), every_stripe.alias("stripe"))
-    everyone = screened.select("bucket", F.struct("*").alias("b"), one_stripe.alias("stripe"))
     a, b, percent = F.col("a"), F.col("b"), settings.similarity_percent
     differing = reduce(add, (F.bit_count(a[f"parity_{n}"].bitwiseXOR(b[f"parity_{n}"])) for n in range(_PARITY_WORDS)))
     is_open = (a.root != b.root) & ((b.root == b.main) | (a.line < b.line))
     may_be_similar = (100 + percent) * differing <= (100 - percent) * (a.shingles + b.shingles)
-    met = outsiders.join(everyone, ["bucket", "stripe"]).where(is_open & may_be_similar)
-    return met.select(a.line.alias("a"), b.line.alias("b"))
+    return _meet_in_stripes(screened.rows).where(is_open & may_be_similar).select(a.line.alias("a"), b.line.alias("b"))
+
+
+def _shingles_of(wanted: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    needed = texts.join(wanted, "line", "left_semi")
+    return needed.select("line", F.explode(_shingle_set("text", settings)).alias("shingle"))
+
+
+def _mark_distinctive(screened: DataFrame, unsettled: Table, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """Add ``is_distinctive``: in a large bucket, having so many shingles alone that two such lines cannot be similar.
+
+    Lines that fill in one template are like that. They share buckets without being similar, in any number.
+    """
+    is_large, percent = F.col("size") > _STRIPE_LINES, settings.similarity_percent
+    held = _shingles_of(unsettled.for_join().where(is_large), texts, settings)
+    sole = held.groupBy("shingle").agg(F.min("line").alias("line"), F.count("*").alias("holders"))
+    own = sole.where(F.col("holders") == 1).groupBy("line").agg(F.count("*").alias("own"))
+    has_many = (100 + percent) * F.coalesce("own", F.lit(0)) > (100 - percent) * F.col("shingles")
+    return screened.join(own, "line", "left").withColumn("is_distinctive", is_large & has_many).drop("own")
+
+
+def _meet_in_stripes(screened: DataFrame) -> DataFrame:
+    """Each line ``a`` outside its bucket's main component with the bucket's lines ``b``, unless both are distinctive.
+
+    A bucket is cut into stripes, which spreads it over tasks. Its distinctive lines have the last ones to themselves.
+    """
+    is_distinctive, plain, distinctive = F.col("is_distinctive"), F.col("plain"), F.col("distinctive")
+    counts = [F.ceil(F.count_if(kind) / _STRIPE_LINES) for kind in (~is_distinctive, is_distinctive)]
+    stripes = store(screened.groupBy("bucket").agg(*counts).toDF("bucket", "plain", "distinctive"))
+    striped, draw = lookup(screened, stripes.for_join().where(plain > 0), ["bucket"]), F.xxhash64("line")
+    home = F.when(is_distinctive, plain + F.pmod(draw, distinctive)).otherwise(F.pmod(draw, plain))
+    visited = F.explode(F.sequence(F.lit(0), plain + F.when(is_distinctive, 0).otherwise(distinctive) - 1))
+    outsiders = striped.where(F.col("root") != F.col("main"))
+    outsiders = outsiders.select("bucket", F.struct("*").alias("a"), visited.alias("stripe"))
+    everyone = striped.select("bucket", F.struct("*").alias("b"), home.alias("stripe"))
+    return outsiders.join(everyone, ["bucket", "stripe"])
 
 
 def _without_lines(docs: DataFrame, removals: Table) -> DataFrame:

@@ -49,6 +49,17 @@ def test_large_loose_groups_equal_brute_force(spark, monkeypatch, no_broadcasts)
     assert [row.text for row in cleaned(spark, texts)] == brute_force(texts)
 
 
+def test_lines_of_one_template_take_linear_work(spark, monkeypatch, no_broadcasts, shuffled_rows):
+    monkeypatch.setattr(line_dedup, "_STRIPE_LINES", 4)
+    draw, template = random.Random(0), prose(0)[:109]
+    # These are about 70% alike. Only the last line resembles another, the first.
+    lines = [template + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=22)) for _ in range(3000)]
+    rows = []
+    shuffled = shuffled_rows(lambda: rows.extend(cleaned(spark, [*lines, lines[0] + "!"])))
+    assert [row.doc_id for row in rows if row.removed_lines] == [len(lines)]
+    assert shuffled < 400 * len(lines)
+
+
 def test_recall_at_the_threshold_and_nothing_below_it(spark):
     draw = random.Random(0)
     lines = ["".join(draw.choices("abcdefghijklmnop", k=9 + 5 * (1 + number % 40))) for number in range(3000)]
