@@ -255,23 +255,26 @@ def _not_within_one(clusters: DataFrame, crowds: DataFrame) -> DataFrame:
 def _split_crowds(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The links of each crowd's sets to its centre, and tiles in which those without one meet all the others.
 
-    A set with too many shingles that no other in its crowd has cannot be similar to any, and needs no tile.
+    A set with too many shingles that no other in its crowd has cannot be similar to any, and needs no tile. Two sets
+    differ at least by these shingles, so they can be similar only if their *slacks* add up to zero or more. That
+    settles any number of documents that fill in one template.
     """
     held = members.select("crowd", "set", F.explode("shingles").alias("shingle"))
     sole = held.groupBy("crowd", "shingle").agg(F.min("set").alias("set"), F.count("*").alias("holders"))
     own = sole.where(F.col("holders") == 1).groupBy("set").agg(F.count("*").alias("own"))
-    common = F.col("size") - F.coalesce("own", F.lit(0))
-    hopeful = lookup(members, own, ["set"], "left").where(100 * common >= settings.similarity_percent * F.col("size"))
-    hopeful = store(hopeful)
+    common, percent = F.col("size") - F.coalesce("own", F.lit(0)), settings.similarity_percent
+    slack = (100 + percent) * common - 2 * percent * F.col("size")
+    hopeful = store(lookup(members, own, ["set"], "left").where(100 * common >= percent * F.col("size")))
     sets_per_block = float(np.clip(hopeful.count / shuffle_partitions(members.sparkSession), *_SETS_PER_BLOCK))
     centrality = F.struct(common / F.col("size"), "copies", "size", "set")
     centre = F.max_by(F.struct("set", "size", "shingles"), centrality).alias("centre")
-    centres = hopeful.rows.groupBy("crowd").agg(centre)
+    centres = hopeful.rows.groupBy("crowd").agg(centre, F.max(slack).alias("most_slack"))
+    centred = lookup(hopeful.rows, centres, ["crowd"]).where(slack + F.col("most_slack") >= 0)
     shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("long")
-    is_linked = are_similar(shared, F.col("size"), F.col("centre.size"), settings.similarity_percent)
+    is_linked = are_similar(shared, F.col("size"), F.col("centre.size"), percent)
     fill = _block_fill(settings, sets_per_block).alias("fill")
     link = F.when(is_linked, F.col("centre.set")).alias("b")
-    compared = store(lookup(hopeful.rows, centres, ["crowd"]).select("crowd", "set", "shingles", fill, link))
+    compared = store(centred.select("crowd", "set", "shingles", fill, link))
 
     # The unlinked sets fill the first blocks. Each of these forms a tile with itself and with every other block.
     is_outside, draw = F.col("b").isNull(), F.xxhash64("set")

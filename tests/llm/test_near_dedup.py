@@ -90,3 +90,20 @@ def test_filter_keeps_one_of_repeated_rows(odd):
 
 def test_no_rows(nothing):
     assert drop_near_duplicates(nothing).collect() == []
+
+
+def test_documents_of_one_template_need_no_tiles(spark, monkeypatch):
+    tiled, split = [], near_dedup._split_crowds
+
+    def count_tiled(members, settings):
+        links, tiles = split(members, settings)
+        tiled.append(tiles.count())
+        return links, tiles
+
+    monkeypatch.setattr(near_dedup, "_split_crowds", count_tiled)
+    # With 45 words of their own the documents are 69% alike. Those with 22 resemble each other, but not the rest.
+    own_words = [22] * 10 + [45] * 600
+    texts = [" ".join([prose(0, 200), *(f"{n}-{word}" for word in range(own))]) for n, own in enumerate(own_words)]
+    rows = near_duplicate_components(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == [0] * 10 + list(range(10, 610))
+    assert tiled == [0]
