@@ -28,8 +28,9 @@ from staytrace.scale.projection import compute_once
 
 _FINGERPRINT = ["high", "low"]
 _CHARACTER_BYTES = 4
+_UNIT_BYTES = 2
 # Hashing this many shingles in one row shares out the cost of generating and aggregating the row.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _PARITY_WORDS = 16
 _STRIPE_LINES = 512
 
@@ -56,7 +57,7 @@ def drop_similar_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     """
     occurrences = _occurrences(docs)
     lines = store(_bucketed(occurrences, settings).withColumn("line", F.monotonically_increasing_id()))
-    members = store(_bucket_members(lines.rows))
+    members = store(_bucket_members(lines.rows, settings))
 
     # From here on only lines that are repeated or share a bucket matter, and only the latter need their text.
     candidates = store(members.rows.groupBy("line").agg(F.sum("size").alias("company"))).for_join()
@@ -91,50 +92,60 @@ def _fixed_width(text: Column | str) -> Column:
     return F.encode(text, "UTF-32")
 
 
-def _last_start(characters: Column | str, settings: LineSettings) -> Column:
-    return F.greatest(F.octet_length(characters) - _CHARACTER_BYTES * settings.shingle_characters + 1, F.lit(1))
+def _last_start(encoded: Column | str, width: int) -> Column:
+    return F.greatest(F.octet_length(encoded) - width + 1, F.lit(1))
 
 
-def _shingle(characters: Column | str, start: Column, settings: LineSettings) -> Column:
-    return F.substring(characters, start, _CHARACTER_BYTES * settings.shingle_characters)
+def _shingle_hash(encoded: Column | str, start: Column, width: int) -> Column:
+    return F.xxhash64(F.substring(encoded, start, width))
 
 
-def _shingle_set(text: str, settings: LineSettings) -> Column:
-    """The 64-bit hashes of a line's different shingles."""
+def _shingle_hashes(text: str, settings: LineSettings) -> Column:
+    """The 64-bit hashes of a line's shingles, repeats included."""
+    width = _CHARACTER_BYTES * settings.shingle_characters
 
     def hashes(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(characters, settings), F.lit(_CHARACTER_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, settings)))
+        starts = F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: _shingle_hash(characters, start, width))
 
     # Spark would copy a binary column anew for every shingle, but not the argument of a lambda.
-    return F.array_distinct(F.transform(F.array(_fixed_width(text)), hashes)[0])
+    return F.transform(F.array(_fixed_width(text)), hashes)[0]
+
+
+def _band_names(settings: LineSettings) -> list[str]:
+    return [f"band_{band}" for band in range(settings.bands)]
 
 
 def _bucketed(occurrences: DataFrame, settings: LineSettings) -> DataFrame:
-    """Each different line's number of ``copies`` and its ``buckets``, one per band."""
-    encoded = occurrences.select(*_FINGERPRINT, _fixed_width("text").alias("characters"))
-    encoded = encoded.withColumn("last", _last_start("characters", settings))
-    starts = F.sequence(F.lit(1), "last", F.lit(_CHARACTER_BYTES * _SHINGLES_PER_ROW))
-    places = [F.least(F.col("start") + _CHARACTER_BYTES * step, "last") for step in range(_SHINGLES_PER_ROW)]
-    shingles = {f"shingle_{step}": F.hash(_shingle("characters", place, settings)) for step, place in enumerate(places)}
+    """Each different line's number of ``copies`` and its bucket in each band.
+
+    Signatures are taken over UTF-16, which halves the bytes to hash. A character beyond U+FFFF thus counts as two
+    in the search for candidates, though not when they are compared.
+    """
+    width = _UNIT_BYTES * settings.shingle_characters
+    encoded = occurrences.select(*_FINGERPRINT, F.encode("text", "UTF-16LE").alias("units"))
+    encoded = encoded.withColumn("last", _last_start("units", width))
+    starts = F.sequence(F.lit(1), "last", F.lit(_UNIT_BYTES * _SHINGLES_PER_ROW))
+    places = [F.least(F.col("start") + _UNIT_BYTES * step, "last") for step in range(_SHINGLES_PER_ROW)]
+    shingles = {f"shingle_{step}": _shingle_hash("units", place, width) for step, place in enumerate(places)}
     hashed = encoded.withColumn("start", F.explode(starts)).withColumns(shingles)
     masks = random.Random(0)
 
     def min_hash(number: int) -> Column:
         # A shingle's hash is random already. Other leading bits and a random mask put the shingles in a new order.
-        shift, mask = 3 * (number % 4), masks.getrandbits(32) - 2**31
-        reordered = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}" for name in shingles)
-        return F.expr(f"min(least({reordered}))")
+        shift, mask = 10 * (number % 4), masks.getrandbits(64) - 2**63
+        reordered = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in shingles)
+        return F.expr(f"min(int(shiftright(least({reordered}), 32)))")
 
     rows = settings.hashes_per_band
     buckets = [F.xxhash64(*(min_hash(band * rows + row) for row in range(rows))) for band in range(settings.bands)]
-    copies = F.count_if(F.col("start") == 1).alias("copies")
-    return hashed.groupBy(*_FINGERPRINT).agg(copies, F.array(*buckets).alias("buckets"))
+    copies = F.count_if(F.col("start") == 1)
+    return hashed.groupBy(*_FINGERPRINT).agg(copies, *buckets).toDF(*_FINGERPRINT, "copies", *_band_names(settings))
 
 
-def _bucket_members(lines: DataFrame) -> DataFrame:
+def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """``bucket``, its ``size``, ``line`` and ``copies`` for the buckets with more than one line."""
-    entries = lines.select(F.explode("buckets").alias("bucket"), "line", "copies")
+    entries = lines.select(F.explode(F.array(*_band_names(settings))).alias("bucket"), "line", "copies")
     shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     return entries.join(shared.for_join(), "bucket")
 
@@ -144,9 +155,10 @@ def _link_lines(members: DataFrame, candidates: DataFrame, texts: DataFrame, set
     # Of the variants of a line, those closest to the original are in the fullest bucket of every band.
     typicality = F.struct("company", "copies", "line")
     pivots = store(members.join(candidates, "line").groupBy("bucket").agg(F.max(typicality).line.alias("b")))
-    to_pivots = members.join(pivots.for_join(), "bucket").select(F.col("line").alias("a"), "b")
-    forest = find_roots(_similar(to_pivots, texts, settings))
-    further = store(_similar(_remaining_pairs(members, texts, forest, settings), texts, settings))
+    others = members.join(pivots.for_join(), "bucket").where(F.col("line") != F.col("b"))
+    forest = find_roots(_similar(others.select(F.col("line").alias("a"), "b"), texts, settings))
+    # A pivot has met all of its bucket by now.
+    further = store(_similar(_remaining_pairs(others.drop("b"), texts, forest, settings), texts, settings))
     return find_roots(further.rows.union(forest.rows)) if further.count else forest
 
 
@@ -156,10 +168,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Data
     pairs = pairs.distinct()
     for side in "ab":
         pairs = lookup(pairs, texts.toDF(side, f"text_{side}"), [side])
-    sets = pairs.select("a", "b", *(_shingle_set(f"text_{side}", settings).alias(f"set_{side}") for side in "ab"))
-    shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    percent = settings.similarity_percent
-    judged = sets.withColumn("margin", (100 + percent) * shared.cast("long") - percent * sizes.cast("long"))
+    hashed = pairs.select("a", "b", *(_shingle_hashes(f"text_{side}", settings).alias(f"of_{side}") for side in "ab"))
+    shared, either = (F.size(combine("of_a", "of_b")).cast("long") for combine in (F.array_intersect, F.array_union))
+    judged = hashed.withColumn("margin", 100 * shared - settings.similarity_percent * either)
     return compute_once(judged, {"similar": F.col("margin") >= 0}).where("similar").select("a", "b")
 
 
@@ -176,9 +187,11 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, forest: Table, settin
 
     shingles = _shingles_of(unsettled.for_join(), texts, settings)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("shingle", 58).cast("int"))
-    word = F.col("shingle").bitwiseAND(_PARITY_WORDS - 1)
-    parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"parity_{n}") for n in range(_PARITY_WORDS)]
-    screens = shingles.groupBy("line").agg(F.count("*").alias("shingles"), *parities)
+    words = shingles.groupBy("line", F.col("shingle").bitwiseAND(_PARITY_WORDS - 1).alias("word"))
+    words = words.agg(F.count("*").alias("shingles"), F.bit_xor(bit).alias("bits"))
+    in_word = [F.when(F.col("word") == n, F.col("bits")).otherwise(0) for n in range(_PARITY_WORDS)]
+    parities = [F.bit_xor(bits).alias(f"parity_{n}") for n, bits in enumerate(in_word)]
+    screens = words.groupBy("line").agg(F.sum("shingles").alias("shingles"), *parities)
     screened = store(_mark_distinctive(screens.join(unsettled.for_join(), "line"), unsettled, texts, settings))
 
     a, b, percent = F.col("a"), F.col("b"), settings.similarity_percent
@@ -190,7 +203,7 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, forest: Table, settin
 
 def _shingles_of(wanted: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
     needed = texts.join(wanted, "line", "left_semi")
-    return needed.select("line", F.explode(_shingle_set("text", settings)).alias("shingle"))
+    return needed.select("line", F.explode(F.array_distinct(_shingle_hashes("text", settings))).alias("shingle"))
 
 
 def _mark_distinctive(screened: DataFrame, unsettled: Table, texts: DataFrame, settings: LineSettings) -> DataFrame:
