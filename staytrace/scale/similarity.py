@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.runtime import materialize
 from staytrace.scale.joins import lookup, with_group_totals
-from staytrace.scale.ranks import with_rank
 
 TILE_MEMBERS = 256
+BLOCK_MEMBERSHIPS = 2**20
 # Keeps rounding from turning away a pair that is exactly at the threshold.
 _SLACK = 1e-6
 
@@ -32,7 +36,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     owners = materialize(owners.drop("content"))
     leaders = lookup(members, owners.where(F.col("owner") == F.col("leader")).drop("leader"), ["owner"])
 
-    close = _verified(_candidates(leaders, threshold), members).where(F.col("similarity") >= threshold)
+    close = _verified(_candidates(leaders, threshold), threshold)
     for side in "ab":
         followers = owners.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}"))
         close = lookup(close, followers, [side])
@@ -47,28 +51,88 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a smaller set ``a`` and a larger ``b`` that may reach the threshold (Xiao et al., 2008).
+    """The pairs ``a``-``b`` that reach the threshold up to rounding, with their ``shared`` items and summed ``sizes``.
 
-    Each set lists its items from the rarest on. Similar sets share so many items that the first shared one
-    comes early in both lists, so only early items are joined. A popular core comes last and joins nothing.
+    Sets of like size form blocks of about ``BLOCK_MEMBERSHIPS`` items in all. Every two blocks whose sizes allow a
+    similar pair are searched by one task. So a set is shuffled once per block that it meets, not once per set that
+    it is compared with, and pairs that fall short never leave their task.
     """
-    counted = with_group_totals(members, ["item"], holders=F.count("*"))
-    ranked = with_rank(counted.where(F.col("holders") > 1), ["owner"], [F.desc("holders"), "item"])
-    # Counted from the most popular, an item's rank is the most that can be shared from that item on.
-    size, at_most = F.col("size"), F.col("rank") + _SLACK
-    early = with_group_totals(ranked.where(at_most >= threshold * size), ["item"], crowd=F.count("*"))
-    tiles, entry = F.ceil(F.col("crowd") / TILE_MEMBERS), F.struct("size", "owner", "rank")
-    larger = early.select("item", F.pmod(F.xxhash64("owner"), tiles).alias("tile"), entry.alias("b"))
-    smaller = early.where(at_most >= 2 * threshold / (1 + threshold) * size)
-    smaller = smaller.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), entry.alias("a"))
-    a, b = F.col("a"), F.col("b")
-    leaves_enough = F.least(a.rank, b.rank) + _SLACK >= threshold / (1 + threshold) * (a.size + b.size)
-    return (
-        smaller.join(larger, ["item", "tile"])
-        .where((a < b) & leaves_enough)
-        .select(a.owner.alias("a"), b.owner.alias("b"), (a.size + b.size).alias("sizes"))
-        .distinct()
+    members = materialize(members)
+    shareable = members.groupBy("item").count().where(F.col("count") > 1)
+    codes = materialize(shareable.select("item", F.monotonically_increasing_id().alias("code")))
+    sets = lookup(members, codes, ["item"]).groupBy("owner", "size").agg(F.collect_list("code").alias("codes"))
+    sets = materialize(sets.withColumn("magnitude", F.floor(F.log2("size"))))
+    magnitudes = sets.groupBy("magnitude").agg(
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.ceil(F.sum("size") / BLOCK_MEMBERSHIPS).alias("blocks"),
     )
+    # There is at most one row per power of two.
+    magnitudes = F.broadcast(materialize(magnitudes))
+    size, others = F.col("size"), magnitudes.toDF("other", "least", "most", "other_blocks")
+    in_reach = (F.col("most") + _SLACK >= threshold * size) & (size + _SLACK >= threshold * F.col("least"))
+    met = sets.join(magnitudes.select("magnitude", "blocks"), "magnitude").join(others, in_reach)
+    met = met.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    own = F.concat_ws("/", "magnitude", F.pmod(F.xxhash64("owner"), "blocks"))
+    other = F.concat_ws("/", "other", "number")
+    tile = {"first": F.least(own, other), "second": F.greatest(own, other), "in_second": own > other}
+    tiled = met.withColumns(tile).select(*tile, "owner", "size", "codes")
+    owner = members.schema["owner"].dataType.simpleString()
+    schema = f"a {owner}, b {owner}, sizes bigint, shared bigint"
+    return tiled.groupBy("first", "second").applyInArrow(_tile_search(threshold), schema)
+
+
+def _tile_search(threshold: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The search for close pairs between two blocks, or within one that meets itself (Xiao et al., 2008).
+
+    Each set lists its items from the rarest on. Similar sets share so many items that the first shared one comes
+    early in both lists, so only sets with a common early item are compared. A popular core comes last and pairs none.
+    """
+    needed = threshold / (1 + threshold)
+
+    def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+    def index(keys: np.ndarray, holders: np.ndarray, width: int) -> Callable[[np.ndarray], np.ndarray]:
+        counts, ordered = np.bincount(keys, minlength=width), holders[np.argsort(keys)]
+        starts = np.cumsum(counts) - counts
+        return lambda wanted: ordered[spans(starts[wanted], counts[wanted])]
+
+    def search(blocks, sets):
+        sets = sets.sort_by("size")
+        lists, sizes = sets["codes"].combine_chunks(), sets["size"].to_numpy().astype(np.int64)
+        lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        starts, holders = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(sets)), lengths)
+        _, items, popularity = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        items = items[np.lexsort((items, popularity[items], holders))]
+        # An item has a key in either block, and a set seeks those of the block that it meets.
+        keys, width = 2 * items + sets["in_second"].to_numpy()[holders], 2 * len(popularity)
+        sought, crowds = keys ^ (blocks[0] != blocks[1]), np.bincount(keys, minlength=width)
+        # The part of its set that can be shared from an item on.
+        at_most = ((starts + lengths)[holders] - np.arange(len(items)) + _SLACK) / sizes[holders]
+        is_early = at_most >= 2 * needed
+        holders_of, early_holders_of = index(keys, holders, width), index(keys[is_early], holders[is_early], width)
+
+        found, is_wanted = [np.empty((3, 0), np.int64)], np.zeros(width, bool)
+        for larger, own in enumerate(map(slice, starts, starts + lengths)):
+            wanted = sought[own]
+            mates = early_holders_of(wanted[at_most[own] >= threshold])
+            mates = np.unique(mates[(mates < larger) & (lengths[mates] + _SLACK >= threshold * sizes[larger])])
+            if not len(mates):
+                continue
+            # Count through the holders of this set's items or through the items of its mates, whichever are fewer.
+            if crowds[wanted].sum() < (theirs := lengths[mates]).sum():
+                shared = np.bincount(holders_of(wanted))[mates]
+            else:
+                is_wanted[wanted] = True
+                shared = np.add.reduceat(is_wanted[keys[spans(starts[mates], theirs)]], np.cumsum(theirs) - theirs)
+                is_wanted[wanted] = False
+            is_close = shared + _SLACK >= needed * (sizes[mates] + sizes[larger])
+            found.append(np.stack([mates, np.full_like(mates, larger), shared])[:, is_close])
+        (a, b, shared), owners = np.hstack(found), sets["owner"]
+        return pa.table({"a": owners.take(a), "b": owners.take(b), "sizes": sizes[a] + sizes[b], "shared": shared})
+
+    return search
 
 
 def _bucket_mates(owners: DataFrame) -> DataFrame:
@@ -89,8 +153,7 @@ def _bucket_mates(owners: DataFrame) -> DataFrame:
     return mates.where(F.col("a") < F.col("b"))
 
 
-def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Count each pair's shared items by looking up those of the smaller set, ``a``, in the larger one."""
-    common = lookup(lookup(pairs, members.toDF("a", "item"), ["a"]), members.toDF("b", "item"), ["b", "item"])
-    counted = common.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
-    return counted.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose exact ``similarity`` reaches the threshold."""
+    scored = pairs.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+    return scored.where(F.col("similarity") >= threshold)

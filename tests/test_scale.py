@@ -164,3 +164,22 @@ def test_similar_sets_with_twins_and_crowded_buckets(spark, rng, monkeypatch):
     scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
     found = similarity.similar_sets(members, 0.5, min_size=5)
     assert sorted(tuples(found)) == [pair for pair in scored if pair[3] >= 0.5]
+
+
+@pytest.mark.parametrize(("threshold", "block_memberships"), [(0.5, 150), (0.2, 400), (0.8, 10**6)])
+def test_similar_sets_of_many_sizes_meet_once_across_blocks(spark, rng, monkeypatch, threshold, block_memberships):
+    monkeypatch.setattr(similarity, "BLOCK_MEMBERSHIPS", block_memberships)
+    sets = [set(rng.sample(range(size + rng.randrange(12)), size)) for size in rng.choices(range(1, 70), k=90)]
+    sets += [set(range(16)), set(range(32)), {*range(30), 1000, 1001}, {2000, 2001}]
+    sets += [{*range(8), *range(start, start + 20)} for start in range(100, 300, 5)]
+    rows = [(owner, f"i{item}") for owner, items in enumerate(sets) for item in items]
+    scored = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)]
+    found = similarity.similar_sets(spark.createDataFrame(rows, "owner int, item string"), threshold)
+    assert sorted(tuples(found)) == [pair for pair in scored if pair[3] >= threshold]
+
+
+def test_sets_that_overlap_a_little_are_not_shuffled_once_per_pair(spark, rng, shuffled_rows):
+    rows = [(owner, item) for owner in range(200) for item in rng.sample(range(400), 50)]
+    members, found = spark.createDataFrame(rows, "owner int, item int"), []
+    assert shuffled_rows(lambda: found.extend(similarity.similar_sets(members, 0.5).collect())) < 4 * len(rows)
+    assert found == []
