@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from staytrace.files import Location
 from staytrace.operators import blobs
 from staytrace.plans import exports
-from staytrace.runtime import cached, side_by_side
-from staytrace.scale.joins import stack
+from staytrace.runtime import cached, materialize, side_by_side
+from staytrace.scale.joins import likely_matches, stack
+from staytrace.scale.projection import compute_once
 from staytrace.sources.text import dump_files, read_lines, required_log_files, scan_files, write_delimited
 
 # The output folders, under the names that their readers expect.
@@ -153,12 +154,19 @@ def run_differences(spark: SparkSession, old_dir: str, new_dir: str) -> DataFram
 
     ``old_count`` and ``new_count`` are those numbers, and ``change`` is added, removed or recounted. Lines are
     compared exactly, in any order and spread over any files, so equal runs give no rows.
+
+    The files are read twice. The first pass counts each line by 128 bits of its SHA-256, and the second shuffles
+    the text of only those lines whose counts differ, and of a few others.
     """
     old = written_lines(spark, old_dir).withColumn("is_new", F.lit(False))
     new = written_lines(spark, new_dir).withColumn("is_new", F.lit(True))
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws("/", "folder", "line"), 256), 1, 32))
+    lines = compute_once(stack(old, new), {"digest": digest})
+    gains = lines.groupBy("digest").agg(F.sum(F.when(F.col("is_new"), 1).otherwise(-1)).alias("gain"))
+    changed = materialize(gains.where(F.col("gain") != 0).select("digest"))
     change = F.when(F.col("old_count") == 0, "added").when(F.col("new_count") == 0, "removed").otherwise("recounted")
     return (
-        stack(old, new)
+        likely_matches(lines, changed, ["digest"])
         .groupBy("folder", "line")
         .agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
         .where(F.col("old_count") != F.col("new_count"))

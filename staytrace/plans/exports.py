@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.functions.fields import CONFIRMATION, PROPERTY, ROOM, SAP, STAY
+from staytrace.functions.fields import CONFIRMATION, PROPERTY, ROOM, SAP, STAY, known
 from staytrace.operators import messages
 from staytrace.operators.blobs import Paths, match_bookings, sells
 from staytrace.operators.correlate import multi_responses, single_responses
 from staytrace.operators.extract import KEY, flag, select_fields, with_fields, with_fields_where
+from staytrace.scale.nesting import Nesting
 
 SINGLE_KIND = "isSingleRQ"
 MULTI_KIND = "isNotSingleRQ"
@@ -27,6 +29,11 @@ ROOM_OFFER_COLUMNS = (*KEY, *_MARKET, *PROPERTY, *STAY, *_CHANNEL, *ROOM, "gener
 BOOKING_EVENT_COLUMNS = ("dcx_id", *CONFIRMATION, *_CHANNEL, "generate_time")
 RESERVATION_COLUMNS = ("dcx_id", "booking_chain_code", *SOLD_COLUMNS, *_CHANNEL, "generate_time")
 
+# Few responses have the same key and second, but any number can lack them.
+_has_key_and_time = partial(known, *KEY, "generate_time")
+ROOMS = Nesting("rooms", tuple(ROOM), _has_key_and_time)
+HOTELS = Nesting("hotels", tuple(PROPERTY), _has_key_and_time)
+
 _COMMON_FIELDS = (*messages.KINDS, *KEY, *_MARKET, *_CHANNEL, "generate_time")
 _FIELDS_OF_KIND = {
     "is_request": ("is_single", "guest_count"),
@@ -62,9 +69,12 @@ def _reduced(lines: DataFrame, fields_of_kind: Mapping[str, Sequence[str]]) -> D
     return parsed.select(*_COMMON_FIELDS, *(name for names in fields_of_kind.values() for name in names))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each different row once. The time is part of an export row, so a repeat a second later stays."""
-    return rows.distinct()
+def distinct_rows(rows: DataFrame, nesting: Nesting | None = None) -> DataFrame:
+    """Each different row once. The time is part of an export row, so a repeat a second later stays.
+
+    With a ``nesting`` the rows come and stay in lists, which makes for a far smaller shuffle.
+    """
+    return nesting.distinct(rows) if nesting else rows.distinct()
 
 
 def request_rows(requests: DataFrame, *extra: str) -> DataFrame:
@@ -99,12 +109,12 @@ def hotel_lists(logs: DataFrame) -> DataFrame:
 
 def room_rows(lists: DataFrame, *extra: str) -> DataFrame:
     """An export row for every room of the lists, repeats included, followed by the ``extra`` columns."""
-    return lists.select("*", F.inline("rooms")).select(*ROOM_OFFER_COLUMNS, *extra)
+    return ROOMS.rows(lists).select(*ROOM_OFFER_COLUMNS, *extra)
 
 
 def hotel_rows(lists: DataFrame) -> DataFrame:
     """An export row for every hotel of the lists, repeats included."""
-    return lists.select("*", F.inline("hotels")).select(*HOTEL_OFFER_COLUMNS)
+    return HOTELS.rows(lists).select(*HOTEL_OFFER_COLUMNS)
 
 
 def room_offers(logs: DataFrame) -> DataFrame:
@@ -112,12 +122,12 @@ def room_offers(logs: DataFrame) -> DataFrame:
 
     A response that was cut short still gives its whole rooms.
     """
-    return distinct_rows(room_rows(single_responses(room_lists(logs), messages.single_request_lines(logs))))
+    return room_rows(distinct_rows(single_responses(room_lists(logs), messages.single_request_lines(logs)), ROOMS))
 
 
 def hotel_offers(logs: DataFrame) -> DataFrame:
     """One row per hotel listed in any other response. A list that was cut short gives nothing."""
-    return distinct_rows(hotel_rows(multi_responses(hotel_lists(logs), messages.single_request_lines(logs))))
+    return hotel_rows(distinct_rows(multi_responses(hotel_lists(logs), messages.single_request_lines(logs)), HOTELS))
 
 
 def booking_events(logs: DataFrame) -> DataFrame:

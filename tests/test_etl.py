@@ -214,3 +214,29 @@ def test_files_that_spark_would_ignore_are_refused_by_name(spark, tmp_path):
     builders.write_gzip(tmp_path / "12:00.gz", [])
     with pytest.raises(ValueError, match="colon"):
         text.scan_logs(spark, f"{tmp_path}/")
+
+
+def test_unchanged_lines_are_not_shuffled_as_text(spark, tmp_path, shuffled_rows):
+    for run in ("old", "new"):
+        for name in etl.FOLDERS:
+            (tmp_path / run / name).mkdir(parents=True)
+            (tmp_path / run / name / etl.FINISHED_MARKER).touch()
+        (tmp_path / run / etl.ROOM_OFFERS / "part-0.txt").write_text("".join(f"{n}\n" for n in range(5000)))
+    (tmp_path / "old" / etl.SINGLE_REQUESTS / "part-0.txt").write_text("moved\n")
+    (tmp_path / "new" / etl.MULTI_REQUESTS / "part-0.txt").write_text("moved\n")
+    differences = etl.run_differences(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert shuffled_rows(differences.collect) < 20
+    assert tuples(differences) == [
+        (etl.MULTI_REQUESTS, "moved", 0, 1, "added"),
+        (etl.SINGLE_REQUESTS, "moved", 1, 0, "removed"),
+    ]
+
+
+def test_repeated_offers_are_dropped_without_shuffling_each_one(spark, shuffled_rows):
+    hotels = [f"HLPAR{number}" for number in range(300)]
+    lines = [builders.response(*hotels[:200], hotels[0]), builders.response(*hotels[100:])] * 2
+    lines += [builders.response(*listed, key="broken") for listed in (hotels[:2], hotels[1:3] * 2)]
+    offers = exports.hotel_offers(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert shuffled_rows(offers.collect) < 30
+    expected = [("D1", hotel) for hotel in hotels] + [("not0_1_3", hotel) for hotel in hotels[:3]]
+    assert sorted(tuples(offers.select("dcx_id", "property_id"))) == sorted(expected)
