@@ -176,10 +176,11 @@ def _grow_trees(sets: DataFrame, trees: int, leaf_size: int) -> tuple[DataFrame,
     is_large = F.col("members") > leaf_size
     leaves, crowds, placed = [], [], 0
     while True:
-        children = growing.withColumn("branch", branch).select(child, "set")
-        nodes = children.groupBy("node").agg(F.count("*").alias("members"), F.min("set").alias("least"))
+        children = store(growing.withColumn("branch", branch).select(child, "set"))
+        nodes = children.rows.groupBy("node").agg(F.count("*").alias("members"), F.min("set").alias("least"))
         nodes = store(nodes.where(F.col("members") > 1), large=F.count_if(is_large))
-        level = store(children.join(nodes.for_join(), "node"))
+        level = store(children.rows.join(nodes.for_join(), "node"))
+        children.discard()
         leaves.append(level.rows.where(~is_large).select("node", "set"))
         placed += level.count
         if not nodes.totals["large"]:

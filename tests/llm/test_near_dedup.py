@@ -107,3 +107,11 @@ def test_documents_of_one_template_need_no_tiles(spark, monkeypatch):
     rows = near_duplicate_components(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.component_id for row in rows] == [0] * 10 + list(range(10, 610))
     assert tiled == [0]
+
+
+def test_each_level_of_the_trees_is_branched_once(spark, written_plans):
+    texts = [f"{prose(0, 30)} {prose(seed)}" for seed in range(1, 400)]
+    assert near_duplicate_components(documents(spark, texts), JoinSettings(leaf_size=100)).where("kept").count() == 399
+    branchings = sum("[branch#" in plan for plan in written_plans)
+    levels = sum("functions=[count(1), min(set#" in plan for plan in written_plans)
+    assert branchings == levels > 1
