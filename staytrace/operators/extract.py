@@ -18,6 +18,8 @@ from staytrace.functions import fields, fragments, markers, times
 from staytrace.scale.projection import compute_once
 
 KEY = ("dcx_id", "seq_nb")
+# The searches of a step become one Java method, and the JVM only interprets a method of over 8,000 bytes.
+_FIELDS_PER_STEP = 8
 
 
 class _Recipe(NamedTuple):
@@ -139,6 +141,8 @@ _RECIPES = {
 }
 
 FLAGS = tuple(_FLAGS)
+# Spark generates no code for a step that loops over an array, so these share a last step of their own.
+_PER_PIECE = {name for name, recipe in _RECIPES.items() if recipe.inputs in (("hotel_pieces",), ("room_pieces",))}
 
 
 @cache
@@ -166,6 +170,7 @@ def select_fields(rows: DataFrame, *names: str) -> DataFrame:
         pending = [name for name in pending if name not in flags]
     while pending:
         ready = [name for name in pending if set(_RECIPES[name].inputs).isdisjoint(pending)]
+        ready = [name for name in ready if name not in _PER_PIECE][:_FIELDS_PER_STEP] or ready
         rows = compute_once(rows, {name: _expression(name) for name in ready})
         pending = [name for name in pending if name not in ready]
     return rows.select(*dict.fromkeys(names))
@@ -180,8 +185,10 @@ def with_fields_where(rows: DataFrame, condition: Column, *names: str) -> DataFr
     """Like :func:`with_fields`, but lines that fail ``condition`` are not searched and count as blank."""
     if set(names) <= set(rows.columns):
         return rows
-    blanked = rows.withColumns({"_line": F.col("line"), "line": F.when(condition, F.col("line")).otherwise("")})
-    return with_fields(blanked, *names).drop("line").withColumnRenamed("_line", "line")
+    # A null line gives the same placeholders as a blank one, without setting up any search.
+    blanked = rows.withColumns({"_line": F.col("line"), "line": F.when(condition, F.col("line"))})
+    flags = [name for name in names if name in _FLAGS and name not in rows.columns]
+    return with_fields(blanked, *names).fillna(False, flags).drop("line").withColumnRenamed("_line", "line")
 
 
 def flag(rows: DataFrame, name: str) -> Column:

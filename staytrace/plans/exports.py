@@ -14,6 +14,7 @@ from staytrace.operators.blobs import Paths, match_bookings, sells
 from staytrace.operators.correlate import multi_responses, single_responses
 from staytrace.operators.extract import KEY, flag, select_fields, with_fields, with_fields_where
 from staytrace.scale.nesting import Nesting
+from staytrace.scale.projection import compute_once
 
 SINGLE_KIND = "isSingleRQ"
 MULTI_KIND = "isNotSingleRQ"
@@ -47,6 +48,26 @@ def export_fields(logs: DataFrame) -> DataFrame:
     return _reduced(messages.select_messages(logs), _FIELDS_OF_KIND)
 
 
+def all_offer_fields(logs: DataFrame) -> DataFrame:
+    """Like :func:`export_fields`, with only what the room and hotel offers read. Of a request, that is its key.
+
+    The kinds tell what a message is kept for, so none is a booking.
+    """
+    is_response = flag(logs, "is_response")
+    roles = {
+        "is_single": flag(logs, "is_single"),
+        "is_sellable": is_response & flag(logs, "is_sellable"),
+        "is_complete": is_response & flag(logs, "is_complete"),
+    }
+    tested = compute_once(messages.select_messages(logs), {f"_{name}": test for name, test in roles.items()})
+    lines = tested.drop(*roles).withColumnsRenamed({f"_{name}": name for name in roles})
+    asks, answers = F.col("is_single"), F.col("is_sellable") | F.col("is_complete")
+    kinds = {"is_request": asks, "is_response": answers, "is_booking": F.lit(False)}
+    keyed = with_fields(lines.where(asks | answers), *KEY)
+    names = (*HOTEL_OFFER_COLUMNS, "hotels", "rooms")
+    return with_fields_where(keyed, answers, *names).select(*roles, *names).withColumns(kinds)
+
+
 def room_offer_fields(logs: DataFrame) -> DataFrame:
     """Like :func:`export_fields`, with only the messages and fields that the room offers read."""
     return _offer_fields(logs, "is_sellable", *PROPERTY, "rooms")

@@ -85,7 +85,7 @@ class RoomOfferStore:
     def _merge_rooms(self, batch: _Batch) -> None:
         ready = single_responses(exports.room_lists(batch.messages), batch.single)
         released = self._waiting.rows_with(batch.newly_single, KEY)
-        self.room_offers.write_unseen(batch.id, exports.room_rows(stack(ready, released)))
+        self.room_offers.write_unseen(batch.id, stack(ready, released), exports.ROOMS)
 
     def _hold_responses(self, batch: _Batch) -> None:
         self._waiting.write(batch.id, multi_responses(exports.room_lists(batch.messages), batch.single))
@@ -101,7 +101,7 @@ class OfferStore(RoomOfferStore):
     hotel rows by marking the key as withdrawn. Reads leave such rows out, and merges of folders drop them.
     """
 
-    _parse = staticmethod(exports.export_fields)
+    _parse = staticmethod(exports.all_offer_fields)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -126,7 +126,7 @@ class OfferStore(RoomOfferStore):
 
     def _merge_hotels(self, batch: _Batch) -> None:
         lists = multi_responses(exports.hotel_lists(batch.messages), batch.single)
-        self._hotels.write_unseen(batch.id, exports.hotel_rows(lists))
+        self._hotels.write_unseen(batch.id, lists, exports.HOTELS)
 
     def _not_withdrawn(self, hotels: DataFrame) -> DataFrame:
         return multi_responses(hotels, self._keys.read([_WITHDRAWN]))

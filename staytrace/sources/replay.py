@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.files import Location
-from staytrace.functions.times import to_seconds
+from staytrace.functions.times import from_seconds, to_seconds
 from staytrace.runtime import scratch_folder
 from staytrace.sources.text import write_log_files
 
@@ -49,20 +49,25 @@ def as_named_files(lines: DataFrame) -> list[Location]:
     return sorted(restored, key=lambda file: file.name)
 
 
-def _deliveries(rows: DataFrame, count: int) -> list[Location]:
-    """Write all rows to ``count`` Parquet folders of about equal size, in the order of ``delivered_at``."""
-    arrival = to_seconds(F.col("delivered_at"))
+def _delivery(rows: DataFrame, count: int) -> Column:
+    """Each row's number among ``count`` deliveries of about equal size, in the order of ``delivered_at``."""
+    arrival = F.col("delivered_at")
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    ends = rows.agg(F.percentile_approx(to_seconds(arrival), shares, 100)).first()[0] or []
+    return sum(((arrival >= from_seconds(F.lit(end + 1))).cast("int") for end in ends[:-1]), F.lit(0))
+
+
+def _deliveries(rows: DataFrame, count: int) -> list[Location]:
+    """Write all rows to ``count`` Parquet folders, one per delivery."""
     folder = scratch_folder(rows.sparkSession, "replay") / "deliveries"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    rows.withColumn("delivery", _delivery(rows, count)).write.partitionBy("delivery").parquet(folder.path)
     return [(folder / f"delivery={number}").make_folder() for number in range(count)]
 
 
 def as_batches(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, cut into ``count`` batches in the order of ``delivered_at``."""
-    return [rows.sparkSession.read.schema(rows.schema).parquet(files.literal) for files in _deliveries(rows, count)]
+    """All rows, cut into ``count`` batches in the order of ``delivered_at``. Each is a filter, so nothing is copied."""
+    delivery = _delivery(rows, count)
+    return [rows.where(delivery == number) for number in range(count)]
 
 
 def deliver(rows: DataFrame, landing: Location, count: int = DELIVERIES) -> Iterator[int]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staytrace.files import Location
 from staytrace.runtime import cached
 from staytrace.scale.joins import lookup, narrowed_to, stack
+from staytrace.scale.nesting import Nesting
 
 MERGE_AT = 8
 RECENT_RECORDS = 8
@@ -79,8 +80,13 @@ class StoredTable:
             return self.read()
         return lookup(narrowed_to(self.read(), changes, keys), changes.select(*keys).distinct(), keys, "left_semi")
 
-    def write(self, batch_id: int, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add ``rows``, first emptying the partitions in ``replacing``. Batch ids must increase."""
+    def write(
+        self, batch_id: int, rows: DataFrame, replacing: Collection[str] = (), nesting: Nesting | None = None
+    ) -> None:
+        """Add ``rows``, first emptying the partitions in ``replacing``. Batch ids must increase.
+
+        With a ``nesting`` they come in lists, each of one partition, and are stored as plain rows.
+        """
         if batch_id < self.next_batch_id():
             if self.has_batch(batch_id):
                 return
@@ -92,10 +98,13 @@ class StoredTable:
             folders[name] = {folder: own for folder, own in folders[name].items() if own >= times}
 
         attempt, columns = f"data/{batch_id}-{uuid.uuid4().hex}", self._read([]).columns
-        rows = rows.select(*columns).union(self._fold(self._read(merged)).select(*columns)) if merged else rows
-        shaped = rows.select(*columns, self.partition.alias("part"))
+        if merged:
+            rows, nesting = nesting.rows(rows) if nesting else rows, None
+            rows = rows.select(*columns).union(self._fold(self._read(merged)).select(*columns))
+        shaped = rows.select(*(rows.columns if nesting else columns), self.partition.alias("part"))
         balanced = shaped.hint("rebalance", "part") if self._partition else shaped.hint("rebalance")
-        balanced.write.partitionBy("part").parquet((self.root / attempt).path)
+        plain = nesting.rows(balanced).select(*columns, "part") if nesting else balanced
+        plain.write.partitionBy("part").parquet((self.root / attempt).path)
         for child in (self.root / attempt).children():
             if child.name.startswith("part="):
                 name = child.name.removeprefix("part=")
@@ -106,18 +115,24 @@ class StoredTable:
         for record in self._records()[:-RECENT_RECORDS]:
             record.move_to((self.root / "older_batches").make_folder() / record.name)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Each different row of the cached ``rows`` that the table lacks. Reads only their partitions."""
+    def unseen(self, rows: DataFrame, nesting: Nesting | None = None) -> DataFrame:
+        """Each different row of the cached ``rows`` that the table lacks. Reads only their partitions.
+
+        With a ``nesting`` the rows come and stay in lists.
+        """
         if not self.partitions():
-            return rows.distinct()
-        stored = narrowed_to(self.read(self.partitions_of(rows)), rows, rows.columns).withColumn("_stored", F.lit(True))
+            return nesting.distinct(rows) if nesting else rows.distinct()
+        history = self.read(self.partitions_of(rows))
+        if nesting:
+            return nesting.distinct(rows, without=narrowed_to(history, rows, nesting.shared(rows)))
+        stored = narrowed_to(history, rows, rows.columns).withColumn("_stored", F.lit(True))
         merged = stack(rows, stored).groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
         return merged.where(F.col("_stored").isNull()).drop("_stored")
 
-    def write_unseen(self, batch_id: int, rows: DataFrame) -> None:
-        """Add each different row of ``rows`` that the table lacks."""
+    def write_unseen(self, batch_id: int, rows: DataFrame, nesting: Nesting | None = None) -> None:
+        """Add each different row of ``rows`` that the table lacks. With a ``nesting`` they come in lists."""
         with cached(rows):
-            self.write(batch_id, self.unseen(rows))
+            self.write(batch_id, self.unseen(rows, nesting), nesting=nesting)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no batch runs."""

@@ -302,3 +302,17 @@ def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, messy, t
         query.stop()
     assert sum(progress["numInputRows"] > 0 for progress in query.recentProgress) == 3
     assert_matches_definition(job.result(), "stream_requests", messy)
+
+
+def test_offers_are_merged_as_lists_and_stored_once(spark, tmp_path, shuffled_rows):
+    def merge(batch_id, numbers):
+        hotels, rooms = [f"HLPAR{n}" for n in numbers], [builders.room(f"R{n}") for n in numbers]
+        lines = [builders.request("HLPAR001"), builders.response("HLPAR001", rooms=rooms)]
+        lines += [builders.response(*hotels, key="D2:1-1"), builders.response("HLNCE1", hotels[0], key="broken")]
+        store.apply(spark.createDataFrame([(line,) for line in lines], "line string"), batch_id)
+
+    store = OfferStore(spark, str(tmp_path))
+    assert shuffled_rows(lambda: merge(0, range(300))) < 100
+    assert shuffled_rows(lambda: merge(1, range(200, 500))) < 100
+    stored = store.offers().groupBy("offer_kind", "dcx_id").count()
+    assert tuples(stored) == [("hotel", "D2", 500), ("hotel", "not0_1_3", 3), ("room", "D1", 500)]
